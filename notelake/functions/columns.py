@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column, computing it once, and drop the rows in which it is null."""
+    return rows.withColumn(name, computed_once(value)).filter(F.col(name).isNotNull())
+
+
 def all_of(*conditions: Column) -> Column:
     """True where every condition is."""
     return reduce(and_, conditions)

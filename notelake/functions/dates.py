@@ -45,9 +45,12 @@ def key_month(key: Column) -> Column:
 
 def key_date(key: Column) -> Column:
     """The date of the integer yyyyMMdd, or null if there is no such day."""
-    digits = F.lpad(key.cast("string"), 8, "0")
-    written = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(key.between(1_01_01, 9999_12_31), written.try_cast("date"))
+    year, month, day = F.floor(key / 10_000), key_month(key) % 100, key % 100
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        year.between(1, 9999) & month.between(1, 12),
+        F.when(day.between(1, days_in_month), F.make_date(year, month, day)),
+    )
 
 
 def calendar_day(key: Column) -> Column:

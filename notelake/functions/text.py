@@ -10,14 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character that counts as white space. Spark's own trim knows only U+0020.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-# The same characters as a regular expression class.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # The look-behind tries each run of white space once, rather than from each of its characters.
+    return F.regexp_replace(text, rf"\A{SPACE}+|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z", "")
 
 
 def has_content(text: Column) -> Column:

@@ -20,7 +20,7 @@ from notelake.operators.meals import (
     structure_items,
 )
 from notelake.operators.ranking import first_per_group, medians
-from notelake.operators.skew import join_hot_keys
+from notelake.operators.skew import join_hot_keys, spread
 from notelake.schemas import NOTE_KEY
 from notelake.sources.folders import stage
 
@@ -98,36 +98,38 @@ def _stem(name: Column) -> Column:
     return F.regexp_replace(singularize(name), r"(?<=[^es ])[es]+\b", "")
 
 
-def _resolve(rows: DataFrame, text: Column, foods: DataFrame, output: str) -> DataFrame:
-    """Add the (name, unit) of the food whose name has the same stem as `text`, if any."""
+def _foods_by_stem(foods: DataFrame) -> DataFrame:
+    """One `food`, as (name, unit), per stem. A food with nutrients beats a pending misspelling."""
     has_values = F.col("status").isin(ESTIMATED, REVIEWED)
     food = F.struct(F.col("nome_alimento").alias("name"), F.col("unidade_de_medida").alias("unit"))
-    by_stem = (
+    return (
         named_foods(foods, "unidade_de_medida", "status")
         .withColumn("stem", _stem(F.col("nome_alimento")))
         .transform(first_per_group, ["stem"], 1, has_values.desc(), "nome_alimento")
-        .select("stem", food.alias(output))
+        .select("stem", food.alias("food"))
     )
-    return join_hot_keys(rows.withColumn("stem", _stem(text)), by_stem, ["stem"], "left").drop("stem")
 
 
-def _read_twice(meals: DataFrame, foods: DataFrame) -> DataFrame:
-    """Every item with its `fixed` reading, its lenient one, and the foods that one may mean."""
+def _read_twice(items: DataFrame, foods: DataFrame) -> DataFrame:
+    """Every distinct item with its `count`, both readings, and the foods that it may mean."""
+    by_stem = _foods_by_stem(foods)
+
+    def resolve(rows: DataFrame, text: Column, output: str) -> DataFrame:
+        stemmed = rows.withColumn("stem", computed_once(_stem(text)))
+        return join_hot_keys(stemmed, by_stem.toDF("stem", output), ["stem"], "left").drop("stem")
+
     fixed = F.struct(number(F.col("quantidade")).alias("quantidade"), "unidade", "alimento")
+    amount = _amount(F.col("lenient.written"), F.col("lenient.measure"))
     word, measured_food = (F.regexp_extract("rest", UNKNOWN_MEASURE, group) for group in (1, 2))
     return (
-        structure_items(split_meal_items(meals))
+        structure_items(spread(stage(items.groupBy("item").count())))
+        .select("item", "count", computed_once(fixed).alias("fixed"))
         .withColumn("lenient", computed_once(_lenient_reading(F.col("item"))))
-        .select(
-            *ITEM,
-            fixed.alias("fixed"),
-            _amount(F.col("lenient.written"), F.col("lenient.measure")).alias("amount"),
-            "lenient.measure",
-            F.coalesce("lenient.rest", "alimento").alias("rest"),
-        )
-        .withColumn("word", F.nullif(word, F.lit("")))
-        .transform(_resolve, F.col("rest"), foods, "food")
-        .transform(_resolve, measured_food, foods, "measured_food")
+        .withColumn("amount", computed_once(amount))
+        .withColumn("rest", F.coalesce("lenient.rest", "fixed.alimento"))
+        .select("item", "count", "fixed", "amount", "lenient.measure", "rest", word.alias("word"))
+        .transform(resolve, F.col("rest"), "food")
+        .transform(resolve, measured_food, "measured_food")
     )
 
 
@@ -137,48 +139,45 @@ def _in_unknown_measure() -> Column:
     return unexplained & (F.col("amount") > 0) & F.col("measured_food.unit").isNotNull()
 
 
-def learn_measures(readings: DataFrame, min_foods: int) -> DataFrame:
-    """The `size` of each measure `word` in each `unit`, from the items of `_read_twice`."""
+def _learn_measures(readings: DataFrame, min_foods: int) -> DataFrame:
+    """The `size` of each measure `word` in each `unit`."""
     usual_portions = (
         readings.filter(F.col("fixed.unidade") == F.col("food.unit"))
-        .select("food.name", "fixed.quantidade")
+        .groupBy("food.name", "fixed.quantidade")
+        .agg(F.sum("count").alias("count"))
         .dropna()
         .transform(medians, ["name"], "quantidade")
     )
-    uses = readings.filter(_in_unknown_measure()).select("word", "measured_food.*", "amount")
+    uses = readings.filter(_in_unknown_measure()).select("word", "measured_food.*", "amount", "count")
     measure_words = uses.groupBy("word").agg(F.count_distinct("name").alias("foods"))
     return (
         join_hot_keys(uses, usual_portions, ["name"])
-        .withColumn("size", F.col("mediana") / F.col("amount"))
+        .groupBy("word", "unit", F.round(F.col("mediana") / F.col("amount"), 2).alias("size"))
+        .agg(F.sum("count").alias("count"))
         .transform(medians, ["word", "unit"], "size")
         .join(measure_words.filter(F.col("foods") >= min_foods), "word")
         .select("word", "unit", F.col("mediana").alias("size"))
     )
 
 
-def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int = 3) -> DataFrame:
-    """Every item of the done lines with its best reading beside that of the fixed patterns.
-
-    `metodo` is 'padrao' where the two agree, 'medida_aprendida' where a learnt measure was used,
-    and 'releitura' for other corrections.
-    """
-    readings = stage(_read_twice(meals, foods))
-    amount, measure = F.col("amount"), F.col("measure")
+def _best_readings(readings: DataFrame, measures: DataFrame) -> DataFrame:
+    """Choose, for every distinct item, among the learnt, the lenient and the fixed reading."""
+    amount, food = F.col("amount"), F.coalesce("food.name", "rest")
     size, unit = (
-        look_up(measure, {name: entry[i] for name, entry in KNOWN_MEASURES.items()}) for i in (0, 1)
+        look_up(F.col("measure"), {name: entry[i] for name, entry in KNOWN_MEASURES.items()})
+        for i in (0, 1)
     )
 
-    def reading(quantity: Column, in_unit: Column, food: Column) -> Column:
-        return F.struct(quantity.alias("quantidade"), in_unit.alias("unidade"), food.alias("alimento"))
+    def reading(size: Column, unit: Column, food: Column) -> Column:
+        quantity = F.round(amount * size, 2)
+        return F.struct(quantity.alias("quantidade"), unit.alias("unidade"), food.alias("alimento"))
 
-    food = F.coalesce("food.name", "rest")
     is_learnt = F.col("size").isNotNull()
-    learnt = reading(F.round(amount * F.col("size"), 2), F.col("unit"), F.col("measured_food.name"))
-    converted = F.round(amount * F.coalesce(size, F.lit(1.0)), 2)
     best = (
-        F.when(is_learnt, learnt)
-        .when(amount.isNotNull(), reading(converted, F.coalesce(unit, F.lit("unidade")), food))
-        .otherwise(F.col("fixed").withField("alimento", food))
+        F.when(is_learnt, reading(F.col("size"), F.col("unit"), F.col("measured_food.name")))
+        .when(amount.isNull(), F.col("fixed").withField("alimento", food))
+        .when(F.col("measure").isNull(), reading(F.lit(1), F.lit("unidade"), food))
+        .otherwise(reading(size, unit, food))
     )
     method = (
         F.when(is_learnt, "medida_aprendida")
@@ -187,10 +186,10 @@ def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int
     )
     return (
         readings.withColumn("unit", F.when(_in_unknown_measure(), F.col("measured_food.unit")))
-        .transform(join_hot_keys, stage(learn_measures(readings, min_foods)), ["word", "unit"], "left")
-        .withColumn("best", best)
+        .transform(join_hot_keys, measures, ["word", "unit"], "left")
+        .withColumn("best", computed_once(best))
         .select(
-            *ITEM,
+            "item",
             "best.*",
             method.alias("metodo"),
             F.col("fixed.quantidade").alias("quantidade_lida"),
@@ -198,3 +197,15 @@ def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int
             F.col("fixed.alimento").alias("alimento_lido"),
         )
     )
+
+
+def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int = 3) -> DataFrame:
+    """Every item of the done lines with its best reading beside that of the fixed patterns.
+
+    `metodo` is 'padrao' where the two agree, 'medida_aprendida' where a learnt measure was used,
+    and 'releitura' for other corrections. People repeat themselves, so each text is read once.
+    """
+    items = stage(split_meal_items(meals).select(*ITEM))
+    readings = stage(_read_twice(items, foods))
+    best = _best_readings(readings, stage(_learn_measures(readings, min_foods)))
+    return join_hot_keys(items, best, ["item"])

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake import schemas
+from notelake.functions.columns import with_required
 from notelake.functions.dates import text_date_key
 from notelake.functions.numbers import number, round_measure
 from notelake.operators.foods import named_foods
@@ -50,15 +51,9 @@ def diet_items(items: DataFrame, foods: DataFrame) -> DataFrame:
     Reports take these from here rather than through `id_alimento`, since hand edits can leave an
     id null or shared by two foods.
     """
-    keyed = items.select(
-        "owner_id",
-        text_date_key(F.col("data_referencia")).alias("data_referencia"),
-        number(F.col("quantidade")).alias("quantidade"),
-        "unidade",
-        "alimento",
-    )
     return (
-        keyed.filter(F.col("data_referencia").isNotNull())
+        with_required(items, "data_referencia", text_date_key(F.col("data_referencia")))
+        .select(*DAY_KEY, number(F.col("quantidade")).alias("quantidade"), "unidade", "alimento")
         .transform(lookup_food, foods)
         .transform(scale_nutrients)
         .select(*schemas.DIET_FACT.names, "nome_alimento", "categoria_alimento")
@@ -82,11 +77,12 @@ def with_gym_sessions(fact: DataFrame, items: DataFrame, foods: DataFrame) -> Da
 
 
 def days_affected(items: DataFrame, old_foods: DataFrame, new_foods: DataFrame) -> DataFrame:
-    """The date key of every item whose food differs between two states of the dimension."""
+    """The date keys of the items whose food differs between two states of the dimension."""
     both = named_foods(old_foods, *FACT_INPUTS).unionByName(named_foods(new_foods, *FACT_INPUTS))
     in_one_only = both.groupBy(*both.columns).count().filter(F.col("count") == 1)
     affected = items.join(in_one_only, F.col("alimento") == F.col("nome_alimento"), "left_semi")
-    return affected.select(text_date_key(F.col("data_referencia")).alias("data_referencia")).dropna()
+    days = affected.select("data_referencia").distinct()
+    return with_required(days, "data_referencia", text_date_key(F.col("data_referencia")))
 
 
 def consumed(nutrient: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notelake.operators.labels import dated
+from notelake.operators.skew import spread
 from notelake.sources.folders import stage
 
 BASKET = ["owner_id", "data"]
@@ -47,7 +48,7 @@ def frequent_food_sets(items: DataFrame, min_support: float = 0.02, max_size: in
     )
 
     members = ["food_1"]
-    occurrences = _extend(baskets, members[0])
+    occurrences = _extend(spread(baskets), members[0])
     levels = []
     for size in range(2, max_size + 1):
         members = [*members, f"food_{size}"]

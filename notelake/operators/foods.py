@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from notelake import schemas
-from notelake.functions.columns import look_up
+from notelake.functions.columns import look_up, with_required
 from notelake.functions.keys import surrogate_key
+from notelake.functions.numbers import number
 
 # A food's life: first seen, estimated by a model, corrected by a person.
 PENDING, ESTIMATED, REVIEWED = "PENDENTE", "ENRIQUECIDO", "REVISADO"
@@ -42,6 +43,13 @@ def unit_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("alimento", "unidade").agg(F.count("*").alias("quantidade"))
 
 
+def portion_counts(items: DataFrame) -> DataFrame:
+    """The `count` of each written `quantidade` per food and unit, with its numeric `amount`."""
+    group = ["alimento", "unidade"]
+    histogram = items.dropna(subset=group).groupBy(*group, "quantidade").count()
+    return with_required(histogram, "amount", number(F.col("quantidade")))
+
+
 def by_mentions() -> WindowSpec:
     """A food's unit counts, most mentioned first; ties go to the least unit, null last."""
     return Window.partitionBy("alimento").orderBy(F.desc("quantidade"), F.asc_nulls_last("unidade"))

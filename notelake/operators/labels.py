@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notelake.functions.columns import with_required
 from notelake.functions.dates import real_date
 from notelake.schemas import DAY_KEY
 
@@ -26,8 +27,7 @@ def undated(rows: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows whose `data_referencia` is a real date, which is added as `data`."""
-    with_date = rows.withColumn("data", real_date(F.col("data_referencia")))
-    return with_date.filter(F.col("data").isNotNull())
+    return with_required(rows, "data", real_date(F.col("data_referencia")))
 
 
 def satisfaction_score(text: Column) -> Column:

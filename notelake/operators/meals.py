@@ -79,7 +79,8 @@ def split_sides(piece: Column) -> Column:
         return F.struct(F.lit(has_side).alias("tem_com_com_digito"), item.alias("item"))
 
     dishes = F.transform(F.split(piece, "com"), lambda dish: entry(True, strip(dish)))
-    return F.when(piece.rlike(_regex(SIDE_DISH)), dishes).otherwise(F.array(entry(False, piece)))
+    measured_side = piece.contains("com") & piece.rlike(_regex(SIDE_DISH))
+    return F.when(measured_side, dishes).otherwise(F.array(entry(False, piece)))
 
 
 def split_meal_items(meals: DataFrame, endings: dict[str, str] = PLURAL_ENDINGS) -> DataFrame:

@@ -50,28 +50,29 @@ def first_per_group(
     )
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group its size `n` and its two middle values, `low` and `high`, equal for an odd size.
+def with_middle_values(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each group's size `n` and its two middle values, `low` and `high`, to a histogram.
 
-    Spark's own median holds a whole group in one aggregation buffer. Here equal values are counted
-    first, on the map side, and only the distinct ones are ordered, in a sort that can spill.
+    Spark's own median holds a whole group in one aggregation buffer. A histogram, which gives each
+    value its `count`, is built on the map side, and only its distinct values have to be ordered,
+    in a sort that can spill.
     """
     group = Window.partitionBy(*keys)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .count()
-        .withColumn("_up_to", F.sum("count").over(group.orderBy(value)))
-        .withColumn("_size", F.sum("count").over(group))
-    )
-    doubled = 2 * F.col("_up_to")
-    return histogram.groupBy(*keys).agg(
-        F.max("_size").alias("n"),
-        F.min(F.when(doubled >= F.col("_size"), F.col(value))).alias("low"),
-        F.min(F.when(doubled > F.col("_size"), F.col(value))).alias("high"),
+    doubled, size = 2 * F.col("_up_to"), F.col("n")
+    return (
+        histogram.withColumn("_up_to", F.sum("count").over(group.orderBy(value)))
+        .withColumn("n", F.sum("count").over(group))
+        .withColumns(
+            {
+                "low": F.min(F.when(doubled >= size, F.col(value))).over(group),
+                "high": F.min(F.when(doubled > size, F.col(value))).over(group),
+            }
+        )
+        .drop("_up_to")
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group its size `n` and its exact `mediana`."""
-    median = (F.col("low") + F.col("high")) / 2
-    return middle_values(rows, keys, value).select(*keys, "n", median.alias("mediana"))
+def medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group of a histogram, its size `n` and its exact `mediana`."""
+    median = ((F.col("low") + F.col("high")) / 2).alias("mediana")
+    return with_middle_values(histogram, keys, value).select(*keys, "n", median).distinct()

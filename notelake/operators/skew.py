@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Keeping work evenly spread over tasks."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,13 @@ def join_hot_keys(
     values = [name for name in summary.columns if name not in keys]
     packed = summary.select(F.struct(*keys).alias("_key"), *values)
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to process.
+
+    Spark splits a scan by bytes, so a few megabytes of compressed text are one task however much
+    parsing they need. A scan that already has enough partitions is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.concurrency import side_by_side
+from notelake.functions.columns import with_required
 from notelake.functions.dates import text_date_key
 from notelake.operators import facts, quality
 from notelake.operators.calendar import calendar_dimension
@@ -122,6 +123,11 @@ def model_summary(lake: Lake, models: Collection[TableSpec] = MODELS) -> DataFra
     return reduce(DataFrame.unionByName, counts)
 
 
+def _in_months(rows: DataFrame, months: list[int]) -> DataFrame:
+    keyed = with_required(rows, "_key", text_date_key(F.col("data_referencia")))
+    return keyed.filter(tables.month_of_key(F.col("_key")).isin(months)).drop("_key")
+
+
 def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:
     """Bring both facts up to date with the food dimension, and return the months that changed.
 
@@ -131,10 +137,10 @@ def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:
     bronze = bronze or lake.read
     diet_table, health_table = lake.table(tables.DIET_FACT), lake.table(tables.HEALTH_FACT)
     foods, items = lake.read(tables.FOODS), bronze(tables.ITEMS)
-    months = diet_table.months_of(facts.days_affected(items, lake.read(tables.FOODS_IN_FACTS), foods))
+    affected = facts.days_affected(items, lake.read(tables.FOODS_IN_FACTS), foods)
+    months = diet_table.months_of(affected)
     if months:
-        restated = tables.month_of_key(text_date_key(F.col("data_referencia"))).isin(months)
-        items, days = items.filter(restated), bronze(tables.HEALTH_DAYS).filter(restated)
+        items, days = _in_months(items, months), _in_months(bronze(tables.HEALTH_DAYS), months)
         diet_table.replace_months(months, facts.diet_fact(items, foods))
         diet = facts.with_gym_sessions(diet_table.read_months(months), items, foods)
         health_table.replace_months(months, facts.health_fact(days, diet))

@@ -1,16 +1,19 @@
-"""The facts as unevaluated plans over a folder of input tables.
+"""What reports start from: a lake's stored tables where there are any, else plans over the inputs.
 
-A report on one of these computes only the columns and rows that it needs.
+A report on such a plan computes only the columns and rows that it needs.
 """
 
 from pyspark.sql import DataFrame
 
+from notelake import tables
 from notelake.operators import facts
 from notelake.operators.health import enrich_health
 from notelake.sources.inputs import Inputs
 
 
 def health_days(inputs: Inputs) -> DataFrame:
+    if inputs.has(tables.HEALTH_DAYS.name):
+        return inputs.read(tables.HEALTH_DAYS.name)
     return enrich_health(inputs.read("notas_atributos"), inputs.read("perfis"))
 
 
@@ -19,4 +22,6 @@ def diet_items(inputs: Inputs) -> DataFrame:
 
 
 def health_fact(inputs: Inputs) -> DataFrame:
+    if inputs.has(tables.HEALTH_FACT.name):
+        return inputs.read(tables.HEALTH_FACT.name)
     return facts.health_fact(health_days(inputs), diet_items(inputs))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notelake import schemas, tables
 from notelake.operators import labels, meals, tasks
+from notelake.operators.skew import spread
 from notelake.plans import enrich
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
@@ -11,12 +12,13 @@ from notelake.sources.lake import Lake
 
 def split_meal_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single items and side dishes of done meal lines, traceable to their line."""
-    return meals.split_meal_items(Inputs(spark, data_dir).read("notas_nutricao"))
+    return meals.split_meal_items(spread(Inputs(spark, data_dir).read("notas_nutricao")))
 
 
 def enrich_meals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meal items as quantity, unit and food, with household measures and minutes converted."""
-    return enrich.store_items(Lake.scratch(spark), Inputs(spark, data_dir).read("notas_nutricao"))
+    lines = spread(Inputs(spark, data_dir).read("notas_nutricao"))
+    return enrich.store_items(Lake.scratch(spark), lines)
 
 
 def enrich_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def enrich_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store meal items and health days, and count per owner what they hold and lack."""
     needed = ("notas_nutricao", "notas_atributos", "perfis")
-    return enrich.enrich_notes(Lake.scratch(spark), *map(Inputs(spark, data_dir).read_checked, needed))
+    lines, day_labels, profiles = map(Inputs(spark, data_dir).read_checked, needed)
+    return enrich.enrich_notes(Lake.scratch(spark), spread(lines), day_labels, profiles)
 
 
 def pivot_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:

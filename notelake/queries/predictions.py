@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from notelake.learning import foods, forecast, meal_text, profiles, satisfaction
+from notelake.operators.skew import spread
 from notelake.queries.derived import diet_items
 from notelake.sources.inputs import Inputs
 
@@ -43,4 +44,5 @@ def diet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpret_free_meal_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meal item as it was probably meant, beside how the fixed patterns read it."""
     inputs = Inputs(spark, data_dir)
-    return meal_text.interpret_free_meal_text(inputs.read("notas_nutricao"), inputs.read("d_alimento"))
+    lines = spread(inputs.read("notas_nutricao"))
+    return meal_text.interpret_free_meal_text(lines, inputs.read("d_alimento"))

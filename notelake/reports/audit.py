@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake.functions.dates import date_key, real_date
-from notelake.functions.numbers import EXACT, number
+from notelake.functions.numbers import EXACT
 from notelake.operators.facts import consumed
+from notelake.operators.foods import portion_counts
 from notelake.operators.labels import dated
-from notelake.operators.ranking import middle_values
-from notelake.operators.skew import join_hot_keys
+from notelake.operators.ranking import with_middle_values
 from notelake.schemas import DAY_KEY, NOTE_KEY
 
 
@@ -67,28 +67,19 @@ def odd_quantities(items: DataFrame, texts: Sequence[str]) -> DataFrame:
 def quantity_outliers(items: DataFrame, factor: int = 5, min_items: int = 20) -> DataFrame:
     """Items above `factor` times the median portion of their food and unit: likely typos."""
     group = ["alimento", "unidade"]
-    written = F.col("quantidade")
-    amount = F.struct(number(written).alias("value"), written.try_cast(EXACT).alias("exact"))
-    portions = (
-        items.dropna(subset=group)
-        .select(*DAY_KEY, *group, amount.alias("amount"))
-        .filter(F.col("amount.value").isNotNull())
-    )
-    usual = middle_values(portions, group, "amount").filter(F.col("n") >= min_items)
+    both = F.struct("amount", F.col("quantidade").try_cast(EXACT).alias("exact"))
 
     def too_large(field: str) -> Column:
-        return 2 * F.col("amount")[field] > factor * (F.col("low")[field] + F.col("high")[field])
+        return 2 * F.col("both")[field] > factor * (F.col("low")[field] + F.col("high")[field])
 
     # Decimals decide the borderline cases; doubles stand in for numbers too long for them.
-    return (
-        join_hot_keys(portions, usual, group)
-        .filter(F.coalesce(too_large("exact"), too_large("value")))
-        .select(
-            *DAY_KEY,
-            *group,
-            F.col("amount.value").alias("quantidade"),
-            ((F.col("low.value") + F.col("high.value")) / 2).alias("mediana"),
-        )
+    excessive = (
+        with_middle_values(portion_counts(items).withColumn("both", both), group, "both")
+        .filter((F.col("n") >= min_items) & F.coalesce(too_large("exact"), too_large("amount")))
+        .withColumn("mediana", (F.col("low.amount") + F.col("high.amount")) / 2)
+    )
+    return items.join(excessive, [*group, "quantidade"]).select(
+        *DAY_KEY, *group, F.col("amount").alias("quantidade"), "mediana"
     )
 
 

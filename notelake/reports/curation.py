@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.dates import month_key, real_date
-from notelake.functions.numbers import number
 from notelake.operators.estimates import latest_reviews
 from notelake.operators.foods import (
     ESTIMATED,
     PENDING,
     canonical_unit,
     named_foods,
+    portion_counts,
     reference_quantity,
     unit_counts,
 )
@@ -110,23 +110,17 @@ def canonical_unit_drift(items: DataFrame, foods: DataFrame) -> DataFrame:
 
 def suggest_unit_factors(items: DataFrame, foods: DataFrame, min_items: int = 5) -> DataFrame:
     """How much of a food's stored unit one other unit is, if a usual portion is alike in both."""
-    portions = items.select(
-        F.col("alimento").alias("nome_alimento"),
-        F.col("unidade").alias("unidade_observada"),
-        number(F.col("quantidade")).alias("quantidade"),
-    ).dropna()
-    is_stored = F.col("unidade_observada") == F.col("unidade_de_medida")
+    is_stored = F.col("unidade") == F.col("unidade_de_medida")
     stored_median = F.max(F.when(is_stored, F.col("mediana")))
     return (
-        portions.filter(F.col("quantidade") > 0)
-        .transform(medians, ["nome_alimento", "unidade_observada"], "quantidade")
+        medians(portion_counts(items).filter(F.col("amount") > 0), ["alimento", "unidade"], "amount")
         .filter(F.col("n") >= min_items)
-        .join(named_foods(foods, "unidade_de_medida"), "nome_alimento")
-        .withColumn("mediana_canonica", stored_median.over(Window.partitionBy("nome_alimento")))
+        .join(named_foods(foods, "unidade_de_medida"), F.col("alimento") == F.col("nome_alimento"))
+        .withColumn("mediana_canonica", stored_median.over(Window.partitionBy("alimento")))
         .filter(~is_stored & F.col("mediana_canonica").isNotNull())
         .select(
             "nome_alimento",
-            "unidade_observada",
+            F.col("unidade").alias("unidade_observada"),
             "unidade_de_medida",
             F.col("n").alias("mencoes"),
             F.col("mediana").alias("mediana_observada"),

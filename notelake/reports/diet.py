@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notelake.functions.columns import with_required
 from notelake.functions.dates import calendar_day, month_key, week_start
 from notelake.functions.numbers import round_measure
 from notelake.operators.facts import activity_hours, exercise_calories
@@ -19,8 +20,7 @@ def _nutrient_sums() -> list[Column]:
 
 
 def _on_calendar(diet: DataFrame) -> DataFrame:
-    with_date = diet.withColumn("data", calendar_day(F.col("data_referencia")))
-    return with_date.filter(F.col("data").isNotNull())
+    return with_required(diet, "data", calendar_day(F.col("data_referencia")))
 
 
 def _eaten(diet: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Weight and body composition over time, from the label table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notelake.functions.columns import computed_once
 from notelake.functions.dates import in_calendar, month_key
 from notelake.functions.numbers import decimal_comma
 from notelake.operators.health import weight_readings
@@ -30,14 +31,15 @@ def weight_outliers(labels: DataFrame, days: int = 14, min_readings: int = 3) ->
     size = F.size("around")
     low, high = (F.get("around", F.floor(i / 2).cast("int")) for i in (size - 1, size))
 
-    def jumps(value: str):
+    def jumps(value: str) -> Column:
         twice_median = low[value] + high[value]
         return 10 * F.abs(2 * F.col(value) - twice_median) > twice_median
 
     # Decimals decide the borderline cases; doubles stand in for numbers too long for them.
     return (
         weight_readings(labels)
-        .withColumn("around", F.sort_array(F.collect_list(F.struct("peso", "exato")).over(nearby)))
+        .withColumn("around", F.collect_list(F.struct("peso", "exato")).over(nearby))
+        .withColumn("around", computed_once(F.sort_array("around")))
         .filter((size >= min_readings) & F.coalesce(jumps("exato"), jumps("peso")))
         .select(
             "owner_id",

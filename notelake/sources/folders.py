@@ -14,15 +14,23 @@ class Folder:
     """A folder of small marker files, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._fs.makeQualified(given)
         self.path: str = self._location.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped."""
+        return self._location.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._location, name))
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder doesn't exist."""
         if not self.exists():

@@ -1,12 +1,11 @@
-"""Parquet tables delivered from outside the lake."""
-
-from dataclasses import dataclass
+"""The tables that jobs and reports start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from notelake import schemas
+from notelake import schemas, tables
 from notelake.sources.folders import Folder
+from notelake.sources.lake import Lake
 
 INPUT_SCHEMAS = {
     "notas": schemas.NOTES,
@@ -21,6 +20,18 @@ INPUT_SCHEMAS = {
     "revisoes_alimento": schemas.REVIEWS,
     "perfis": schemas.PROFILES,
 }
+# The tables of a lake that can serve as inputs.
+STORED_INPUTS = {
+    spec.name: spec
+    for spec in (
+        tables.NOTES,
+        *tables.BRONZE,
+        tables.FOODS,
+        tables.FOOD_DLQ,
+        tables.REPLIES,
+        tables.HEALTH_FACT,
+    )
+}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,36 +46,49 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """A folder that holds input tables as `NAME.parquet`, each a file or a folder of files."""
+    """A folder of tables, each delivered as `NAME.parquet`, a file or a folder of files.
 
-    spark: SparkSession
-    folder: str
+    The folder may also be the root of a lake. Its stored tables then stand in for any that were
+    not delivered.
+    """
 
-    def __post_init__(self):
-        if not self.folder:
+    def __init__(self, spark: SparkSession, folder: str):
+        if not folder:
             raise ValueError("no input location is set")
+        self.spark, self._folder = spark, Folder(spark, folder)
+        if not self._folder.exists():
+            raise FileNotFoundError(f"the input location {folder} doesn't exist")
+        self._lake = Lake(spark, folder, catalog_prefix=None)
+
+    def has(self, name: str) -> bool:
+        return self._is_delivered(name) or self._is_stored(name)
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema, without opening any file yet."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        if self._is_delivered(name):
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        if self._is_stored(name):
+            return self._lake.read(STORED_INPUTS[name])
+        raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
 
     def read_checked(self, name: str) -> DataFrame:
-        """The table, after confirming that it has every declared column."""
-        return read_table(self.spark, self._path(name), INPUT_SCHEMAS[name])
+        """The table, after confirming that a delivered one has every declared column."""
+        if self._is_delivered(name):
+            return read_table(self.spark, self._path(name), INPUT_SCHEMAS[name])
+        return self.read(name)
 
     def read_optional(self, name: str) -> DataFrame:
-        """Like `read_checked`, with no rows if the table was not delivered."""
-        if not self.has(name):
-            return schemas.empty(self.spark, INPUT_SCHEMAS[name])
-        return self.read_checked(name)
+        """Like `read_checked`, with no rows if there is no such table."""
+        if self.has(name):
+            return self.read_checked(name)
+        return schemas.empty(self.spark, INPUT_SCHEMAS[name])
 
-    def has(self, name: str) -> bool:
-        folder = Folder(self.spark, self.folder)
-        if not folder.exists():
-            raise FileNotFoundError(f"the input location {self.folder} doesn't exist")
-        return f"{name}.parquet" in folder.names()
+    def _is_delivered(self, name: str) -> bool:
+        return name in INPUT_SCHEMAS and self._folder.has(f"{name}.parquet")
+
+    def _is_stored(self, name: str) -> bool:
+        return name in STORED_INPUTS and self._lake.table(STORED_INPUTS[name]).exists()
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self._folder.path}/{name}.parquet"

@@ -1,35 +1,101 @@
-"""Markdown files as a source: `ROOT/OWNER_ID/NAME.md`, one folder per owner."""
+"""Markdown files as a source: `ROOT/OWNER_ID/NAME.md`, one folder per owner.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own file sources don't suit these. They hold the list of all files in one process, which
+billions of tiny notes overflow, and a single subfolder named like `a=b` is taken for a partition
+and hides every other file. So folders are listed and files read inside tasks, through Arrow's file
+systems, with a shuffle before each step that spreads a large folder over the cluster.
+"""
+
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.functions.text import unify_line_endings
+from notelake.sources.folders import Folder
+
+ENTRY = "folder string, caminho string, nome_arquivo string, is_file boolean, micros long"
+FILES_PER_BATCH = 500
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location that is written as Spark expects it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", Folder(spark, path).uri))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Paths are few bytes for much waiting, so adaptive execution would pack them too tightly."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _entries(folders: DataFrame, files: FileSystem) -> DataFrame:
+    """What lies directly inside the folder at each `caminho`, but for hidden names."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch["caminho"].to_pylist():
+                found = files.get_file_info(FileSelector(folder))
+                for start in range(0, len(found), FILES_PER_BATCH):
+                    chunk = found[start : start + FILES_PER_BATCH]
+                    yield pa.record_batch(
+                        {
+                            "folder": [folder] * len(chunk),
+                            "caminho": [entry.path for entry in chunk],
+                            "nome_arquivo": [entry.base_name for entry in chunk],
+                            "is_file": [entry.is_file for entry in chunk],
+                            "micros": [(entry.mtime_ns or 0) // 1000 for entry in chunk],
+                        }
+                    )
+
+    return folders.mapInArrow(list_folders, ENTRY).filter(~F.col("nome_arquivo").rlike("^[._]"))
+
+
+def _with_content(entries: DataFrame, files: FileSystem) -> DataFrame:
+    def read(path: str) -> bytes:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
 
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, FILES_PER_BATCH):
+                chunk = batch.slice(start, FILES_PER_BATCH)
+                contents = pa.array(map(read, chunk["caminho"].to_pylist()), pa.binary())
+                yield chunk.append_column("content", contents)
 
-def _path_segment(position: int) -> Column:
-    """A segment of the file's URI, decoded. A '+' in a path is a plus, not a space."""
-    segment = F.element_at(F.split("_metadata.file_path", "/"), position)
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    return entries.mapInArrow(read_files, f"{ENTRY}, content binary")
 
 
 def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None) -> DataFrame:
-    """One row per `*.md` file directly inside an owner's folder, read whole.
+    """One row per non-empty `*.md` file directly inside an owner's folder, read whole.
 
-    With `owner_id`, `root` is itself the folder of that one owner. Spark skips empty files and
-    names that start with '.' or '_'. A file that is not UTF-8 gets a null text, and one in a folder
-    that is not named by a number gets a null owner.
+    With `owner_id`, `root` is itself the folder of that one owner. Names that start with '.' or
+    '_' are skipped. A file that is not UTF-8 gets a null text, and one in a folder that is not
+    named by a number gets a null owner.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.md")
-    files = reader.load(f"{root}/*" if owner_id is None else root)
-    owner = _path_segment(-2) if owner_id is None else F.lit(owner_id)
-    return files.select(
-        owner.try_cast("long").alias("owner_id"),
-        _path_segment(-1).alias("nome_arquivo"),
-        F.col("modificationTime").alias("modificado_em"),
-        F.current_timestamp().alias("recebido_em"),
-        unify_line_endings(F.try_validate_utf8(F.col("content").cast("string"))).alias("text"),
-        F.col("path").alias("caminho"),
+    files, path = arrow_location(spark, root)
+    if files.get_file_info(path).type != FileType.Directory:
+        raise FileNotFoundError(f"{root} is not a folder")
+    folders = spark.range(1, numPartitions=1).select(F.lit(path).alias("caminho"))
+    owner = F.lit(owner_id)
+    if owner_id is None:
+        folders = _spread(_entries(folders, files).filter(~F.col("is_file")).select("caminho"))
+        owner = F.substring_index("folder", "/", -1)
+    notes = _entries(folders, files).filter(F.col("is_file") & F.col("nome_arquivo").endswith(".md"))
+    return (
+        _with_content(_spread(notes), files)
+        .filter(F.length("content") > 0)
+        .select(
+            owner.try_cast("long").alias("owner_id"),
+            "nome_arquivo",
+            F.timestamp_micros("micros").alias("modificado_em"),
+            F.current_timestamp().alias("recebido_em"),
+            unify_line_endings(F.try_validate_utf8(F.col("content").cast("string"))).alias("text"),
+            "caminho",
+        )
     )
 
 

@@ -84,7 +84,7 @@ class StoredTable:
         return self._scan(_in_months(self._current().folders, months))
 
     def months_of(self, rows: DataFrame) -> list[int]:
-        """The months in which this table would store the rows. The calendar bounds their number."""
+        """The months in which this table would store the rows; a century has all there are."""
         return sorted(month for (month,) in rows.select(self.spec.month()).distinct().collect())
 
     def replace(self, rows: DataFrame, *, skip_empty: bool = False) -> bool:

@@ -4,23 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from notelake import schemas
-from notelake.functions.dates import in_calendar, key_date, month_key, real_date
-from notelake.operators.notes import note_date
+from notelake.functions.dates import key_month, month_key
 from notelake.sources.stored import TableSpec
 
 
-def _month(day: Column) -> Column:
-    """Days outside the calendar share month 0, so odd file names can't multiply the folders."""
-    return F.when(in_calendar(day), month_key(day)).otherwise(0)
-
-
-def _note_month() -> Column:
-    return _month(real_date(note_date(F.col("nome_arquivo"))))
+def _storage_month(month: Column) -> Column:
+    """All but this century's months share month 0, so odd file names can't multiply the folders."""
+    return F.when(month.between(2000_01, 2099_12) & (month % 100).between(1, 12), month).otherwise(0)
 
 
 def month_of_key(key: Column) -> Column:
     """The month in which a row with this integer yyyyMMdd is stored."""
-    return _month(key_date(key))
+    return _storage_month(key_month(key))
 
 
 def _key_month() -> Column:
@@ -28,7 +23,12 @@ def _key_month() -> Column:
 
 
 def _day_month() -> Column:
-    return _month(F.col("data"))
+    return _storage_month(month_key(F.col("data")))
+
+
+def _note_month() -> Column:
+    written = F.regexp_extract("nome_arquivo", r"\A20[0-9]{2}-(?:0[1-9]|1[0-2])", 0)
+    return F.lpad(F.replace(written, F.lit("-")), 6, "0").cast("long")
 
 
 # Bronze: what the notes say.

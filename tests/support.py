@@ -3,16 +3,20 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from notelake.sources.inputs import INPUT_SCHEMAS
+from notelake.sources.stored import StoredTable, TableSpec
 
 
 def utc(*parts: int) -> datetime:
@@ -101,3 +105,22 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_write(spec: TableSpec, after: int = 0, once_published: bool = False):
+    """Stop the job in the block at a write to `spec`, once `after` such writes have gone through.
+
+    The stop comes before the write, or with `once_published` right after it has become visible.
+    """
+    write, calls = StoredTable._write, count()
+
+    def stopping(table, *args, **options):
+        if table.spec != spec or next(calls) < after:
+            return write(table, *args, **options)
+        if once_published:
+            write(table, *args, **options)
+        raise RuntimeError("planted stop")
+
+    with patch.object(StoredTable, "_write", stopping), pytest.raises(Exception, match="planted stop"):
+        yield
