@@ -158,7 +158,9 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, inputs, from_notes, from_bronze = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, inputs, from_notes, from_bronze = (
+        argparse.ArgumentParser(add_help=False) for _ in range(4)
+    )
     lake.add_argument("--lake", required=True, help="the folder of the stored tables")
     lake.add_argument("--catalog-prefix", default="", help="goes before the database names")
     inputs.add_argument("--inputs", help="a folder of delivered tables (default: the lake)")

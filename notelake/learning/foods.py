@@ -1,120 +1,114 @@
 """Categories and nutrients for foods, learnt from the names of foods that have an estimate.
 
+Every term of a name votes for what is typical of the foods that have it, and is trusted as far as
+those foods agree: 'frango' says much, a brand nothing. The model is a table of terms that is
+joined, never collected, so neither its vocabulary nor its categories need a limit.
+
 Reviewed foods are predicted too but never learnt from, so their reviews measure the models.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake.functions.text import words
 from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, named_foods
+from notelake.operators.ranking import first_per_group
 from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NUTRIENTS
-from notelake.sources.folders import stage
 
 UNIT = "unidade_de_medida"
-# The classifier holds a weight per category and term, and both are free text.
-MAX_CATEGORIES = 100
-MAX_TERMS = 2**17
+# A few foods can agree by chance, so every term is assumed to have this many that disagree.
+ASSUMED_DISSENTERS = 2
 
 
-def _with_terms(foods: DataFrame) -> DataFrame:
-    """Add `terms`: the unit, and in that unit each word and each pair of neighbouring words.
+def _terms(foods: DataFrame, *columns: str, across_units: bool) -> DataFrame:
+    """One row per food and `term`: its unit, and in that unit each word and pair of words.
 
     Pairs tell 'pao de queijo' from 'queijo'. The first word, which names the kind of food, is
-    paired with an empty one.
+    paired with an empty one. All foods share the empty term, so each gets at least one vote.
     """
-    unit = F.coalesce(F.col(UNIT), F.lit(""))
 
     def pair(word: Column, place: Column) -> Column:
         return F.concat(F.coalesce(F.get("words", place - 1), F.lit("")), F.lit(" "), word)
 
-    plain = F.concat(F.array(F.lit("")), "words", F.transform("words", pair))
-    terms = F.transform(F.array_distinct(plain), lambda term: F.concat_ws(":", unit, term))
-    return foods.withColumn("words", words(F.col("nome_alimento"))).withColumn("terms", terms)
+    phrases = F.array_distinct(F.concat(F.array(F.lit("")), "words", F.transform("words", pair)))
+    phrase = F.col("phrase")
+    in_unit = F.concat(F.lit("["), F.col(UNIT), F.lit("] "), phrase)
+    in_any_unit = phrase if across_units else F.when(phrase == "", phrase)
+    return (
+        named_foods(foods, UNIT, *columns)
+        .withColumn("words", words(F.col("nome_alimento")))
+        .withColumn("phrase", F.explode(phrases))
+        .select("nome_alimento", *columns, F.explode(F.array(in_unit, in_any_unit)).alias("term"))
+        .filter(F.col("term").isNotNull())
+    )
+
 
+def _known(foods: DataFrame, *answers: str) -> DataFrame:
+    return foods.filter(F.col("status") == ESTIMATED).dropna(subset=answers)
 
-def _is_known() -> Column:
-    return F.col("status") == ESTIMATED
 
+def _wanted(foods: DataFrame) -> DataFrame:
+    return foods.filter(F.col("status").isin(PENDING, REVIEWED))
 
-def _is_wanted() -> Column:
-    return F.col("status").isin(PENDING, REVIEWED)
+
+def _category_votes(terms: DataFrame) -> DataFrame:
+    """Per term its commonest category. A few wrong labels lower its trust, but don't change it."""
+    agreement = F.max("count") / (F.sum("count") + ASSUMED_DISSENTERS)
+    commonest = F.min(F.struct(-F.col("count"), "categoria_alimento"))["categoria_alimento"]
+    return (
+        terms.groupBy("term", "categoria_alimento")
+        .count()
+        .groupBy("term")
+        .agg(commonest.alias("categoria_prevista"), (F.pow(1 - agreement, -2) - 1).alias("trust"))
+    )
 
 
 def predict_food_category(foods: DataFrame) -> DataFrame:
-    """Propose a category for every pending and reviewed food.
+    """Propose a category for every pending and reviewed food."""
+    known = _terms(_known(foods, "categoria_alimento"), "categoria_alimento", across_units=True)
+    return (
+        _terms(_wanted(foods), "status", across_units=True)
+        .transform(join_hot_keys, _category_votes(known), ["term"], "left")
+        .groupBy("nome_alimento", "status", "categoria_prevista")
+        .agg(F.round(F.sum("trust"), 6).alias("trust"))
+        .transform(first_per_group, ["nome_alimento"], 1, F.desc("trust"), "categoria_prevista")
+        .select("nome_alimento", "status", "categoria_prevista")
+    )
 
-    Naive Bayes needs a single pass, and a few wrong labels hardly move its counts.
-    """
-    category = F.col("categoria_alimento")
-    known = named_foods(foods.filter(_is_known() & category.isNotNull()), UNIT, "categoria_alimento")
-    training = stage(_with_terms(known).select(category, "terms"))
-    wanted = _with_terms(named_foods(foods.filter(_is_wanted()), "status", UNIT))
-
-    commonest = training.groupBy(category).count().orderBy(F.desc("count"), category)
-    names = [row[0] for row in commonest.take(MAX_CATEGORIES)]
-    proposal = F.lit(None).cast("string")
-    if names:
-        labelled = training.withColumn("label", F.array_position(F.lit(names), category) - 1)
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.3)]).fit(
-            labelled.filter(F.col("label") >= 0)
-        )
-        wanted = model.transform(wanted)
-        proposal = F.get(F.lit(names), F.col("prediction").cast("int"))
-    return wanted.select("nome_alimento", "status", proposal.alias("categoria_prevista"))
-
-
-def _term_votes(training: DataFrame) -> DataFrame:
-    """Per term and nutrient, the typical amount per unit of quantity and how far to trust it.
-
-    A term is trusted as far as its foods agree: 'frango' says much about protein, a brand nothing.
-    A rare term gets extra doubt, as a few foods can agree by chance.
-    """
+
+def _nutrient_votes(terms: DataFrame) -> DataFrame:
+    """Per term and nutrient, the median amount per unit of quantity and how far to trust it."""
 
     def vote(nutrient: str) -> Column:
         density = F.col(nutrient) / F.col("quantidade_referencia")
         quantiles = F.percentile_approx(density, [0.15, 0.5, 0.85], 200)
         low, typical, high = (quantiles[i] for i in range(3))
         scatter = F.zeroifnull(F.try_divide(high - low, F.abs(high) + F.abs(low)))
-        trust = F.pow(scatter + 2 / F.count("*") + 0.02, -4)
-        return F.struct(typical.alias("typical"), trust.alias("trust")).alias(nutrient)
+        doubt = F.greatest(scatter + ASSUMED_DISSENTERS / F.count("*"), F.lit(0.02))
+        return F.struct(typical.alias("typical"), F.pow(doubt, -4).alias("trust")).alias(nutrient)
 
-    postings = training.withColumn("term", F.explode("terms"))
-    return postings.groupBy("term").agg(*map(vote, NUTRIENTS))
+    return terms.groupBy("term").agg(*map(vote, NUTRIENTS))
 
 
 def predict_food_nutrients(foods: DataFrame) -> DataFrame:
-    """Propose the four nutrients for every pending and reviewed food that can be scaled.
-
-    The terms of a name vote with their medians. The model is a table that is joined, not
-    collected, so its vocabulary needs no limit.
-    """
-    scalable = foods.filter(F.col(UNIT).isNotNull() & (F.col("quantidade_referencia") > 0))
-
-    def described(rows: DataFrame, *columns: str) -> DataFrame:
-        # One term that all foods share gives a vote even to a food in an unseen unit.
-        named = _with_terms(named_foods(rows, UNIT, "quantidade_referencia", *columns))
-        return named.withColumn("terms", F.array_append("terms", ""))
+    """Propose the four nutrients for every pending and reviewed food that can be scaled."""
+    quantity = "quantidade_referencia"
+    scalable = foods.filter(F.col(UNIT).isNotNull() & (F.col(quantity) > 0))
+    known = _terms(_known(scalable, *NUTRIENTS), quantity, *NUTRIENTS, across_units=False)
 
     def proposal(nutrient: str) -> Column:
         vote = F.col(nutrient)
         density = F.sum(vote["typical"] * vote["trust"]) / F.sum(vote["trust"])
-        amount = F.round(density * F.col("quantidade_referencia")).try_cast("long")
+        amount = F.round(density * F.col(quantity)).try_cast("long")
         if nutrient != "caloria":
             amount = F.when(amount < 0, 0).otherwise(amount)
         return amount.alias(nutrient)
 
-    training = described(scalable.filter(_is_known()).dropna(subset=NUTRIENTS), *NUTRIENTS)
-    wanted = described(scalable.filter(_is_wanted()), "status")
     return (
-        wanted.select("nome_alimento", "status", "quantidade_referencia", F.explode("terms").alias("term"))
-        .transform(join_hot_keys, _term_votes(training), ["term"], "left")
-        .groupBy("nome_alimento", "status", "quantidade_referencia")
+        _terms(_wanted(scalable), "status", quantity, across_units=False)
+        .transform(join_hot_keys, _nutrient_votes(known), ["term"], "left")
+        .groupBy("nome_alimento", "status", quantity)
         .agg(*map(proposal, NUTRIENTS))
-        .drop("quantidade_referencia")
+        .drop(quantity)
     )

@@ -148,7 +148,8 @@ def _learn_measures(readings: DataFrame, min_foods: int) -> DataFrame:
         .dropna()
         .transform(medians, ["name"], "quantidade")
     )
-    uses = readings.filter(_in_unknown_measure()).select("word", "measured_food.*", "amount", "count")
+    in_measures = readings.filter(_in_unknown_measure())
+    uses = in_measures.select("word", "measured_food.*", "amount", "count")
     measure_words = uses.groupBy("word").agg(F.count_distinct("name").alias("foods"))
     return (
         join_hot_keys(uses, usual_portions, ["name"])

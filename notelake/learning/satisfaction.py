@@ -53,14 +53,16 @@ def _examples(reflections: DataFrame, tasks: DataFrame, labels: DataFrame) -> Da
 def predict_satisfaction(
     reflections: DataFrame, tasks: DataFrame, labels: DataFrame, since: date
 ) -> DataFrame:
-    """Predict the score of every note from `since` on, by a ridge regression on the earlier ones."""
+    """Predict the score of every note from `since` on, by a ridge regression on earlier ones."""
     examples = stage(_examples(reflections, tasks, labels))
     is_wanted = F.col("data") >= since.isoformat()
     training = examples.filter(~is_wanted & F.col("satisfacao").isNotNull())
     wanted, prediction = examples.filter(is_wanted), F.lit(None).cast("double")
     if not training.isEmpty():
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="bag", minDF=MIN_NOTES_PER_WORD, binary=True),
+            CountVectorizer(
+                inputCol="tokens", outputCol="bag", minDF=MIN_NOTES_PER_WORD, binary=True
+            ),
             VectorAssembler(inputCols=["bag", *TASK_FEATURES], outputCol="features"),
             LinearRegression(labelCol="satisfacao", regParam=RIDGE_PENALTY),
         ]

@@ -52,6 +52,7 @@ def load_estimates(replies: DataFrame) -> DataFrame:
     the reply's text. Nothing is repaired, and a bad element doesn't affect its neighbours.
     """
     fields = ["id_alimento", *VALUES]
+    typed_fields = F.struct(*(_field(F.col("_json"), name) for name in fields))
     estimate = F.col("_estimate")
     valid = all_of(
         *(estimate[name].isNotNull() for name in fields),
@@ -62,7 +63,7 @@ def load_estimates(replies: DataFrame) -> DataFrame:
         _with_elements(latest(replies, ["resposta_id"], ["recebido_em"]))
         .filter(~F.array_size("elementos").eqNullSafe(0))
         .select(*schemas.REPLIES.names, F.posexplode_outer("elementos").alias("posicao", "_json"))
-        .withColumn("_estimate", computed_once(F.struct(*(_field(F.col("_json"), f) for f in fields))))
+        .withColumn("_estimate", computed_once(typed_fields))
         .select(
             "resposta_id",
             F.coalesce("posicao", F.lit(-1)).cast("long").alias("posicao"),

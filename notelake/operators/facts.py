@@ -68,10 +68,11 @@ def diet_fact(items: DataFrame, foods: DataFrame) -> DataFrame:
 def with_gym_sessions(fact: DataFrame, items: DataFrame, foods: DataFrame) -> DataFrame:
     """Make a stored diet fact, which has no names, as good as `diet_items` for `daily_totals`.
 
-    The gym sessions are added as named rows without nutrients. Both scans are filtered to that one
-    name, so the large join is not repeated.
+    The gym sessions are added as named rows without nutrients. That takes a filtered scan and a
+    broadcast of one food's row, so the large join is not repeated.
     """
-    sessions = diet_items(items.filter(F.col("alimento") == GYM), foods)
+    gym = F.broadcast(foods.filter(F.col("nome_alimento") == GYM))
+    sessions = diet_items(items.filter(F.col("alimento") == GYM), gym)
     named = sessions.select(*DAY_KEY, "nome_alimento", "quantidade")
     return fact.unionByName(named, allowMissingColumns=True)
 
@@ -80,8 +81,9 @@ def days_affected(items: DataFrame, old_foods: DataFrame, new_foods: DataFrame)
     """The date keys of the items whose food differs between two states of the dimension."""
     both = named_foods(old_foods, *FACT_INPUTS).unionByName(named_foods(new_foods, *FACT_INPUTS))
     in_one_only = both.groupBy(*both.columns).count().filter(F.col("count") == 1)
-    affected = items.join(in_one_only, F.col("alimento") == F.col("nome_alimento"), "left_semi")
-    days = affected.select("data_referencia").distinct()
+    mentions = items.select("alimento", "data_referencia").distinct()
+    affected = mentions.join(in_one_only, F.col("alimento") == F.col("nome_alimento"), "left_semi")
+    days = affected.select("data_referencia")
     return with_required(days, "data_referencia", text_date_key(F.col("data_referencia")))
 
 

@@ -1,61 +1,84 @@
-"""Foods and exercises that often fall on the same day (Apriori; Agrawal and Srikant, 1994).
+"""Foods and exercises that often fall on the same day.
 
-MLlib's FP-growth can't stop at a set size. A folder shared by many people puts dozens of everyday
-foods into each of its days, and every subset of those would be mined.
+Sets grow level by level (Apriori; Agrawal and Srikant, 1994) and are counted on bitmaps of days
+(as in Eclat; Zaki, 2000). MLlib's FP-growth doesn't fit, as it can't stop at a set size: a folder
+shared by many people has dozens of everyday foods each day, and all their subsets would be mined.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake.operators.labels import dated
 from notelake.operators.skew import spread
 from notelake.sources.folders import stage
 
-BASKET = ["owner_id", "data"]
+# A block is 64 consecutive days of one owner. `days` has a bit for each of them.
+BLOCK = ["owner_id", "block"]
 
 
-def _extend(occurrences: DataFrame, member: str) -> DataFrame:
-    """Grow each occurrence of a set by each later food of its basket, as the column `member`."""
-    later = F.col("later")
-    grown = occurrences.select("*", F.posexplode(later).alias("place", member))
-    return grown.withColumn("later", F.slice(later, F.col("place") + 2, F.size(later))).drop("place")
+def _day_bitmaps(items: DataFrame) -> DataFrame:
+    """Per block and food, the `days` on which the food occurs."""
+    return (
+        dated(items.dropna(subset="alimento"))
+        .groupBy("owner_id", F.floor(F.unix_date("data") / 64).alias("block"), "alimento")
+        .agg(F.expr("bit_or(shiftleft(1L, pmod(unix_date(data), 64)))").alias("days"))
+    )
+
+
+def _day_count() -> Column:
+    return F.sum(F.bit_count("days")).alias("dias")
+
+
+def _extend(sets: DataFrame, members: list[str]) -> DataFrame:
+    """Grow each set, as its last member, by each `later` food of its block that shares a day."""
+    later, food = F.col("later"), F.col("food")
+    return (
+        sets.select("*", F.posexplode(later).alias("place", "food"))
+        .select(
+            *members[:-1],
+            food["alimento"].alias(members[-1]),
+            F.col("days").bitwiseAND(food["days"]).alias("days"),
+            F.slice(later, F.col("place") + 2, F.size(later)).alias("later"),
+        )
+        .filter(F.col("days") != 0)
+    )
 
 
 def frequent_food_sets(items: DataFrame, min_support: float = 0.02, max_size: int = 4) -> DataFrame:
     """Every set of 2 to `max_size` foods that at least `min_support` of the owner-days hold.
 
-    Baskets keep only the foods that are frequent alone. There are at most the mean basket size
-    divided by `min_support` of those, whatever the size of the table. A set is extended only once
-    it is known to be frequent, and its occurrences are counted before they are shuffled.
+    Blocks keep only the foods that are frequent alone. There are at most the mean number of foods
+    a day divided by `min_support` of those, whatever the size of the table or of one owner. A set
+    is extended only once it is known to be frequent, and is counted before the shuffle.
     """
-    mentions = stage(dated(items).dropna(subset="alimento").select(*BASKET, "alimento").distinct())
-    total = mentions.select(*BASKET).distinct().count()
+    bitmaps = stage(_day_bitmaps(items))
+    logged = bitmaps.groupBy(*BLOCK).agg(F.bit_or("days").alias("days"))
+    total = logged.agg(_day_count()).first()["dias"] or 0
     is_frequent = F.col("dias") >= math.ceil(total * Fraction(str(min_support)))
 
-    def frequent(rows: DataFrame, members: list[str]) -> DataFrame:
-        return stage(rows.groupBy(*members).agg(F.count("*").alias("dias")).filter(is_frequent))
+    def frequent(sets: DataFrame, members: list[str]) -> DataFrame:
+        return stage(sets.groupBy(*members).agg(_day_count()).filter(is_frequent))
 
-    singles = frequent(mentions, ["alimento"])
-    baskets = stage(
-        mentions.join(singles, "alimento", "left_semi")
-        .groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_list("alimento")).alias("later"))
-        .select("later")
+    singles = frequent(bitmaps, ["alimento"])
+    blocks = stage(
+        bitmaps.join(singles, "alimento", "left_semi")
+        .groupBy(*BLOCK)
+        .agg(F.sort_array(F.collect_list(F.struct("alimento", "days"))).alias("later"))
     )
 
-    members = ["food_1"]
-    occurrences = _extend(spread(baskets), members[0])
-    levels = []
+    members, levels = ["food_1"], []
+    every_day = F.lit(-1).cast("long")
+    sets = _extend(spread(blocks).withColumn("days", every_day), members)
     for size in range(2, max_size + 1):
         members = [*members, f"food_{size}"]
-        candidates = _extend(occurrences, members[-1])
+        candidates = _extend(sets, members)
         level = frequent(candidates, members)
         levels.append(level.select(F.array(*members).alias("foods"), "dias"))
-        occurrences = candidates.join(level, members, "left_semi")
+        sets = candidates.join(level, members, "left_semi")
 
     support = F.col("dias") / total
     return (

@@ -133,15 +133,18 @@ def match_bare_food(item: Column) -> Column:
     return _reading(F.lit("1"), F.lit("un"), F.nullif(item, F.lit("")))
 
 
+# The ways to read an item, in the order in which they are tried.
+READERS = {
+    "quantidade_unidade_alimento": match_quantity_unit_food,
+    "quantidade_alimento": match_quantity_food,
+    "alimento_quantidade": match_food_dash_quantity,
+    "alimento": match_bare_food,
+}
+
+
 def read_items(items: DataFrame) -> DataFrame:
-    """Add `quantidade`, `unidade` and `alimento` from the first way of writing that fits `item`."""
-    item = F.col("item")
-    reading = F.coalesce(
-        match_quantity_unit_food(item),
-        match_quantity_food(item),
-        match_food_dash_quantity(item),
-        match_bare_food(item),
-    )
+    """Add `quantidade`, `unidade` and `alimento` from the first way of reading that fits `item`."""
+    reading = F.coalesce(*(read(F.col("item")) for read in READERS.values()))
     return (
         items.withColumn("_reading", computed_once(reading))
         .select(*items.columns, "_reading.*")

@@ -79,14 +79,18 @@ def _sections_titled(title: str) -> Column:
     return F.filter("secoes", lambda section: section["titulo"] == title)
 
 
+def _fault(title: Column, line: Column) -> Column:
+    """How a line of a checklist section breaks the format; null if it doesn't."""
+    no_box = ~line.contains(DONE_BOX) & ~line.contains(OPEN_BOX)
+    no_category = (title == TASKS_TITLE) & ~line.contains(":")
+    return F.when(no_box, "sem_checklist").when(no_category, "sem_categoria")
+
+
 def _faults(section: Column) -> Column:
     """The lines of a checklist section that break the format, as (motivo, texto)."""
 
     def judged(line: Column) -> Column:
-        no_box = ~line.contains(DONE_BOX) & ~line.contains(OPEN_BOX)
-        no_category = (section["titulo"] == TASKS_TITLE) & ~line.contains(":")
-        reason = F.when(no_box, "sem_checklist").when(no_category, "sem_categoria")
-        return F.struct(reason.alias("motivo"), line.alias("texto"))
+        return F.struct(_fault(section["titulo"], line).alias("motivo"), line.alias("texto"))
 
     return F.filter(F.transform(_body(section), judged), lambda line: line["motivo"].isNotNull())
 
@@ -144,6 +148,15 @@ def checklist_items(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"foi_feito": done, "corpo": body})
 
 
+def judge_checklists(lines: DataFrame) -> DataFrame:
+    """Every task and meal line among `note_lines`, read as a checklist item, with its fault if any.
+
+    The quarantine names only a note's first fault. This shows its owner all that are to mend.
+    """
+    listed = lines.filter(F.col("titulo").isin(TASKS_TITLE, MEALS_TITLE) & (F.col("linha") > 0))
+    return checklist_items(listed).withColumn("motivo", _fault(F.col("titulo"), F.col("texto")))
+
+
 def extract_tasks(parsed: DataFrame) -> DataFrame:
     """The tasks of accepted notes, cut at the first colon into category and description.
 

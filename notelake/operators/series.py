@@ -86,4 +86,5 @@ def clipped_moving_average(
             yield batch.append_column(output, pa.array(trends, pa.float64()))
 
     ordered = readings.select(key, day, value).repartition(key).sortWithinPartitions(key, day)
-    return ordered.mapInArrow(walk, StructType([*ordered.schema, StructField(output, DoubleType())]))
+    schema = StructType([*ordered.schema, StructField(output, DoubleType())])
+    return ordered.mapInArrow(walk, schema)

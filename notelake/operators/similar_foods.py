@@ -11,7 +11,7 @@ light Y', ...) are all similar to each other, so listing the similar pairs is qu
   rarest words (the filter of Chaudhuri, Ganti and Kaushik, 2006) and then compared in full.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.text import words
@@ -23,6 +23,8 @@ from notelake.sources.folders import stage
 
 # A name of up to this many words is filed under its subsets, of which there are up to 2^n - 1.
 MAX_SUBSET_WORDS = 8
+# A word is rare if at most this many names have it. Neither limit affects the result.
+MAX_RARE_NAMES = 32
 
 UNIT = "unidade_de_medida"
 KNOWN = ["nome_similar", "revisado", "caloria"]
@@ -84,18 +86,43 @@ def _matches_by_subset(names: DataFrame, count: int, threshold: float) -> DataFr
     )
 
 
-def _matches_by_rare_words(names: DataFrame, threshold: float) -> DataFrame:
-    """Candidates among the pairs in which either name is long, with exact scores."""
-    reachable = names.filter(F.col("size") / (MAX_SUBSET_WORDS + 1) >= threshold)
-    postings = reachable.withColumn("word", F.explode("words"))
-    rarest = (
+def _rarest_words(names: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Each name under as many of its rarest words as any match must share one of.
+
+    Through a common word, a known food is offered only if it is among the best `count` of those
+    with the same common words. The others can win only by a rare word, and are found through that.
+    """
+    postings = names.withColumn("word", F.explode("words"))
+    is_common = F.col("count") > MAX_RARE_NAMES
+    alike = Window.partitionBy(UNIT, "common_words", F.col("status") == PENDING).orderBy(
+        "size", F.col("status") != REVIEWED, "nome_alimento"
+    )
+    described = stage(
         join_hot_keys(postings, postings.groupBy(UNIT, "word").count(), [UNIT, "word"])
         .groupBy(*names.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("by_rarity"))
-        .select(*names.columns, F.posexplode("by_rarity").alias("skipped", "word"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "word"))).alias("by_rarity"),
+            F.sort_array(F.collect_list(F.when(is_common, F.col("word")))).alias("common_words"),
+        )
+    )
+    best = (
+        described.withColumn("place", F.row_number().over(alike))
+        .filter(F.col("place") <= count)
+        .select("nome_alimento", "place")
+    )
+    return (
+        described.join(best, "nome_alimento", "left")
+        .select("*", F.posexplode("by_rarity").alias("skipped", "entry"))
+        .select(*names.columns, "place", "skipped", "entry.*")
         .filter((F.col("size") - F.col("skipped")) / F.col("size") >= threshold)
-        .transform(stage)
+        .filter((F.col("status") == PENDING) | ~is_common | F.col("place").isNotNull())
     )
+
+
+def _matches_by_rare_words(names: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Candidates, with exact scores, that include the best pairs in which either name is long."""
+    can_match_long = F.col("size") / (MAX_SUBSET_WORDS + 1) >= threshold
+    rarest = stage(_rarest_words(names.filter(can_match_long), count, threshold))
     is_long = F.col("size") > MAX_SUBSET_WORDS
 
     def sharing_a_word(pending: DataFrame, known: DataFrame) -> DataFrame:
@@ -115,12 +142,13 @@ def retrieve_similar_foods(foods: DataFrame, count: int = 3, threshold: float =
     names = _word_sets(foods)
     matches = _matches_by_subset(names, count, threshold)
     if not names.filter(F.col("size") > MAX_SUBSET_WORDS).isEmpty():
-        matches = matches.unionByName(_matches_by_rare_words(names, threshold))
+        matches = matches.unionByName(_matches_by_rare_words(names, count, threshold))
+    order = [F.desc("similaridade"), *_tie_breakers()]
     return (
         matches.filter(F.col("similaridade") >= threshold)
         .groupBy("nome_alimento", *KNOWN)
         .agg(F.max("similaridade").alias("similaridade"))
-        .transform(first_per_group, ["nome_alimento"], count, F.desc("similaridade"), *_tie_breakers())
+        .transform(first_per_group, ["nome_alimento"], count, *order)
         .select("nome_alimento", "posicao", "nome_similar", "similaridade", "caloria")
     )
 

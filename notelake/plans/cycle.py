@@ -44,9 +44,8 @@ def run_cycle(lake: Lake, notes: DataFrame, inputs: Inputs) -> list[str]:
     `inputs` may deliver profiles, replies, reviews, and a dimension and DLQ to start from. A run
     that was cut short is resumed at its unfinished stage. Failed checks are reported, not raised.
     """
-    profiles, replies, reviews = map(
-        inputs.read_optional, ("perfis", "respostas_estimativa", "revisoes_alimento")
-    )
+    profiles, reviews = inputs.read_optional("perfis"), inputs.read_optional("revisoes_alimento")
+    replies = nutrients.with_stored_replies(lake, inputs.read_optional("respostas_estimativa"))
     stages = {
         "extract": [lambda: ingest.ingest_notes(lake, notes), lambda: adopt_tables(lake, inputs)],
         "enrich": [
@@ -54,9 +53,7 @@ def run_cycle(lake: Lake, notes: DataFrame, inputs: Inputs) -> list[str]:
             lambda: enrich.store_health_days(lake, lake.read(tables.LABELS), profiles),
         ],
         "extend_foods": [lambda: warehouse.build_warehouse(lake, INCREMENTAL)],
-        "fill_foods": [
-            lambda: nutrients.fill_foods(lake, nutrients.with_stored_replies(lake, replies), reviews)
-        ],
+        "fill_foods": [lambda: nutrients.fill_foods(lake, replies, reviews)],
         "publish": [
             lambda: warehouse.build_warehouse(lake, REBUILT),
             lambda: warehouse.check_foods(lake, lake.read(tables.FOODS)),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notelake.operators import food_sets
+from notelake.operators import facts, food_sets
 from notelake.queries.derived import diet_items, health_days, health_fact
 from notelake.reports import diet, goals, population, routine, weight
 from notelake.sources.inputs import Inputs
@@ -17,6 +17,11 @@ def daily_macros(spark: SparkSession, data_dir: str) -> DataFrame:
     return diet.daily_macros(diet_items(Inputs(spark, data_dir)))
 
 
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calories and protein eaten, calories burnt and gym hours per day, labelled or not."""
+    return facts.daily_totals(diet_items(Inputs(spark, data_dir)))
+
+
 def diet_detail(spark: SparkSession, data_dir: str, days: Sequence[int] = DETAIL_DAYS) -> DataFrame:
     """The items of the chosen days with their food names and nutrients, newest first."""
     return diet.diet_detail(diet_items(Inputs(spark, data_dir)), days)

@@ -30,6 +30,11 @@ def note_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.note_lines(_current_notes(spark, data_dir))
 
 
+def checklist_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task and meal line, also of rejected notes: ticked or not, and what is wrong in it."""
+    return notes.judge_checklists(note_lines(spark, data_dir))
+
+
 def quarantine_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that extraction rejects whole, with the line that their owner has to mend."""
     return _extract(spark, data_dir, tables.REJECTED_NOTES)

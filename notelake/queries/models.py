@@ -106,7 +106,8 @@ def restate_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
         {tables.FOODS: inputs.read("d_alimento"), tables.HEALTH_DAYS: derived.health_days(inputs)}
     )
     before = _build(lake, data_dir, tables.DIET_FACT, tables.HEALTH_FACT)
-    nutrients.fill_foods(lake, inputs.read("respostas_estimativa"), inputs.read("revisoes_alimento"))
+    replies, reviews = inputs.read("respostas_estimativa"), inputs.read("revisoes_alimento")
+    nutrients.fill_foods(lake, replies, reviews)
     warehouse.restate_facts(lake, _delivered_bronze(lake, inputs))
     return facts.moved_days(before, lake.read(tables.HEALTH_FACT))
 

@@ -60,7 +60,8 @@ def apply_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The food dimension filled from estimates and reviews, where a review outranks an estimate."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
     lake.table(tables.FOODS).replace(inputs.read("d_alimento"))
-    nutrients.fill_foods(lake, inputs.read("respostas_estimativa"), inputs.read("revisoes_alimento"))
+    replies, reviews = inputs.read("respostas_estimativa"), inputs.read("revisoes_alimento")
+    nutrients.fill_foods(lake, replies, reviews)
     return lake.read(tables.FOODS)
 
 

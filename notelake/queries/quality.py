@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notelake.operators import spelling
+from notelake.operators import foods, spelling
+from notelake.operators.calendar import calendar_dimension
+from notelake.operators.skew import spread
 from notelake.plans.ingest import SNAPSHOTS
 from notelake.queries.derived import diet_items
 from notelake.reports import audit, curation, weight
@@ -28,6 +30,17 @@ def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.bronze_audit({spec.name: inputs.read(spec.name) for spec in SNAPSHOTS.values()})
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with the number of owners who have labels and meals on each day."""
+    labels = Inputs(spark, data_dir).read("notas_atributos")
+    return audit.calendar_coverage(calendar_dimension(spark), labels, _items(spark, data_dir))
+
+
+def meal_pattern_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each way of writing a meal item is used with each unit, and a typical text."""
+    return audit.meal_pattern_usage(spread(Inputs(spark, data_dir).read("notas_nutricao")))
+
+
 def odd_quantities(
     spark: SparkSession, data_dir: str, texts: Sequence[str] = SUSPICIOUS_QUANTITIES
 ) -> DataFrame:
@@ -56,6 +69,11 @@ def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.distinct_units(_items(spark, data_dir))
 
 
+def unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentions of every food in every unit, from which its canonical unit is chosen."""
+    return foods.unit_counts(_items(spark, data_dir))
+
+
 def nutrient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many meal items get calories and why the others don't."""
     return curation.nutrient_coverage(_items(spark, data_dir), _foods(spark, data_dir))

@@ -1,13 +1,4 @@
-WITH tried AS (
-    SELECT *,
-           regexp_extract(item, '([0-9]+(?:\.[0-9]+)?)\s*'
-               || '(h|min|g|ml|kg|l|xicara|copo|fatia|scoop|pratinho|prato)\s+(?:de|com)?\s*(.+)',
-               ['q', 'u', 'f']) AS measured,
-           regexp_extract(item, '([0-9]+(?:\.[0-9]+)?)\s+(.+)', ['q', 'f']) AS counted,
-           regexp_extract(item, '(.+)\s*-\s*([0-9]+(?:\.[0-9]+)?)\s*'
-               || '(h|min|g|ml|kg|l|xicara|copo|fatia|scoop)?', ['f', 'q', 'u']) AS dashed
-    FROM ${split_meal_items}
-), chosen AS (
+WITH chosen AS (
     SELECT *,
            CASE WHEN measured.q <> '' THEN [measured.q, measured.u, measured.f]
                 WHEN counted.q <> '' THEN [counted.q, 'un', counted.f]
@@ -17,7 +8,7 @@ WITH tried AS (
            parts[2] AS symbol,
            CASE symbol WHEN 'copo' THEN 200 WHEN 'xicara' THEN 200 WHEN 'pratinho' THEN 250
                        WHEN 'prato' THEN 500 WHEN 'scoop' THEN 15 END AS size
-    FROM tried
+    FROM ${pattern_matches}
 )
 SELECT owner_id, nome_arquivo, ordem, posicao, data_referencia, eh_meta, tem_com_com_digito,
        CASE WHEN size IS NOT NULL THEN rtrim(rtrim((written::DECIMAL(28, 10) * size)::VARCHAR, '0'), '.')

@@ -47,7 +47,8 @@ def stream_new_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
     before = lake.materialize(tables.FOODS, inputs.read("d_alimento"))
     foods.stream_new_foods(lake, replay(inputs.read(tables.ITEMS.name))).awaitTermination()
-    return without_keys(lake.read(tables.FOODS), before.select(*FOOD_KEY)).select(*IDENTITY, "status")
+    appended = without_keys(lake.read(tables.FOODS), before.select(*FOOD_KEY))
+    return appended.select(*IDENTITY, "status")
 
 
 def stream_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

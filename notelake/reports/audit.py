@@ -11,6 +11,7 @@ from notelake.functions.numbers import EXACT
 from notelake.operators.facts import consumed
 from notelake.operators.foods import portion_counts
 from notelake.operators.labels import dated
+from notelake.operators.meals import READERS, read_items, split_meal_items
 from notelake.operators.ranking import with_middle_values
 from notelake.schemas import DAY_KEY, NOTE_KEY
 
@@ -59,6 +60,45 @@ def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def calendar_coverage(calendar: DataFrame, labels: DataFrame, items: DataFrame) -> DataFrame:
+    """Every calendar day with the owners who labelled it and who logged food on it.
+
+    Days without any stay, with zeros, so that a gap in the deliveries shows.
+    """
+    labelled = labels.select(*DAY_KEY, F.lit(False).alias("is_item"))
+    per_day = (
+        labelled.unionByName(items.select(*DAY_KEY, F.lit(True).alias("is_item")))
+        .distinct()
+        .groupBy("data_referencia")
+        .agg(
+            F.count_if(~F.col("is_item")).alias("donos_com_rotulo"),
+            F.count_if("is_item").alias("donos_com_refeicao"),
+        )
+    )
+    counts = ["donos_com_rotulo", "donos_com_refeicao"]
+    return calendar.join(dated(per_day), "data", "left").select(
+        *calendar.columns, *(F.zeroifnull(name).alias(name) for name in counts)
+    )
+
+
+def meal_pattern_usage(meals: DataFrame) -> DataFrame:
+    """How many items each way of reading takes, per unit as written, with its commonest text.
+
+    A pattern that swallows texts it wasn't meant for shows up here with an odd example.
+    """
+    item = F.col("item")
+    pattern = F.coalesce(*(F.when(read(item).isNotNull(), name) for name, read in READERS.items()))
+    return (
+        read_items(split_meal_items(meals).groupBy("item").count())
+        .groupBy(pattern.alias("padrao"), "unidade")
+        .agg(
+            F.sum("count").alias("itens"),
+            F.count("*").alias("textos"),
+            F.min(F.struct(-F.col("count"), item))["item"].alias("exemplo"),
+        )
+    )
+
+
 def odd_quantities(items: DataFrame, texts: Sequence[str]) -> DataFrame:
     """The items whose quantity is written exactly as one of `texts`."""
     return items.filter(F.col("quantidade").isin(list(texts)))
@@ -89,9 +129,4 @@ def orphan_meal_days(diet: DataFrame, labels: DataFrame) -> DataFrame:
     meal_days = diet.groupBy(*DAY_KEY).agg(
         F.count("*").alias("itens"), consumed("caloria").alias("caloria_perdida")
     )
-    # An anti join would be pushed below the aggregation, and shuffle every item instead of days.
-    return (
-        meal_days.join(labelled.distinct().withColumn("labelled", F.lit(True)), DAY_KEY, "left")
-        .filter(F.col("labelled").isNull())
-        .drop("labelled")
-    )
+    return meal_days.join(labelled.distinct(), DAY_KEY, "left_anti")

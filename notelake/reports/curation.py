@@ -113,7 +113,9 @@ def suggest_unit_factors(items: DataFrame, foods: DataFrame, min_items: int = 5)
     is_stored = F.col("unidade") == F.col("unidade_de_medida")
     stored_median = F.max(F.when(is_stored, F.col("mediana")))
     return (
-        medians(portion_counts(items).filter(F.col("amount") > 0), ["alimento", "unidade"], "amount")
+        portion_counts(items)
+        .filter(F.col("amount") > 0)
+        .transform(medians, ["alimento", "unidade"], "amount")
         .filter(F.col("n") >= min_items)
         .join(named_foods(foods, "unidade_de_medida"), F.col("alimento") == F.col("nome_alimento"))
         .withColumn("mediana_canonica", stored_median.over(Window.partitionBy("alimento")))

@@ -14,7 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with `SETTINGS`. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("notelake").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

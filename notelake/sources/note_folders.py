@@ -84,9 +84,9 @@ def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None)
     if owner_id is None:
         folders = _spread(_entries(folders, files).filter(~F.col("is_file")).select("caminho"))
         owner = F.substring_index("folder", "/", -1)
-    notes = _entries(folders, files).filter(F.col("is_file") & F.col("nome_arquivo").endswith(".md"))
+    is_note = F.col("is_file") & F.col("nome_arquivo").endswith(".md")
     return (
-        _with_content(_spread(notes), files)
+        _with_content(_spread(_entries(folders, files).filter(is_note)), files)
         .filter(F.length("content") > 0)
         .select(
             owner.try_cast("long").alias("owner_id"),

@@ -55,14 +55,15 @@ def stream_apply_estimates(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with staged(estimates.load_estimates(batch), lake.spark) as loaded:
-            arrived = estimates.accepted(loaded)
-            ids = arrived.select("id_alimento")
-            rivals = arrived.unionByName(in_force.read_keys(ids))
-            side_by_side(
-                lake.spark,
-                lambda: foods.replace(estimates.fill_from_estimates(foods.read().distinct(), rivals)),
-                lambda: in_force.replace_keys(ids, estimates.latest_estimates(rivals)),
-                lambda: quarantine.append_new(estimates.rejected(loaded), ["resposta_id", "posicao"]),
-            )
+            arrived, rejected = estimates.accepted(loaded), estimates.rejected(loaded)
+            writes = [lambda: quarantine.append_new(rejected, ["resposta_id", "posicao"])]
+            if not arrived.isEmpty():
+                ids = arrived.select("id_alimento")
+                rivals = arrived.unionByName(in_force.read_keys(ids))
+                writes += [
+                    lambda: foods.replace(estimates.fill_from_estimates(foods.read(), rivals)),
+                    lambda: in_force.replace_keys(ids, estimates.latest_estimates(rivals)),
+                ]
+            side_by_side(lake.spark, *writes)
 
     return start_stream(lake, "apply_estimates", replies, apply_batch, interval)

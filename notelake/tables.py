@@ -10,7 +10,8 @@ from notelake.sources.stored import TableSpec
 
 def _storage_month(month: Column) -> Column:
     """All but this century's months share month 0, so odd file names can't multiply the folders."""
-    return F.when(month.between(2000_01, 2099_12) & (month % 100).between(1, 12), month).otherwise(0)
+    in_century = month.between(2000_01, 2099_12) & (month % 100).between(1, 12)
+    return F.when(in_century, month).otherwise(0)
 
 
 def month_of_key(key: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, broken text included, is made up for tests."""
+"""Small input tables full of awkward rows. All are made up for the tests, broken text included."""
 
 import json
 import random
@@ -26,7 +26,7 @@ ODD_DAYS = [
 WEIGHTS = ["80,4", "79.9", "81", "80", "88", "72,0", "804", "", "80kg", "nan", "7d", "80,,1", " 80"]
 QUANTITIES = ["1", "2", "0.50", "0.5", "100", "150", "10.000", "0", "1500", "1e3", "", "-1", "1,5"]
 UNITS = ["grama", "mililitro", "unidade", "hora", "fatia", "kgrama", None]
-STRAY_LABELS = ["", "p.s.", "`treino`", "idade", "data", "owner_id", "Peso", "rotulo_", "a b", "a_b"]
+STRAY_LABELS = ["", "p.s.", "`a`", "idade", "data", "owner_id", "Peso", "rotulo_", "a b", "a_b"]
 
 FOODS = [
     (1, "arroz", "grama", 100, "REVISADO", "cereal", "manual", "Baixo", 3, 0, 28, 130),
@@ -62,7 +62,8 @@ NOTE_TEXTS = [
     "Peso: 80,0\nSatisfação: 4\n## Tarefas\n- [x] Estudo: Ler ++\n## Nutrição\n"
     "- [X] 200g de arroz + 2 ovos\n- [x] [Academia - 90min]\n## Reflexão\nDia ótimo.\n\n  Fim. ",
     "\ufeffPeso: 81\r\nPeso:\r## Nutrição\r\n  - [x] 1½ copo\r\n- [ ] a - [x] b\r\n- [x]",
-    "## Tarefas\n- [ ] a: b\n## Nota: x\n: vazio\n## Tarefas\n- [x] :\n## Reflexão\na ## b\n## Reflexão",
+    "## Tarefas\n- [ ] a: b\n## Nota: x\n: vazio\n## Tarefas\n- [x] :\n"
+    "## Reflexão\na ## b\n## Reflexão",
     "Peso: 79\n## Nutrição\n- [x] 300g de arroz doce + 1 novidade\n",
     "## Tarefas\n- [x] sem categoria\nprosa\n",
     "## Nutrição\n- [x] ovo\n### Jantar\n- [x] pao",
@@ -87,7 +88,9 @@ def estimate(food_id, **changes) -> dict:
 REPLY_TEXTS = [
     json.dumps([estimate(8), estimate(8, caloria=150), estimate(1), estimate(404)]),
     json.dumps([estimate(2, caloria=77), estimate(3, caloria=-500, extra=[1])], indent=2),
-    json.dumps([estimate(2, proteina=1.0), estimate("2"), estimate(2**63), 5, None, [], estimate(9)]),
+    json.dumps(
+        [estimate(2, proteina=1.0), estimate("2"), estimate(2**63), 5, None, [], estimate(9)]
+    ),
     json.dumps([estimate(7, imprecisao="alto"), estimate(7, categoria_alimento=1), estimate(11)]),
     json.dumps(estimate(8)),
     json.dumps([estimate(8)])[:-5],

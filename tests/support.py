@@ -73,7 +73,9 @@ def assert_rows(actual, expected) -> None:
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)
         for side in (actual, expected)
     )
-    differing = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(_same, a, e))]
+    differing = [
+        (a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(_same, a, e))
+    ]
     assert not differing[:3]
     assert len(actual) == len(expected)
 
@@ -88,7 +90,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows as DuckDB gets from the same tables."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(_tuples(actual), _tuples(expected))
 
 
@@ -122,5 +125,8 @@ def failing_write(spec: TableSpec, after: int = 0, once_published: bool = False)
             write(table, *args, **options)
         raise RuntimeError("planted stop")
 
-    with patch.object(StoredTable, "_write", stopping), pytest.raises(Exception, match="planted stop"):
+    with (
+        patch.object(StoredTable, "_write", stopping),
+        pytest.raises(Exception, match="planted stop"),
+    ):
         yield

@@ -54,10 +54,8 @@ def outcomes(request, spark, small_data, tmp_path_factory):
     }
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], data[case["tables"]])
-        for case in selected
-    }
+    cases = [(params["name"], params["tables"]) for params in selected]
+    yield {(name, tables): pool.submit(check, spark, name, data[tables]) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
 
 

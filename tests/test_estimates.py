@@ -117,7 +117,8 @@ def test_the_offline_model_answers_from_the_retrieved_context(spark, tmp_path):
         (2, "arroz doce caseiro", "grama", 100, "PENDENTE"),
         (3, "jaca", "grama", 100, "PENDENTE"),
     ]
-    result = entry_points.estimate_nutrients_with_model(spark, write_inputs(tmp_path, d_alimento=foods))
+    data_dir = write_inputs(tmp_path, d_alimento=foods)
+    result = entry_points.estimate_nutrients_with_model(spark, data_dir)
     assert_rows(
         result.select("nome_alimento", "categoria_alimento", "proteina", "caloria"),
         [("arroz doce caseiro", "doce", 4, 160), ("jaca", None, None, None)],

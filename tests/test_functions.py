@@ -35,8 +35,8 @@ def test_fold_lowers_decomposes_and_drops_only_combining_marks(spark):
 
 
 def test_only_padded_existing_dates_are_real(spark):
-    unreal = ["2026-02-29", "2026-7-02", "20260702", "2026-07-02 1", "2026-07-02\n", "0000-01-01", ""]
-    expected = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreal)}
+    unreal = ["2026-02-29", "2026-7-02", "20260702", "2026-07-02 1", "2026-07-02\n", "0000-01-01"]
+    expected = {"2024-02-29": date(2024, 2, 29), "": None, **dict.fromkeys(unreal)}
     assert applied(spark, dates.real_date, expected) == expected
 
 

@@ -99,7 +99,8 @@ def test_labels_beyond_the_width_limit_are_kept_in_a_long_table(spark, lake):
 
 def test_the_trend_carries_over_from_one_arrow_batch_to_the_next(spark):
     weights = [80, 81, 800, 79, 80]
-    rows = [(str(date(2026, 1, 1) + timedelta(n * n)), "peso", str(w)) for n, w in enumerate(weights)]
+    days = [date(2026, 1, 1) + timedelta(n * n) for n in range(len(weights))]
+    rows = [(str(day), "peso", str(reading)) for day, reading in zip(days, weights)]
     expected = [80.0]
     for n, reading in enumerate(weights[1:]):
         pull = max(-3, min(3, reading - expected[-1]))

@@ -25,7 +25,8 @@ def write_files(root, files: dict[str, bytes]) -> str:
 
 def test_folders_give_whole_markdown_files_under_their_exact_names(lake, tmp_path):
     names = ["Sem título 1.md", "treino A+B 100%.md", "a%20b.md", "às 10:30 [x]*.md", "a.gz.md"]
-    skipped = ["7/a.MD", "7/a.md.bak", "7/_a=b.md", "7/.a.md", "7/ano=2025/a.md", "7/b.md/a.md", "a.md"]
+    skipped = ["7/a.MD", "7/a.md.bak", "7/_a=b.md", "7/.a.md"]
+    skipped += ["7/ano=2025/a.md", "7/b.md/a.md", "a.md"]
     files = {f"7/{name}": "\ufeffé\r\nb\rc\n".encode() for name in names}
     # The bytes of latin.md are invalid UTF-8 on purpose.
     odd = {"7/vazio.md": b"", "-8/latin.md": b"p\xe3o", "modelos/a.md": b"x"}

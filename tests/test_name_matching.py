@@ -48,7 +48,8 @@ def most_similar(foods: list[dict], count: int, threshold: float) -> list[tuple]
 @pytest.mark.parametrize(("count", "threshold"), [(3, 0.5), (5, 0.3), (1, 0.7)])
 def test_similar_foods_are_exact_for_short_and_long_names(spark, count, threshold):
     foods = random_foods()
-    found = retrieve_similar_foods(frame(spark, schemas.FOODS, foods + foods[:20]), count, threshold)
+    with_copies = frame(spark, schemas.FOODS, foods + foods[:20])
+    found = retrieve_similar_foods(with_copies, count, threshold)
     assert_rows(found, most_similar(foods, count, threshold))
 
 

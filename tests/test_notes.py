@@ -26,7 +26,8 @@ Dormi cedo.
 
 def parse(spark, text):
     saved = utc(2026, 7, 2)
-    return notes.parse_notes(frame(spark, schemas.NOTES, [(1, "2026-07-02.md", saved, saved, text)]))
+    version = (1, "2026-07-02.md", saved, saved, text)
+    return notes.parse_notes(frame(spark, schemas.NOTES, [version]))
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])

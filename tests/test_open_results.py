@@ -111,8 +111,9 @@ def test_satisfaction_beats_the_mean_without_seeing_later_scores(spark, medium_d
 
     needed = ("notas_introspeccao", "notas_tarefas", "notas_atributos")
     reflections, tasks, labels = map(Inputs(spark, medium_data).read, needed)
-    earlier = labels.filter(F.col("data_referencia") < str(predictions.PREDICT_SINCE))
-    blind = satisfaction.predict_satisfaction(reflections, tasks, earlier, predictions.PREDICT_SINCE)
+    since = predictions.PREDICT_SINCE
+    earlier = labels.filter(F.col("data_referencia") < str(since))
+    blind = satisfaction.predict_satisfaction(reflections, tasks, earlier, since)
     expected = predicted.drop(columns="satisfacao").itertuples(index=False, name=None)
     assert_rows(blind.drop("satisfacao"), list(expected))
 
@@ -127,7 +128,8 @@ def test_forecast_follows_a_trend_past_typing_errors_and_ignores_held_out_readin
             for n in range(days):
                 weight = 90 - 0.1 * n + chance.gauss(0, 0.3)
                 weight *= 10 if n in (50, 105) else later_factor if n > 105 else 1
-                rows.append((owner, "", str(date(2026, 1, 1) + timedelta(n)), "peso", f"{weight:.1f}"))
+                day = date(2026, 1, 1) + timedelta(n)
+                rows.append((owner, "", str(day), "peso", f"{weight:.1f}"))
         return frame(spark, schemas.LABELS, rows)
 
     result = forecast.forecast_weight(labels(1), held_out_days=14)

@@ -48,8 +48,9 @@ def test_a_failed_write_leaves_the_old_table_and_no_files(spark, lake, rows):
     table = lake.table(PLAIN)
     table.replace(rows((1, "a")))
     value = F.when(F.col("id") == 7, F.raise_error(F.lit("planted"))).otherwise("x")
+    failing = spark.range(8, numPartitions=1).select(F.col("id").alias("k"), value.alias("v"))
     with pytest.raises(Exception, match="planted"):
-        table.replace(spark.range(8, numPartitions=1).select(F.col("id").alias("k"), value.alias("v")))
+        table.replace(failing)
     assert rows_of(table.read()) == [(1, "a")]
     assert len(data_folders(table)) == 1
 
@@ -87,7 +88,8 @@ def test_replacing_keys_rewrites_only_their_months(lake, rows):
     files = set(table.read().inputFiles())
     table.replace_keys(rows((201,), (301,), (401,)).select("k"), rows((201, "x"), (401, "y")))
     assert_rows(table.read(), [(101, "a"), (201, "x"), (202, "d"), (401, "y")])
-    assert [Path(file).parent.name for file in files & set(table.read().inputFiles())] == ["month=1"]
+    untouched = files & set(table.read().inputFiles())
+    assert [Path(file).parent.name for file in untouched] == ["month=1"]
 
 
 def test_only_own_superseded_folders_are_released(spark, lake, rows):

@@ -29,7 +29,8 @@ def run_with_a_stop(spark, lake, tmp_path, data_dir):
         landing = tmp_path / "landing"
         landing.mkdir()
         for part in range(3):
-            pq.write_table(arrow_table(schema, TABLES[source][part::3]), landing / f"{part}.parquet")
+            batch = arrow_table(schema, TABLES[source][part::3])
+            pq.write_table(batch, landing / f"{part}.parquet")
 
         def start():
             rows = read_landing(spark, str(landing), schema, files_per_batch=1)
@@ -103,6 +104,7 @@ def test_new_foods(spark, lake, data_dir, run_with_a_stop):
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, lake, partitions):
     batches = []
     rows = replay(spark.range(100, numPartitions=partitions))
-    start_stream(lake, "ids", rows, lambda batch, _: batches.append(rows_of(batch)), None).awaitTermination()
+    query = start_stream(lake, "ids", rows, lambda batch, _: batches.append(rows_of(batch)), None)
+    query.awaitTermination()
     assert len(batches) >= 3
     assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from notelake import schemas, tables
 from notelake.operators import quality
@@ -11,7 +10,11 @@ FACTS = (tables.DIET_FACT, tables.HEALTH_FACT)
 
 
 def mentions(spark, *counted):
-    rows = [(1, "2026-07-02", False, False, "1", u, food) for food, u, n in counted for _ in range(n)]
+    rows = [
+        (1, "2026-07-02", False, False, "1", unit, food)
+        for food, unit, times in counted
+        for _ in range(times)
+    ]
     return frame(spark, schemas.ITEMS, rows)
 
 
@@ -21,8 +24,9 @@ def test_the_unit_is_frozen_while_the_dlq_ranks_all_history(spark, lake):
     for items in (first, later, later):
         warehouse.extend_foods(lake, items)
         warehouse.extend_food_dlq(lake, items)
+    foods = lake.read(tables.FOODS)
     assert_rows(
-        lake.read(tables.FOODS).select("nome_alimento", "unidade_de_medida", "quantidade_referencia"),
+        foods.select("nome_alimento", "unidade_de_medida", "quantidade_referencia"),
         [("arroz", "grama", 100), ("ovo", "unidade", 1)],
     )
     dlq = lake.read(tables.FOOD_DLQ).orderBy("created_at")
@@ -113,7 +117,6 @@ def test_checks_work_on_any_table_and_column(spark):
 
 
 def test_a_portion_of_exactly_five_medians_is_no_outlier(spark):
-    usual = mentions(spark, ("x", "hora", 20)).withColumn("quantidade", F.lit("0.09"))
-    others = frame(spark, "quantidade string", [("0.45",), ("0.4500000001",), ("9" * 40,)])
-    items = usual.unionByName(others, allowMissingColumns=True).fillna({"alimento": "x", "unidade": "hora"})
+    quantities = ["0.09"] * 20 + ["0.45", "0.4500000001", "9" * 40]
+    items = frame(spark, schemas.ITEMS, [(1, "", False, False, q, "hora", "x") for q in quantities])
     assert_rows(audit.quantity_outliers(items).select("quantidade"), [(0.4500000001,), (1e40,)])
