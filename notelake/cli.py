@@ -196,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(run_estimate, lake)
     options.add_argument("--model", help="module:function from prompt to reply (default: offline)")
-    options.add_argument("--parallel-calls", type=int, default=8)
+    options.add_argument("--parallel-calls", type=int, help="default: one per core")
 
     command(run_fill, lake, inputs)
     command(run_restate, lake, from_bronze)

@@ -20,7 +20,7 @@ from notelake.operators.meals import (
     structure_items,
 )
 from notelake.operators.ranking import first_per_group, medians
-from notelake.operators.skew import join_hot_keys, spread
+from notelake.operators.skew import join_hot_keys, look_up_rows, spread
 from notelake.schemas import NOTE_KEY
 from notelake.sources.folders import stage
 
@@ -209,4 +209,4 @@ def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int
     items = stage(split_meal_items(meals).select(*ITEM))
     readings = stage(_read_twice(items, foods))
     best = _best_readings(readings, stage(_learn_measures(readings, min_foods)))
-    return join_hot_keys(items, best, ["item"])
+    return look_up_rows(items, stage(best), ["item"]).select(*ITEM, *best.drop("item").columns)

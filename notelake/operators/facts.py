@@ -3,6 +3,8 @@
 Exercise is a "food" with negative calories, so one item table holds both sides of the balance.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from notelake.functions.columns import with_required
 from notelake.functions.dates import text_date_key
 from notelake.functions.numbers import number, round_measure
 from notelake.operators.foods import named_foods
+from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NUTRIENTS
 
 GYM = "academia"
@@ -26,17 +29,28 @@ def unkeyed_items(items: DataFrame) -> DataFrame:
     return items.filter(text_date_key(F.col("data_referencia")).isNull())
 
 
+def _keyed(items: DataFrame) -> DataFrame:
+    """The items that a fact can hold, with their date as a key and their quantity as a number."""
+    keyed = with_required(items, "data_referencia", text_date_key(F.col("data_referencia")))
+    return keyed.withColumn("quantidade", number(F.col("quantidade")))
+
+
+def on_days(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """The rows, unchanged, whose text `data_referencia` gives a date key that is `wanted`."""
+    keyed = with_required(rows, "_day", text_date_key(F.col("data_referencia")))
+    return keyed.filter(wanted(F.col("_day"))).drop("_day")
+
+
 def lookup_food(items: DataFrame, foods: DataFrame) -> DataFrame:
     """Add the dimension row with the item's name and unit. Other items stay, with nulls.
 
-    Food names are free text, so the dimension has no size bound and gets no broadcast hint. Spark
-    broadcasts it while it is small. Beyond that both sides are shuffled for this join alone, which
-    lets adaptive execution split the partitions of everyday foods.
+    Food names are free text, so the dimension has no size bound, yet most items name one of a few
+    everyday foods.
     """
-    known = named_foods(foods, *FACT_INPUTS, "categoria_alimento")
-    same_name = F.col("alimento") == F.col("nome_alimento")
-    same_unit = F.col("unidade") == F.col("unidade_de_medida")
-    return items.join(known, same_name & same_unit, "left")
+    known = named_foods(foods, *FACT_INPUTS, "categoria_alimento").withColumns(
+        {"alimento": F.col("nome_alimento"), "unidade": F.col("unidade_de_medida")}
+    )
+    return look_up_rows(items, known, ["alimento", "unidade"])
 
 
 def scale_nutrients(matched: DataFrame) -> DataFrame:
@@ -51,13 +65,8 @@ def diet_items(items: DataFrame, foods: DataFrame) -> DataFrame:
     Reports take these from here rather than through `id_alimento`, since hand edits can leave an
     id null or shared by two foods.
     """
-    return (
-        with_required(items, "data_referencia", text_date_key(F.col("data_referencia")))
-        .select(*DAY_KEY, number(F.col("quantidade")).alias("quantidade"), "unidade", "alimento")
-        .transform(lookup_food, foods)
-        .transform(scale_nutrients)
-        .select(*schemas.DIET_FACT.names, "nome_alimento", "categoria_alimento")
-    )
+    scaled = scale_nutrients(_keyed(lookup_food(items, foods)))
+    return scaled.select(*schemas.DIET_FACT.names, "nome_alimento", "categoria_alimento")
 
 
 def diet_fact(items: DataFrame, foods: DataFrame) -> DataFrame:
@@ -71,8 +80,9 @@ def with_gym_sessions(fact: DataFrame, items: DataFrame, foods: DataFrame) -> Da
     The gym sessions are added as named rows without nutrients. That takes a filtered scan and a
     broadcast of one food's row, so the large join is not repeated.
     """
-    gym = F.broadcast(foods.filter(F.col("nome_alimento") == GYM))
-    sessions = diet_items(items.filter(F.col("alimento") == GYM), gym)
+    gym = named_foods(foods.filter(F.col("nome_alimento") == GYM), "unidade_de_medida")
+    same_unit = F.col("unidade") == F.col("unidade_de_medida")
+    sessions = _keyed(items.filter(F.col("alimento") == GYM)).join(F.broadcast(gym), same_unit)
     named = sessions.select(*DAY_KEY, "nome_alimento", "quantidade")
     return fact.unionByName(named, allowMissingColumns=True)
 

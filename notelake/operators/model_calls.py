@@ -6,30 +6,22 @@ A model is any picklable function from a prompt to a reply, so no vendor's clien
 import json
 import time
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from notelake.schemas import LONG, NUTRIENTS, STRING
+from notelake.schemas import MODEL_CALLS, NUTRIENTS
+from notelake.sources.folders import Folder
 
 Model = Callable[[str], str]
 
-OUTCOME = StructType(
-    [StructField("resposta", STRING), StructField("erro", STRING), StructField("tentativas", LONG)]
-)
 
+def _with_retries(model: Model, attempts: int, backoff_seconds: float) -> Callable[[str], dict]:
+    """A call fails if it raises or gives no JSON array; the pause doubles after each failure."""
 
-def ask(
-    prompts: DataFrame, model: Model, attempts: int = 3, backoff_seconds: float = 1.0
-) -> DataFrame:
-    """Add the `resposta` to every `prompt`, or the last `erro` once the attempts are used up.
-
-    A call fails if it raises or its reply is no JSON array, and the pause doubles after each
-    failure. Failures are returned as data: raising would make Spark repeat the task's other calls.
-    """
-
-    def answer(prompt: str) -> tuple[str | None, str | None, int]:
+    def call(prompt: str) -> dict:
         error = None
         for attempt in range(attempts):
             if attempt:
@@ -37,17 +29,52 @@ def ask(
             try:
                 reply = model(prompt)
                 if isinstance(json.loads(reply), list):
-                    return reply, None, attempt + 1
+                    return {"resposta": reply, "tentativas": attempt + 1}
                 error = f"not a JSON array: {reply}"
             except Exception as failure:
                 error = repr(failure)
-        return None, error, attempts
+        return {"erro": error, "tentativas": attempts}
+
+    return call
+
 
-    def answer_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def ask(
+    prompts: DataFrame, model: Model, receipts: Folder, attempts: int, backoff_seconds: float
+) -> DataFrame:
+    """Give every `prompt` its `resposta`, or its last `erro` once the attempts are used up.
+
+    Replies cost money, so each is saved under its `resposta_id` in the shared folder `receipts` the
+    moment it arrives. A task that is run again finds it there, and a later run can recover it.
+    """
+    call = _with_retries(model, attempts, backoff_seconds)
+    files, folder = receipts.for_tasks()
+    files.create_dir(folder)
+    schema = to_arrow_schema(MODEL_CALLS)
+
+    def answer(request: dict) -> dict:
+        receipt = f"{folder}/{request['resposta_id']}.json"
+        if files.get_file_info(receipt).is_file:
+            with files.open_input_stream(receipt) as saved:
+                return json.loads(saved.read())
+        outcome = request | call(request["prompt"])
+        if "resposta" in outcome:
+            draft = f"{folder}/.{uuid4().hex}"
+            with files.open_output_stream(draft) as saved:
+                saved.write(json.dumps(outcome).encode())
+            files.move(draft, receipt)
+        return outcome
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.join(pd.DataFrame(map(answer, batch["prompt"]), columns=OUTCOME.names))
+            yield pa.RecordBatch.from_pylist(list(map(answer, batch.to_pylist())), schema)
+
+    requests = prompts.select("resposta_id", "fonte", "alimentos", "prompt")
+    return requests.mapInArrow(answer_all, MODEL_CALLS)
+
 
-    return prompts.mapInPandas(answer_all, StructType([*prompts.schema, *OUTCOME]))
+def read_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """The replies that `ask` saved in any folder under `path`."""
+    return spark.read.schema(MODEL_CALLS).json(path, recursiveFileLookup=True)
 
 
 def context_model() -> Model:

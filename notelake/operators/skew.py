@@ -5,6 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notelake.sources.folders import stage
+
+# No key that is left after this many commoner ones can hold more than 0.02% of the rows.
+COMMON_KEYS = 5000
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def look_up_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a very large scan to a table with one row per key, of which few are in heavy use.
+
+    A small table is broadcast. Of a larger one only the rows of the `COMMON_KEYS` commonest keys
+    are, so the bulk of the scan is still joined in place, and what is left to shuffle has no hot
+    key. The price is that `rows` is read three times.
+    """
+    keys = list(keys)
+    if _fits_broadcast(table):
+        return rows.join(table, keys, "left")
+    by_use = rows.groupBy(*keys).count().orderBy(F.desc("count"))
+    common = F.broadcast(stage(by_use.limit(COMMON_KEYS).select(F.struct(*keys).alias("_key"))))
+    is_common = F.struct(*keys) == F.col("_key")
+    common_part = F.broadcast(table.join(common, is_common, "left_semi"))
+    in_place = rows.join(common, is_common, "left_semi").join(common_part, keys, "left")
+    shuffled = rows.join(common, is_common, "left_anti").join(table, keys, "left")
+    return in_place.unionByName(shuffled)
+
 
 def join_hot_keys(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

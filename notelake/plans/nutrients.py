@@ -9,9 +9,9 @@ from notelake import schemas, tables
 from notelake.functions.keys import surrogate_key
 from notelake.operators import estimates, prompts
 from notelake.operators.merge import without_keys
-from notelake.operators.model_calls import Model, ask
+from notelake.operators.model_calls import Model, ask, read_receipts
 from notelake.operators.similar_foods import with_context
-from notelake.sources.folders import staged
+from notelake.sources.folders import Folder, OwnFolder, staged
 from notelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -25,17 +25,9 @@ def store_prompts(
     return lake.materialize(tables.PROMPTS, requests)
 
 
-def _store_answers(lake: Lake, answers: DataFrame, source: str) -> None:
-    stamped = answers.withColumns(
-        {
-            "resposta_id": surrogate_key(F.col("prompt")),
-            "recebido_em": F.current_timestamp(),
-            "fonte": F.lit(source),
-        }
-    )
-    failed = F.col("resposta").isNull()
-    lake.table(tables.REPLIES).append_new(stamped.filter(~failed), ["resposta_id"])
-    lake.table(tables.FAILED_PROMPTS).append_new(stamped.filter(failed), ["prompt", "recebido_em"])
+def _store_replies(lake: Lake, calls: DataFrame) -> None:
+    replies = calls.dropna(subset="resposta").withColumn("recebido_em", F.current_timestamp())
+    lake.table(tables.REPLIES).append_new(replies, ["resposta_id"])
 
 
 def request_estimates(
@@ -46,30 +38,34 @@ def request_estimates(
     *,
     template: str = prompts.DEFAULT_TEMPLATE,
     batch_size: int = prompts.BATCH_SIZE,
-    parallel_calls: int = 8,
-    calls_per_task: int = 25,
+    parallel_calls: int | None = None,
     attempts: int = 3,
     backoff_seconds: float = 1.0,
 ) -> None:
     """Ask `model` about the pending foods, with similar foods as context, and store its replies.
 
-    Prompts go out in waves of `parallel_calls` tasks, which is also the most calls in flight. Each
-    wave is stored before the next begins, and a food with a stored reply is never asked about
-    again, so a stop costs one wave at most. A prompt that keeps failing is quarantined, and its
-    foods are tried again by the next run.
+    A food that has a reply is never asked about again, even if the run that got it was stopped. A
+    prompt that keeps failing is quarantined, and its foods are tried again by the next run. At most
+    `parallel_calls` calls are in flight, by default one per core.
     """
+    unfinished_runs = Folder(lake.spark, f"{lake.root}/state/receipts")
+    if unfinished_runs.names():
+        _store_replies(lake, read_receipts(lake.spark, unfinished_runs.path))
+
     replies = lake.table(tables.REPLIES).read_or_empty()
     answered = replies.select(F.explode("alimentos").alias("nome_alimento"))
     pending = with_context(without_keys(prompts.pending_foods(foods), answered), foods)
-    wave_size = parallel_calls * calls_per_task
-    with staged(prompts.estimate_requests(pending, template, batch_size).orderBy("lote")) as queue:
-        total = queue.count()
-        for first in range(0, total, wave_size):
-            wave = queue.filter(F.col("lote").between(first, first + wave_size - 1))
-            calls = ask(wave.repartition(parallel_calls), model, attempts, backoff_seconds)
-            with staged(calls) as answers:
-                _store_answers(lake, answers, source)
-            log.info("sent %d of %d prompts", min(first + wave_size, total), total)
+    requests = (
+        prompts.estimate_requests(pending, template, batch_size)
+        .withColumns({"resposta_id": surrogate_key(F.col("prompt")), "fonte": F.lit(source)})
+        .repartition(parallel_calls or lake.spark.sparkContext.defaultParallelism)
+    )
+    receipts = OwnFolder(lake.spark, unfinished_runs.path, "run")
+    with staged(ask(requests, model, receipts, attempts, backoff_seconds)) as calls:
+        _store_replies(lake, calls)
+        failed = lake.materialize(tables.FAILED_PROMPTS, calls.filter(F.isnull("resposta")))
+        log.info("sent %d prompts, of which %d failed", calls.count(), failed.count())
+    receipts.remove()
 
 
 def store_estimates(lake: Lake, replies: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.concurrency import side_by_side
-from notelake.functions.columns import with_required
-from notelake.functions.dates import text_date_key
 from notelake.operators import facts, quality
 from notelake.operators.calendar import calendar_dimension
 from notelake.operators.foods import CONFLICT_KEY, FOOD_KEY, food_dimension, food_dlq, unit_counts
@@ -124,8 +122,7 @@ def model_summary(lake: Lake, models: Collection[TableSpec] = MODELS) -> DataFra
 
 
 def _in_months(rows: DataFrame, months: list[int]) -> DataFrame:
-    keyed = with_required(rows, "_key", text_date_key(F.col("data_referencia")))
-    return keyed.filter(tables.month_of_key(F.col("_key")).isin(months)).drop("_key")
+    return facts.on_days(rows, lambda day: tables.month_of_key(day).isin(months))
 
 
 def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:

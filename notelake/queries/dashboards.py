@@ -24,7 +24,8 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diet_detail(spark: SparkSession, data_dir: str, days: Sequence[int] = DETAIL_DAYS) -> DataFrame:
     """The items of the chosen days with their food names and nutrients, newest first."""
-    return diet.diet_detail(diet_items(Inputs(spark, data_dir)), days)
+    items, foods = map(Inputs(spark, data_dir).read, ("notas_nutricao_enriquecida", "d_alimento"))
+    return diet.diet_detail(items, foods, days)
 
 
 def latest_meals(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFrame:

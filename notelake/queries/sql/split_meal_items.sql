@@ -5,7 +5,10 @@ WITH cleaned AS (
                   .regexp_replace('ens( |$)', 'em\1', 'g')
                   .regexp_replace('ies( |$)', 'ie\1', 'g')
                   .regexp_replace('eis( |$)', 'el\1', 'g')
-                  .regexp_replace('([paoe])s( |$)', '\1\2', 'g') AS line,
+                  .regexp_replace('ps( |$)', 'p\1', 'g')
+                  .regexp_replace('as( |$)', 'a\1', 'g')
+                  .regexp_replace('os( |$)', 'o\1', 'g')
+                  .regexp_replace('es( |$)', 'e\1', 'g') AS line,
            row_number() OVER () AS line_id
     FROM notas_nutricao
     WHERE foi_feito

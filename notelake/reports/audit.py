@@ -13,7 +13,9 @@ from notelake.operators.foods import portion_counts
 from notelake.operators.labels import dated
 from notelake.operators.meals import READERS, read_items, split_meal_items
 from notelake.operators.ranking import with_middle_values
+from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY
+from notelake.sources.folders import stage
 
 
 def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -113,13 +115,16 @@ def quantity_outliers(items: DataFrame, factor: int = 5, min_items: int = 20) ->
         return 2 * F.col("both")[field] > factor * (F.col("low")[field] + F.col("high")[field])
 
     # Decimals decide the borderline cases; doubles stand in for numbers too long for them.
-    excessive = (
+    excessive = stage(
         with_middle_values(portion_counts(items).withColumn("both", both), group, "both")
         .filter((F.col("n") >= min_items) & F.coalesce(too_large("exact"), too_large("amount")))
         .withColumn("mediana", (F.col("low.amount") + F.col("high.amount")) / 2)
+        .select(*group, "quantidade", "amount", "mediana")
     )
-    return items.join(excessive, [*group, "quantidade"]).select(
-        *DAY_KEY, *group, F.col("amount").alias("quantidade"), "mediana"
+    return (
+        look_up_rows(items, excessive, [*group, "quantidade"])
+        .dropna(subset="mediana")
+        .select(*DAY_KEY, *group, F.col("amount").alias("quantidade"), "mediana")
     )
 
 

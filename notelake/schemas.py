@@ -146,8 +146,16 @@ CHECK_FAILURES = _schema(teste=STRING, coluna=STRING, valor=STRING, linhas=LONG)
 # Nutrient estimates and corrections.
 PROMPTS = _schema(lote=LONG, prompt=STRING)
 REPLIES = _schema(resposta_id=LONG, recebido_em=TIMESTAMP, fonte=STRING, resposta=STRING)
-TRACED_REPLIES = StructType([*REPLIES, *_schema(alimentos=ArrayType(STRING), tentativas=LONG)])
-FAILED_PROMPTS = _schema(recebido_em=TIMESTAMP, fonte=STRING, prompt=STRING, erro=STRING)
+MODEL_CALLS = _schema(
+    resposta_id=LONG,
+    fonte=STRING,
+    alimentos=ArrayType(STRING),
+    prompt=STRING,
+    resposta=STRING,
+    erro=STRING,
+    tentativas=LONG,
+)
+TRACED_REPLIES = StructType([*REPLIES, MODEL_CALLS["alimentos"], MODEL_CALLS["tentativas"]])
 ESTIMATES = _schema(
     resposta_id=LONG,
     posicao=LONG,

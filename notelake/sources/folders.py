@@ -1,10 +1,12 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,10 +22,10 @@ class Folder:
         self._location = self._fs.makeQualified(given)
         self.path: str = self._location.toString()
 
-    @property
-    def uri(self) -> str:
-        """The path with its special characters escaped."""
-        return self._location.toUri().toASCIIString()
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """Arrow's file system and path for this folder, by which Python tasks can reach it."""
+        uri = self._location.toUri().toASCIIString()
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
     def exists(self) -> bool:
         return self._fs.exists(self._location)

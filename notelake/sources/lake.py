@@ -44,7 +44,8 @@ class Lake:
     def table(self, spec: TableSpec) -> StoredTable:
         path = f"{self.root}/{spec.layer}/{spec.name}"
         if path not in self._tables:
-            self._tables[path] = StoredTable(self.spark, path, spec, self._catalog_name(spec))
+            table = StoredTable(self.spark, path, spec, self._catalog_name(spec))
+            self._tables.setdefault(path, table)
         return self._tables[path]
 
     def read(self, spec: TableSpec) -> DataFrame:

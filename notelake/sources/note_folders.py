@@ -6,7 +6,6 @@ and hides every other file. So folders are listed and files read inside tasks, t
 systems, with a shuffle before each step that spreads a large folder over the cluster.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,11 +21,6 @@ ENTRY = "folder string, caminho string, nome_arquivo string, is_file boolean, mi
 FILES_PER_BATCH = 500
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location that is written as Spark expects it."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", Folder(spark, path).uri))
-
-
 def _spread(rows: DataFrame) -> DataFrame:
     """Paths are few bytes for much waiting, so adaptive execution would pack them too tightly."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -76,7 +70,7 @@ def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None)
     '_' are skipped. A file that is not UTF-8 gets a null text, and one in a folder that is not
     named by a number gets a null owner.
     """
-    files, path = arrow_location(spark, root)
+    files, path = Folder(spark, root).for_tasks()
     if files.get_file_info(path).type != FileType.Directory:
         raise FileNotFoundError(f"{root} is not a folder")
     folders = spark.range(1, numPartitions=1).select(F.lit(path).alias("caminho"))

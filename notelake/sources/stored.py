@@ -141,8 +141,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The data folders that neither the current version nor the one before it uses."""
-        recent = [self._version(name) for name in self._published.names()[-2:]]
-        in_use = {_top(folder) for version in recent for folder in version.folders}
+        current = self._current()
+        in_use = set(map(_top, current.folders + self._version(current.number - 1).folders))
         return [name for name in Folder(self.spark, self.path).names() if name not in in_use]
 
     def release_superseded(self) -> None:
@@ -154,12 +154,19 @@ class StoredTable:
                     folder.remove()
             self._written = [folder for folder in self._written if folder.name not in superseded]
 
-    def _version(self, name: str) -> _Version:
-        return _Version(int(name), self._published.read_text(name).split())
+    def _version(self, number: int) -> _Version:
+        listed = self._published.read_text(_list_name(number)) if number > 0 else ""
+        return _Version(number, listed.split())
 
     def _current(self) -> _Version:
-        names = self._published.names()
-        return self._version(names[-1]) if names else _Version(0, [])
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+        number, stride = 0, 1
+        while stride:
+            if self._published.has(_list_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return self._version(number)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.spec.schema
@@ -187,7 +194,7 @@ class StoredTable:
             target.remove()
             published = False
         else:
-            self._published.create_text(f"{base.number + 1:010d}", "\n".join(keep + added))
+            self._published.create_text(_list_name(base.number + 1), "\n".join(keep + added))
             self._written.append(target)
             published = True
         if self.catalog_name:
@@ -206,6 +213,10 @@ class StoredTable:
         return [f"{target.name}/{month}" for month in target.names()] or [target.name]
 
 
+def _list_name(number: int) -> str:
+    return f"{number:010d}"
+
+
 def _top(folder: str) -> str:
     return folder.partition("/")[0]
 

@@ -17,10 +17,10 @@ from notelake.streaming.runner import start_stream
 INTAKE_KEY = ["owner_id", "data"]
 
 
-def daily_intake(meals: DataFrame, foods: DataFrame) -> DataFrame:
-    """What the given dated meal lines add to each owner's day."""
+def daily_intake(items: DataFrame, foods: DataFrame) -> DataFrame:
+    """What the given items, all with real dates, add to each owner's day."""
     return (
-        diet_items(enrich_meals(meals), foods)
+        diet_items(items, foods)
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("itens"),
@@ -51,15 +51,15 @@ def stream_daily_intake(
 ) -> StreamingQuery:
     """Keep the daily totals current. A line that is delivered again counts once, however late.
 
-    Streaming state holds only the keys of the lines seen. Foods are looked up in an ordinary batch
-    query, because a stateful query runs without the adaptive execution that splits hot foods.
+    Streaming state holds only the keys of the lines seen. Foods are looked up batch by batch,
+    because a join inside the stream would send all items of an everyday food to one task.
     """
     table = lake.table(tables.DAILY_INTAKE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, lake.spark) as lines, staged(daily_intake(lines, foods)) as additions:
+        with staged(batch, lake.spark) as items, staged(daily_intake(items, foods)) as additions:
             totals = _added_up(table.read_months(table.months_of(additions)), additions, batch_id)
             table.replace_keys(totals.select(*INTAKE_KEY), totals)
 
     new_lines = dated(filter_done(meals)).dropDuplicates([*NOTE_KEY, "ordem"])
-    return start_stream(lake, "daily_intake", new_lines, apply_batch, interval)
+    return start_stream(lake, "daily_intake", enrich_meals(new_lines), apply_batch, interval)

@@ -72,7 +72,7 @@ UNDATED_ITEMS = TableSpec("quarantine", "itens_sem_data", schemas.ITEMS)
 REJECTED_ESTIMATES = TableSpec("quarantine", "estimativas_invalidas", schemas.REJECTED_ESTIMATES)
 UNMATCHED_ESTIMATES = TableSpec("quarantine", "estimativas_sem_alimento", schemas.ESTIMATES)
 UNMATCHED_REVIEWS = TableSpec("quarantine", "revisoes_sem_alimento", schemas.REVIEWS)
-FAILED_PROMPTS = TableSpec("quarantine", "pedidos_sem_resposta", schemas.FAILED_PROMPTS)
+FAILED_PROMPTS = TableSpec("quarantine", "pedidos_sem_resposta", schemas.MODEL_CALLS)
 
 # State: what incremental jobs remember between runs.
 NOTE_VERSIONS = TableSpec("state", "versoes_de_notas", schemas.NOTE_VERSIONS, _note_month)

@@ -7,9 +7,10 @@ from uuid import uuid4
 import pytest
 
 from notelake import schemas, tables
-from notelake.operators import estimates, prompts
+from notelake.operators import estimates, model_calls, prompts
 from notelake.plans import nutrients
 from notelake.queries import nutrients as entry_points
+from notelake.sources.folders import Folder
 from tests.odd_tables import estimate
 from tests.support import assert_rows, failing_write, frame, rows_of, utc, write_inputs
 
@@ -88,7 +89,7 @@ def calls_by_food(log: Path) -> list[int]:
 
 
 def ask(lake, model):
-    options = {"batch_size": 1, "parallel_calls": 2, "calls_per_task": 1, "backoff_seconds": 0}
+    options = {"batch_size": 1, "parallel_calls": 2, "backoff_seconds": 0}
     nutrients.request_estimates(lake, pending(lake.spark, 4), model, "test", **options)
 
 
@@ -99,16 +100,27 @@ def test_failures_are_retried_and_only_unanswered_foods_are_asked_again(lake, tm
     assert rows_of(lake.read(tables.FAILED_PROMPTS), "erro") == [("TimeoutError('planted')",)]
     ask(lake, model)
     assert calls_by_food(tmp_path / "calls") == [1, 3, 5, 1]
+    assert lake.read(tables.FAILED_PROMPTS).isEmpty()
     assert lake.read(tables.REPLIES).count() == 4
 
 
-def test_a_restart_repeats_no_wave_that_was_stored(lake, tmp_path):
+def test_a_restart_recovers_the_replies_of_a_stopped_run(lake, tmp_path):
     model = recording_model(tmp_path / "calls", failures={})
-    with failing_write(tables.REPLIES, after=1):
+    with failing_write(tables.REPLIES):
         ask(lake, model)
-    ask(lake, model)
-    assert calls_by_food(tmp_path / "calls")[:2] == [1, 1]
-    assert lake.read(tables.REPLIES).count() == 4
+    for _ in range(2):
+        ask(lake, model)
+    assert calls_by_food(tmp_path / "calls") == [1, 1, 1, 1]
+    assert rows_of(lake.read(tables.REPLIES), "fonte", "resposta") == [("test", "[]")] * 4
+
+
+def test_tasks_that_run_again_do_not_call_again(spark, tmp_path):
+    model = recording_model(tmp_path / "calls", failures={})
+    rows = [(n, "test", [], json.dumps([{"id_alimento": n}])) for n in range(4)]
+    receipts = Folder(spark, str(tmp_path / "receipts"))
+    calls = model_calls.ask(frame(spark, schemas.MODEL_CALLS, rows), model, receipts, 1, 0)
+    assert rows_of(calls, "resposta") == rows_of(calls, "resposta") == [("[]",)] * 4
+    assert calls_by_food(tmp_path / "calls") == [1, 1, 1, 1]
 
 
 def test_the_offline_model_answers_from_the_retrieved_context(spark, tmp_path):

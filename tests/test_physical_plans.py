@@ -6,12 +6,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from notelake.operators import facts, meals, notes
+from notelake.operators import facts, meals, notes, skew
 from notelake.operators.ranking import with_position
-from notelake.operators.skew import join_hot_keys
-from notelake.queries import dashboards, derived, quality
+from notelake.queries import dashboards, derived, models, quality
+from notelake.queries.sql import statement
 from notelake.sources.inputs import Inputs
-from tests.support import rows_of, settings
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, rows_of, settings, write_inputs
 
 # No side is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_LARGE = {
@@ -81,17 +82,28 @@ def test_filters_and_limits_reach_the_scan(spark, inputs, small_data):
     assert "Partial" in top_foods and top_foods.count("FileScan") == 2
 
 
-def test_a_hot_food_is_split_when_the_dimension_is_too_large_to_broadcast(spark, inputs, hot_items):
-    with settings(spark, AS_IF_LARGE):
+def test_no_task_gets_a_hot_food_when_the_dimension_is_too_large_to_broadcast(
+    spark, inputs, hot_items
+):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         diet = facts.diet_items(hot_items, inputs.read("d_alimento"))
-        assert "skew=true" in executed_plan(diet.agg(F.max("owner_id"), F.sum("caloria")))
+        sizes = [size for _, size in rows_of(diet.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 200_000
+    assert max(sizes) <= 200_000 / 8
+
+
+def test_common_and_rare_foods_together_give_the_whole_fact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "COMMON_KEYS", 12)
+    data_dir = write_inputs(tmp_path, **odd_tables())
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(models.diet_fact(spark, data_dir), data_dir, statement("diet_fact"))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, hot_items):
     summary, totals = hot_items.groupBy("alimento").count(), [F.max("owner_id"), F.sum("count")]
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" not in executed_plan(hot_items.join(summary, "alimento").agg(*totals))
-        joined = join_hot_keys(hot_items, summary, ["alimento"])
+        joined = skew.join_hot_keys(hot_items, summary, ["alimento"])
         assert "skew=true" in executed_plan(joined.agg(*totals))
 
 
