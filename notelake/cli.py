@@ -66,22 +66,16 @@ def _bronze(spark: SparkSession, args: Arguments) -> warehouse.Bronze:
     return lambda spec: source.read_checked(spec.name)
 
 
-def _notes(lake: Lake, args: Arguments) -> DataFrame:
-    if args.notes:
-        return ingest.load_note_files(lake, args.notes, args.owner)
-    return _inputs(lake.spark, args).read_checked("notas")
-
-
 def run_cycle(spark: SparkSession, args: Arguments) -> None:
     """Run all batch jobs in turn, from notes to the health fact."""
-    lake = _lake(spark, args)
-    cycle.run_cycle(lake, _notes(lake, args), _inputs(spark, args))
+    cycle.run_cycle(_lake(spark, args), _inputs(spark, args), args.notes, args.owner)
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
     """Extract notes into the four bronze tables and the quarantine."""
     lake = _lake(spark, args)
-    (ingest.merge_notes if args.changed else ingest.ingest_notes)(lake, _notes(lake, args))
+    versions = ingest.read_notes(lake, _inputs(spark, args), args.notes, args.owner)
+    (ingest.merge_notes if args.changed else ingest.ingest_notes)(lake, versions)
 
 
 def run_enrich(spark: SparkSession, args: Arguments) -> None:
@@ -144,8 +138,9 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from Parquet files that land in a folder."""
     job, schema, static = STREAMS[args.name]
     rows = read_landing(spark, args.landing, schema)
-    beside = [_inputs(spark, args).read_checked(name) for name in static]
-    job(_lake(spark, args), rows, *beside, interval=args.interval).awaitTermination()
+    lake, inputs = _lake(spark, args), _inputs(spark, args)
+    beside = [inputs.read_optional(n) if n == "perfis" else inputs.read_checked(n) for n in static]
+    job(lake, rows, *beside, interval=args.interval).awaitTermination()
 
 
 def run_query(spark: SparkSession, args: Arguments) -> None:

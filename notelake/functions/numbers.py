@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 # A quantity: digits with an optional dot fraction, so '10.000' is ten.
 NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 
-# Exact arithmetic on typed numbers. The five digits left below Spark's limit of 38 let a value be
-# multiplied by a unit factor without losing scale.
-EXACT_SCALE = 15
-EXACT = f"decimal(33,{EXACT_SCALE})"
+# For exact comparisons of typed numbers. The five digits left below Spark's limit of 38 let values
+# be added and multiplied by small factors without losing scale.
+EXACT = "decimal(33,15)"
 
 
 def number(text: Column, kind: str = "double") -> Column:
@@ -22,9 +21,17 @@ def decimal_comma(text: Column, kind: str = "double") -> Column:
     return number(F.replace(text, F.lit(","), F.lit(".")), kind)
 
 
-def plain_text(value: Column) -> Column:
-    """Write an exact number without exponent, needless zeros or dot."""
-    return F.call_function("format_number", value, F.lit("0." + "#" * EXACT_SCALE))
+def exact_product(quantity: Column, factor: Column) -> Column:
+    """A written quantity times a whole number below 10,000, written without needless zeros or dot.
+
+    The digits are multiplied as an integer and the dot is put back, so no fixed scale cuts off a
+    long fraction. Beyond 34 significant digits the result is null.
+    """
+    scale = F.length(F.regexp_extract(quantity, r"\.([0-9]+)", 1))
+    digits = F.replace(quantity, F.lit(".")).try_cast("decimal(34,0)") * factor.cast("decimal(4,0)")
+    padded = F.concat(F.repeat(F.lit("0"), scale), digits.cast("string"))
+    dotted = F.overlay(padded, F.lit("."), F.length(padded) - scale + 1, 0)
+    return F.regexp_replace(dotted, r"\A0+(?=[0-9])|\.?0*\z", "")
 
 
 def round_measure(value: Column) -> Column:

@@ -100,7 +100,7 @@ def predict_food_nutrients(foods: DataFrame) -> DataFrame:
     def proposal(nutrient: str) -> Column:
         vote = F.col(nutrient)
         density = F.sum(vote["typical"] * vote["trust"]) / F.sum(vote["trust"])
-        amount = F.round(density * F.col(quantity)).try_cast("long")
+        amount = F.floor(density * F.col(quantity) + 0.5)
         if nutrient != "caloria":
             amount = F.when(amount < 0, 0).otherwise(amount)
         return amount.alias(nutrient)

@@ -41,7 +41,9 @@ def diet_profiles(diet: DataFrame, profiles: int = 4, starts: int = 4) -> DataFr
     if shares.isEmpty():
         return shares.withColumn("perfil", F.lit(None).cast("long"))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares)
-    fits = (partial(KMeans(k=profiles, seed=n, maxIter=50).fit, points) for n in range(starts))
+    # The default solver fails when there are fewer distinct points than clusters.
+    kmeans = partial(KMeans, k=profiles, maxIter=50, solver="row")
+    fits = (partial(kmeans(seed=seed).fit, points) for seed in range(starts))
     best = min(side_by_side(diet.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     cluster = F.col("prediction").cast("long").alias("perfil")
     return best.transform(points).select(*shares.columns, cluster)

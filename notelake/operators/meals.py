@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.functions.columns import computed_once, look_up
-from notelake.functions.numbers import EXACT, NUMBER, plain_text
+from notelake.functions.numbers import NUMBER, exact_product
 from notelake.functions.text import SPACE, strip
 
 # Portuguese plural endings and their singulars, in the order in which they are applied.
@@ -157,23 +157,18 @@ def convert_household_units(
 ) -> DataFrame:
     """Turn cups, plates and scoops into millilitres and grams, by exact decimal arithmetic."""
     quantity, unit = F.col("quantidade"), F.col("unidade")
-    amounts = [
-        F.when(unit == measure, plain_text(quantity.try_cast(EXACT) * size))
-        for measure, (size, _) in measures.items()
-    ]
+    size = look_up(unit, {measure: size for measure, (size, _) in measures.items()})
     metric = look_up(unit, {measure: target for measure, (_, target) in measures.items()})
-    return items.withColumns(
-        {
-            "quantidade": F.coalesce(F.when(metric.isNull(), quantity), *amounts),
-            "unidade": F.coalesce(metric, unit),
-        }
-    )
+    converted = F.when(metric.isNull(), quantity).otherwise(exact_product(quantity, size))
+    return items.withColumns({"quantidade": converted, "unidade": F.coalesce(metric, unit)})
 
 
 def minutes_to_hours(items: DataFrame) -> DataFrame:
     """Turn minutes into hours with two decimals, halves up."""
     quantity, unit = F.col("quantidade"), F.col("unidade")
-    hours = F.round(quantity.try_cast(EXACT) / 60, 2).cast("string")
+    # Half a hundredth of an hour is 0.3 minutes, so later decimals never decide the rounding.
+    minutes = F.regexp_extract(quantity, r"[0-9]+(?:\.[0-9])?", 0).try_cast("decimal(33,1)")
+    hours = F.round(minutes / 60, 2).cast("string")
     return items.withColumns(
         {
             "quantidade": F.when(unit == "min", hours).otherwise(quantity),

@@ -3,8 +3,6 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.plans import enrich, ingest, nutrients, warehouse
@@ -38,16 +36,23 @@ def _open_run(lake: Lake, last_stage: str) -> Folder:
     return Folder(lake.spark, f"{runs.path}/{number}")
 
 
-def run_cycle(lake: Lake, notes: DataFrame, inputs: Inputs) -> list[str]:
+def run_cycle(
+    lake: Lake, inputs: Inputs, note_folders: str | None = None, owner_id: int | None = None
+) -> list[str]:
     """Run every job in turn, each on what the one before stored, and return the stages that ran.
 
-    `inputs` may deliver profiles, replies, reviews, and a dimension and DLQ to start from. A run
-    that was cut short is resumed at its unfinished stage. Failed checks are reported, not raised.
+    The notes are the Markdown files in `note_folders`, or else the `notas` table of `inputs`.
+    `inputs` may also deliver profiles, replies, reviews, and a dimension and DLQ to start from. A
+    run that was cut short resumes at its unfinished stage. Failed checks are reported, not raised.
     """
     profiles, reviews = inputs.read_optional("perfis"), inputs.read_optional("revisoes_alimento")
     replies = nutrients.with_stored_replies(lake, inputs.read_optional("respostas_estimativa"))
+
+    def extract() -> None:
+        ingest.ingest_notes(lake, ingest.read_notes(lake, inputs, note_folders, owner_id))
+
     stages = {
-        "extract": [lambda: ingest.ingest_notes(lake, notes), lambda: adopt_tables(lake, inputs)],
+        "extract": [extract, lambda: adopt_tables(lake, inputs)],
         "enrich": [
             lambda: enrich.store_items(lake, lake.read(tables.MEALS)),
             lambda: enrich.store_health_days(lake, lake.read(tables.LABELS), profiles),

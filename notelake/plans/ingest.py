@@ -12,6 +12,7 @@ from notelake.concurrency import side_by_side
 from notelake.operators import notes
 from notelake.schemas import NOTE_KEY
 from notelake.sources.folders import staged
+from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.sources.note_folders import owned_notes, scan_note_files, unreadable_files
 from notelake.sources.stored import TableSpec
@@ -48,6 +49,15 @@ def load_note_files(lake: Lake, root: str, owner_id: int | None = None) -> DataF
     return lake.read(tables.NOTES)
 
 
+def read_notes(
+    lake: Lake, inputs: Inputs, note_folders: str | None = None, owner_id: int | None = None
+) -> DataFrame:
+    """The note versions to extract: the files in `note_folders`, or else the `notas` table."""
+    if note_folders:
+        return load_note_files(lake, note_folders, owner_id)
+    return inputs.read_checked("notas")
+
+
 def store_extraction(lake: Lake, spec: TableSpec, parsed: DataFrame) -> bool:
     """Replace one extracted table, and tell whether that happened.
 

@@ -114,6 +114,6 @@ def restate_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notes_to_health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle on the raw notes, and return each owner's daily energy balance."""
-    lake, inputs = Lake.scratch(spark, catalog=True), Inputs(spark, data_dir)
-    cycle.run_cycle(lake, inputs.read_checked("notas"), inputs)
+    lake = Lake.scratch(spark, catalog=True)
+    cycle.run_cycle(lake, Inputs(spark, data_dir))
     return lake.read(tables.HEALTH_FACT)

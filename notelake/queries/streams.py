@@ -14,14 +14,14 @@ from notelake.streaming.runner import replay
 
 def stream_ingest_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the saved notes into bronze, and account for each note's version in force."""
-    lake, versions = Lake.scratch(spark), replay(Inputs(spark, data_dir).read("notas"))
+    lake, versions = Lake.scratch(spark), replay(Inputs(spark, data_dir), "notas")
     notes.stream_ingest_notes(lake, versions).awaitTermination()
     return note_accounts(lake)
 
 
 def stream_late_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of saving, how many versions arrived more than a day later."""
-    lake, versions = Lake.scratch(spark), replay(Inputs(spark, data_dir).read("notas").drop("text"))
+    lake, versions = Lake.scratch(spark), replay(Inputs(spark, data_dir), "notas")
     notes.stream_late_notes(lake, versions).awaitTermination()
     return lake.table(tables.LATE_ARRIVALS).read_or_empty()
 
@@ -29,7 +29,7 @@ def stream_late_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's items, calories and protein per day, added up as meal lines stream in."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    meals = replay(inputs.read("notas_nutricao"))
+    meals = replay(inputs, "notas_nutricao")
     intake.stream_daily_intake(lake, meals, inputs.read("d_alimento")).awaitTermination()
     return lake.table(tables.DAILY_INTAKE).read_or_empty().drop("ultimo_lote")
 
@@ -37,7 +37,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health days, revised batch by batch as labels stream in."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    labels = replay(inputs.read("notas_atributos"))
+    labels = replay(inputs, "notas_atributos")
     health.stream_health_days(lake, labels, inputs.read("perfis")).awaitTermination()
     return lake.table(tables.LIVE_HEALTH_DAYS).read_or_empty().select(*schemas.HEALTH_DAYS.names)
 
@@ -46,14 +46,14 @@ def stream_new_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foods that the stream of meal items adds to the delivered dimension."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
     before = lake.materialize(tables.FOODS, inputs.read("d_alimento"))
-    foods.stream_new_foods(lake, replay(inputs.read(tables.ITEMS.name))).awaitTermination()
+    foods.stream_new_foods(lake, replay(inputs, tables.ITEMS.name)).awaitTermination()
     appended = without_keys(lake.read(tables.FOODS), before.select(*FOOD_KEY))
     return appended.select(*IDENTITY, "status")
 
 
 def stream_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every food's minority units beside its leading one, counted as meal items stream in."""
-    lake, items = Lake.scratch(spark), replay(Inputs(spark, data_dir).read(tables.ITEMS.name))
+    lake, items = Lake.scratch(spark), replay(Inputs(spark, data_dir), tables.ITEMS.name)
     foods.stream_unit_conflicts(lake, items).awaitTermination()
     return lake.table(tables.UNIT_CONFLICTS).read_or_empty()
 
@@ -62,6 +62,6 @@ def stream_apply_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered food dimension, filled as the model's replies stream in."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
     lake.table(tables.FOODS).replace(inputs.read("d_alimento").distinct())
-    replies = replay(inputs.read("respostas_estimativa"))
+    replies = replay(inputs, "respostas_estimativa")
     foods.stream_apply_estimates(lake, replies).awaitTermination()
     return lake.read(tables.FOODS)

@@ -68,9 +68,16 @@ class Inputs:
         """The table with its declared schema, without opening any file yet."""
         if self._is_delivered(name):
             return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
-        if self._is_stored(name):
-            return self._lake.read(STORED_INPUTS[name])
-        raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
+        if not self._is_stored(name):
+            raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
+        stored = self._lake.read(STORED_INPUTS[name])
+        return stored.select(*INPUT_SCHEMAS.get(name, stored.schema).names)
+
+    def location(self, name: str) -> str:
+        """The path, or path pattern, of the table's files."""
+        if self._is_delivered(name):
+            return self._path(name)
+        return self._lake.table(STORED_INPUTS[name]).location()
 
     def read_checked(self, name: str) -> DataFrame:
         """The table, after confirming that a delivered one has every declared column."""

@@ -132,12 +132,15 @@ class StoredTable:
             merge.require_unambiguous(target, source, keys)
             self.replace(merge.upsert(target, source, keys))
 
-    def register(self) -> None:
-        """Point the catalog name at the current version, as an external table."""
+    def location(self) -> str:
+        """A path pattern that matches the folders of the current version."""
         folders = self._current().folders
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        schema = self.spec.schema or self._scan(folders).schema
-        register_external(self.spark, self.catalog_name, f"{self.path}/{pattern}", schema)
+        return f"{self.path}/{pattern}"
+
+    def register(self) -> None:
+        """Point the catalog name at the current version, as an external table."""
+        register_external(self.spark, self.catalog_name, self.location(), self.read().schema)
 
     def superseded(self) -> list[str]:
         """The data folders that neither the current version nor the one before it uses."""

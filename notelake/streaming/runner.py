@@ -3,12 +3,14 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from notelake.sources.folders import Folder, scratch_folder
+from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 
 MAX_FILES_PER_BATCH = 10_000
@@ -20,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_landing(
@@ -30,30 +33,34 @@ def read_landing(
     return reader.parquet(path)
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Stored rows, unchanged, as a stream of about `batches` batches, or more if they are many.
+def replay(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:
+    """An input table as a stream of about `batches` batches, or more if it has very many files.
 
-    This is how a stream's tables are filled from history. A file is the least that a batch can
-    hold, so the rows are first copied into files that are small enough.
+    This is how a stream's tables are filled from history. The table is read where it lies. But a
+    file is the least that a batch can hold, so one with too few files is copied into smaller ones.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/landing"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    files_per_batch = max(1, len(Folder(spark, path).names()) // batches)
-    return read_landing(spark, path, rows.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+    rows, location = inputs.read(name), inputs.location(name)
+    files = len(rows.inputFiles())
+    if files < batches:
+        location = f"{scratch_folder(inputs.spark).path}/landing"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(location)
+        files = len(Folder(inputs.spark, location).names())
+    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    return read_landing(inputs.spark, location, rows.schema, files_per_batch)
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back after."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_stream(

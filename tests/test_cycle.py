@@ -12,14 +12,13 @@ from tests.test_notes import NOTE
 
 def test_a_stopped_cycle_resumes_and_a_second_one_changes_nothing(spark, lake, small_data):
     inputs = Inputs(spark, small_data)
-    notes = inputs.read("notas")
     with failing_write(tables.ESTIMATES):
-        cycle.run_cycle(lake, notes, inputs)
-    assert cycle.run_cycle(lake, notes, inputs) == ["fill_foods", "publish"]
+        cycle.run_cycle(lake, inputs)
+    assert cycle.run_cycle(lake, inputs) == ["fill_foods", "publish"]
     assert_matches_sql(lake.read(tables.HEALTH_FACT), small_data, statement("notes_to_health_fact"))
 
     first = {spec: lake.read(spec) for spec in (*tables.BRONZE, *warehouse.MODELS)}
-    assert cycle.run_cycle(lake, notes, inputs)[0] == "extract"
+    assert cycle.run_cycle(lake, inputs)[0] == "extract"
     for spec, rows in first.items():
         assert_rows(lake.read(spec), rows)
 
@@ -37,7 +36,8 @@ def test_one_person_s_folder_to_a_calorie_balance_on_the_command_line(spark, tmp
     rice = spark.table("cli_gold.d_alimento").filter("nome_alimento = 'arroz'").first()
     review = (1, rice.id_alimento, utc(2026, 7, 3), "cereal", "Baixo", 3, 0, 28, 130)
     inputs = write_inputs(tmp_path / "inputs", revisoes_alimento=[review])
-    for command in (["estimate"], ["fill", "--inputs", inputs], ["restate"], ["register"]):
+    commands = [["estimate"], ["fill"], ["fill", "--inputs", inputs], ["restate"], ["register"]]
+    for command in commands:
         assert cli.main([*command, *lake]) == 0
     assert rows_of(spark.table("cli_gold.f_saude"), *balance) == [(2178.0, 260.0, 1.5)]
 

@@ -16,6 +16,10 @@ READINGS = {
     "2 scoops de whey": [("30", "grama", "whey")],
     "0.33 scoop de whey": [("4.95", "grama", "whey")],
     "1.5 copo de suco": [("300", "mililitro", "suco")],
+    "0.0001 scoop de sal": [("0.0015", "grama", "sal")],
+    "0.3333333333333333333 copo de suco": [("66.66666666666666666", "mililitro", "suco")],
+    f"{10**25} pratos de sopa": [(str(500 * 10**25), "grama", "sopa")],
+    "corrida - 0.2999999999999999999min": [("0.00", "hora", "corrida")],
     "0 copos de suco": [("0", "mililitro", "suco")],
     "3 fatias de pao": [("3", "fatia", "pao")],
     "2 limoes + 3 vagens + 2 pasteis": [

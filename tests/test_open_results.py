@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notelake import schemas
-from notelake.learning import foods, forecast, meal_text, satisfaction
+from notelake.learning import foods, forecast, meal_text, profiles, satisfaction
 from notelake.queries import dashboards, predictions
 from notelake.queries.sql import statement
 from notelake.reports import population
@@ -161,6 +161,13 @@ def test_diet_profiles_are_four_tight_clusters_of_the_true_shares(spark, medium_
     assert distances.min(axis=1).sum() <= 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("owners", [1, 6])
+def test_owners_who_all_eat_alike_share_one_profile(spark, owners):
+    diet = [(owner, 20260702, 1, 1.0, 9.0, 4.0, 18.0, 144.0) for owner in range(owners)] * 20
+    result = profiles.diet_profiles(frame(spark, schemas.DIET_FACT, diet))
+    assert_rows(result, [(owner, 0.25, 0.25, 0.5, 0) for owner in range(owners)])
+
+
 def test_free_meal_text_learns_a_spoon_and_applies_it_to_a_food_never_weighed(spark):
     units = {"agua": "mililitro", "academia": "hora", "ovo": "unidade", "pao de queijo": "unidade"}
     units |= dict.fromkeys(["arroz", "feijao", "aveia", "queijo", "mel"], "grama")

@@ -100,11 +100,16 @@ def test_new_foods(spark, lake, data_dir, run_with_a_stop):
     assert {row[1:] for row in added} <= set(rows_of(counts, "alimento", "unidade"))
 
 
-@pytest.mark.parametrize("partitions", [1, 8])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, lake, partitions):
-    batches = []
-    rows = replay(spark.range(100, numPartitions=partitions))
-    query = start_stream(lake, "ids", rows, lambda batch, _: batches.append(rows_of(batch)), None)
+@pytest.mark.parametrize("layout", ["one file", "many files", "stored by month"])
+def test_a_replay_gives_every_row_once_in_several_batches(spark, lake, tmp_path, data_dir, layout):
+    name, batches = tables.TASKS.name, []
+    tasks = Inputs(spark, data_dir).read(name)
+    tasks.repartition(8).write.parquet(str(tmp_path / f"{name}.parquet"))
+    lake.table(tables.TASKS).replace(tasks)
+    folder = {"one file": data_dir, "many files": str(tmp_path), "stored by month": lake.root}
+
+    rows = replay(Inputs(spark, folder[layout]), name)
+    query = start_stream(lake, "all", rows, lambda batch, _: batches.append(rows_of(batch)), None)
     query.awaitTermination()
     assert len(batches) >= 3
-    assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]
+    assert_rows([row for batch in batches for row in batch], tasks)
