@@ -22,7 +22,7 @@ from notelake.operators.meals import (
 from notelake.operators.ranking import first_per_group, medians
 from notelake.operators.skew import join_hot_keys, look_up_rows, spread
 from notelake.schemas import NOTE_KEY
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # Portuguese number words as they read once plural endings are gone ('duas' is 'dua').
 NUMBER_WORDS = {

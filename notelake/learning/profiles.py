@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from notelake.concurrency import side_by_side
 from notelake.schemas import NUTRIENTS
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # The Atwater factors, in kcal per gram.
 ENERGY_PER_GRAM = {"proteina": 4, "gordura": 9, "carboidrato": 4}

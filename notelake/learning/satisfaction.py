@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notelake.operators.labels import SATISFACTION, dated, satisfaction_score
 from notelake.schemas import NOTE_KEY
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # A word, or a single symbol such as an emoji.
 TOKEN = r"\p{L}+|\p{So}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notelake.operators.skew import join_hot_keys
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

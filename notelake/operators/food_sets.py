@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from notelake.operators.labels import dated
 from notelake.operators.skew import spread
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # A block is 64 consecutive days of one owner. `days` has a bit for each of them.
 BLOCK = ["owner_id", "block"]

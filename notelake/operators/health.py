@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.functions.numbers import EXACT, decimal_comma
-from notelake.operators.labels import SATISFACTION, WEIGHT, dated, day_value, label_columns
+from notelake.operators.labels import SATISFACTION, WEIGHT, dated, label_columns, pack_labels
 from notelake.operators.series import interpolate_time
-from notelake.schemas import DAY_KEY
 
 # The body assumed where a profile doesn't say, and the activity factor of a sedentary day.
 DEFAULT_BIRTH_YEAR = 2003
@@ -71,10 +70,8 @@ def enrich_health(
     `other_labels` are kept as text columns. One that is named like a derived column, such as
     `idade`, leaves that name to it and becomes `rotulo_idade`.
     """
-    others = [name for name in dict.fromkeys(other_labels) if name not in (WEIGHT, SATISFACTION)]
-    day_labels = labels.groupBy(*DAY_KEY).agg(
-        day_value(WEIGHT).alias("peso"),
-        day_value(SATISFACTION).alias("satisfacao"),
-        *label_columns(others, taken=[*schemas.HEALTH_DAYS.names, "data"]),
-    )
-    return derive_health(dated(day_labels), profiles)
+    packed, values = pack_labels(labels, sorted({WEIGHT, SATISFACTION, *other_labels}))
+    needed = {"peso": values.pop(WEIGHT), "satisfacao": values.pop(SATISFACTION)}
+    days = derive_health(dated(packed.withColumns(needed)), profiles)
+    declared = schemas.HEALTH_DAYS.names
+    return days.select(*declared, *label_columns(values, taken=declared))

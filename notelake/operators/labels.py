@@ -17,6 +17,7 @@ WEIGHT, SATISFACTION, BODY_FAT = "peso", "satisfacao", "gordura corporal"
 
 # Any line with a colon is a label, so their number has no limit. A table's width must have one.
 MAX_LABEL_COLUMNS = 500
+MAX_LABEL_AGGREGATES = 64
 ESCAPED = "rotulo_"
 
 
@@ -50,16 +51,40 @@ def column_name(label: str, taken: Sequence[str] = DAY_KEY) -> str:
     return ESCAPED + re.sub("[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", label)
 
 
-def label_columns(names: Sequence[str], taken: Sequence[str] = DAY_KEY) -> list[Column]:
-    """One aggregate per label. Each column records its label in its metadata."""
-    return [day_value(n).alias(column_name(n, taken), metadata={"tipo": n}) for n in names]
+def pivot_fixed(labels: DataFrame, names: Sequence[str] = (WEIGHT, SATISFACTION)) -> DataFrame:
+    """One text column for each of a few labels. A day with only other labels stays, with nulls."""
+    return labels.groupBy(*DAY_KEY).agg(*(day_value(n).alias(column_name(n)) for n in names))
 
 
-def pivot_fixed(labels: DataFrame, names: Sequence[str] = (WEIGHT, SATISFACTION)) -> DataFrame:
-    """One text column per named label. A day with only other labels stays, with nulls."""
-    if not names:
-        return labels.select(*DAY_KEY).distinct()
-    return labels.groupBy(*DAY_KEY).agg(*label_columns(names))
+def pack_labels(labels: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """Every labelled day with the named labels packed into one column, and how to unpack each.
+
+    An aggregate per label is fastest for few labels, but every row pays for all of them. A day has
+    only a few of hundreds, so those are gathered in a map instead, at the cost of a second shuffle.
+    """
+    label, packed = F.col("tipo"), F.col("_labels")
+    if 0 < len(names) <= MAX_LABEL_AGGREGATES:
+        values = F.array(*map(day_value, names)).alias("_labels")
+        return labels.groupBy(*DAY_KEY).agg(values), {n: packed[i] for i, n in enumerate(names)}
+    entries = F.collect_list(F.when(label.isNotNull(), F.struct("tipo", "valor")))
+    days = (
+        labels.groupBy(*DAY_KEY, F.when(label.isin(list(names)), label).alias("tipo"))
+        .agg(F.max("valor").alias("valor"))
+        .groupBy(*DAY_KEY)
+        .agg(F.map_from_entries(entries).alias("_labels"))
+    )
+    return days, {name: packed[name] for name in names}
+
+
+def label_columns(values: dict[str, Column], taken: Sequence[str] = DAY_KEY) -> list[Column]:
+    """Unpacked labels under their column names. Each records its label in its metadata."""
+    return [v.alias(column_name(n, taken), metadata={"tipo": n}) for n, v in values.items()]
+
+
+def pivot_dynamic(labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One text column for each of any number of labels, such as those of `commonest_labels`."""
+    days, values = pack_labels(labels, names)
+    return days.select(*DAY_KEY, *label_columns(values))
 
 
 def commonest_labels(labels: DataFrame, limit: int = MAX_LABEL_COLUMNS) -> tuple[list[str], bool]:

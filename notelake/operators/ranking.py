@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notelake.sources.folders import checkpoint
+from notelake.scratch import checkpoint
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -19,7 +19,7 @@ from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, named_foods
 from notelake.operators.ranking import first_per_group
 from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NUTRIENTS
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # A name of up to this many words is filed under its subsets, of which there are up to 2^n - 1.
 MAX_SUBSET_WORDS = 8

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 # No key that is left after this many commoner ones can hold more than 0.02% of the rows.
 COMMON_KEYS = 5000

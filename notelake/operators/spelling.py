@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from notelake.operators.components import connected_components
 from notelake.operators.skew import join_hot_keys
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from notelake.operators.labels import (
     MAX_LABEL_COLUMNS,
     commonest_labels,
     other_cells,
-    pivot_fixed,
+    pivot_dynamic,
     undated,
 )
 from notelake.operators.meals import enrich_meals
@@ -37,7 +37,7 @@ def store_wide_labels(
 ) -> DataFrame:
     """Replace the table that has a row per owner and day and a column per label, and return it."""
     names = _labels_for_columns(lake, labels, max_columns)
-    return lake.materialize(tables.WIDE_LABELS, pivot_fixed(labels, names))
+    return lake.materialize(tables.WIDE_LABELS, pivot_dynamic(labels, names))
 
 
 def store_health_days(

@@ -11,7 +11,7 @@ from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.operators import notes
 from notelake.schemas import NOTE_KEY
-from notelake.sources.folders import staged
+from notelake.scratch import staged
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.sources.note_folders import owned_notes, scan_note_files, unreadable_files

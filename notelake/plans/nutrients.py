@@ -11,7 +11,8 @@ from notelake.operators import estimates, prompts
 from notelake.operators.merge import without_keys
 from notelake.operators.model_calls import Model, ask, read_receipts
 from notelake.operators.similar_foods import with_context
-from notelake.sources.folders import Folder, OwnFolder, staged
+from notelake.scratch import staged
+from notelake.sources.folders import Folder, OwnFolder
 from notelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)

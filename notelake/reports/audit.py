@@ -15,7 +15,7 @@ from notelake.operators.meals import READERS, read_items, split_meal_items
 from notelake.operators.ranking import with_middle_values
 from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 
 def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from notelake.operators.labels import dated
 from notelake.operators.meals import filter_done
 from notelake.operators.ranking import first_per_group, first_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY, NUTRIENTS
-from notelake.sources.folders import stage
+from notelake.scratch import stage
 
 
 def _nutrient_sums() -> list[Column]:

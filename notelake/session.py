@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# It prints a harmless stack trace whenever a table's location is a path pattern.
+NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(
@@ -21,4 +23,7 @@ def build_session(
 ) -> SparkSession:
     """A session with `SETTINGS`. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("notelake").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(NOISY_LOGGER, log4j.Level.ERROR)
+    return spark

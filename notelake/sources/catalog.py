@@ -25,4 +25,7 @@ def register_external(spark: SparkSession, name: str, location: str, schema: Str
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {_quoted(location)}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
+    )

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from notelake.concurrency import side_by_side
+from notelake.scratch import scratch_folder
 from notelake.sources.catalog import create_database
-from notelake.sources.folders import Folder, scratch_folder
+from notelake.sources.folders import Folder
 from notelake.sources.stored import StoredTable, TableSpec
 
 # The layers that appear in the catalog, and what each puts before its tables' names.

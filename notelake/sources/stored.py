@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from notelake import schemas
 from notelake.operators import merge
+from notelake.scratch import staged
 from notelake.sources.catalog import register_external
 from notelake.sources.folders import Folder, OwnFolder
 
@@ -84,7 +85,7 @@ class StoredTable:
         return self._scan(_in_months(self._current().folders, months))
 
     def months_of(self, rows: DataFrame) -> list[int]:
-        """The months in which this table would store the rows; a century has all there are."""
+        """The months in which this table would store the rows. There are a century's at most."""
         return sorted(month for (month,) in rows.select(self.spec.month()).distinct().collect())
 
     def replace(self, rows: DataFrame, *, skip_empty: bool = False) -> bool:
@@ -128,15 +129,17 @@ class StoredTable:
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Merge `source` into the table by the rules of `merge.upsert`."""
         target = self.read()
-        if not source.isEmpty():
-            merge.require_unambiguous(target, source, keys)
-            self.replace(merge.upsert(target, source, keys))
+        with staged(source) as changes:
+            if not changes.isEmpty():
+                merge.require_unambiguous(target, changes, keys)
+                self.replace(merge.upsert(target, changes, keys))
 
     def location(self) -> str:
-        """A path pattern that matches the folders of the current version."""
-        folders = self._current().folders
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        return f"{self.path}/{pattern}"
+        """The folder that has the table below it; after appends and merges, a path pattern."""
+        number, folders = self._current()
+        if all(folder.startswith(f"v{number}-") for folder in folders):
+            return f"{self.path}/{_top(folders[0])}"
+        return self.path + "/{" + ",".join(folders) + "}"
 
     def register(self) -> None:
         """Point the catalog name at the current version, as an external table."""
@@ -197,7 +200,9 @@ class StoredTable:
             target.remove()
             published = False
         else:
-            self._published.create_text(_list_name(base.number + 1), "\n".join(keep + added))
+            # A monthly table lists a folder without months only while it has no rows at all.
+            folders = [f for f in keep + added if "/" in f or not self.spec.month] or [target.name]
+            self._published.create_text(_list_name(base.number + 1), "\n".join(folders))
             self._written.append(target)
             published = True
         if self.catalog_name:
@@ -213,7 +218,7 @@ class StoredTable:
         # Rebalancing gathers a month into few files, yet splits a large month over many tasks.
         by_month = rows.withColumn(MONTH, self.spec.month()).hint("rebalance", MONTH)
         by_month.write.partitionBy(MONTH).parquet(target.path)
-        return [f"{target.name}/{month}" for month in target.names()] or [target.name]
+        return [f"{target.name}/{month}" for month in target.names()]
 
 
 def _list_name(number: int) -> str:

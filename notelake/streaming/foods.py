@@ -11,7 +11,7 @@ from notelake.concurrency import side_by_side
 from notelake.operators import estimates
 from notelake.operators.foods import alternative_units, unit_counts
 from notelake.plans.warehouse import extend_foods
-from notelake.sources.folders import staged
+from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import start_stream
 

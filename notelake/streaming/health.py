@@ -11,7 +11,7 @@ from notelake.operators.health import derive_health
 from notelake.operators.labels import dated, pivot_fixed, undated
 from notelake.operators.merge import with_keys
 from notelake.schemas import DAY_KEY, NOTE_KEY
-from notelake.sources.folders import staged
+from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import start_stream
 

@@ -10,7 +10,7 @@ from notelake.operators.facts import consumed, diet_items, exercise_calories
 from notelake.operators.labels import dated
 from notelake.operators.meals import enrich_meals, filter_done
 from notelake.schemas import DAY_KEY, NOTE_KEY
-from notelake.sources.folders import staged
+from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import start_stream
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from notelake.sources.folders import Folder, scratch_folder
+from notelake.scratch import scratch_folder
+from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 
@@ -28,9 +29,9 @@ _STARTING = Lock()
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, as a stream."""
+    """The Parquet files that appear below a folder, oldest first, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def replay(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:

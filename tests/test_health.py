@@ -13,6 +13,7 @@ from notelake.operators.labels import column_name, profile_labels
 from notelake.plans import enrich
 from notelake.queries.sql import statement
 from notelake.reports import weight
+from tests.odd_tables import STRAY_LABELS, odd_tables
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, settings
 
 
@@ -76,6 +77,14 @@ def test_the_snapshot_keeps_other_labels_and_quarantines_undated_ones(spark, lak
     assert enrich.store_health_days(lake, labels.limit(0), no_profiles).isEmpty()
 
 
+def test_hundreds_of_labels_give_the_same_cells_as_a_few(spark, no_profiles):
+    labels = frame(spark, schemas.LABELS, odd_tables()["notas_atributos"])
+    few = enrich_health(labels, no_profiles, STRAY_LABELS[:5])
+    many = enrich_health(labels, no_profiles, [*STRAY_LABELS[:5], *map(str, range(200))])
+    assert len(many.columns) == len(few.columns) + 200
+    assert_rows(many.select(*few.columns), few)
+
+
 def test_column_names_differ_for_all_labels_even_ignoring_case():
     chance = random.Random(1)
     pieces = ["a", "A", "_", " ", ".", "`", "rotulo_", "20", "5f", "owner_id", "é"]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notelake.operators.merge import AmbiguousMerge
+from notelake.scratch import stage, staged
 from notelake.sources import stored
-from notelake.sources.folders import Folder, stage, staged
+from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.sources.stored import TableSpec
@@ -92,6 +93,15 @@ def test_replacing_keys_rewrites_only_their_months(lake, rows):
     assert [Path(file).parent.name for file in untouched] == ["month=1"]
 
 
+def test_merges_without_rows_leave_no_empty_folders_in_use(lake, rows):
+    table = lake.table(MONTHLY)
+    for values in ([], [(101, "a")], [], [], []):
+        table.replace_keys(rows(*values).select("k"), rows(*values))
+    table.release_superseded()
+    assert rows_of(table.read()) == [(101, "a")]
+    assert len(data_folders(table)) == 1
+
+
 def test_only_own_superseded_folders_are_released(spark, lake, rows):
     lake.table(PLAIN).replace(rows((0, "earlier run")))
     (earlier,) = data_folders(lake.table(PLAIN))

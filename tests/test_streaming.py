@@ -12,7 +12,14 @@ from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import read_landing, replay, start_stream
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_matches_sql, failing_write, rows_of, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    failing_write,
+    rows_of,
+    write_inputs,
+)
 
 TABLES = odd_tables()
 
