@@ -15,7 +15,7 @@ from notelake.session import build_session
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.streaming import foods, health, intake, notes
-from notelake.streaming.runner import read_landing
+from notelake.streaming.runner import MAX_FILES_PER_BATCH, read_landing
 
 Arguments = argparse.Namespace
 
@@ -137,7 +137,7 @@ def run_restate(spark: SparkSession, args: Arguments) -> None:
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from Parquet files that land in a folder."""
     job, schema, static = STREAMS[args.name]
-    rows = read_landing(spark, args.landing, schema)
+    rows = read_landing(spark, args.landing, schema, args.files_per_batch)
     lake, inputs = _lake(spark, args), _inputs(spark, args)
     beside = [inputs.read_optional(n) if n == "perfis" else inputs.read_checked(n) for n in static]
     job(lake, rows, *beside, interval=args.interval).awaitTermination()
@@ -199,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(run_stream, lake, inputs)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--landing", required=True, help="the folder in which files arrive")
+    options.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
     options.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
 
     options = command(run_query)

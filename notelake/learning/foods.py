@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake.functions.text import words
-from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, named_foods
+from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, UNIT, named_foods
 from notelake.operators.ranking import first_per_group
 from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NUTRIENTS
 
-UNIT = "unidade_de_medida"
 # A few foods can agree by chance, so every term is assumed to have this many that disagree.
 ASSUMED_DISSENTERS = 2
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.text import words
-from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, named_foods
+from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, UNIT, named_foods
 from notelake.operators.ranking import first_per_group
 from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NUTRIENTS
@@ -26,7 +26,6 @@ MAX_SUBSET_WORDS = 8
 # A word is rare if at most this many names have it. Neither limit affects the result.
 MAX_RARE_NAMES = 32
 
-UNIT = "unidade_de_medida"
 KNOWN = ["nome_similar", "revisado", "caloria"]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from notelake import tables
+from notelake.concurrency import side_by_side
 from notelake.operators import facts
 from notelake.plans import bronze, cycle, enrich, nutrients, warehouse
 from notelake.queries import derived
@@ -16,11 +17,6 @@ def _delivered_bronze(lake: Lake, inputs: Inputs) -> warehouse.Bronze:
     return lambda spec: lake.read(spec) if spec == tables.HEALTH_DAYS else inputs.read(spec.name)
 
 
-def _store_health_days(lake: Lake, inputs: Inputs) -> None:
-    labels, profiles = inputs.read_checked("notas_atributos"), inputs.read_checked("perfis")
-    enrich.store_health_days(lake, labels, profiles, other_labels=())
-
-
 def _build(lake: Lake, data_dir: str, *models: TableSpec) -> DataFrame:
     warehouse.build_warehouse(lake, models, _delivered_bronze(lake, Inputs(lake.spark, data_dir)))
     return lake.read(models[-1])
@@ -93,8 +89,12 @@ def health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight models as named tables, and count the rows of each."""
     lake, inputs = Lake.scratch(spark, catalog=True), Inputs(spark, data_dir)
-    cycle.adopt_tables(lake, inputs)
-    _store_health_days(lake, inputs)
+    labels, profiles = inputs.read_checked("notas_atributos"), inputs.read_checked("perfis")
+    side_by_side(
+        spark,
+        lambda: cycle.adopt_tables(lake, inputs),
+        lambda: enrich.store_health_days(lake, labels, profiles, other_labels=()),
+    )
     warehouse.build_warehouse(lake, bronze=_delivered_bronze(lake, inputs))
     return warehouse.model_summary(lake)
 
