@@ -16,15 +16,17 @@ from notelake.operators.ranking import first_per_group
 from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NUTRIENTS
 
-# A few foods can agree by chance, so every term is assumed to have this many that disagree.
-ASSUMED_DISSENTERS = 2
+# A few foods can agree by chance, so every term is assumed to have this many that disagree. Names
+# begin with the kind of food, so agreement on a first word is less often chance.
+DISSENTERS = 2.0
+FIRST_WORD_DISSENTERS = 0.5
 
 
 def _terms(foods: DataFrame, *columns: str, across_units: bool) -> DataFrame:
     """One row per food and `term`: its unit, and in that unit each word and pair of words.
 
-    Pairs tell 'pao de queijo' from 'queijo'. The first word, which names the kind of food, is
-    paired with an empty one. All foods share the empty term, so each gets at least one vote.
+    Pairs tell 'pao de queijo' from 'queijo'. The first word is paired with an empty one. All foods
+    share the empty term, so each gets at least one vote.
     """
 
     def pair(word: Column, place: Column) -> Column:
@@ -34,12 +36,14 @@ def _terms(foods: DataFrame, *columns: str, across_units: bool) -> DataFrame:
     phrase = F.col("phrase")
     in_unit = F.concat(F.lit("["), F.col(UNIT), F.lit("] "), phrase)
     in_any_unit = phrase if across_units else F.when(phrase == "", phrase)
+    dissenters = F.when(phrase.startswith(" "), FIRST_WORD_DISSENTERS).otherwise(DISSENTERS)
     return (
         named_foods(foods, UNIT, *columns)
         .withColumn("words", words(F.col("nome_alimento")))
         .withColumn("phrase", F.explode(phrases))
-        .select("nome_alimento", *columns, F.explode(F.array(in_unit, in_any_unit)).alias("term"))
+        .withColumn("term", F.explode(F.array(in_unit, in_any_unit)))
         .filter(F.col("term").isNotNull())
+        .select("nome_alimento", *columns, "term", dissenters.alias("dissenters"))
     )
 
 
@@ -53,10 +57,10 @@ def _wanted(foods: DataFrame) -> DataFrame:
 
 def _category_votes(terms: DataFrame) -> DataFrame:
     """Per term its commonest category. A few wrong labels lower its trust, but don't change it."""
-    agreement = F.max("count") / (F.sum("count") + ASSUMED_DISSENTERS)
+    agreement = F.max("count") / (F.sum("count") + F.max("dissenters"))
     commonest = F.min(F.struct(-F.col("count"), "categoria_alimento"))["categoria_alimento"]
     return (
-        terms.groupBy("term", "categoria_alimento")
+        terms.groupBy("term", "dissenters", "categoria_alimento")
         .count()
         .groupBy("term")
         .agg(commonest.alias("categoria_prevista"), (F.pow(1 - agreement, -2) - 1).alias("trust"))
@@ -84,8 +88,8 @@ def _nutrient_votes(terms: DataFrame) -> DataFrame:
         quantiles = F.percentile_approx(density, [0.15, 0.5, 0.85], 200)
         low, typical, high = (quantiles[i] for i in range(3))
         scatter = F.zeroifnull(F.try_divide(high - low, F.abs(high) + F.abs(low)))
-        doubt = F.greatest(scatter + ASSUMED_DISSENTERS / F.count("*"), F.lit(0.02))
-        return F.struct(typical.alias("typical"), F.pow(doubt, -4).alias("trust")).alias(nutrient)
+        doubt = scatter + F.max("dissenters") / F.count("*")
+        return F.struct((-doubt).alias("trust"), typical.alias("typical")).alias(nutrient)
 
     return terms.groupBy("term").agg(*map(vote, NUTRIENTS))
 
@@ -97,8 +101,8 @@ def predict_food_nutrients(foods: DataFrame) -> DataFrame:
     known = _terms(_known(scalable, *NUTRIENTS), quantity, *NUTRIENTS, across_units=False)
 
     def proposal(nutrient: str) -> Column:
-        vote = F.col(nutrient)
-        density = F.sum(vote["typical"] * vote["trust"]) / F.sum(vote["trust"])
+        # The most trusted vote decides alone. In a mean, a wild one would pull however doubted.
+        density = F.max(nutrient)["typical"]
         amount = F.floor(density * F.col(quantity) + 0.5)
         if nutrient != "caloria":
             amount = F.when(amount < 0, 0).otherwise(amount)

@@ -1,212 +1,139 @@
-"""A second reading of meal items that the fixed patterns get wrong.
+"""A second reading of meal lines, for what the fixed patterns get wrong.
 
-The fixed patterns take '0,5 l de agua' for five litres, 'meio prato de arroz' for a food and
-'6 colheres de arroz' for six pieces. Here amounts are read leniently, and the rest is learnt from
-the data: a word is a measure if it stands before several known foods, and its size is what makes
-those items as large as the foods' usual portions.
+The fixed patterns take '0,5 l de agua' for five litres, 'meio prato de arroz' for a food, and both
+'6 colheres de arroz' and a bare 'arroz' for pieces. Here amounts are read leniently, and the rest
+is learnt from the items that state their quantity in the food's own unit. Those give each food a
+usual portion. A word is a measure if it stands before several known foods, and its size is what
+makes those items as large as the usual portions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notelake.functions.columns import computed_once, look_up
-from notelake.functions.numbers import decimal_comma, number
-from notelake.operators.foods import ESTIMATED, REVIEWED, named_foods
-from notelake.operators.meals import (
-    HOUSEHOLD_MEASURES,
-    UNIT_NAMES,
-    singularize,
-    split_meal_items,
-    structure_items,
-)
+from notelake.functions.columns import computed_once
+from notelake.operators.amounts import measure_size, measure_unit, read_amounts, split_leniently
+from notelake.operators.foods import ESTIMATED, REVIEWED, UNIT, named_foods
+from notelake.operators.meals import filter_done, singularize
 from notelake.operators.ranking import first_per_group, medians
 from notelake.operators.skew import join_hot_keys, look_up_rows, spread
 from notelake.schemas import NOTE_KEY
 from notelake.scratch import stage
 
-# Portuguese number words as they read once plural endings are gone ('duas' is 'dua').
-NUMBER_WORDS = {
-    "meio": 0.5,
-    "meia": 0.5,
-    "um": 1.0,
-    "uma": 1.0,
-    "dois": 2.0,
-    "dua": 2.0,
-    "tre": 3.0,
-    "quatro": 4.0,
-    "cinco": 5.0,
-    "sel": 6.0,
-    "sete": 7.0,
-    "oito": 8.0,
-    "nove": 9.0,
-    "dez": 10.0,
-}
-# Measures whose size needs no learning, as an amount of a stored unit.
-KNOWN_MEASURES = {
-    **dict.fromkeys(["g", "grama"], (1.0, "grama")),
-    **dict.fromkeys(["kg", "quilo"], (1000.0, "grama")),
-    **dict.fromkeys(["ml", "mililitro"], (1.0, "mililitro")),
-    **dict.fromkeys(["l", "litro"], (1000.0, "mililitro")),
-    **dict.fromkeys(["h", "hora"], (1.0, "hora")),
-    **dict.fromkeys(["min", "minuto"], (1 / 60, "hora")),
-    **dict.fromkeys(["un", "unidade"], (1.0, "unidade")),
-    "fatia": (1.0, "fatia"),
-    **{name: (float(size), UNIT_NAMES[unit]) for name, (size, unit) in HOUSEHOLD_MEASURES.items()},
-}
-
-AMOUNT = rf"[0-9]+(?:[.,/⁄][0-9]+)?|(?:{'|'.join(NUMBER_WORDS)})\b"
-MEASURE = "|".join(KNOWN_MEASURES)
-AMOUNT_FIRST = rf"^(?:- \[[x ]\]|- x)?\s*({AMOUNT})\s*(?:({MEASURE})\s+(?:(?:de|com)\s+)?)?(\D.*)$"
-AMOUNT_LAST = rf"^(?:- x\s+)?(\D*\S)\s*-\s*({AMOUNT})\s*({MEASURE})?$"
-UNKNOWN_MEASURE = r"^(\p{L}+) de (.+)$"
-
-ITEM = [*NOTE_KEY, "ordem", "posicao", "item"]
-
-
-def _amount(text: Column, measure: Column) -> Column:
-    """Read a number word, a fraction, thousands such as '10.000', or a decimal comma or dot."""
-    # Folding turns '1½' into '11⁄2', so a single digit is the numerator.
-    whole, top, bottom = (
-        F.regexp_extract(text, "^([0-9]*)([0-9])[/⁄]([0-9]+)$", group).try_cast("double")
-        for group in (1, 2, 3)
-    )
-    small_unit = measure.isNull() | measure.isin("g", "ml")
-    in_thousands = small_unit & text.rlike(r"^[1-9][0-9]{0,2}\.[0-9]{3}$")
-    return F.coalesce(
-        F.when(in_thousands, F.replace(text, F.lit(".")).try_cast("double")),
-        decimal_comma(text),
-        look_up(text, NUMBER_WORDS),
-        F.zeroifnull(whole) + F.try_divide(top, bottom),
-    )
-
-
-def _lenient_reading(item: Column) -> Column:
-    """An item as (written amount, known measure, rest); null if it states no amount."""
-
-    def read(pattern: str, *groups: int) -> Column:
-        fields = (
-            F.nullif(F.regexp_extract(item, pattern, group), F.lit("")).alias(name)
-            for name, group in zip(("written", "measure", "rest"), groups)
-        )
-        return F.when(item.rlike(pattern), F.struct(*fields))
-
-    return F.coalesce(read(AMOUNT_FIRST, 1, 2, 3), read(AMOUNT_LAST, 2, 3, 1))
+PIECES = "unidade"
+WORD_OF_FOOD = r"^(\p{L}+) de (.+)$"
 
 
 def _stem(name: Column) -> Column:
-    """What a name has in common with its half-singularised plurals, such as 'pao francese'."""
+    """What a name has in common with its plural, also where rules fail: 'pao franc(eses)'."""
     return F.regexp_replace(singularize(name), r"(?<=[^es ])[es]+\b", "")
 
 
 def _foods_by_stem(foods: DataFrame) -> DataFrame:
     """One `food`, as (name, unit), per stem. A food with nutrients beats a pending misspelling."""
     has_values = F.col("status").isin(ESTIMATED, REVIEWED)
-    food = F.struct(F.col("nome_alimento").alias("name"), F.col("unidade_de_medida").alias("unit"))
+    food = F.struct(F.col("nome_alimento").alias("name"), F.col(UNIT).alias("unit"))
     return (
-        named_foods(foods, "unidade_de_medida", "status")
+        named_foods(foods, UNIT, "status")
         .withColumn("stem", _stem(F.col("nome_alimento")))
         .transform(first_per_group, ["stem"], 1, has_values.desc(), "nome_alimento")
         .select("stem", food.alias("food"))
     )
 
 
-def _read_twice(items: DataFrame, foods: DataFrame) -> DataFrame:
-    """Every distinct item with its `count`, both readings, and the foods that it may mean."""
+def _as_written(items: DataFrame, foods: DataFrame) -> DataFrame:
+    """Every distinct item with its `count`, what it states, and the known foods it may mean.
+
+    `word` and `measured_food` are set where it may use an unknown measure: for '2 colheres de mel',
+    but not for '2 paes de queijo', which names a `food` as it stands.
+    """
     by_stem = _foods_by_stem(foods)
 
     def resolve(rows: DataFrame, text: Column, output: str) -> DataFrame:
         stemmed = rows.withColumn("stem", computed_once(_stem(text)))
         return join_hot_keys(stemmed, by_stem.toDF("stem", output), ["stem"], "left").drop("stem")
 
-    fixed = F.struct(number(F.col("quantidade")).alias("quantidade"), "unidade", "alimento")
-    amount = _amount(F.col("lenient.written"), F.col("lenient.measure"))
-    word, measured_food = (F.regexp_extract("rest", UNKNOWN_MEASURE, group) for group in (1, 2))
+    measure = F.col("measure")
+    unexplained = (F.col("amount") > 0) & measure.isNull() & F.col("food").isNull()
+    word, measured_food = (
+        F.when(unexplained, F.nullif(F.regexp_extract("rest", WORD_OF_FOOD, group), F.lit("")))
+        for group in (1, 2)
+    )
     return (
-        structure_items(spread(stage(items.groupBy("item").count())))
-        .select("item", "count", computed_once(fixed).alias("fixed"))
-        .withColumn("lenient", computed_once(_lenient_reading(F.col("item"))))
-        .withColumn("amount", computed_once(amount))
-        .withColumn("rest", F.coalesce("lenient.rest", "fixed.alimento"))
-        .select("item", "count", "fixed", "amount", "lenient.measure", "rest", word.alias("word"))
+        read_amounts(spread(stage(items.groupBy("item").count())))
+        .withColumn("quantity", F.col("amount") * F.coalesce(measure_size(measure), F.lit(1.0)))
+        .withColumn("stated_unit", F.coalesce(measure_unit(measure), F.lit(PIECES)))
         .transform(resolve, F.col("rest"), "food")
         .transform(resolve, measured_food, "measured_food")
+        .withColumn("word", _stem(word))
     )
 
 
-def _in_unknown_measure() -> Column:
-    """'2 colhere de mel' is, but not '2 pao de queijo', whose whole text names a food."""
-    unexplained = F.col("measure").isNull() & F.col("food").isNull()
-    return unexplained & (F.col("amount") > 0) & F.col("measured_food.unit").isNotNull()
-
-
-def _learn_measures(readings: DataFrame, min_foods: int) -> DataFrame:
-    """The `size` of each measure `word` in each `unit`."""
-    usual_portions = (
-        readings.filter(F.col("fixed.unidade") == F.col("food.unit"))
-        .groupBy("food.name", "fixed.quantidade")
+def _usual_portions(readings: DataFrame) -> DataFrame:
+    """Per food `name`, the median `portion` of the items that state it in the food's unit."""
+    return (
+        readings.filter((F.col("stated_unit") == F.col("food.unit")) & (F.col("quantity") > 0))
+        .groupBy("food.name", "quantity")
         .agg(F.sum("count").alias("count"))
-        .dropna()
-        .transform(medians, ["name"], "quantidade")
+        .transform(medians, ["name"], "quantity")
+        .select("name", F.col("mediana").alias("portion"))
     )
-    in_measures = readings.filter(_in_unknown_measure())
-    uses = in_measures.select("word", "measured_food.*", "amount", "count")
-    measure_words = uses.groupBy("word").agg(F.count_distinct("name").alias("foods"))
+
+
+def _learnt_measures(readings: DataFrame, portions: DataFrame, min_foods: int) -> DataFrame:
+    """The `size` of each `word` that stands before at least `min_foods` foods of one `unit`."""
+    key = ["word", "unit"]
+    uses = readings.select("word", "measured_food.*", "amount", "count").dropna()
+    variety = uses.groupBy(*key).agg(F.count_distinct("name").alias("foods"))
     return (
-        join_hot_keys(uses, usual_portions, ["name"])
-        .groupBy("word", "unit", F.round(F.col("mediana") / F.col("amount"), 2).alias("size"))
+        join_hot_keys(uses, portions, ["name"])
+        .groupBy(*key, F.round(F.col("portion") / F.col("amount"), 2).alias("size"))
         .agg(F.sum("count").alias("count"))
-        .transform(medians, ["word", "unit"], "size")
-        .join(measure_words.filter(F.col("foods") >= min_foods), "word")
-        .select("word", "unit", F.col("mediana").alias("size"))
+        .transform(medians, key, "size")
+        .join(variety.filter(F.col("foods") >= min_foods), key)
+        .select(*key, F.col("mediana").alias("size"))
     )
 
 
-def _best_readings(readings: DataFrame, measures: DataFrame) -> DataFrame:
-    """Choose, for every distinct item, among the learnt, the lenient and the fixed reading."""
-    amount, food = F.col("amount"), F.coalesce("food.name", "rest")
-    size, unit = (
-        look_up(F.col("measure"), {name: entry[i] for name, entry in KNOWN_MEASURES.items()})
-        for i in (0, 1)
-    )
+def _as_meant(readings: DataFrame, portions: DataFrame, measures: DataFrame) -> DataFrame:
+    """The most informed reading of every distinct item."""
 
-    def reading(size: Column, unit: Column, food: Column) -> Column:
-        quantity = F.round(amount * size, 2)
-        return F.struct(quantity.alias("quantidade"), unit.alias("unidade"), food.alias("alimento"))
+    def reading(quantity: Column, unit: str, food: str, method: str) -> Column:
+        fields = F.struct(
+            F.round(quantity, 2).alias("quantidade"),
+            F.col(unit).alias("unidade"),
+            F.coalesce(food, "rest").alias("alimento"),
+            F.lit(method).alias("metodo"),
+        )
+        return F.when(quantity.isNotNull(), fields)
 
-    is_learnt = F.col("size").isNotNull()
-    best = (
-        F.when(is_learnt, reading(F.col("size"), F.col("unit"), F.col("measured_food.name")))
-        .when(amount.isNull(), F.col("fixed").withField("alimento", food))
-        .when(F.col("measure").isNull(), reading(F.lit(1), F.lit("unidade"), food))
-        .otherwise(reading(size, unit, food))
-    )
-    method = (
-        F.when(is_learnt, "medida_aprendida")
-        .when(F.col("best") == F.col("fixed"), "padrao")
-        .otherwise("releitura")
+    best = F.coalesce(
+        reading(F.col("amount") * F.col("size"), "unit", "measured_food.name", "medida_aprendida"),
+        reading(F.col("quantity"), "stated_unit", "name", "como_escrito"),
+        reading(F.col("portion"), "food.unit", "name", "porcao_usual"),
+        reading(F.lit(1.0), "stated_unit", "name", "sem_quantidade"),
     )
     return (
-        readings.withColumn("unit", F.when(_in_unknown_measure(), F.col("measured_food.unit")))
+        readings.withColumns({"name": F.col("food.name"), "unit": F.col("measured_food.unit")})
+        .transform(join_hot_keys, portions, ["name"], "left")
         .transform(join_hot_keys, measures, ["word", "unit"], "left")
-        .withColumn("best", computed_once(best))
-        .select(
-            "item",
-            "best.*",
-            method.alias("metodo"),
-            F.col("fixed.quantidade").alias("quantidade_lida"),
-            F.col("fixed.unidade").alias("unidade_lida"),
-            F.col("fixed.alimento").alias("alimento_lido"),
-        )
+        .select("item", F.inline(F.array(best)))
     )
 
 
 def interpret_free_meal_text(meals: DataFrame, foods: DataFrame, min_foods: int = 3) -> DataFrame:
-    """Every item of the done lines with its best reading beside that of the fixed patterns.
+    """Every item of the done lines with the quantity, unit and food that were probably meant.
 
-    `metodo` is 'padrao' where the two agree, 'medida_aprendida' where a learnt measure was used,
-    and 'releitura' for other corrections. People repeat themselves, so each text is read once.
+    `metodo` says where the quantity comes from: 'como_escrito' from the text, 'medida_aprendida'
+    from a learnt measure, 'porcao_usual' from the food's usual portion, and 'sem_quantidade' from
+    nowhere, in which case it is one piece. People repeat themselves, so each text is read once.
     """
-    items = stage(split_meal_items(meals).select(*ITEM))
-    readings = stage(_read_twice(items, foods))
-    best = _best_readings(readings, stage(_learn_measures(readings, min_foods)))
-    return look_up_rows(items, stage(best), ["item"]).select(*ITEM, *best.drop("item").columns)
+    pieces = F.posexplode(split_leniently(F.col("descricao"))).alias("posicao", "item")
+    items = stage(
+        filter_done(meals)
+        .select(*NOTE_KEY, "ordem", "data_referencia", pieces)
+        .withColumn("posicao", F.col("posicao").cast("long"))
+    )
+    readings = stage(_as_written(items, foods))
+    portions = stage(_usual_portions(readings))
+    meant = stage(_as_meant(readings, portions, _learnt_measures(readings, portions, min_foods)))
+    return look_up_rows(items, meant, ["item"]).select(*items.columns, *meant.drop("item").columns)

@@ -153,5 +153,8 @@ def check_foods(lake: Lake, foods: DataFrame) -> dict[quality.Check, int]:
     found = lake.materialize(tables.FOOD_CHECK_FAILURES, quality.failures(foods, checks))
     outcome = quality.offending_rows(found, checks)
     for check, rows in outcome.items():
-        log.info("%s: %s", check, f"FAIL ({rows} rows)" if rows else "PASS")
+        if rows:
+            log.warning("%s: FAIL, %d rows", check, rows)
+        else:
+            log.info("%s: PASS", check)
     return outcome

@@ -42,7 +42,7 @@ def diet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpret_free_meal_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every meal item as it was probably meant, beside how the fixed patterns read it."""
+    """Every meal item as it was probably meant, also where the fixed patterns misread it."""
     inputs = Inputs(spark, data_dir)
     lines = spread(inputs.read("notas_nutricao"))
     return meal_text.interpret_free_meal_text(lines, inputs.read("d_alimento"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.learning import foods, forecast, meal_text, profiles, satisfaction
+from notelake.operators.facts import lookup_food
+from notelake.operators.meals import enrich_meals
 from notelake.queries import dashboards, predictions
 from notelake.queries.sql import statement
 from notelake.reports import population
@@ -169,32 +171,107 @@ def test_owners_who_all_eat_alike_share_one_profile(spark, owners):
 
 
 def test_free_meal_text_learns_a_spoon_and_applies_it_to_a_food_never_weighed(spark):
-    units = {"agua": "mililitro", "academia": "hora", "ovo": "unidade", "pao de queijo": "unidade"}
+    units = {"agua": "mililitro", "cafe com leite": "mililitro", "academia": "hora", "": None}
     units |= dict.fromkeys(["arroz", "feijao", "aveia", "queijo", "mel"], "grama")
-    units |= {"pao france": "unidade"}
+    units |= dict.fromkeys(["ovo", "pao de queijo", "pao france"], "unidade")
     known = [(n, name, unit, 1, "REVISADO") for n, (name, unit) in enumerate(units.items())]
     teaching = [
         f"{25 * spoons}g de {food} + {spoons} colheres de {food}"
         for food, spoons in (("arroz", 8), ("feijao", 6), ("aveia", 2))
     ]
     intended = {
-        "3 colheres de mel": (75.0, "grama", "mel", "medida_aprendida"),
-        "1,5 l de agua": (1500.0, "mililitro", "agua", "releitura"),
-        "meio prato de mel": (250.0, "grama", "mel", "releitura"),
-        "11⁄2 copo de agua": (300.0, "mililitro", "agua", "releitura"),
-        "duas xicaras de agua": (400.0, "mililitro", "agua", "releitura"),
-        "seis ovos": (6.0, "unidade", "ovo", "releitura"),
-        "2 paes franceses": (2.0, "unidade", "pao france", "releitura"),
-        "[academia - 30 min]": (0.5, "hora", "academia", "releitura"),
-        "[passos - 10.000]": (10000.0, "unidade", "passo", "releitura"),
-        "2 paes de queijo": (2.0, "unidade", "pao de queijo", "padrao"),
-        "2 tortas de queijo": (2.0, "unidade", "torta de queijo", "padrao"),
-        "umbu": (1.0, "unidade", "umbu", "padrao"),
-        "": (1.0, "unidade", None, "padrao"),
+        "3 colheres de mel": [(75.0, "grama", "mel")],
+        "uma colher de mel": [(25.0, "grama", "mel")],
+        "arroz": [(200.0, "grama", "arroz")],
+        "1,5 l de agua": [(1500.0, "mililitro", "agua")],
+        "meio prato de mel": [(250.0, "grama", "mel")],
+        "11⁄2 copo de agua": [(300.0, "mililitro", "agua")],
+        "duas xicaras de agua": [(400.0, "mililitro", "agua")],
+        "- [x] seis ovos": [(6.0, "unidade", "ovo")],
+        "2 paes franceses": [(2.0, "unidade", "pao france")],
+        "[academia - 30 min]": [(0.5, "hora", "academia")],
+        "[passos - 10.000]": [(10000.0, "unidade", "passos")],
+        "200ml descafeinado": [(200.0, "mililitro", "descafeinado")],
+        "2 ovos, 90ml de cafe com leite": [
+            (2.0, "unidade", "ovo"),
+            (90.0, "mililitro", "cafe com leite"),
+        ],
+        "combinado com 2 ovos": [(1.0, "unidade", "combinado"), (2.0, "unidade", "ovo")],
+        "mel - 9g com umbu": [(9.0, "grama", "mel"), (1.0, "unidade", "umbu")],
+        "2 paes de queijo": [(2.0, "unidade", "pao de queijo")],
+        "2 tortas de queijo": [(2.0, "unidade", "tortas de queijo")],
+        " + ": [],
     }
     lines = [(1, "a.md", n, "", True, False, text) for n, text in enumerate([*intended, *teaching])]
     result = meal_text.interpret_free_meal_text(
-        frame(spark, schemas.MEALS, lines), frame(spark, schemas.FOODS, known)
+        frame(spark, schemas.MEALS, lines), frame(spark, schemas.FOODS, known * 2)
     )
-    found = rows_of(result.orderBy("ordem"), "quantidade", "unidade", "alimento", "metodo")
-    assert dict(zip(intended, found)) == intended
+    found = rows_of(result.orderBy("posicao"), "ordem", "quantidade", "unidade", "alimento")
+    by_line = {text: [row[1:] for row in found if row[0] == n] for n, text in enumerate(intended)}
+    assert by_line == intended
+
+
+def test_the_second_reading_leaves_far_fewer_items_without_a_food(spark, medium_data):
+    inputs = Inputs(spark, medium_data)
+
+    def unmatched(items) -> int:
+        return lookup_food(items, inputs.read("d_alimento")).filter("nome_alimento IS NULL").count()
+
+    fixed = enrich_meals(inputs.read("notas_nutricao"))
+    second = predictions.interpret_free_meal_text(spark, medium_data)
+    assert unmatched(second) <= 0.6 * unmatched(fixed)
+
+
+def test_food_models_see_through_brands_wrong_labels_and_odd_rows(spark):
+    kinds = {"queijo": ("frios", 300), "pao de queijo": ("padaria", 200), "remo": ("treino", -50)}
+    known = [
+        (1, f"{kind} marca{n}", "grama", 100, "ENRIQUECIDO", category, None, None, 8, 0, 2, kcal)
+        for kind, right in kinds.items()
+        for n, (category, kcal) in enumerate([("errada", 9000)] + [right] * 11)
+    ]
+    wanted = [(2, f"{kind}  marca0 nova", "grama", 50, "PENDENTE") for kind in kinds]
+    odd = [
+        (3, "", "balde", 1, "REVISADO"),
+        (4, "queijo", None, 0, "PENDENTE"),
+        (5, None, "grama", 100, "PENDENTE"),
+        (6, "remo", "grama", 100, "pendente"),
+        (7, "remo vazio", "grama", 100, "ENRIQUECIDO"),
+    ]
+    dimension = frame(spark, schemas.FOODS, (known + wanted + odd) * 2)
+    names = [name for _, name, *_ in wanted]
+
+    categories = {name: c for name, _, c in rows_of(foods.predict_food_category(dimension))}
+    assert categories.pop("") in {"frios", "padaria", "treino"}
+    assert categories == {**dict(zip(names, ["frios", "padaria", "treino"])), "queijo": "frios"}
+
+    nutrients = {row[0]: row[2:] for row in rows_of(foods.predict_food_nutrients(dimension))}
+    assert None not in nutrients.pop("")
+    assert nutrients == {name: (4, 0, 1, kcal) for name, kcal in zip(names, [150, 100, -25])}
+
+
+def test_satisfaction_follows_words_and_copes_with_bare_and_repeated_notes(spark):
+    notes = [("2026-01-01", "dia otimo 😀", "5"), ("2026-01-02", "dia pessimo", "1")] * 10
+    notes += [("2026-01-03", "pessimo", "10"), ("ontem", "pessimo", "5")] * 10
+    later = [("2026-07-01", *note) for note in [("otimo 😀", "1"), (None, ""), ("pessimo", "2")]]
+    rows = [(n, "a.md", *note) for n, note in enumerate(later + notes)]
+    result = satisfaction.predict_satisfaction(
+        frame(spark, schemas.REFLECTIONS, [row[:4] for row in rows] * 2),
+        schemas.empty(spark, schemas.TASKS),
+        frame(spark, schemas.LABELS, [(*row[:3], "satisfacao", row[4]) for row in rows] * 2),
+        date(2026, 7, 1),
+    )
+    scores, (good, bare, bad) = zip(*(row[2:] for row in sorted(rows_of(result))))
+    assert scores == (1, None, 2)
+    assert 1 <= bad < 1.5 < bare < 4.5 < good <= 5
+
+
+def test_intake_percentiles_of_a_group_larger_than_the_sketch(spark):
+    days = spark.range(-10, 100_001).select(
+        F.lit(20260702).alias("data_referencia"),
+        F.lit(29).alias("idade"),
+        F.col("id").cast("double").alias("caloria_consumida"),
+    )
+    unborn = days.withColumn("idade", F.lit(-1))
+    (found,) = rows_of(population.approx_intake_percentiles(days.union(unborn)))
+    assert found[:3] == (202607, 20, 100_000)
+    assert found[3:] == pytest.approx((10_000, 50_000, 90_000), abs=1000)
