@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from notelake.operators.health import weight_readings
 
 # How much of its weight a reading keeps per day of age, for the level and for the slope.
-LEVEL_DECAY = 0.75
-SLOPE_DECAY = 0.99
+LEVEL_DECAY = 0.8
+SLOPE_DECAY = 0.97
 # The ridge penalty, in squared days, that pulls the slope of a short history towards zero.
-SLOPE_PENALTY = 15_000.0
+SLOPE_PENALTY = 1500.0
 MAX_TREND_DAYS = 60
 # A reading is taken for a typing error when it is this far from the median of the latest ones.
 RECENT_READINGS = 9
