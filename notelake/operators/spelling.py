@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.operators.components import connected_components
-from notelake.operators.skew import join_hot_keys
+from notelake.operators.skew import join_hot_keys, spread
 from notelake.scratch import stage
 
 
@@ -41,7 +41,8 @@ def food_name_clusters(items: DataFrame, min_length: int = 5) -> DataFrame:
         .orderBy(F.desc("mencoes"), "alimento")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = connected_components(_one_edit_links(names.filter(F.length("alimento") >= min_length)))
+    linkable = spread(names.filter(F.length("alimento") >= min_length))
+    roots = connected_components(_one_edit_links(linkable))
     canonical = names.select(F.col("node").alias("root"), F.col("alimento").alias("canonical"))
     groups = roots.groupBy("root").count().join(canonical, "root")
     members = roots.unionByName(groups.select(F.col("root").alias("node"), "root"))
