@@ -17,6 +17,8 @@ from notelake.sources.lake import Lake
 from notelake.streaming import foods, health, intake, notes
 from notelake.streaming.runner import MAX_FILES_PER_BATCH, read_landing
 
+log = logging.getLogger("notelake")
+
 Arguments = argparse.Namespace
 
 MODELS = {str(spec): spec for spec in warehouse.MODELS}
@@ -212,5 +214,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("notelake").setLevel(logging.INFO)
-    return args.run(build_session(args.master), args) or 0
+    log.setLevel(logging.INFO)
+    spark = build_session(args.master)
+    try:
+        return args.run(spark, args) or 0
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+        return 2

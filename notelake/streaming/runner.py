@@ -30,8 +30,9 @@ def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear below a folder, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def replay(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:

@@ -1,12 +1,23 @@
 """The whole cycle and the command line."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
-from notelake import cli, tables
+from notelake import cli, schemas, tables
 from notelake.plans import cycle, warehouse
 from notelake.queries.sql import statement
 from notelake.sources.inputs import Inputs
-from tests.support import assert_matches_sql, assert_rows, failing_write, rows_of, utc, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    failing_write,
+    rows_of,
+    utc,
+    write_inputs,
+)
 from tests.test_notes import NOTE
 
 
@@ -52,3 +63,34 @@ def test_one_person_s_folder_to_a_calorie_balance_on_the_command_line(spark, tmp
 def test_a_job_without_an_output_location_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["ingest", "--inputs", "anywhere"])
+
+
+def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
+    lake = ["--lake", str(tmp_path / "lake"), "--catalog-prefix", "missing_"]
+    assert cli.main(["ingest", *lake]) == 2
+    assert "holds no table notas" in caplog.text
+
+
+def test_a_stream_carries_on_from_batch_runs_and_takes_files_however_old(spark, lake, tmp_path):
+    def version(name, day, weight):
+        return (1, name, utc(2026, 7, day), utc(2026, 7, day), f"Peso: {weight}")
+
+    options = ["--lake", lake.root, "--catalog-prefix", "mixed_"]
+    first = write_inputs(tmp_path / "first", notas=[version("a.md", 1, 80)])
+    second = write_inputs(tmp_path / "second", notas=[version("b.md", 5, 70)])
+    assert cli.main(["ingest", *options, "--inputs", first]) == 0
+    assert cli.main(["ingest", *options, "--inputs", second, "--changed"]) == 0
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliveries = {
+        2026: [version("a.md", 2, 81), version("b.md", 4, 7)],
+        2020: [version("c.md", 1, 60)],
+    }
+    for year, versions in deliveries.items():
+        file = landing / f"{year}.parquet"
+        pq.write_table(arrow_table(schemas.NOTES, versions), file)
+        os.utime(file, (0, utc(year, 1, 1).timestamp()))
+        assert cli.main(["stream", "ingest_notes", *options, "--landing", str(landing)]) == 0
+    labels = spark.table("mixed_bronze.raw_notas_atributos").select("nome_arquivo", "valor")
+    assert_rows(labels, [("a.md", "81"), ("b.md", "70"), ("c.md", "60")])

@@ -1,11 +1,12 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notelake.operators.merge import AmbiguousMerge
-from notelake.scratch import stage, staged
+from notelake.scratch import scratch_root, stage, staged
 from notelake.sources import stored
 from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
@@ -191,3 +192,10 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark, rows
         folder = Folder(spark, copy.inputFiles()[0].rpartition("/")[0])
         assert folder.exists()
     assert not folder.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
