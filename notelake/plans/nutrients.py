@@ -45,20 +45,21 @@ def request_estimates(
 ) -> None:
     """Ask `model` about the pending foods, with similar foods as context, and store its replies.
 
-    A food that has a reply is never asked about again, even if the run that got it was stopped. A
-    prompt that keeps failing is quarantined, and its foods are tried again by the next run. At most
-    `parallel_calls` calls are in flight, by default one per core.
+    `source` names the model, which is never asked again about a food that it has replied to, even
+    if that run was stopped. A prompt that keeps failing is quarantined, and its foods are tried
+    again by the next run. At most `parallel_calls` calls are in flight, by default one per core.
     """
     unfinished_runs = Folder(lake.spark, f"{lake.root}/state/receipts")
     if unfinished_runs.names():
         _store_replies(lake, read_receipts(lake.spark, unfinished_runs.path))
 
-    replies = lake.table(tables.REPLIES).read_or_empty()
+    replies = lake.table(tables.REPLIES).read_or_empty().filter(F.col("fonte") == source)
     answered = replies.select(F.explode("alimentos").alias("nome_alimento"))
     pending = with_context(without_keys(prompts.pending_foods(foods), answered), foods)
     requests = (
         prompts.estimate_requests(pending, template, batch_size)
-        .withColumns({"resposta_id": surrogate_key(F.col("prompt")), "fonte": F.lit(source)})
+        .withColumn("fonte", F.lit(source))
+        .withColumn("resposta_id", surrogate_key(F.col("fonte"), F.col("prompt")))
         .repartition(parallel_calls or lake.spark.sparkContext.defaultParallelism)
     )
     receipts = OwnFolder(lake.spark, unfinished_runs.path, "run")

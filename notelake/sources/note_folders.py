@@ -50,8 +50,12 @@ def _entries(folders: DataFrame, files: FileSystem) -> DataFrame:
 
 def _with_content(entries: DataFrame, files: FileSystem) -> DataFrame:
     def read(path: str) -> bytes:
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+        try:
+            with files.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            # Renamed or deleted since the listing, so it is skipped like an empty file.
+            return b""
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

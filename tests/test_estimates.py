@@ -88,9 +88,9 @@ def calls_by_food(log: Path) -> list[int]:
     return [len(list(log.glob(f"{food_id}-*"))) for food_id in range(4)]
 
 
-def ask(lake, model):
+def ask(lake, model, source="test"):
     options = {"batch_size": 1, "parallel_calls": 2, "backoff_seconds": 0}
-    nutrients.request_estimates(lake, pending(lake.spark, 4), model, "test", **options)
+    nutrients.request_estimates(lake, pending(lake.spark, 4), model, source, **options)
 
 
 def test_failures_are_retried_and_only_unanswered_foods_are_asked_again(lake, tmp_path):
@@ -114,6 +114,14 @@ def test_a_restart_recovers_the_replies_of_a_stopped_run(lake, tmp_path):
     assert rows_of(lake.read(tables.REPLIES), "fonte", "resposta") == [("test", "[]")] * 4
 
 
+def test_another_model_is_asked_about_foods_that_are_still_pending(lake, tmp_path):
+    model = recording_model(tmp_path / "calls", failures={})
+    for source in ("first", "second", "first"):
+        ask(lake, model, source)
+    assert calls_by_food(tmp_path / "calls") == [2, 2, 2, 2]
+    assert_rows(lake.read(tables.REPLIES).groupBy("fonte").count(), [("first", 4), ("second", 4)])
+
+
 def test_tasks_that_run_again_do_not_call_again(spark, tmp_path):
     model = recording_model(tmp_path / "calls", failures={})
     rows = [(n, "test", [], json.dumps([{"id_alimento": n}])) for n in range(4)]
