@@ -43,12 +43,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str = "") -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. It must not exist yet."""
         draft = self._hadoop_path(self._location, f".{uuid4().hex}")
         final = self._hadoop_path(self._location, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
