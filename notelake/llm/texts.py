@@ -75,6 +75,14 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit keys, with the constants of SplitMix64."""
+    bits = keys.astype(np.uint64)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> 31).view(np.int64)
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words in one array, and the bounds of each word in it."""
     joined = "".join(words.to_numpy(zero_copy_only=False))
