@@ -1,11 +1,34 @@
-"""Each operator with its production settings, as a function of a session and a folder of tables."""
+"""Each operator with its production settings, as a function of a session and a folder of tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `NAME.parquet`. Tokenizer
+files are looked for in the folder that the environment variable TOKENIZER_DIR names.
+"""
 
-from notelake.llm import exact_dedup, mixing, simhash
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from notelake.llm.exact_dedup import duplicate_groups
+from notelake.llm.labelled import classify
+from notelake.llm.language_model import train_language_model
+from notelake.llm.mixing import Mix, cyclic_weights, mix_sources
+from notelake.llm.packing import pack_pieces
+from notelake.llm.quality import train_quality_classifier
+from notelake.llm.simhash import near_duplicate_groups
+from notelake.llm.token_counts import count_tokens
+from notelake.llm.token_ids import token_pieces
+from notelake.llm.toxicity import train_toxicity_classifier
+from notelake.llm.vector_search import quantize, top_inner_products
+from notelake.llm.warc import read_archives, write_archives
+from notelake.scratch import scratch_folder
+
+SEQUENCE_LENGTH, END_ID = 4096, 1
+PACKING_TOKENIZER, COUNTING_TOKENIZER = "word_bpe_49k.json", "piece_bpe_32k.model"
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_USES = (5, 2, 1), 1.5, 2
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.5, 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,16 +36,64 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def production_mix(docs: DataFrame) -> mixing.Mix:
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Folds go by the CRC-32 of the id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_from_classifiers() -> Column:
+    return _in_fold(1, 3)
+
+
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One column of `labels` as `label`, without the third that is held out."""
+    labels = read_table(spark, folder, "labels").filter(~_held_out_from_classifiers())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def production_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighted 5, 2, 1 in turn and two uses at most."""
-    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
-    return mixing.mix_sources(docs, weights, BUDGET_SHARE, MAX_USES)
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_USES)
+
+
+def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum standing in for its ids."""
+    tokenizer = _tokenizer(PACKING_TOKENIZER, tokenizer_folder)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Every piece of every document, with its place in a sequence of 4,096 tokens."""
+    return packing_layout(read_table(spark, folder, "documents"), tokenizer_folder)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the component of near copies that it belongs to."""
     docs = read_table(spark, folder, "documents")
-    return simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vector = quantize("embedding", VECTOR_SCALE).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from WARC archives; any gap in them is an error."""
+    archives = scratch_folder(spark).path
+    write_archives(read_table(spark, folder, "pages"), archives, min_revisit_bytes=0)
+    is_sound = F.assert_true(F.isnull("fault"), F.concat_ws(": ", "path", "offset", "fault"))
+    records = read_archives(spark, archives).filter(is_sound.isNull())
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +101,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return production_mix(read_table(spark, folder, "documents")).report()
 
 
+def token_counts(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than a sequence."""
+    model = _tokenizer(COUNTING_TOKENIZER, tokenizer_folder)
+    counts = count_tokens(read_table(spark, folder, "documents"), model)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_LENGTH)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 10)
+    model = train_language_model(docs.filter(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
-    return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
+    return duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def _with_held_out(scores: DataFrame) -> DataFrame:
+    held_out = _held_out_from_classifiers().alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be of good quality."""
+    docs = read_table(spark, folder, "documents")
+    model = train_quality_classifier(docs, training_labels(spark, folder, "quality"))
+    return _with_held_out(classify(docs, model, QUALITY_THRESHOLD))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity_classifier(docs, training_labels(spark, folder, "toxic"))
+    return _with_held_out(classify(docs, model, TOXICITY_THRESHOLD))
