@@ -27,6 +27,7 @@ from notelake.llm.texts import (
 
 BUCKET_BITS = 18
 CHARACTER_GRAMS = (3, 4)
+MAX_LOGIT_STEP = 1.0
 # Odd, with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The hashes of the feature that every text has once, and of any word followed by itself.
@@ -94,7 +95,11 @@ class SubwordClassifier:
     def fit(
         cls, texts: pa.Array, labels: np.ndarray, dimensions: int, steps: int, rate: float
     ) -> "SubwordClassifier":
-        """One document per step, the labels taking turns, at a rate that falls to zero."""
+        """One document per step, the labels taking turns, at a rate that falls to zero.
+
+        No step may move its own document's logits by more than `MAX_LOGIT_STEP`. Very short texts
+        and wrong labels would otherwise make the two layers drive each other to infinity.
+        """
         random, bags = np.random.default_rng(0), list(_bags(texts))
         embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
         output = random.normal(size=(dimensions, 2)).astype(np.float32)
@@ -108,7 +113,8 @@ class SubwordClassifier:
             average = shares @ vectors
             error = _softmax(average @ output)
             error[labels[number]] -= 1
-            error *= rate * (1 - step / steps)
+            leverage = shares @ shares * np.vdot(output, output) + average @ average
+            error *= min(rate, MAX_LOGIT_STEP / leverage) * (1 - step / steps)
             embeddings[buckets] = vectors - np.outer(shares, output @ error)
             output -= np.outer(average, error)
         return cls(embeddings, output)
