@@ -21,7 +21,7 @@ FIT_STEPS = 400
 def enumerate_patterns(histogram: np.ndarray, max_depth: int) -> np.ndarray:
     """Rows of up to `max_depth` occurring lengths that fill a sequence, padded with zeros.
 
-    Each round closes every open pattern with the longest piece that fits, and then extends it. All
+    Each step closes every open pattern with the longest piece that fits, and then extends it. All
     extensions are taken while they are few, which lists every pair. Triples alone run into the
     millions, so beyond that they are drawn as the lengths occur. That only narrows the choice of
     patterns: the residual step places whatever they leave.

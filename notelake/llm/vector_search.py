@@ -28,7 +28,7 @@ from notelake.scratch import stage
 from notelake.shipping import ship_package
 
 SAMPLE_ROWS_PER_PIVOT = 16
-PIVOT_ROUNDS = 5
+PIVOT_STEPS = 5
 # Far more than the rounding error of a few distances on the unit sphere.
 TOLERANCE = 1e-5
 LONG = np.iinfo(np.int64)
@@ -75,7 +75,7 @@ class _Cells:
     def fit(cls, sample: pa.Array, count: int, width: int, max_norm: float) -> "_Cells":
         points = _on_sphere(sample, width, max_norm)
         pivots = points[:count].copy()
-        for _ in range(PIVOT_ROUNDS):
+        for _ in range(PIVOT_STEPS):
             nearest = _distances(points, pivots).argmin(axis=1)
             for cell in np.unique(nearest):
                 pivots[cell] = points[nearest == cell].mean(axis=0)
