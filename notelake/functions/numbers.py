@@ -1,37 +1,131 @@
 """Numbers typed by hand, and the rounding of published measures."""
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quantity: digits with an optional dot fraction, so '10.000' is ten.
 NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 
-# For exact comparisons of typed numbers. The five digits left below Spark's limit of 38 let values
-# be added and multiplied by small factors without losing scale.
-EXACT = "decimal(33,15)"
+# Exact arithmetic works on the written digits, this many at a time, so length sets no limit. That
+# leaves room in a long for factors of up to a million.
+GROUP_DIGITS = 12
+GROUP = 10**GROUP_DIGITS
+
+# A written quantity and the whole number that it is multiplied by.
+Term = tuple[Column, Column | int]
 
 
-def number(text: Column, kind: str = "double") -> Column:
+def number(text: Column) -> Column:
     """Read a quantity. Anything else is null, also what a cast would accept ('nan', '7d')."""
-    return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast("double"))
+
 
+def with_dot(text: Column) -> Column:
+    """The text with a decimal comma turned into a dot."""
+    return F.replace(text, F.lit(","), F.lit("."))
 
-def decimal_comma(text: Column, kind: str = "double") -> Column:
+
+def decimal_comma(text: Column) -> Column:
     """Read a number whose fraction follows either a comma or a dot."""
-    return number(F.replace(text, F.lit(","), F.lit(".")), kind)
+    return number(with_dot(text))
+
+
+def _part(quantity: Column, part: int) -> Column:
+    return F.split_part(quantity, F.lit("."), F.lit(part))
+
+
+def _room(*digits: Column) -> Column:
+    """A number of digits, in whole groups, that is more than the longest has."""
+    longest = F.array_max(F.array(*map(F.length, digits)))
+    return longest + GROUP_DIGITS - longest % GROUP_DIGITS
+
+
+def _groups(digits: Column) -> Column:
+    groups = F.regexp_extract_all(digits, F.lit(f".{{{GROUP_DIGITS}}}"), 0)
+    return groups.cast("array<long>")
+
+
+def _carrying(groups: Column, step: Callable[[Column, Column, Column], tuple]) -> Column:
+    """Fold the groups into `carry` and `digits`; `step` gets both and the next group."""
+
+    def state(carry: Column, digits: Column) -> Column:
+        return F.struct(carry.cast("long").alias("carry"), digits.alias("digits"))
+
+    return F.aggregate(
+        groups,
+        state(F.lit(0), F.lit("")),
+        lambda so_far, group: state(*step(so_far["carry"], so_far["digits"], group)),
+    )
+
+
+def _divmod(value: Column, divisor: int) -> tuple[Column, Column]:
+    remainder = F.pmod(value, F.lit(divisor))
+    return F.call_function("div", value - remainder, F.lit(divisor)), remainder
+
+
+def _written(group: Column) -> Column:
+    return F.lpad(group.cast("string"), GROUP_DIGITS, "0")
+
+
+def _dotted(digits: Column, decimals: Column | int) -> Column:
+    dotted = F.overlay(digits, F.lit("."), F.length(digits) - decimals + 1, 0)
+    return F.regexp_replace(dotted, r"\A0+(?=[0-9])", "")
+
+
+def _weighted_sum(terms: Sequence[Term]) -> tuple[Column, Column]:
+    """The sum's digits with a carry that is negative if the sum is, and its number of decimals."""
+    whole = _room(*(_part(quantity, 1) for quantity, _ in terms)) + GROUP_DIGITS
+    decimals = _room(*(_part(quantity, 2) for quantity, _ in terms))
+
+    def times(quantity: Column, factor: Column | int) -> Column:
+        aligned = F.lpad(_part(quantity, 1), whole, "0"), F.rpad(_part(quantity, 2), decimals, "0")
+        return F.transform(_groups(F.concat(*aligned)), lambda group: group * factor)
+
+    def carry_over(carry: Column, digits: Column, group: Column) -> tuple[Column, Column]:
+        carry, rest = _divmod(carry + group, GROUP)
+        return carry, F.concat(_written(rest), digits)
+
+    sums = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), starmap(times, terms))
+    return _carrying(F.reverse(sums), carry_over), decimals
 
 
 def exact_product(quantity: Column, factor: Column) -> Column:
-    """A written quantity times a whole number below 10,000, written without needless zeros or dot.
+    """A written quantity times a whole number, written without needless zeros or dot."""
+    product, decimals = _weighted_sum([(quantity, factor)])
+    return F.rtrim(F.rtrim(_dotted(product["digits"], decimals), F.lit("0")), F.lit("."))
 
-    The digits are multiplied as an integer and the dot is put back, so no fixed scale cuts off a
-    long fraction. Beyond 34 significant digits the result is null.
+
+def exact_quotient(quantity: Column, divisor: int) -> Column:
+    """A written quantity divided by a whole number, written with two decimals, halves up."""
+
+    def divide(carry: Column, digits: Column, group: Column) -> tuple[Column, Column]:
+        times, rest = _divmod(carry * GROUP + group, divisor)
+        return rest, F.concat(digits, _written(times))
+
+    raised, decimals = _weighted_sum([(quantity, 1), (F.lit("0.005"), divisor)])
+    quotient = _carrying(_groups(raised["digits"]), divide)["digits"]
+    return F.regexp_extract(_dotted(quotient, decimals), r"\A[0-9]+\...", 0)
+
+
+def exceeds(left: Sequence[Term], right: Sequence[Term]) -> Column:
+    """Whether one sum of written quantities, each times a whole number, is above the other.
+
+    Doubles settle the clear cases, and the digits settle the rest.
     """
-    scale = F.length(F.regexp_extract(quantity, r"\.([0-9]+)", 1))
-    digits = F.replace(quantity, F.lit(".")).try_cast("decimal(34,0)") * factor.cast("decimal(4,0)")
-    padded = F.concat(F.repeat(F.lit("0"), scale), digits.cast("string"))
-    dotted = F.overlay(padded, F.lit("."), F.length(padded) - scale + 1, 0)
-    return F.regexp_replace(dotted, r"\A0+(?=[0-9])|\.?0*\z", "")
+    above, below = (sum(q.cast("double") * factor for q, factor in side) for side in (left, right))
+    is_clear = (above + below).between(1e-300, 1e300) & (F.abs(above - below) > 1e-9 * below)
+    difference, _ = _weighted_sum([*right, *((quantity, -factor) for quantity, factor in left)])
+    return F.when(is_clear, above > below).otherwise(difference["carry"] < 0)
+
+
+def in_exact_order(quantity: Column) -> Column:
+    """A struct that sorts as the written quantity does. Its `text` has the same value."""
+    text = F.regexp_replace(quantity, r"\A0+(?=[0-9])", "")
+    return F.struct(F.length(_part(text, 1)).alias("magnitude"), text.alias("text"))
 
 
 def round_measure(value: Column) -> Column:

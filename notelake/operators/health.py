@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake import schemas
-from notelake.functions.numbers import EXACT, decimal_comma
+from notelake.functions.numbers import decimal_comma, with_dot
 from notelake.operators.labels import SATISFACTION, WEIGHT, dated, label_columns, pack_labels
 from notelake.operators.series import interpolate_time
 
@@ -17,12 +17,12 @@ ACTIVITY_FACTOR = 1.2
 
 
 def weight_readings(labels: DataFrame) -> DataFrame:
-    """One row per owner and real date with a weight, as a double and as an exact decimal."""
+    """One row per owner and real date with a weight, as a double and as written, with a dot."""
     weights = dated(labels.filter(F.col("tipo") == WEIGHT))
     written = F.max("valor")
     return (
         weights.groupBy("owner_id", "data")
-        .agg(decimal_comma(written).alias("peso"), decimal_comma(written, EXACT).alias("exato"))
+        .agg(decimal_comma(written).alias("peso"), with_dot(written).alias("exato"))
         .filter(F.col("peso").isNotNull())
     )
 

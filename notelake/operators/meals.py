@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.functions.columns import computed_once, look_up
-from notelake.functions.numbers import NUMBER, exact_product
+from notelake.functions.numbers import NUMBER, exact_product, exact_quotient
 from notelake.functions.text import SPACE, strip
 
 # Portuguese plural endings and their singulars, in the order in which they are applied.
@@ -166,9 +166,7 @@ def convert_household_units(
 def minutes_to_hours(items: DataFrame) -> DataFrame:
     """Turn minutes into hours with two decimals, halves up."""
     quantity, unit = F.col("quantidade"), F.col("unidade")
-    # Half a hundredth of an hour is 0.3 minutes, so later decimals never decide the rounding.
-    minutes = F.regexp_extract(quantity, r"[0-9]+(?:\.[0-9])?", 0).try_cast("decimal(33,1)")
-    hours = F.round(minutes / 60, 2).cast("string")
+    hours = exact_quotient(quantity, 60)
     return items.withColumns(
         {
             "quantidade": F.when(unit == "min", hours).otherwise(quantity),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notelake.functions.dates import date_key, real_date
-from notelake.functions.numbers import EXACT
+from notelake.functions.numbers import exceeds, in_exact_order, number
 from notelake.operators.facts import consumed
 from notelake.operators.foods import portion_counts
 from notelake.operators.labels import dated
@@ -109,16 +109,13 @@ def odd_quantities(items: DataFrame, texts: Sequence[str]) -> DataFrame:
 def quantity_outliers(items: DataFrame, factor: int = 5, min_items: int = 20) -> DataFrame:
     """Items above `factor` times the median portion of their food and unit: likely typos."""
     group = ["alimento", "unidade"]
-    both = F.struct("amount", F.col("quantidade").try_cast(EXACT).alias("exact"))
-
-    def too_large(field: str) -> Column:
-        return 2 * F.col("both")[field] > factor * (F.col("low")[field] + F.col("high")[field])
-
-    # Decimals decide the borderline cases; doubles stand in for numbers too long for them.
+    portions = portion_counts(items).withColumn("ordered", in_exact_order(F.col("quantidade")))
+    low, high = F.col("low.text"), F.col("high.text")
+    too_large = exceeds([(F.col("quantidade"), 2)], [(low, factor), (high, factor)])
     excessive = stage(
-        with_middle_values(portion_counts(items).withColumn("both", both), group, "both")
-        .filter((F.col("n") >= min_items) & F.coalesce(too_large("exact"), too_large("amount")))
-        .withColumn("mediana", (F.col("low.amount") + F.col("high.amount")) / 2)
+        with_middle_values(portions, group, "ordered")
+        .filter((F.col("n") >= min_items) & too_large)
+        .withColumn("mediana", (number(low) + number(high)) / 2)
         .select(*group, "quantidade", "amount", "mediana")
     )
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from notelake.functions.columns import computed_once
 from notelake.functions.dates import in_calendar, month_key
-from notelake.functions.numbers import decimal_comma
+from notelake.functions.numbers import decimal_comma, exceeds, in_exact_order, number
 from notelake.operators.health import weight_readings
 from notelake.operators.labels import BODY_FAT, WEIGHT, dated, day_value
 from notelake.operators.series import clipped_moving_average, interpolate_time, resample_daily
@@ -29,23 +29,20 @@ def weight_outliers(labels: DataFrame, days: int = 14, min_readings: int = 3) ->
     """Readings more than a tenth away from the median of those within `days` days of them."""
     nearby = Window.partitionBy("owner_id").orderBy(F.unix_date("data")).rangeBetween(-days, days)
     size = F.size("around")
-    low, high = (F.get("around", F.floor(i / 2).cast("int")) for i in (size - 1, size))
-
-    def jumps(value: str) -> Column:
-        twice_median = low[value] + high[value]
-        return 10 * F.abs(2 * F.col(value) - twice_median) > twice_median
-
-    # Decimals decide the borderline cases; doubles stand in for numbers too long for them.
+    low, high = (F.get("around", F.floor(i / 2).cast("int"))["text"] for i in (size - 1, size))
+    reading = [(F.col("exato"), 20)]
+    too_high = exceeds(reading, [(low, 11), (high, 11)])
+    too_low = exceeds([(low, 9), (high, 9)], reading)
     return (
         weight_readings(labels)
-        .withColumn("around", F.collect_list(F.struct("peso", "exato")).over(nearby))
+        .withColumn("around", F.collect_list(in_exact_order(F.col("exato"))).over(nearby))
         .withColumn("around", computed_once(F.sort_array("around")))
-        .filter((size >= min_readings) & F.coalesce(jumps("exato"), jumps("peso")))
+        .filter((size >= min_readings) & (too_high | too_low))
         .select(
             "owner_id",
             "data",
             "peso",
-            ((low["peso"] + high["peso"]) / 2).alias("mediana"),
+            ((number(low) + number(high)) / 2).alias("mediana"),
             size.cast("long").alias("leituras"),
         )
     )

@@ -1,6 +1,8 @@
+import random
 import sys
 import unicodedata
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -73,3 +75,19 @@ def test_surrogate_keys_tell_parts_apart_and_pass_nulls_on(spark):
     *keys, missing = (key for (key,) in rows_of(pairs.select(surrogate_key(pairs.a, pairs.b))))
     assert len(set(keys) - {None}) == 3
     assert missing is None
+
+
+def test_quantities_of_any_length_are_multiplied_and_divided_exactly(spark):
+    chance = random.Random(0)
+
+    def digits() -> str:
+        return "".join(chance.choices("0099123456789", k=chance.randrange(1, 70)))
+
+    values = ["0", "0.0", "0.3", "0.29", "010.000", "9" * 60, "9" * 12, "0." + "0" * 59 + "1"]
+    values += [f"{digits()}.{digits()}" for _ in range(100)] + [digits() for _ in range(50)]
+    products = applied(spark, lambda value: numbers.exact_product(value, F.lit(250)), values)
+    quotients = applied(spark, lambda value: numbers.exact_quotient(value, 60), values)
+    with localcontext() as exact:
+        exact.prec, exact.rounding = 200, ROUND_HALF_UP
+        assert products == {value: f"{(Decimal(value) * 250).normalize():f}" for value in values}
+        assert quotients == {value: f"{Decimal(value) / 60:.2f}" for value in values}

@@ -9,6 +9,8 @@ READINGS = {
     "100g de arroz + 2 ovos": [("100", "grama", "arroz"), ("2", "unidade", "ovo")],
     "2 paes com 30g de queijo": [("2", "unidade", "pao"), ("30", "grama", "queijo")],
     "cafe com leite": [("1", "unidade", "cafe com leite")],
+    f"{'1' * 60} copos de cha": [("2" * 60 + "00", "mililitro", "cha")],
+    f"corrida - {'6' * 60}min": [("1" * 59 + ".10", "hora", "corrida")],
     "2 copos de leite": [("400", "mililitro", "leite")],
     "1 xicara de cafe": [("200", "mililitro", "cafe")],
     "1 pratinho de salada": [("250", "grama", "salada")],
