@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notelake.operators.labels import SATISFACTION, dated, satisfaction_score
+from notelake.operators.skew import join_hot_keys
 from notelake.schemas import NOTE_KEY
 from notelake.scratch import stage
 
@@ -16,7 +17,10 @@ from notelake.scratch import stage
 TOKEN = r"\p{L}+|\p{So}"
 # A word must occur in this many training notes to get a weight.
 MIN_NOTES_PER_WORD = 5
+# Words are hashed to this many weights, so a larger vocabulary shares weights and loses no word.
+WORD_WEIGHTS = 1 << 18
 RIDGE_PENALTY = 0.05
+MAX_ITERATIONS = 25
 TASK_FEATURES = ["share_done", "share_open", "log_done", "log_open"]
 
 
@@ -50,6 +54,16 @@ def _examples(reflections: DataFrame, tasks: DataFrame, labels: DataFrame) -> Da
     )
 
 
+def _without_rare_words(training: DataFrame) -> DataFrame:
+    """A weight fitted to a handful of notes would only learn those by heart."""
+    words = training.select(*NOTE_KEY, F.explode(F.array_distinct("tokens")).alias("word"))
+    usual = words.groupBy("word").count().filter(F.col("count") >= MIN_NOTES_PER_WORD)
+    kept = join_hot_keys(words, usual, ["word"], "left_semi")
+    by_note = kept.groupBy(*NOTE_KEY).agg(F.collect_list("word").alias("tokens"))
+    joined = training.drop("tokens").join(by_note, NOTE_KEY, "left")
+    return joined.withColumn("tokens", F.coalesce("tokens", F.array()))
+
+
 def predict_satisfaction(
     reflections: DataFrame, tasks: DataFrame, labels: DataFrame, since: date
 ) -> DataFrame:
@@ -60,12 +74,10 @@ def predict_satisfaction(
     wanted, prediction = examples.filter(is_wanted), F.lit(None).cast("double")
     if not training.isEmpty():
         stages = [
-            CountVectorizer(
-                inputCol="tokens", outputCol="bag", minDF=MIN_NOTES_PER_WORD, binary=True
-            ),
+            HashingTF(inputCol="tokens", outputCol="bag", numFeatures=WORD_WEIGHTS, binary=True),
             VectorAssembler(inputCols=["bag", *TASK_FEATURES], outputCol="features"),
-            LinearRegression(labelCol="satisfacao", regParam=RIDGE_PENALTY),
+            LinearRegression(labelCol="satisfacao", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS),
         ]
-        wanted = Pipeline(stages=stages).fit(training).transform(wanted)
+        wanted = Pipeline(stages=stages).fit(stage(_without_rare_words(training))).transform(wanted)
         prediction = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
     return wanted.select(*NOTE_KEY, "satisfacao", prediction.alias("satisfacao_prevista"))

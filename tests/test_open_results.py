@@ -1,9 +1,11 @@
 """Entry points that SQL can't state: sketches against exact counts, models on held-out rows."""
 
 import math
+import os
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from notelake import schemas
 from notelake.learning import foods, forecast, meal_text, profiles, satisfaction
 from notelake.operators.facts import lookup_food
+from notelake.operators.health import weight_readings
 from notelake.operators.meals import enrich_meals
 from notelake.queries import dashboards, predictions
 from notelake.queries.sql import statement
@@ -142,6 +145,21 @@ def test_forecast_follows_a_trend_past_typing_errors_and_ignores_held_out_readin
     assert_rows(other_future.drop("peso_medido"), result.drop("peso_medido"))
 
 
+@pytest.mark.parametrize(("scale", "rows", "bound"), [("sf0.01", 100, 1.1), ("sf0.1", 1000, 0.95)])
+def test_the_forecast_holds_up_against_repeating_the_last_reading(spark, scale, rows, bound):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    result = predictions.forecast_weight(spark, data_dir)
+    starts = result.groupBy("owner_id").agg(F.min("data").alias("start"))
+    readings = weight_readings(Inputs(spark, data_dir).read("notas_atributos"))
+    known = readings.join(starts, "owner_id").filter(F.col("data") < F.col("start"))
+    last = known.groupBy("owner_id").agg(F.max_by("peso", "data").alias("repeated"))
+    measured = result.join(last, "owner_id").dropna().toPandas()
+    errors = measured[["peso_previsto", "repeated"]].sub(measured.peso_medido, axis=0)
+    error, baseline_error = errors.abs().clip(upper=3).mean()
+    assert len(measured) >= rows
+    assert error <= bound * baseline_error
+
+
 def test_diet_profiles_are_four_tight_clusters_of_the_true_shares(spark, medium_data):
     result = predictions.diet_profiles(spark, medium_data)
     shares = f"""
@@ -265,6 +283,21 @@ def test_satisfaction_follows_words_and_copes_with_bare_and_repeated_notes(spark
     assert 1 <= bad < 1.5 < bare < 4.5 < good <= 5
 
 
+def test_a_telling_word_counts_however_many_commoner_words_there_are(spark):
+    filler = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvw", repeat=4)]
+    notes = [("2026-01-01", " ".join(filler[n % 50 :: 50]), "3") for n in range(300)]
+    notes += [("2026-01-02", "radiante", "5")] * 5 + [("2026-01-03", "", "3")] * 50
+    notes += [("2026-07-01", "radiante", "")]
+    rows = [(n, "a.md", *note) for n, note in enumerate(notes)]
+    result = satisfaction.predict_satisfaction(
+        frame(spark, schemas.REFLECTIONS, [row[:4] for row in rows]),
+        schemas.empty(spark, schemas.TASKS),
+        frame(spark, schemas.LABELS, [(*row[:3], "satisfacao", row[4]) for row in rows]),
+        date(2026, 7, 1),
+    )
+    assert result.first().satisfacao_prevista > 4.5
+
+
 def test_intake_percentiles_of_a_group_larger_than_the_sketch(spark):
     days = spark.range(-10, 100_001).select(
         F.lit(20260702).alias("data_referencia"),
