@@ -7,10 +7,14 @@ light Y', ...) are all similar to each other, so listing the similar pairs is qu
   its k best holders: shortest name first, then by the tie-breakers. A pending food looks up its own
   subsets. Nothing is lost, because a food that is cut from the subset it shares with the pending
   food is outranked by the k that were kept.
-* A name with too many words to list their subsets, such as a pasted recipe, is matched through its
-  rarest words (the filter of Chaudhuri, Ganti and Kaushik, 2006) and then compared in full.
+* A name with too many words to list their subsets, such as a pasted recipe, is filed under small
+  sets of its rarest words (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006, for several
+  words at once). Pairs that also pass by length and position are compared in full, once each.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,11 @@ from notelake.scratch import stage
 
 # A name of up to this many words is filed under its subsets, of which there are up to 2^n - 1.
 MAX_SUBSET_WORDS = 8
-# A word is rare if at most this many names have it. Neither limit affects the result.
+# A word is rare if at most this many names have it. No limit here affects the result.
 MAX_RARE_NAMES = 32
+# By the most words that the longer name has, how many words a pair is blocked on. More words give
+# fewer candidates, but only fairly short names can afford to list all such sets.
+BLOCKING_WORDS = {14: 4, 24: 3, 96: 2, math.inf: 1}
 
 KNOWN = ["nome_similar", "revisado", "caloria"]
 
@@ -85,53 +92,86 @@ def _matches_by_subset(names: DataFrame, count: int, threshold: float) -> DataFr
     )
 
 
-def _rarest_words(names: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Each name under as many of its rarest words as any match must share one of.
+def _by_rarity(names: DataFrame, count: int) -> DataFrame:
+    """Each name's words from the rarest on, and whether to `offer` it through common words alone.
 
-    Through a common word, a known food is offered only if it is among the best `count` of those
-    with the same common words. The others can win only by a rare word, and are found through that.
+    A known food is, if it is among the best `count` of those with the same common words. The others
+    can win only by a rare word, and are found through that.
     """
-    postings = names.withColumn("word", F.explode("words"))
-    is_common = F.col("count") > MAX_RARE_NAMES
-    alike = Window.partitionBy(UNIT, "common_words", F.col("status") == PENDING).orderBy(
-        "size", F.col("status") != REVIEWED, "nome_alimento"
-    )
+    postings = names.select("id", UNIT, F.explode("words").alias("word"))
+    common = F.when(F.col("count") > MAX_RARE_NAMES, F.col("word"))
     described = stage(
         join_hot_keys(postings, postings.groupBy(UNIT, "word").count(), [UNIT, "word"])
-        .groupBy(*names.columns)
+        .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "word"))).alias("by_rarity"),
-            F.sort_array(F.collect_list(F.when(is_common, F.col("word")))).alias("common_words"),
+            F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("by_rarity"),
+            F.sort_array(F.collect_list(common)).alias("common_words"),
         )
+        .join(names.drop("words"), "id")
     )
-    best = (
-        described.withColumn("place", F.row_number().over(alike))
-        .filter(F.col("place") <= count)
-        .select("nome_alimento", "place")
+    known = described.filter(F.col("status") != PENDING)
+    order = "size", F.col("status") != REVIEWED, "nome_alimento"
+    best = first_per_group(known, [UNIT, "common_words"], count, *order).select("id", "posicao")
+    offer = (F.col("status") == PENDING) | F.col("posicao").isNotNull()
+    return stage(described.join(best, "id", "left").withColumn("offer", offer))
+
+
+def _blocks(names: DataFrame, threshold: float, fewest: int, most: float, width: int) -> DataFrame:
+    """For pairs whose longer name has `fewest` to `most` words: every set of `width` words that
+    could be the rarest that the pair shares, with the `most_shared` words that it then can have.
+    """
+    size, at = F.col("size"), F.col("at")
+    partner = F.when(size < fewest, fewest).otherwise(size * threshold)
+    spare = size - F.ceil(threshold / (1 + threshold) * (size + partner) - 1e-9).cast("int")
+    blocks = names.filter((size <= most) & (spare >= 0))
+    blocks = blocks.withColumns({"at": F.lit(-1), "block": F.xxhash64(UNIT, F.lit(fewest))})
+    for taken in range(width):
+        blocks = blocks.withColumn("at", F.explode(F.sequence(at + 1, spare + taken)))
+        blocks = blocks.withColumn("block", F.xxhash64("block", F.get("by_rarity", at)))
+        if not taken:
+            blocks = blocks.filter(F.col("offer") | (at < size - F.size("common_words")))
+    # Long pending names meet all known ones, and shorter pending names only the long ones.
+    is_pending = F.col("status") == PENDING
+    sides = F.when(size >= fewest, F.array(is_pending, F.lit(True))).otherwise(F.array(~is_pending))
+    return blocks.withColumn("pending_is_long", F.explode(F.array_distinct(sides))).select(
+        "id",
+        "size",
+        is_pending.alias("is_pending"),
+        F.xxhash64("block", "pending_is_long").alias("block"),
+        (size - at - 1 + width).alias("most_shared"),
+    )
+
+
+def long_name_candidates(names: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Distinct pairs of `id` and `known_id` that include the best in which either name is long."""
+    described, largest_width = _by_rarity(names, count), math.ceil(threshold * MAX_SUBSET_WORDS)
+    bands = (
+        _blocks(described, threshold, below + 1, most, min(width, largest_width))
+        for below, (most, width) in zip((MAX_SUBSET_WORDS, *BLOCKING_WORDS), BLOCKING_WORDS.items())
+    )
+    blocks = reduce(DataFrame.union, bands)
+    known = blocks.filter(~F.col("is_pending")).select(
+        "block", *(F.col(name).alias(f"known_{name}") for name in ("id", "size", "most_shared"))
     )
     return (
-        described.join(best, "nome_alimento", "left")
-        .select("*", F.posexplode("by_rarity").alias("skipped", "entry"))
-        .select(*names.columns, "place", "skipped", "entry.*")
-        .filter((F.col("size") - F.col("skipped")) / F.col("size") >= threshold)
-        .filter((F.col("status") == PENDING) | ~is_common | F.col("place").isNotNull())
+        blocks.filter("is_pending")
+        .join(known, "block")
+        .filter(_jaccard(F.least("most_shared", "known_most_shared")) >= threshold)
+        .select("id", "known_id")
+        .distinct()
     )
 
 
 def _matches_by_rare_words(names: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Candidates, with exact scores, that include the best pairs in which either name is long."""
+    """The candidates in which either name is long, with their exact scores."""
     can_match_long = F.col("size") / (MAX_SUBSET_WORDS + 1) >= threshold
-    rarest = stage(_rarest_words(names.filter(can_match_long), count, threshold))
-    is_long = F.col("size") > MAX_SUBSET_WORDS
-
-    def sharing_a_word(pending: DataFrame, known: DataFrame) -> DataFrame:
-        known = _known(known, "word", F.col("words").alias("known_words"))
-        return _pending(pending, "word", "words").join(known, [UNIT, "word"])
-
+    names = stage(names.filter(can_match_long).withColumn("id", F.monotonically_increasing_id()))
+    known = _known(names, F.col("id").alias("known_id"), F.col("words").alias("known_words"))
     shared = F.size(F.array_intersect("words", "known_words"))
     return (
-        sharing_a_word(rarest.filter(is_long), rarest)
-        .unionByName(sharing_a_word(rarest.filter(~is_long), rarest.filter(is_long)))
+        long_name_candidates(names, count, threshold)
+        .join(_pending(names, "id", "words"), "id")
+        .join(known, ["known_id", UNIT])
         .select("nome_alimento", *KNOWN, _jaccard(shared).alias("similaridade"))
     )
 

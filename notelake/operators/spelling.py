@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notelake.functions.columns import computed_once
 from notelake.operators.components import connected_components
-from notelake.operators.skew import join_hot_keys, spread
+from notelake.operators.skew import join_hot_keys
 from notelake.scratch import stage
 
 
@@ -14,18 +15,37 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     A name is filed under what stands left and right of each of its characters and of each gap. Two
     names share such a context exactly when one edit separates them, so linking each to the least
     name there connects the same names as all pairs would. A context holds at most one name per
-    character of the alphabet, and travels as a 128-bit digest however long the name is.
+    character of the alphabet.
+
+    A context travels as 128 bits: the XOR of a hash of each character with its distance from its
+    own end of the name. A running XOR gives all of a name's contexts in one pass over it.
     """
-    name, cut = F.col("alimento"), F.col("cut")
-    left = F.left(name, cut)
-    right = F.substr(name, cut + F.col("dropped") + 1)
-    context = F.unhex(F.md5(F.concat_ws(":", cut, left, right)))
-    return (
-        names.withColumn("dropped", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) - F.col("dropped"))))
-        .select("node", context.alias("context"))
-        .select("node", F.min("node").over(Window.partitionBy("context")).alias("least"))
+    at, length = F.col("at"), F.col("length")
+    whole = Window.partitionBy("node").orderBy(at)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    around, gap_after = [], []
+    for half in ("low", "high"):
+        left, right = (F.xxhash64(F.lit(half), place, "character") for place in (at, at - length - 1))
+        passed = F.bit_xor(left.bitwiseXOR(right)).over(so_far)
+        context = F.bit_xor(right).over(whole).bitwiseXOR(passed)
+        gap_after.append(context.alias(half))
+        around.append(F.when(at > 0, context.bitwiseXOR(left)).otherwise(context).alias(half))
+    # A mark in front gives the first gap a character to follow.
+    characters = F.posexplode(F.split(F.concat(F.lit("^"), "alimento"), ""))
+    links = (
+        names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+        .withColumn("length", computed_once(F.length("alimento")))
+        .select("node", "length", characters.alias("at", "character"))
+        .select("node", F.array(F.struct(*around), F.struct(*gap_after)).alias("contexts"))
+        .select("node", F.inline("contexts"))
+        .select("node", F.min("node").over(Window.partitionBy("low", "high")).alias("least"))
+        .filter(F.col("node") != F.col("least"))
+        .distinct()
     )
+    others = names.select(F.col("node").alias("least"), F.col("alimento").alias("other"))
+    confirmed = links.join(names, "node").join(others, "least")
+    return confirmed.filter(F.levenshtein("alimento", "other", 1) == 1).select("node", "least")
 
 
 def food_name_clusters(items: DataFrame, min_length: int = 5) -> DataFrame:
@@ -41,7 +61,7 @@ def food_name_clusters(items: DataFrame, min_length: int = 5) -> DataFrame:
         .orderBy(F.desc("mencoes"), "alimento")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linkable = spread(names.filter(F.length("alimento") >= min_length))
+    linkable = names.filter(F.length("alimento") >= min_length)
     roots = connected_components(_one_edit_links(linkable))
     canonical = names.select(F.col("node").alias("root"), F.col("alimento").alias("canonical"))
     groups = roots.groupBy("root").count().join(canonical, "root")

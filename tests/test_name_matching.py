@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from notelake import schemas
+from notelake.operators import similar_foods
 from notelake.operators.components import connected_components
 from notelake.operators.similar_foods import retrieve_similar_foods
 from notelake.operators.spelling import food_name_clusters
@@ -53,6 +55,24 @@ def test_similar_foods_are_exact_for_short_and_long_names(spark, count, threshol
     assert_rows(found, most_similar(foods, count, threshold))
 
 
+def test_long_names_of_common_words_give_few_candidates(spark, monkeypatch):
+    chance, vocabulary = random.Random(7), [f"w{n}" for n in range(60)]
+    names = [chance.sample(vocabulary, 10) for _ in range(600)]
+    names += [[*name[:7], *chance.sample(vocabulary, 3)] for name in names[1:100]]
+    names += [[f"r{n}" for n in range(size // 3, size)] for size in range(8, 220, 5)]
+    foods = [
+        {"nome_alimento": " ".join(name), "unidade_de_medida": "g", "status": status, "caloria": 1}
+        for name, status in zip(names, cycle(["PENDENTE", "REVISADO"]))
+    ]
+    candidates, find = [], similar_foods.long_name_candidates
+    monkeypatch.setattr(
+        similar_foods, "long_name_candidates", lambda *a: candidates.append(find(*a)) or candidates[0]
+    )
+    found = retrieve_similar_foods(frame(spark, schemas.FOODS, foods))
+    assert_rows(found, most_similar(foods, 3, 0.5))
+    assert candidates[0].count() < 0.02 * (len(foods) / 2) ** 2
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
@@ -79,6 +99,14 @@ def test_name_clusters_follow_every_single_edit(spark):
     assert_rows(food_name_clusters(items), expected)
 
 
+def test_very_long_names_are_linked_too(spark):
+    name = "".join(random.Random(8).choices("abcdé ", k=50_000))
+    names = [name, name, name[:30_000] + name[30_001:], "x" + name, name[::-1]]
+    clusters = food_name_clusters(frame(spark, schemas.ITEMS, [{"alimento": n} for n in names]))
+    expected = [(name, 3)] * 3 + [(name[::-1], 1)]
+    assert_rows(clusters.select("nome_canonico", "nomes_no_grupo"), expected)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_large_star(spark):
     chain = list(range(1500))
     random.Random(5).shuffle(chain)
