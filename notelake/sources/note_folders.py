@@ -6,18 +6,30 @@ and hides every other file. So folders are listed and files read inside tasks, t
 systems, with a shuffle before each step that spreads a large folder over the cluster.
 """
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from notelake import schemas
 from notelake.functions.text import unify_line_endings
 from notelake.sources.folders import Folder
 
-ENTRY = "folder string, caminho string, nome_arquivo string, is_file boolean, micros long"
+ENTRY = pa.schema(
+    {
+        "folder": pa.string(),
+        "caminho": pa.string(),
+        "nome_arquivo": pa.string(),
+        "is_file": pa.bool_(),
+        "micros": pa.int64(),
+    }
+)
+READ_ENTRY = ENTRY.append(pa.field("content", pa.binary()))
 FILES_PER_BATCH = 500
 
 
@@ -27,44 +39,49 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 
 def _entries(folders: DataFrame, files: FileSystem) -> DataFrame:
-    """What lies directly inside the folder at each `caminho`, but for hidden names."""
+    """What lies directly inside the folder at each `caminho`, but for hidden names.
+
+    A mounted folder is streamed, names only, and its files' times are left to the tasks that read
+    them. For object stores and HDFS, Arrow offers no listing but the whole.
+    """
+
+    def listing(folder: str) -> Iterator[tuple]:
+        if isinstance(files, LocalFileSystem):
+            with os.scandir(folder) as found:
+                yield from ((folder, e.path, e.name, not e.is_dir(), None) for e in found)
+        else:
+            for e in files.get_file_info(FileSelector(folder)):
+                yield folder, e.path, e.base_name, e.is_file, (e.mtime_ns or 0) // 1000
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["caminho"].to_pylist():
-                found = files.get_file_info(FileSelector(folder))
-                for start in range(0, len(found), FILES_PER_BATCH):
-                    chunk = found[start : start + FILES_PER_BATCH]
-                    yield pa.record_batch(
-                        {
-                            "folder": [folder] * len(chunk),
-                            "caminho": [entry.path for entry in chunk],
-                            "nome_arquivo": [entry.base_name for entry in chunk],
-                            "is_file": [entry.is_file for entry in chunk],
-                            "micros": [(entry.mtime_ns or 0) // 1000 for entry in chunk],
-                        }
-                    )
-
-    return folders.mapInArrow(list_folders, ENTRY).filter(~F.col("nome_arquivo").rlike("^[._]"))
+        paths = (path for batch in batches for path in batch["caminho"].to_pylist())
+        entries = (entry for path in paths for entry in listing(path))
+        while chunk := list(islice(entries, FILES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), ENTRY)
+
+    entries = folders.mapInArrow(list_folders, from_arrow_schema(ENTRY))
+    return entries.filter(~F.col("nome_arquivo").rlike("^[._]"))
 
 
 def _with_content(entries: DataFrame, files: FileSystem) -> DataFrame:
-    def read(path: str) -> bytes:
+    """The content is null for a file that was renamed or deleted since the listing."""
+
+    def read(entry: dict) -> dict:
+        path = entry["caminho"]
+        micros = entry["micros"] or (files.get_file_info(path).mtime_ns or 0) // 1000
         try:
             with files.open_input_stream(path, compression=None) as stream:
-                return stream.read()
+                return entry | {"micros": micros, "content": stream.read()}
         except FileNotFoundError:
-            # Renamed or deleted since the listing, so it is skipped like an empty file.
-            return b""
+            return entry
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, FILES_PER_BATCH):
-                chunk = batch.slice(start, FILES_PER_BATCH)
-                contents = pa.array(map(read, chunk["caminho"].to_pylist()), pa.binary())
-                yield chunk.append_column("content", contents)
+                chunk = batch.slice(start, FILES_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(map(read, chunk)), READ_ENTRY)
 
-    return entries.mapInArrow(read_files, f"{ENTRY}, content binary")
+    return entries.mapInArrow(read_files, from_arrow_schema(READ_ENTRY))
 
 
 def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None) -> DataFrame:
@@ -72,7 +89,7 @@ def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None)
 
     With `owner_id`, `root` is itself the folder of that one owner. Names that start with '.' or
     '_' are skipped. A file that is not UTF-8 gets a null text, and one in a folder that is not
-    named by a number gets a null owner.
+    named by a number gets a null owner. One that went while the job ran is marked as `vanished`.
     """
     files, path = Folder(spark, root).for_tasks()
     if files.get_file_info(path).type != FileType.Directory:
@@ -85,7 +102,7 @@ def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None)
     is_note = F.col("is_file") & F.col("nome_arquivo").endswith(".md")
     return (
         _with_content(_spread(_entries(folders, files).filter(is_note)), files)
-        .filter(F.length("content") > 0)
+        .filter(~F.length("content").eqNullSafe(0))
         .select(
             owner.try_cast("long").alias("owner_id"),
             "nome_arquivo",
@@ -93,19 +110,22 @@ def scan_note_files(spark: SparkSession, root: str, owner_id: int | None = None)
             F.current_timestamp().alias("recebido_em"),
             unify_line_endings(F.try_validate_utf8(F.col("content").cast("string"))).alias("text"),
             "caminho",
+            F.isnull("content").alias("vanished"),
         )
     )
 
 
 def owned_notes(files: DataFrame) -> DataFrame:
-    """The scanned files that have an owner, as rows of the notes table."""
-    return files.filter(F.col("owner_id").isNotNull()).select(*schemas.NOTES.names)
+    """The scanned files that are there and have an owner, as rows of the notes table."""
+    is_note = F.col("owner_id").isNotNull() & ~F.col("vanished")
+    return files.filter(is_note).select(*schemas.NOTES.names)
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The scanned files that give no note text, with the reason."""
     reason = (
         F.when(F.col("owner_id").isNull(), "sem_dono")
+        .when(F.col("vanished"), "desaparecido")
         .when(F.col("text").isNull(), "utf8_invalido")
         .alias("motivo")
     )
