@@ -15,8 +15,8 @@ from notelake.schemas import DAY_KEY
 
 WEIGHT, SATISFACTION, BODY_FAT = "peso", "satisfacao", "gordura corporal"
 
-# Any line with a colon is a label, so their number has no limit. A table's width must have one.
-MAX_LABEL_COLUMNS = 500
+# Any line with a colon is a label. Spark can't plan a table much wider than this, so more is an error.
+MAX_TABLE_WIDTH = 50_000
 MAX_LABEL_AGGREGATES = 64
 ESCAPED = "rotulo_"
 
@@ -82,40 +82,33 @@ def label_columns(values: dict[str, Column], taken: Sequence[str] = DAY_KEY) ->
 
 
 def pivot_dynamic(labels: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One text column for each of any number of labels, such as those of `commonest_labels`."""
+    """One text column for each of any number of labels, such as those of `all_labels`."""
     days, values = pack_labels(labels, names)
     return days.select(*DAY_KEY, *label_columns(values))
 
 
-def commonest_labels(labels: DataFrame, limit: int = MAX_LABEL_COLUMNS) -> tuple[list[str], bool]:
-    """The labels that get a column, sorted, and whether they are all there are."""
-    by_use = labels.groupBy("tipo").count().orderBy(F.desc("count"), "tipo").take(limit + 1)
-    return sorted(row["tipo"] for row in by_use[:limit]), len(by_use) <= limit
+def all_labels(labels: DataFrame) -> list[str]:
+    """Every label, sorted. Raises ValueError if no table could have a column for each."""
+    found = labels.select("tipo").distinct().take(MAX_TABLE_WIDTH + 1)
+    if len(found) > MAX_TABLE_WIDTH:
+        raise ValueError(f"there are over {MAX_TABLE_WIDTH} labels; name those that you need")
+    return sorted(label for (label,) in found)
 
 
-def other_cells(labels: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The daily values of all labels but the named ones, one per row."""
-    others = labels.filter(~F.col("tipo").isin(list(names)))
-    return others.groupBy(*DAY_KEY, "tipo").agg(F.max("valor").alias("valor"))
-
-
-def profile_labels(wide: DataFrame, rare_cells: DataFrame) -> DataFrame:
-    """For every label of a wide table and its overflow: days with and without it, and extremes."""
-    entries = [
-        F.struct(F.lit(field.metadata["tipo"]).alias("tipo"), F.col(field.name).alias("valor"))
-        for field in wide.schema
-        if "tipo" in field.metadata
-    ]
-    cells = rare_cells.select("tipo", "valor")
-    if entries:
-        cells = cells.unionByName(wide.select(F.inline(F.array(*entries))))
+def profile_labels(wide: DataFrame) -> DataFrame:
+    """For every label column of a wide table: the days with and without a value, and extremes."""
+    columns = {f.name: f.metadata["tipo"] for f in wide.schema if "tipo" in f.metadata}
+    cells = F.array(*columns).cast("array<string>")
     return (
-        cells.filter(F.col("valor").isNotNull())
-        .groupBy("tipo")
+        wide.select(F.posexplode(cells).alias("column", "valor"))
+        .filter(F.col("valor").isNotNull())
+        .groupBy("column")
         .agg(
             F.count("*").alias("dias_com_valor"),
             (wide.count() - F.count("*")).alias("dias_nulos"),
             F.min("valor").alias("menor_valor"),
             F.max("valor").alias("maior_valor"),
         )
+        .withColumn("column", F.get(F.lit([*columns.values()]).cast("array<string>"), "column"))
+        .withColumnRenamed("column", "tipo")
     )

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.operators.health import enrich_health
-from notelake.operators.labels import (
-    MAX_LABEL_COLUMNS,
-    commonest_labels,
-    other_cells,
-    pivot_dynamic,
-    undated,
-)
+from notelake.operators.labels import all_labels, pivot_dynamic, undated
 from notelake.operators.meals import enrich_meals
 from notelake.sources.lake import Lake
 
@@ -23,21 +17,9 @@ def store_items(lake: Lake, meals: DataFrame) -> DataFrame:
     return lake.materialize(tables.ITEMS, enrich_meals(meals))
 
 
-def _labels_for_columns(lake: Lake, labels: DataFrame, max_columns: int) -> list[str]:
-    """The commonest labels. The daily values of any others are stored in a long table instead."""
-    names, complete = commonest_labels(labels, max_columns)
-    rare = lake.table(tables.RARE_LABELS)
-    if not complete or rare.exists():
-        rare.replace(other_cells(labels, names))
-    return names
-
-
-def store_wide_labels(
-    lake: Lake, labels: DataFrame, max_columns: int = MAX_LABEL_COLUMNS
-) -> DataFrame:
+def store_wide_labels(lake: Lake, labels: DataFrame) -> DataFrame:
     """Replace the table that has a row per owner and day and a column per label, and return it."""
-    names = _labels_for_columns(lake, labels, max_columns)
-    return lake.materialize(tables.WIDE_LABELS, pivot_dynamic(labels, names))
+    return lake.materialize(tables.WIDE_LABELS, pivot_dynamic(labels, all_labels(labels)))
 
 
 def store_health_days(
@@ -49,7 +31,7 @@ def store_health_days(
     to the quarantine.
     """
     if other_labels is None:
-        other_labels = _labels_for_columns(lake, labels, MAX_LABEL_COLUMNS)
+        other_labels = all_labels(labels)
     lake.replace_all(
         {
             tables.HEALTH_DAYS: enrich_health(labels, profiles, other_labels),

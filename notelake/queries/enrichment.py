@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notelake import schemas, tables
+from notelake import schemas
 from notelake.operators import labels, meals, tasks
 from notelake.operators.skew import spread
 from notelake.plans import enrich
@@ -39,9 +39,8 @@ def enrich_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labels with one column each, and profile those columns."""
-    lake = Lake.scratch(spark)
-    wide = enrich.store_wide_labels(lake, Inputs(spark, data_dir).read("notas_atributos"))
-    return labels.profile_labels(wide, lake.table(tables.RARE_LABELS).read_or_empty())
+    rows = Inputs(spark, data_dir).read("notas_atributos")
+    return labels.profile_labels(enrich.store_wide_labels(Lake.scratch(spark), rows))
 
 
 def task_effort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,16 +94,24 @@ def test_column_names_differ_for_all_labels_even_ignoring_case():
     assert all(name.isidentifier() and name not in schemas.DAY_KEY for name in names)
 
 
-def test_labels_beyond_the_width_limit_are_kept_in_a_long_table(spark, lake):
-    rows = [("d1", "a", "1"), ("d2", "a", "2"), ("d1", "b", ""), ("d3", "c", "x"), ("d3", "c", "y")]
-    wide = enrich.store_wide_labels(lake, label_table(spark, rows), max_columns=1)
-    assert wide.columns == [*schemas.DAY_KEY, "a"]
-    assert_rows(
-        profile_labels(wide, lake.read(tables.RARE_LABELS)),
-        [("a", 2, 1, "1", "2"), ("b", 1, 2, "", ""), ("c", 1, 2, "y", "y")],
-    )
-    enrich.store_wide_labels(lake, label_table(spark, rows))
-    assert lake.read(tables.RARE_LABELS).isEmpty()
+def test_each_of_two_thousand_labels_gets_a_column(spark, lake, no_profiles):
+    names = [f"r{n}" for n in range(2000)]
+    rows = [("2026-07-01", name, "1") for name in names] + [("2026-07-02", "r7", "")]
+    labels = label_table(spark, rows)
+    wide = enrich.store_wide_labels(lake, labels)
+    assert set(wide.columns) == {*schemas.DAY_KEY, *names}
+    profile = [("r7", 2, 0, "", "1") if n == "r7" else (n, 1, 1, "1", "1") for n in names]
+    assert_rows(profile_labels(wide), profile)
+    days = enrich.store_health_days(lake, labels, no_profiles)
+    assert set(days.columns) == {*schemas.HEALTH_DAYS.names, *names}
+    assert_rows(days.select("r7", "r1999"), [("1", "1"), ("", None)])
+
+
+def test_too_many_labels_for_any_table_are_an_error(spark, lake, monkeypatch):
+    monkeypatch.setattr("notelake.operators.labels.MAX_TABLE_WIDTH", 1)
+    with pytest.raises(ValueError, match="labels"):
+        enrich.store_wide_labels(lake, label_table(spark, [("d", "a", "1"), ("d", "b", "2")]))
+    assert not lake.table(tables.WIDE_LABELS).exists()
 
 
 def test_the_trend_carries_over_from_one_arrow_batch_to_the_next(spark):
@@ -119,7 +127,17 @@ def test_the_trend_carries_over_from_one_arrow_batch_to_the_next(spark):
     assert [value for (value,) in trend] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("reading", "flagged"), [("77,77", 0), ("77,7700001", 1), ("9" * 30, 1)])
+@pytest.mark.parametrize(
+    ("reading", "flagged"),
+    [
+        ("77,77", 0),
+        ("77,7700001", 1),
+        ("77,7700000000000001", 1),
+        ("063,630", 0),
+        ("63,62" + "9" * 50, 1),
+        ("9" * 30, 1),
+    ],
+)
 def test_a_weight_exactly_a_tenth_from_the_median_is_no_outlier(spark, reading, flagged):
     rows = [(f"2026-07-0{n + 1}", "peso", text) for n, text in enumerate(["70,7", "70.7", reading])]
     assert weight.weight_outliers(label_table(spark, rows)).count() == flagged
