@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from notelake import schemas
 from notelake.functions.columns import all_of, computed_once
+from notelake.functions.json_arrays import simplified
 from notelake.functions.text import strip
 from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED
 from notelake.operators.merge import latest, without_keys
@@ -18,6 +19,7 @@ REVIEW_SOURCE = "manual"
 
 # What an estimate or a review says about a food.
 VALUES = ["categoria_alimento", "imprecisao", *NUTRIENTS]
+FIELDS = ["id_alimento", *VALUES]
 
 
 def _plain_imprecision(imprecision: Column) -> Column:
@@ -29,12 +31,18 @@ def _with_elements(replies: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the reply is put inside an outer
     array before its own hash, which it can't contain, and the parser has to arrive at that hash.
+    Only what it refuses, though it looks like an array, gets a second reading in Python.
     """
-    reply, parsed = F.col("resposta"), F.col("_parsed")
+    reply, parsed, elements = F.col("resposta"), F.col("_parsed"), F.col("elementos")
     wrapped = F.concat(F.lit("["), strip(reply), F.lit(',"'), F.md5(reply), F.lit('"]'))
     complete = F.try_variant_get(parsed, "$[1]", "string") == F.md5(reply)
-    return replies.withColumn("_parsed", computed_once(F.try_parse_json(wrapped))).withColumn(
-        "elementos", F.when(complete, F.try_variant_get(parsed, "$[0]", "array<variant>"))
+    at_once = F.when(complete, F.try_variant_get(parsed, "$[0]", "array<variant>"))
+    refused = F.when(elements.isNull() & strip(reply).like("[%]"), strip(reply))
+    one_by_one = F.try_parse_json(simplified(refused, FIELDS)).cast("array<variant>")
+    return (
+        replies.withColumn("_parsed", computed_once(F.try_parse_json(wrapped)))
+        .withColumn("elementos", computed_once(at_once))
+        .withColumn("elementos", F.coalesce(elements, one_by_one))
     )
 
 
@@ -45,33 +53,36 @@ def _field(element: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind)).alias(name)
 
 
+def _is_valid(estimate: Column) -> Column:
+    is_known = _plain_imprecision(estimate["imprecisao"]).isin(*IMPRECISIONS)
+    return all_of(*(estimate[name].isNotNull() for name in FIELDS), is_known)
+
+
 def load_estimates(replies: DataFrame) -> DataFrame:
     """One row per element of every reply, or one at `posicao` -1 for a reply that is no array.
 
-    `situacao` says whether the row is accepted. Accepted rows carry the estimate and the others
-    the reply's text. Nothing is repaired, and a bad element doesn't affect its neighbours.
+    `situacao` says whether the row is accepted. Accepted rows carry the estimate, and the first
+    other row of a reply carries its text. Nothing is repaired, and a bad element doesn't affect its
+    neighbours.
     """
-    fields = ["id_alimento", *VALUES]
-    typed_fields = F.struct(*(_field(F.col("_json"), name) for name in fields))
-    estimate = F.col("_estimate")
-    valid = all_of(
-        *(estimate[name].isNotNull() for name in fields),
-        _plain_imprecision(estimate["imprecisao"]).isin(*IMPRECISIONS),
-    )
-    fault = F.when(F.col("posicao").isNull(), BAD_REPLY).otherwise(BAD_ELEMENT)
+    typed = F.transform("elementos", lambda e: F.struct(*(_field(e, name) for name in FIELDS)))
+    first_bad = F.array_position(F.transform("_estimates", _is_valid), False) - 1
+    estimate, position = F.col("_estimate"), F.col("posicao")
+    valid, fault = _is_valid(estimate), F.when(position.isNull(), BAD_REPLY).otherwise(BAD_ELEMENT)
     return (
         _with_elements(latest(replies, ["resposta_id"], ["recebido_em"]))
-        .filter(~F.array_size("elementos").eqNullSafe(0))
-        .select(*schemas.REPLIES.names, F.posexplode_outer("elementos").alias("posicao", "_json"))
-        .withColumn("_estimate", computed_once(typed_fields))
+        .withColumn("_estimates", computed_once(typed))
+        .filter(~F.array_size("_estimates").eqNullSafe(0))
+        .withColumn("_first_bad", computed_once(first_bad))
+        .select("*", F.posexplode_outer("_estimates").alias("posicao", "_estimate"))
         .select(
             "resposta_id",
-            F.coalesce("posicao", F.lit(-1)).cast("long").alias("posicao"),
+            F.coalesce(position, F.lit(-1)).cast("long").alias("posicao"),
             F.when(valid, ACCEPTED).otherwise(fault).alias("situacao"),
             "recebido_em",
             "fonte",
-            *(F.when(valid, estimate[name]).alias(name) for name in fields),
-            F.when(~valid, F.col("resposta")).alias("resposta"),
+            *(F.when(valid, estimate[name]).alias(name) for name in FIELDS),
+            F.when(position.eqNullSafe(F.col("_first_bad")), F.col("resposta")).alias("resposta"),
         )
         .withColumn("imprecisao", _plain_imprecision(F.col("imprecisao")))
     )
@@ -83,7 +94,7 @@ def accepted(loaded: DataFrame) -> DataFrame:
 
 
 def rejected(loaded: DataFrame) -> DataFrame:
-    """The other rows of `load_estimates`, with the text of their reply."""
+    """The other rows of `load_estimates`, with the text of each reply once."""
     return loaded.filter(F.col("situacao") != ACCEPTED).select(*schemas.REJECTED_ESTIMATES.names)
 
 
