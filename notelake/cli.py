@@ -118,7 +118,7 @@ def run_estimate(spark: SparkSession, args: Arguments) -> None:
     nutrients.request_estimates(
         lake,
         lake.read(tables.FOODS),
-        pkgutil.resolve_name(args.model) if args.model else context_model(),
+        context_model() if args.offline else pkgutil.resolve_name(args.model),
         args.model or "similares",
         parallel_calls=args.parallel_calls,
     )
@@ -136,6 +136,12 @@ def run_restate(spark: SparkSession, args: Arguments) -> None:
     warehouse.restate_facts(_lake(spark, args), _bronze(spark, args))
 
 
+def run_compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the tables that merges and streams have added to, without their replaced rows."""
+    for spec in _lake(spark, args).compact(tables.MERGED):
+        log.info("compacted %s", spec)
+
+
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from Parquet files that land in a folder."""
     job, schema, static = STREAMS[args.name]
@@ -192,11 +198,14 @@ def _parser() -> argparse.ArgumentParser:
     command(run_check, lake)
 
     options = command(run_estimate, lake)
-    options.add_argument("--model", help="module:function from prompt to reply (default: offline)")
+    model = options.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help="module:function from prompt to reply")
+    model.add_argument("--offline", action="store_true", help="store averages of similar foods")
     options.add_argument("--parallel-calls", type=int, help="default: one per core")
 
     command(run_fill, lake, inputs)
     command(run_restate, lake, from_bronze)
+    command(run_compact, lake)
 
     options = command(run_stream, lake, inputs)
     options.add_argument("name", choices=STREAMS)

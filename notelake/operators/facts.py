@@ -12,7 +12,7 @@ from notelake import schemas
 from notelake.functions.columns import with_required
 from notelake.functions.dates import text_date_key
 from notelake.functions.numbers import number, round_measure
-from notelake.operators.foods import named_foods
+from notelake.operators.foods import UNIT, named_foods
 from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NUTRIENTS
 
@@ -21,7 +21,9 @@ GYM = "academia"
 PROTEIN_PER_KG = 1.8
 
 # The dimension columns that reach the facts, beside the name.
-FACT_INPUTS = ["unidade_de_medida", "id_alimento", "quantidade_referencia", *NUTRIENTS]
+FACT_INPUTS = [UNIT, "id_alimento", "quantidade_referencia", "categoria_alimento", *NUTRIENTS]
+# Up to this many spellings of the wanted days are handed to the scan. It doesn't affect the result.
+MAX_PUSHED_SPELLINGS = 2000
 
 
 def unkeyed_items(items: DataFrame) -> DataFrame:
@@ -29,6 +31,29 @@ def unkeyed_items(items: DataFrame) -> DataFrame:
     return items.filter(text_date_key(F.col("data_referencia")).isNull())
 
 
+def summarize_items(items: DataFrame) -> DataFrame:
+    """One pass that serves both `summarized_units` and `summarized_unkeyed`."""
+    is_unkeyed = text_date_key(F.col("data_referencia")).isNull()
+    unkeyed = F.when(is_unkeyed, F.struct(*items.columns)).alias("unkeyed")
+    return items.groupBy("alimento", "unidade", unkeyed).count()
+
+
+def summarized_units(summary: DataFrame) -> DataFrame:
+    """The rows of `foods.unit_counts`."""
+    return summary.groupBy("alimento", "unidade").agg(F.sum("count").alias("quantidade"))
+
+
+def summarized_unkeyed(summary: DataFrame) -> DataFrame:
+    """The rows of `unkeyed_items`. Copies are made in two steps, so that no array grows large."""
+    count, step = F.col("count"), F.lit(10_000)
+    return (
+        summary.filter(F.col("unkeyed").isNotNull())
+        .withColumn("made", F.explode(F.sequence(F.lit(0), count - 1, step)))
+        .select("unkeyed", F.explode(F.sequence(F.lit(1), F.least(step, count - F.col("made")))))
+        .select("unkeyed.*")
+    )
+
+
 def _keyed(items: DataFrame) -> DataFrame:
     """The items that a fact can hold, with their date as a key and their quantity as a number."""
     keyed = with_required(items, "data_referencia", text_date_key(F.col("data_referencia")))
@@ -36,21 +61,30 @@ def _keyed(items: DataFrame) -> DataFrame:
 
 
 def on_days(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """The rows, unchanged, whose text `data_referencia` gives a date key that is `wanted`."""
-    keyed = with_required(rows, "_day", text_date_key(F.col("data_referencia")))
-    return keyed.filter(wanted(F.col("_day"))).drop("_day")
+    """The rows, unchanged, whose text `data_referencia` gives a date key that is `wanted`.
+
+    A scan can skip data by a stored text but not by a derived key. So the spellings of the wanted
+    days are first looked up in that one column.
+    """
+    is_wanted = wanted(text_date_key(F.col("data_referencia")))
+    spellings = rows.select("data_referencia").distinct()
+    found = with_required(spellings, "_", F.when(is_wanted, True)).take(MAX_PUSHED_SPELLINGS + 1)
+    if len(found) > MAX_PUSHED_SPELLINGS:
+        return rows.filter(is_wanted)
+    return rows.filter(F.col("data_referencia").isin([text for text, _ in found]))
 
 
-def lookup_food(items: DataFrame, foods: DataFrame) -> DataFrame:
+def lookup_food(items: DataFrame, foods: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add the dimension row with the item's name and unit. Other items stay, with nulls.
 
     Food names are free text, so the dimension has no size bound, yet most items name one of a few
-    everyday foods.
+    everyday foods. The items' unit `counts`, if they are at hand, save finding out which.
     """
-    known = named_foods(foods, *FACT_INPUTS, "categoria_alimento").withColumns(
-        {"alimento": F.col("nome_alimento"), "unidade": F.col("unidade_de_medida")}
+    known = named_foods(foods, *FACT_INPUTS).withColumns(
+        {"alimento": F.col("nome_alimento"), "unidade": F.col(UNIT)}
     )
-    return look_up_rows(items, known, ["alimento", "unidade"])
+    uses = None if counts is None else counts.withColumnRenamed("quantidade", "count")
+    return look_up_rows(items, known, ["alimento", "unidade"], uses)
 
 
 def scale_nutrients(matched: DataFrame) -> DataFrame:
@@ -59,13 +93,13 @@ def scale_nutrients(matched: DataFrame) -> DataFrame:
     return matched.withColumns({name: F.col(name) * portions for name in NUTRIENTS})
 
 
-def diet_items(items: DataFrame, foods: DataFrame) -> DataFrame:
+def diet_items(items: DataFrame, foods: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The rows of the diet fact, with the name and category of the food that each one matched.
 
     Reports take these from here rather than through `id_alimento`, since hand edits can leave an
-    id null or shared by two foods.
+    id null or shared by two foods. The stored fact keeps them as hidden columns.
     """
-    scaled = scale_nutrients(_keyed(lookup_food(items, foods)))
+    scaled = scale_nutrients(_keyed(lookup_food(items, foods, counts)))
     return scaled.select(*schemas.DIET_FACT.names, "nome_alimento", "categoria_alimento")
 
 
@@ -74,19 +108,6 @@ def diet_fact(items: DataFrame, foods: DataFrame) -> DataFrame:
     return diet_items(items, foods).select(*schemas.DIET_FACT.names)
 
 
-def with_gym_sessions(fact: DataFrame, items: DataFrame, foods: DataFrame) -> DataFrame:
-    """Make a stored diet fact, which has no names, as good as `diet_items` for `daily_totals`.
-
-    The gym sessions are added as named rows without nutrients. That takes a filtered scan and a
-    broadcast of one food's row, so the large join is not repeated.
-    """
-    gym = named_foods(foods.filter(F.col("nome_alimento") == GYM), "unidade_de_medida")
-    same_unit = F.col("unidade") == F.col("unidade_de_medida")
-    sessions = _keyed(items.filter(F.col("alimento") == GYM)).join(F.broadcast(gym), same_unit)
-    named = sessions.select(*DAY_KEY, "nome_alimento", "quantidade")
-    return fact.unionByName(named, allowMissingColumns=True)
-
-
 def days_affected(items: DataFrame, old_foods: DataFrame, new_foods: DataFrame) -> DataFrame:
     """The date keys of the items whose food differs between two states of the dimension."""
     both = named_foods(old_foods, *FACT_INPUTS).unionByName(named_foods(new_foods, *FACT_INPUTS))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notelake.scratch import stage
-
 # No key that is left after this many commoner ones can hold more than 0.02% of the rows.
 COMMON_KEYS = 5000
 
@@ -18,23 +16,25 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def look_up_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up_rows(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: DataFrame | None = None
+) -> DataFrame:
     """Left-join a very large scan to a table with one row per key, of which few are in heavy use.
 
     A small table is broadcast. Of a larger one only the rows of the `COMMON_KEYS` commonest keys
     are, so the bulk of the scan is still joined in place, and what is left to shuffle has no hot
-    key. The price is that `rows` is read three times.
+    key. The price is that `rows` is read twice, and once more unless `uses` has each key's `count`.
     """
     keys = list(keys)
     if _fits_broadcast(table):
         return rows.join(table, keys, "left")
-    by_use = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-    common = F.broadcast(stage(by_use.limit(COMMON_KEYS).select(F.struct(*keys).alias("_key"))))
-    is_common = F.struct(*keys) == F.col("_key")
-    common_part = F.broadcast(table.join(common, is_common, "left_semi"))
-    in_place = rows.join(common, is_common, "left_semi").join(common_part, keys, "left")
-    shuffled = rows.join(common, is_common, "left_anti").join(table, keys, "left")
-    return in_place.unionByName(shuffled)
+    uses = rows.groupBy(*keys).count() if uses is None else uses
+    common = uses.orderBy(F.desc("count")).limit(COMMON_KEYS).select(F.xxhash64(*keys)).collect()
+    # As one SQL text, since each literal column is a call of its own into the JVM.
+    hashes = ", ".join(f"{value}L" for (value,) in common) or "0L"
+    is_common = F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+    in_place = rows.filter(is_common).join(F.broadcast(table.filter(is_common)), keys, "left")
+    return in_place.unionByName(rows.filter(~is_common).join(table, keys, "left"))
 
 
 def join_hot_keys(

@@ -1,11 +1,15 @@
 """The whole cycle, from notes to each owner's daily energy balance."""
 
 import logging
-from functools import partial
+from functools import cache, partial
+
+from pyspark.sql import DataFrame
 
 from notelake import tables
 from notelake.concurrency import side_by_side
+from notelake.operators.facts import summarize_items
 from notelake.plans import enrich, ingest, nutrients, warehouse
+from notelake.scratch import stage
 from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
@@ -51,16 +55,20 @@ def run_cycle(
     def extract() -> None:
         ingest.ingest_notes(lake, ingest.read_notes(lake, inputs, note_folders, owner_id))
 
+    @cache
+    def summary() -> DataFrame:
+        return stage(summarize_items(lake.read(tables.ITEMS)))
+
     stages = {
         "extract": [extract, lambda: adopt_tables(lake, inputs)],
         "enrich": [
             lambda: enrich.store_items(lake, lake.read(tables.MEALS)),
             lambda: enrich.store_health_days(lake, lake.read(tables.LABELS), profiles),
         ],
-        "extend_foods": [lambda: warehouse.build_warehouse(lake, INCREMENTAL)],
+        "extend_foods": [lambda: warehouse.build_warehouse(lake, INCREMENTAL, summary=summary())],
         "fill_foods": [lambda: nutrients.fill_foods(lake, replies, reviews)],
         "publish": [
-            lambda: warehouse.build_warehouse(lake, REBUILT),
+            lambda: warehouse.build_warehouse(lake, REBUILT, summary=summary()),
             lambda: warehouse.check_foods(lake, lake.read(tables.FOODS)),
         ],
     }

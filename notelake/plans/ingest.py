@@ -1,7 +1,7 @@
 """Extraction jobs: from notes to the four bronze tables and the quarantine."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.operators import notes
+from notelake.operators.merge import with_keys, without_keys
 from notelake.schemas import NOTE_KEY
 from notelake.scratch import staged
 from notelake.sources.inputs import Inputs
@@ -68,6 +69,21 @@ def store_extraction(lake: Lake, spec: TableSpec, parsed: DataFrame) -> bool:
     return lake.table(spec).replace(rows, skip_empty=spec in SNAPSHOTS.values())
 
 
+def _note_keys(lake: Lake, specs: Iterable[TableSpec]) -> DataFrame:
+    keys = (lake.table(spec).read_or_empty().select(*NOTE_KEY) for spec in specs)
+    return reduce(DataFrame.unionByName, keys)
+
+
+def _record_versions(lake: Lake, parsed: DataFrame, kept: list[TableSpec]) -> None:
+    """Notes in a snapshot that was kept keep their entry, or an old version would count as new."""
+    ledger = lake.table(tables.NOTE_VERSIONS)
+    versions = parsed.select(*ledger.spec.schema.names)
+    if kept:
+        absent = without_keys(ledger.read_or_empty(), parsed.select(*NOTE_KEY))
+        versions = versions.unionByName(with_keys(absent, _note_keys(lake, kept)))
+    ledger.replace(versions)
+
+
 def ingest_notes(lake: Lake, versions: DataFrame) -> dict[str, int]:
     """Extract the whole collection, and return the number of rows written to each table."""
 
@@ -76,7 +92,8 @@ def ingest_notes(lake: Lake, versions: DataFrame) -> dict[str, int]:
 
     with staged(notes.parse_notes(notes.current_notes(versions))) as parsed:
         counts = side_by_side(lake.spark, *(partial(store, spec) for spec in EXTRACTIONS))
-        lake.table(tables.NOTE_VERSIONS).replace(parsed)
+        kept = [s for s, rows in zip(EXTRACTIONS, counts) if s in SNAPSHOTS.values() and not rows]
+        _record_versions(lake, parsed, kept)
     written = dict(zip(map(str, EXTRACTIONS), counts))
     log.info("rows written: %s", written)
     return written
@@ -84,8 +101,7 @@ def ingest_notes(lake: Lake, versions: DataFrame) -> dict[str, int]:
 
 def _arrivals(lake: Lake, versions: DataFrame) -> DataFrame:
     """The latest arrived version of each note, with the `acao` that it calls for."""
-    ledger = lake.table(tables.NOTE_VERSIONS)
-    stored = ledger.read_months(ledger.months_of(versions))
+    stored = lake.table(tables.NOTE_VERSIONS).read_keys(versions.select(*NOTE_KEY))
     action = (
         F.when(F.col("in_force").isNull(), "nova")
         .when(F.col("modificado_em") > F.col("in_force"), "editada")
@@ -130,16 +146,11 @@ def _with_row_counts(ledger: DataFrame, counted: Mapping[str, DataFrame]) -> Dat
     return joined.withColumns({name: F.zeroifnull(name) for name in counted})
 
 
-def _snapshot_keys(lake: Lake) -> DataFrame:
-    keys = (lake.table(spec).read_or_empty().select(*NOTE_KEY) for spec in SNAPSHOTS.values())
-    return reduce(DataFrame.unionByName, keys)
-
-
 def ingest_changed_notes(lake: Lake, versions: DataFrame) -> DataFrame:
     """Like `merge_notes`, returning what was done with each note and its rows before and after."""
-    arrivals, before = _arrivals(lake, versions), _snapshot_keys(lake)
+    arrivals, before = _arrivals(lake, versions), _note_keys(lake, SNAPSHOTS.values())
     _merge_arrivals(lake, arrivals)
-    counted = {"linhas_antes": before, "linhas_depois": _snapshot_keys(lake)}
+    counted = {"linhas_antes": before, "linhas_depois": _note_keys(lake, SNAPSHOTS.values())}
     return _with_row_counts(arrivals.select(*NOTE_KEY, "acao"), counted)
 
 

@@ -1,6 +1,7 @@
 """Jobs that get foods their nutrients: ask a model, load its replies, apply people's reviews."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from notelake import schemas, tables
 from notelake.functions.keys import surrogate_key
 from notelake.operators import estimates, prompts
-from notelake.operators.merge import without_keys
+from notelake.operators.merge import with_keys, without_keys
 from notelake.operators.model_calls import Model, ask, read_receipts
 from notelake.operators.similar_foods import with_context
 from notelake.scratch import staged
@@ -17,6 +18,9 @@ from notelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# Why a food has no estimate: the calls failed, or the replies had nothing usable about it.
+NO_REPLY, LEFT_OUT = "sem_resposta", "omitido"
+
 
 def store_prompts(
     lake: Lake, foods: DataFrame, template: str = prompts.DEFAULT_TEMPLATE
@@ -26,9 +30,24 @@ def store_prompts(
     return lake.materialize(tables.PROMPTS, requests)
 
 
-def _store_replies(lake: Lake, calls: DataFrame) -> None:
+def _store_replies(lake: Lake, calls: DataFrame) -> DataFrame:
     replies = calls.dropna(subset="resposta").withColumn("recebido_em", F.current_timestamp())
     lake.table(tables.REPLIES).append_new(replies, ["resposta_id"])
+    return replies
+
+
+def _replies_of(lake: Lake, source: str) -> DataFrame:
+    return lake.table(tables.REPLIES).read_or_empty().filter(F.col("fonte") == source)
+
+
+def _unanswered(foods: DataFrame, replies: DataFrame) -> DataFrame:
+    """A food is answered once an accepted element carries its id."""
+    answers = estimates.accepted(estimates.load_estimates(replies))
+    return without_keys(foods, answers.select("id_alimento"))
+
+
+def _named_in(calls: DataFrame) -> DataFrame:
+    return calls.select(F.explode("alimentos").alias("nome_alimento"))
 
 
 def request_estimates(
@@ -45,28 +64,43 @@ def request_estimates(
 ) -> None:
     """Ask `model` about the pending foods, with similar foods as context, and store its replies.
 
-    `source` names the model, which is never asked again about a food that it has replied to, even
-    if that run was stopped. A prompt that keeps failing is quarantined, and its foods are tried
-    again by the next run. At most `parallel_calls` calls are in flight, by default one per core.
+    `source` names the model, which is never asked again about a food that it has estimated, even if
+    that run was stopped. A failing call is made up to `attempts` times, and foods that the replies
+    leave out are put into new prompts as often. Foods that still have no estimate are quarantined
+    with the reason, and are tried again by the next run. At most `parallel_calls` calls are in
+    flight, by default one per core.
     """
-    unfinished_runs = Folder(lake.spark, f"{lake.root}/state/receipts")
+    spark = lake.spark
+    unfinished_runs = Folder(spark, f"{lake.root}/state/receipts")
     if unfinished_runs.names():
-        _store_replies(lake, read_receipts(lake.spark, unfinished_runs.path))
-
-    replies = lake.table(tables.REPLIES).read_or_empty().filter(F.col("fonte") == source)
-    answered = replies.select(F.explode("alimentos").alias("nome_alimento"))
-    pending = with_context(without_keys(prompts.pending_foods(foods), answered), foods)
-    requests = (
-        prompts.estimate_requests(pending, template, batch_size)
-        .withColumn("fonte", F.lit(source))
-        .withColumn("resposta_id", surrogate_key(F.col("fonte"), F.col("prompt")))
-        .repartition(parallel_calls or lake.spark.sparkContext.defaultParallelism)
-    )
-    receipts = OwnFolder(lake.spark, unfinished_runs.path, "run")
-    with staged(ask(requests, model, receipts, attempts, backoff_seconds)) as calls:
-        _store_replies(lake, calls)
-        failed = lake.materialize(tables.FAILED_PROMPTS, calls.filter(F.isnull("resposta")))
-        log.info("sent %d prompts, of which %d failed", calls.count(), failed.count())
+        _store_replies(lake, read_receipts(spark, unfinished_runs.path))
+
+    receipts = OwnFolder(spark, unfinished_runs.path, "run")
+    failed = schemas.empty(spark, schemas.MODEL_CALLS)
+    pending = _unanswered(prompts.pending_foods(foods), _replies_of(lake, source))
+    with ExitStack() as scratch:
+        asked = left_out = scratch.enter_context(staged(with_context(pending, foods)))
+        for attempt in range(attempts):
+            if left_out.isEmpty():
+                break
+            call = F.lit(f"{receipts.name}-{attempt}")
+            requests = (
+                prompts.estimate_requests(left_out, template, batch_size)
+                .withColumn("fonte", F.lit(source))
+                .withColumn("resposta_id", surrogate_key(call, F.col("prompt")))
+                .repartition(parallel_calls or spark.sparkContext.defaultParallelism)
+            )
+            calls = ask(requests, model, receipts, attempts, backoff_seconds)
+            calls = scratch.enter_context(staged(calls))
+            replies = _store_replies(lake, calls)
+            failed = failed.unionByName(calls.filter(F.isnull("resposta")))
+            left_out = _unanswered(with_keys(left_out, _named_in(replies)), replies)
+            left_out = scratch.enter_context(staged(left_out))
+        unreached = with_keys(asked, _named_in(failed)).withColumn("motivo", F.lit(NO_REPLY))
+        given_up = left_out.withColumn("motivo", F.lit(LEFT_OUT)).unionByName(unreached)
+        given_up = given_up.withColumn("fonte", F.lit(source))
+        lake.replace_all({tables.FAILED_PROMPTS: failed, tables.UNESTIMATED_FOODS: given_up})
+    log.info("%d foods are left without an estimate", lake.read(tables.UNESTIMATED_FOODS).count())
     receipts.remove()
 
 
@@ -83,11 +117,17 @@ def store_estimates(lake: Lake, replies: DataFrame) -> DataFrame:
 
 
 def fill_foods(lake: Lake, replies: DataFrame, reviews: DataFrame) -> None:
-    """Fill the stored dimension, quarantining bad replies and whatever names an unknown food."""
+    """Fill the stored dimension, quarantining bad replies and whatever names an unknown food.
+
+    The estimates in force are shared with the stream and recorded first, so that neither job
+    replaces a newer estimate of the other.
+    """
     usable, foods = store_estimates(lake, replies), lake.read(tables.FOODS)
+    rivals = usable.unionByName(lake.table(tables.ESTIMATES_IN_FORCE).read_or_empty())
+    in_force = lake.materialize(tables.ESTIMATES_IN_FORCE, estimates.latest_estimates(rivals))
     lake.replace_all(
         {
-            tables.FOODS: estimates.apply_estimates(foods, usable, reviews),
+            tables.FOODS: estimates.apply_estimates(foods, in_force, reviews),
             tables.UNMATCHED_ESTIMATES: estimates.of_unknown_foods(usable, foods),
             tables.UNMATCHED_REVIEWS: estimates.of_unknown_foods(reviews, foods).distinct(),
         }

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from notelake.operators import facts, quality
 from notelake.operators.calendar import calendar_dimension
 from notelake.operators.foods import CONFLICT_KEY, FOOD_KEY, food_dimension, food_dlq, unit_counts
 from notelake.operators.labels import pivot_fixed
+from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.sources.stored import TableSpec
 
@@ -22,92 +25,108 @@ log = logging.getLogger(__name__)
 Bronze = Callable[[TableSpec], DataFrame]
 
 
-def extend_foods(lake: Lake, items: DataFrame) -> None:
-    """Append the foods that the dimension lacks. A stored food keeps its unit and nutrients."""
-    lake.table(tables.FOODS).append_new(food_dimension(unit_counts(items)), FOOD_KEY)
+def extend_foods(lake: Lake, items: DataFrame, summary: DataFrame | None = None) -> None:
+    """Append the foods that the dimension lacks. A stored food keeps its unit and nutrients.
+
+    Here and below, the `summary` of `facts.summarize_items` saves a scan of the items.
+    """
+    counts = unit_counts(items) if summary is None else facts.summarized_units(summary)
+    lake.table(tables.FOODS).append_new(food_dimension(counts), FOOD_KEY)
 
 
-def extend_food_dlq(lake: Lake, items: DataFrame) -> None:
+def extend_food_dlq(lake: Lake, items: DataFrame, summary: DataFrame | None = None) -> None:
     """Append the unit conflicts that have not been reported yet."""
-    lake.table(tables.FOOD_DLQ).append_new(food_dlq(unit_counts(items)), CONFLICT_KEY)
+    counts = unit_counts(items) if summary is None else facts.summarized_units(summary)
+    lake.table(tables.FOOD_DLQ).append_new(food_dlq(counts), CONFLICT_KEY)
 
 
-def store_diet_fact(lake: Lake, items: DataFrame, foods: DataFrame) -> None:
+def store_diet_fact(
+    lake: Lake, items: DataFrame, foods: DataFrame, summary: DataFrame | None = None
+) -> None:
     """Rebuild the diet fact, quarantining the items whose date gives no key."""
-    lake.replace_all(
-        {
-            tables.DIET_FACT: facts.diet_fact(items, foods),
-            tables.UNDATED_ITEMS: facts.unkeyed_items(items),
-        }
-    )
-
+    if summary is None:
+        counts, unkeyed = None, facts.unkeyed_items(items)
+    else:
+        counts, unkeyed = facts.summarized_units(summary), facts.summarized_unkeyed(summary)
+    fact = facts.diet_items(items, foods, counts)
+    lake.replace_all({tables.DIET_FACT: fact, tables.UNDATED_ITEMS: unkeyed})
 
-def _build_day_labels(lake: Lake, bronze: Bronze) -> None:
-    lake.table(tables.DAY_LABELS).replace(pivot_fixed(bronze(tables.LABELS)))
 
+class _Build(NamedTuple):
+    """One run of the job, with a method for each model."""
 
-def _build_silver_tasks(lake: Lake, bronze: Bronze) -> None:
-    lake.table(tables.SILVER_TASKS).replace(bronze(tables.TASKS))
+    lake: Lake
+    bronze: Bronze
+    summary: DataFrame | None
 
+    def day_labels(self) -> None:
+        self.lake.table(tables.DAY_LABELS).replace(pivot_fixed(self.bronze(tables.LABELS)))
 
-def _build_food_dlq(lake: Lake, bronze: Bronze) -> None:
-    extend_food_dlq(lake, bronze(tables.ITEMS))
+    def silver_tasks(self) -> None:
+        self.lake.table(tables.SILVER_TASKS).replace(self.bronze(tables.TASKS))
 
+    def food_dlq(self) -> None:
+        extend_food_dlq(self.lake, self.bronze(tables.ITEMS), self.summary)
 
-def _build_calendar(lake: Lake, bronze: Bronze) -> None:
-    lake.table(tables.CALENDAR).replace(calendar_dimension(lake.spark))
+    def calendar(self) -> None:
+        self.lake.table(tables.CALENDAR).replace(calendar_dimension(self.lake.spark))
 
+    def foods(self) -> None:
+        extend_foods(self.lake, self.bronze(tables.ITEMS), self.summary)
 
-def _build_foods(lake: Lake, bronze: Bronze) -> None:
-    extend_foods(lake, bronze(tables.ITEMS))
+    def gold_tasks(self) -> None:
+        self.lake.table(tables.GOLD_TASKS).replace(self.lake.read(tables.SILVER_TASKS))
 
+    def diet_fact(self) -> None:
+        foods = self.lake.read(tables.FOODS)
+        store_diet_fact(self.lake, self.bronze(tables.ITEMS), foods, self.summary)
+        self.lake.table(tables.FOODS_IN_FACTS).replace(foods)
 
-def _build_gold_tasks(lake: Lake, bronze: Bronze) -> None:
-    lake.table(tables.GOLD_TASKS).replace(lake.read(tables.SILVER_TASKS))
-
-
-def _build_diet_fact(lake: Lake, bronze: Bronze) -> None:
-    foods = lake.read(tables.FOODS)
-    store_diet_fact(lake, bronze(tables.ITEMS), foods)
-    lake.table(tables.FOODS_IN_FACTS).replace(foods)
-
-
-def _build_health_fact(lake: Lake, bronze: Bronze) -> None:
-    stored, foods = lake.read(tables.DIET_FACT), lake.read(tables.FOODS)
-    diet = facts.with_gym_sessions(stored, bronze(tables.ITEMS), foods)
-    lake.table(tables.HEALTH_FACT).replace(facts.health_fact(bronze(tables.HEALTH_DAYS), diet))
+    def health_fact(self) -> None:
+        days, diet = self.bronze(tables.HEALTH_DAYS), self.lake.table(tables.DIET_FACT)
+        self.lake.table(tables.HEALTH_FACT).replace(facts.health_fact(days, diet.read(hidden=True)))
 
 
 # A model reads only bronze and the models of earlier steps.
 STEPS = (
     {
-        tables.DAY_LABELS: _build_day_labels,
-        tables.SILVER_TASKS: _build_silver_tasks,
-        tables.FOOD_DLQ: _build_food_dlq,
-        tables.CALENDAR: _build_calendar,
-        tables.FOODS: _build_foods,
+        tables.DAY_LABELS: _Build.day_labels,
+        tables.SILVER_TASKS: _Build.silver_tasks,
+        tables.FOOD_DLQ: _Build.food_dlq,
+        tables.CALENDAR: _Build.calendar,
+        tables.FOODS: _Build.foods,
     },
-    {tables.GOLD_TASKS: _build_gold_tasks, tables.DIET_FACT: _build_diet_fact},
-    {tables.HEALTH_FACT: _build_health_fact},
+    {tables.GOLD_TASKS: _Build.gold_tasks, tables.DIET_FACT: _Build.diet_fact},
+    {tables.HEALTH_FACT: _Build.health_fact},
 )
 MODELS = tuple(spec for step in STEPS for spec in step)
+FROM_ITEMS = (tables.FOODS, tables.FOOD_DLQ, tables.DIET_FACT)
 
 
 def build_warehouse(
-    lake: Lake, models: Collection[TableSpec] = MODELS, bronze: Bronze | None = None
+    lake: Lake,
+    models: Collection[TableSpec] = MODELS,
+    bronze: Bronze | None = None,
+    summary: DataFrame | None = None,
 ) -> None:
     """Build the given models from the lake's own bronze tables, or from those of `bronze`.
 
-    A model that fails keeps its earlier table, and ends the run before any later step.
+    A model that fails keeps its earlier table, and ends the run before any later step. The models
+    that are made from the items share one `summary` of them.
     """
     unknown = [str(spec) for spec in models if spec not in MODELS]
     if unknown:
         raise ValueError(f"no such models: {', '.join(unknown)}")
-    for step in STEPS:
-        chosen = [spec for spec in step if spec in models]
-        side_by_side(lake.spark, *(partial(step[s], lake, bronze or lake.read) for s in chosen))
-        for spec in chosen:
-            log.info("built %s", spec)
+    bronze = bronze or lake.read
+    with ExitStack() as scratch:
+        if summary is None and sum(spec in models for spec in FROM_ITEMS) > 1:
+            summary = scratch.enter_context(staged(facts.summarize_items(bronze(tables.ITEMS))))
+        build = _Build(lake, bronze, summary)
+        for step in STEPS:
+            chosen = [spec for spec in step if spec in models]
+            side_by_side(lake.spark, *(partial(step[spec], build) for spec in chosen))
+            for spec in chosen:
+                log.info("built %s", spec)
 
 
 def model_summary(lake: Lake, models: Collection[TableSpec] = MODELS) -> DataFrame:
@@ -138,8 +157,8 @@ def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:
     months = diet_table.months_of(affected)
     if months:
         items, days = _in_months(items, months), _in_months(bronze(tables.HEALTH_DAYS), months)
-        diet_table.replace_months(months, facts.diet_fact(items, foods))
-        diet = facts.with_gym_sessions(diet_table.read_months(months), items, foods)
+        diet_table.replace_months(months, facts.diet_items(items, foods))
+        diet = diet_table.read_months(months, hidden=True)
         health_table.replace_months(months, facts.health_fact(days, diet))
         # Recorded last: after a stop these foods still look changed, and are restated again.
         lake.table(tables.FOODS_IN_FACTS).replace(foods)

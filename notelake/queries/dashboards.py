@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from notelake.operators import facts, food_sets
-from notelake.queries.derived import diet_items, health_days, health_fact
+from notelake.queries.derived import diet_items, diet_items_on, health_days, health_fact
 from notelake.reports import diet, goals, population, routine, weight
 from notelake.sources.inputs import Inputs
 
@@ -24,8 +24,7 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diet_detail(spark: SparkSession, data_dir: str, days: Sequence[int] = DETAIL_DAYS) -> DataFrame:
     """The items of the chosen days with their food names and nutrients, newest first."""
-    items, foods = map(Inputs(spark, data_dir).read, ("notas_nutricao_enriquecida", "d_alimento"))
-    return diet.diet_detail(items, foods, days)
+    return diet.diet_detail(diet_items_on(Inputs(spark, data_dir), days))
 
 
 def latest_meals(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFrame:

@@ -3,7 +3,10 @@
 A report on such a plan computes only the columns and rows that it needs.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.operators import facts
@@ -18,9 +21,25 @@ def health_days(inputs: Inputs) -> DataFrame:
 
 
 def diet_items(inputs: Inputs) -> DataFrame:
+    if fact := inputs.stored(tables.DIET_FACT.name):
+        return fact.read(hidden=True)
     return facts.diet_items(inputs.read("notas_nutricao_enriquecida"), inputs.read("d_alimento"))
 
 
+def diet_items_on(inputs: Inputs, days: Sequence[int]) -> DataFrame:
+    """The `diet_items` of some yyyyMMdd days, reading as little else as the layout allows."""
+
+    def is_wanted(day: Column) -> Column:
+        return day.isin(list(days))
+
+    if fact := inputs.stored(tables.DIET_FACT.name):
+        keys = F.explode(F.lit(list(days)).cast("array<long>")).alias("data_referencia")
+        months = fact.months_of(inputs.spark.range(1).select(keys))
+        return fact.read_months(months, hidden=True).filter(is_wanted(F.col("data_referencia")))
+    items = facts.on_days(inputs.read("notas_nutricao_enriquecida"), is_wanted)
+    return facts.diet_items(items, inputs.read("d_alimento"))
+
+
 def health_fact(inputs: Inputs) -> DataFrame:
     if inputs.has(tables.HEALTH_FACT.name):
         return inputs.read(tables.HEALTH_FACT.name)

@@ -30,10 +30,11 @@ def _append_to_delivered(spark: SparkSession, data_dir: str, model: TableSpec) -
 
 def register_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six bronze tables, name them in the catalog, and count their rows and nulls."""
-    lake, inputs = Lake.scratch(spark, catalog=True), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     delivered = {s: inputs.read(s.name) for s in tables.BRONZE if s != tables.HEALTH_DAYS}
-    lake.replace_all({**delivered, tables.HEALTH_DAYS: derived.health_days(inputs)})
-    return bronze.register_bronze(lake)
+    with Lake.named_scratch(spark) as lake:
+        lake.replace_all({**delivered, tables.HEALTH_DAYS: derived.health_days(inputs)})
+        return bronze.register_bronze(lake)
 
 
 def silver_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +89,16 @@ def health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight models as named tables, and count the rows of each."""
-    lake, inputs = Lake.scratch(spark, catalog=True), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     labels, profiles = inputs.read_checked("notas_atributos"), inputs.read_checked("perfis")
-    side_by_side(
-        spark,
-        lambda: cycle.adopt_tables(lake, inputs),
-        lambda: enrich.store_health_days(lake, labels, profiles, other_labels=()),
-    )
-    warehouse.build_warehouse(lake, bronze=_delivered_bronze(lake, inputs))
-    return warehouse.model_summary(lake)
+    with Lake.named_scratch(spark) as lake:
+        side_by_side(
+            spark,
+            lambda: cycle.adopt_tables(lake, inputs),
+            lambda: enrich.store_health_days(lake, labels, profiles, other_labels=()),
+        )
+        warehouse.build_warehouse(lake, bronze=_delivered_bronze(lake, inputs))
+        return warehouse.model_summary(lake)
 
 
 def restate_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,6 @@ def restate_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notes_to_health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle on the raw notes, and return each owner's daily energy balance."""
-    lake = Lake.scratch(spark, catalog=True)
-    cycle.run_cycle(lake, Inputs(spark, data_dir))
-    return lake.read(tables.HEALTH_FACT)
+    with Lake.named_scratch(spark) as lake:
+        cycle.run_cycle(lake, Inputs(spark, data_dir))
+        return lake.read(tables.HEALTH_FACT)

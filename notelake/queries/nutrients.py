@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.operators import estimates, prompts, similar_foods
+from notelake.operators.foods import IDENTITY
 from notelake.operators.model_calls import Model, context_model
 from notelake.plans import nutrients
 from notelake.reports import curation
@@ -31,17 +32,19 @@ def estimate_nutrients_with_model(
 ) -> DataFrame:
     """Ask a model about the pending foods, and show each with what the stored replies say of it.
 
-    Without a `model`, the offline one answers from the similar foods in each prompt.
+    A food without an estimate has the `motivo` for which it was quarantined. Without a `model`, the
+    offline one answers from the similar foods in each prompt; nothing lasting is stored here.
     """
     lake, foods = Lake.scratch(spark), Inputs(spark, data_dir).read("d_alimento")
     nutrients.request_estimates(lake, foods, model or context_model(), source)
     replies = lake.table(tables.REPLIES).read_or_empty()
-    asked = replies.select(F.explode("alimentos").alias("nome_alimento"), "resposta_id", "fonte")
     answers = estimates.latest_estimates(estimates.accepted(estimates.load_estimates(replies)))
+    reasons = lake.read(tables.UNESTIMATED_FOODS).select("nome_alimento", "motivo")
     return (
         prompts.pending_foods(foods)
-        .join(asked, "nome_alimento", "left")
-        .join(answers.select("id_alimento", *estimates.VALUES), "id_alimento", "left")
+        .join(answers, "id_alimento", "left")
+        .join(reasons, "nome_alimento", "left")
+        .select(*IDENTITY, "resposta_id", "fonte", *estimates.VALUES, "motivo")
     )
 
 

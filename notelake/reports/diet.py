@@ -1,19 +1,16 @@
 """What was eaten and burnt. `diet` is always the result of `facts.diet_items`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.columns import with_required
 from notelake.functions.dates import calendar_day, month_key, week_start
 from notelake.functions.numbers import round_measure
-from notelake.operators.facts import activity_hours, diet_items, exercise_calories, on_days
+from notelake.operators.facts import activity_hours, exercise_calories
 from notelake.operators.labels import dated
 from notelake.operators.meals import filter_done
 from notelake.operators.ranking import first_per_group, first_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY, NUTRIENTS
-from notelake.scratch import stage
 
 
 def _nutrient_sums() -> list[Column]:
@@ -38,16 +35,11 @@ def daily_macros(diet: DataFrame) -> DataFrame:
     )
 
 
-def diet_detail(items: DataFrame, foods: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The items of the given yyyyMMdd days with their food names and nutrients, newest first."""
-    # The lookup and the sort each read their input repeatedly, so the days are picked out once.
-    chosen = stage(on_days(items, lambda day: day.isin(list(days))))
+def diet_detail(diet: DataFrame) -> DataFrame:
+    """The items with their food names and nutrients, newest first."""
+    listed = diet.select(*DAY_KEY, "id_alimento", "nome_alimento", "quantidade", *NUTRIENTS)
     # Sorting by the day alone would put each day into a single range partition.
-    return (
-        diet_items(chosen, foods)
-        .select(*DAY_KEY, "id_alimento", "nome_alimento", "quantidade", *NUTRIENTS)
-        .orderBy(F.desc("data_referencia"), "owner_id", "id_alimento", "quantidade")
-    )
+    return listed.orderBy(F.desc("data_referencia"), "owner_id", "id_alimento", "quantidade")
 
 
 def latest_meals(meals: DataFrame, count: int = 1000) -> DataFrame:

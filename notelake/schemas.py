@@ -87,7 +87,6 @@ HEALTH_DAYS = _schema(
     caloria_basal=DOUBLE,
 )
 DAY_LABELS = _schema(owner_id=LONG, data_referencia=STRING, peso=STRING, satisfacao=STRING)
-LABEL_CELLS = _schema(owner_id=LONG, data_referencia=STRING, tipo=STRING, valor=STRING)
 
 # The star schema.
 FOODS = _schema(
@@ -127,6 +126,7 @@ DIET_FACT = _schema(
     quantidade=DOUBLE,
     **dict.fromkeys(NUTRIENTS, DOUBLE),
 )
+MATCHED_FOOD = _schema(nome_alimento=STRING, categoria_alimento=STRING)
 HEALTH_FACT = _schema(
     owner_id=LONG,
     data_referencia=LONG,
@@ -156,6 +156,7 @@ MODEL_CALLS = _schema(
     tentativas=LONG,
 )
 TRACED_REPLIES = StructType([*REPLIES, MODEL_CALLS["alimentos"], MODEL_CALLS["tentativas"]])
+UNESTIMATED_FOODS = _schema(id_alimento=LONG, nome_alimento=STRING, fonte=STRING, motivo=STRING)
 ESTIMATES = _schema(
     resposta_id=LONG,
     posicao=LONG,

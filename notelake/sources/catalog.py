@@ -3,6 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# The comment by which the lake tells its own views from other people's.
+OWN_VIEW = "The current rows of a notelake table"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -12,20 +15,39 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
 
+def drop_database(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """A table that owns its files is refused, because dropping it would delete them."""
+    if not spark.catalog.tableExists(name):
+        return None
+    table = spark.catalog.getTable(name)
+    if table.tableType != "EXTERNAL" and (table.tableType, table.description) != ("VIEW", OWN_VIEW):
+        raise ValueError(f"{name} exists and is not an external table")
+    return table.tableType
+
+
 def register_external(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
     """Make `name` an external table over `location`; dropping it leaves the files.
 
-    An existing table is repointed in one step unless its columns changed. A table that owns its
-    files is refused, because dropping it would delete them.
+    An existing table is repointed in one step unless its columns changed.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
+    kind = _kind(spark, name)
+    if kind == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        return
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
         f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
     )
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make `name` a view, in the place of any external table."""
+    if _kind(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(OWN_VIEW)} AS {query}")

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from notelake import schemas, tables
 from notelake.sources.folders import Folder
 from notelake.sources.lake import Lake
+from notelake.sources.stored import StoredTable
 
 INPUT_SCHEMAS = {
     "notas": schemas.NOTES,
@@ -29,6 +30,7 @@ STORED_INPUTS = {
         tables.FOODS,
         tables.FOOD_DLQ,
         tables.REPLIES,
+        tables.DIET_FACT,
         tables.HEALTH_FACT,
     )
 }
@@ -73,8 +75,12 @@ class Inputs:
         stored = self._lake.read(STORED_INPUTS[name])
         return stored.select(*INPUT_SCHEMAS.get(name, stored.schema).names)
 
-    def location(self, name: str) -> str:
-        """The path, or path pattern, of the table's files."""
+    def stored(self, name: str) -> StoredTable | None:
+        """The lake's table of this name, if the folder is a lake that has it."""
+        return self._lake.table(STORED_INPUTS[name]) if self._is_stored(name) else None
+
+    def location(self, name: str) -> str | None:
+        """The path, or path pattern, of files that hold exactly the table's rows, if any do."""
         if self._is_delivered(name):
             return self._path(name)
         return self._lake.table(STORED_INPUTS[name]).location()

@@ -1,14 +1,15 @@
 """The output location of all jobs: one folder per layer, one folder per table."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from notelake.concurrency import side_by_side
 from notelake.scratch import scratch_folder
-from notelake.sources.catalog import create_database
+from notelake.sources.catalog import create_database, drop_database
 from notelake.sources.folders import Folder
 from notelake.sources.stored import StoredTable, TableSpec
 
@@ -33,14 +34,26 @@ class Lake:
         if catalog_prefix is not None:
             if not re.fullmatch(r"\w*", catalog_prefix, re.ASCII):
                 raise ValueError(f"{catalog_prefix!r} can't be part of a database name")
+            # Dropping a database deletes its folder, so that must not be where the tables are.
             for layer in CATALOG_LAYERS:
-                create_database(spark, catalog_prefix + layer, f"{self.root}/{layer}")
+                create_database(spark, catalog_prefix + layer, f"{self.root}/catalog/{layer}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, *, catalog: bool = False) -> "Lake":
-        """An empty lake in shared scratch space, whose catalog names clash with no other."""
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """An empty lake in shared scratch space, without catalog names."""
+        return cls(spark, scratch_folder(spark).path, catalog_prefix=None)
+
+    @classmethod
+    @contextmanager
+    def named_scratch(cls, spark: SparkSession) -> Iterator["Lake"]:
+        """Like `scratch`, with catalog names that clash with no other and go when the block ends."""
         folder = scratch_folder(spark)
-        return cls(spark, folder.path, folder.name.replace("-", "_") + "_" if catalog else None)
+        prefix = folder.name.replace("-", "_") + "_"
+        try:
+            yield cls(spark, folder.path, prefix)
+        finally:
+            for layer in CATALOG_LAYERS:
+                drop_database(spark, prefix + layer)
 
     def table(self, spec: TableSpec) -> StoredTable:
         path = f"{self.root}/{spec.layer}/{spec.name}"
@@ -62,6 +75,10 @@ class Lake:
         writes = (partial(self.table(spec).replace, rows) for spec, rows in contents.items())
         side_by_side(self.spark, *writes)
 
+    def compact(self, specs: Iterable[TableSpec]) -> list[TableSpec]:
+        """Rewrite those of the tables that merges have added to, and return them."""
+        return [spec for spec in specs if self.table(spec).compact()]
+
     def release_superseded(self) -> None:
         """Free what this run has written and since replaced; streams do so after each batch."""
         for table in list(self._tables.values()):

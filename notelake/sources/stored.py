@@ -4,12 +4,15 @@ Overwriting a Parquet folder deletes it first, so a stop in between loses the ta
 can't write to the folder it reads. Here every write goes to a new folder instead, and a small
 numbered file, created last, lists the folders that make up the table::
 
-    gold/d_alimento/v1-9f2c.../part-*.parquet
-    gold/d_alimento/v2-41ab.../part-*.parquet
+    gold/d_alimento/v1-9f2c.../rows/part-*.parquet
+    gold/d_alimento/v2-41ab.../rows/part-*.parquet
     gold/d_alimento/_published/0000000002
 
 Readers therefore see the old table or the new one, never a mixture. A table has one writer at a
 time.
+
+A merge is an append too: its rows, and under `replaced` the keys whose earlier rows they replace.
+Reading leaves those out with an anti join, until `compact` rewrites the table without them.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,15 +21,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from notelake import schemas
+from notelake.concurrency import side_by_side
 from notelake.operators import merge
 from notelake.scratch import staged
-from notelake.sources.catalog import register_external
+from notelake.sources.catalog import register_external, register_view
 from notelake.sources.folders import Folder, OwnFolder
 
-MONTH = "month"
+MONTH, VERSION = "month", "_version"
+ROWS, REPLACED = "rows", "replaced"
 # Every append adds a folder; beyond this many, the appended ones are rewritten as one.
 MAX_APPENDED_FOLDERS = 32
 
@@ -36,13 +41,16 @@ class TableSpec:
     """What a table is called, what it holds and how it is laid out.
 
     Without a `schema`, the columns are whatever was written. With `month`, an expression for a
-    row's yyyyMM, each month has a folder and a merge rewrites only the months that it touches.
+    row's yyyyMM, each month has a folder that can be read or replaced alone. Merges go by `key`.
+    `hidden` columns are stored beside the declared ones, and are read only on request.
     """
 
     layer: str
     name: str
     schema: StructType | None = None
     month: Callable[[], Column] | None = None
+    key: tuple[str, ...] = ()
+    hidden: tuple[StructField, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -66,23 +74,27 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def read(self) -> DataFrame:
+    def read(self, *, hidden: bool = False) -> DataFrame:
         """The table as it is now. The result keeps showing this version after later writes."""
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"{self.spec} has not been written to {self.path}")
-        return self._scan(current.folders)
+        return self._rows(current.folders, hidden=hidden)
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, with no rows of the declared schema before the first write."""
-        return self._scan(self._current().folders)
+        return self._rows(self._current().folders)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the given keys, opening only the months of those keys."""
-        return merge.with_keys(self._scan(self._folders_of(keys, self._current())), keys)
+        """The rows that match some row of `keys`. Whole keys open only their own months."""
+        folders = self._current().folders
+        if folders and self.spec.month and set(keys.columns) == set(self.spec.key):
+            folders = _in_months(folders, self.months_of(keys)) + _of_keys(folders)
+        return self._rows(folders, keys)
 
-    def read_months(self, months: Sequence[int]) -> DataFrame:
-        return self._scan(_in_months(self._current().folders, months))
+    def read_months(self, months: Sequence[int], *, hidden: bool = False) -> DataFrame:
+        folders = self._current().folders
+        return self._rows(_in_months(folders, months) + _of_keys(folders), hidden=hidden)
 
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months in which this table would store the rows. There are a century's at most."""
@@ -103,22 +115,17 @@ class StoredTable:
         """Add the rows whose keys are not stored yet, so that repeating it adds nothing."""
         current = self._current()
         if current.folders:
-            rows = merge.without_keys(rows, self._scan(current.folders).select(*keys))
-        keep = current.folders
-        if len({_top(folder) for folder in keep}) > MAX_APPENDED_FOLDERS:
-            keep = [folder for folder in keep if _top(folder) == _top(keep[0])]
-            appended = self._scan(current.folders[len(keep) :])
-            rows = appended.unionByName(rows.select(*appended.columns))
-        self._write(rows, current, keep, skip_empty=True)
+            rows = merge.without_keys(rows, self._rows(current.folders).select(*keys))
+        self._append(rows, current)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete all rows that have one of the given keys and put `rows` in their place."""
+        """Put `rows` in the place of all rows with one of the keys, writing only these two."""
         current = self._current()
-        touched = self._folders_of(keys, current)
-        if touched:
-            survivors = merge.without_keys(self._scan(touched), keys)
-            rows = survivors.unionByName(rows.select(*survivors.columns))
-        self._write(rows, current, keep=[f for f in current.folders if f not in touched])
+        self._append(rows, current, keys.select(*self.spec.key) if current.folders else None)
+
+    def compact(self) -> bool:
+        """Rewrite a table that merges have added to, and tell whether there was need."""
+        return bool(_of_keys(self._current().folders)) and self.replace(self.read(hidden=True))
 
     def replace_months(self, months: Sequence[int], rows: DataFrame) -> None:
         """Delete the given months and put `rows` in their place."""
@@ -134,16 +141,34 @@ class StoredTable:
                 merge.require_unambiguous(target, changes, keys)
                 self.replace(merge.upsert(target, changes, keys))
 
-    def location(self) -> str:
-        """The folder that has the table below it; after appends and merges, a path pattern."""
-        number, folders = self._current()
-        if all(folder.startswith(f"v{number}-") for folder in folders):
-            return f"{self.path}/{_top(folders[0])}"
-        return self.path + "/{" + ",".join(folders) + "}"
+    def location(self) -> str | None:
+        """A path or path pattern of exactly the table's rows; none while some are replaced."""
+        current = self._current()
+        if _of_keys(current.folders):
+            return None
+        if all(folder.startswith(f"v{current.number}-") for folder in current.folders):
+            return f"{self.path}/{_top(current.folders[0])}"
+        return self._pattern(current.folders)
 
     def register(self) -> None:
-        """Point the catalog name at the current version, as an external table."""
-        register_external(self.spark, self.catalog_name, self.location(), self.read().schema)
+        """Point the catalog name at the current version: an external table, or a view of two."""
+        name, folders = self.catalog_name, self._current().folders
+        if location := self.location():
+            schema = self.spec.schema or self.read().schema
+            register_external(self.spark, name, location, schema)
+            return
+        for suffix, part, columns in (
+            (ROWS, _of_rows(folders), self.spec.schema.names),
+            (REPLACED, _of_keys(folders), self.spec.key),
+        ):
+            location, schema = self._pattern(part), self._dated(columns)
+            register_external(self.spark, f"{name}_{suffix}", location, schema)
+        register_view(
+            self.spark,
+            name,
+            f"SELECT * EXCEPT ({VERSION}) FROM {name}_{ROWS} AS stored "
+            f"LEFT ANTI JOIN {name}_{REPLACED} AS later ON {self._is_replaced()}",
+        )
 
     def superseded(self) -> list[str]:
         """The data folders that neither the current version nor the one before it uses."""
@@ -174,51 +199,104 @@ class StoredTable:
                 stride //= 2
         return self._version(number)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self.spec.schema
+    def _pattern(self, folders: list[str]) -> str:
+        return self.path + "/{" + ",".join(folders) + "}"
+
+    def _dated(self, columns: Sequence[str], *more: StructField) -> StructType:
+        """These columns with the number of the version that wrote them."""
+        fields = [self.spec.schema[name] for name in columns]
+        return StructType([*fields, *more, StructField(VERSION, LongType())])
+
+    def _is_replaced(self) -> str:
+        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
+        return f"{same_key} AND zeroifnull(stored.{VERSION}) < later.{VERSION}"
+
+    def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
         if not folders:
             return schemas.empty(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _folders_of(self, keys: DataFrame, version: _Version) -> list[str]:
-        if not self.spec.month or not version.folders:
-            return version.folders
-        return _in_months(version.folders, self.months_of(keys))
+    def _rows(
+        self, folders: list[str], keys: DataFrame | None = None, hidden: bool = False
+    ) -> DataFrame:
+        schema, more = self.spec.schema, self.spec.hidden if hidden else ()
+        if replaced := _of_keys(folders):
+            schema = self._dated(schema.names, *more)
+        elif more:
+            schema = StructType([*schema, *more])
+        rows = self._scan(_of_rows(folders), schema)
+        if keys is not None:
+            rows = merge.with_keys(rows, keys)
+        if replaced:
+            later = self._scan(replaced, self._dated(self.spec.key)).alias("later")
+            rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "left_anti")
+            return rows.drop(VERSION)
+        return rows
+
+    def _append(self, rows: DataFrame, base: _Version, replaced: DataFrame | None = None) -> None:
+        if len({_top(folder) for folder in base.folders}) > MAX_APPENDED_FOLDERS:
+            first = [folder for folder in base.folders if _top(folder) == _top(base.folders[0])]
+            appended, keys = base.folders[len(first) :], None
+            if _of_keys(appended):
+                keys = self._scan(_of_keys(appended), None).drop(VERSION).distinct()
+            self._write(self._rows(appended, hidden=True), base, first, replaced=keys)
+            base = self._current()
+        self._write(rows, base, base.folders, skip_empty=True, replaced=replaced)
 
     def _write(
-        self, rows: DataFrame, base: _Version, keep: list[str], skip_empty: bool = False
+        self,
+        rows: DataFrame,
+        base: _Version,
+        keep: list[str],
+        skip_empty: bool = False,
+        replaced: DataFrame | None = None,
     ) -> bool:
-        """Publish the version after `base`, made of the folders in `keep` and of `rows`."""
-        target = OwnFolder(self.spark, self.path, f"v{base.number + 1}")
+        """Publish the version after `base`: the folders in `keep`, `rows` and the keys replaced."""
+        number = base.number + 1
+        target = OwnFolder(self.spark, self.path, f"v{number}")
+        writes = [lambda: self._write_rows(rows, target, number)]
+        if replaced is not None:
+            writes.append(lambda: self._write_keys(replaced, target, number))
         try:
-            added = self._write_files(rows, target)
+            added = sum(side_by_side(self.spark, *writes), [])
         except Exception:
             target.remove()
             raise
-        if skip_empty and base.number and self._scan(added).isEmpty():
+        if skip_empty and base.number and self._scan(added, self._dated(())).isEmpty():
             target.remove()
             published = False
         else:
             # A monthly table lists a folder without months only while it has no rows at all.
-            folders = [f for f in keep + added if "/" in f or not self.spec.month] or [target.name]
-            self._published.create_text(_list_name(base.number + 1), "\n".join(folders))
+            folders = [f for f in keep + added if not (self.spec.month and f.endswith(f"/{ROWS}"))]
+            folders = folders if _of_rows(folders) else added[:1]
+            self._published.create_text(_list_name(number), "\n".join(folders))
             self._written.append(target)
             published = True
         if self.catalog_name:
             self.register()
         return published
 
-    def _write_files(self, rows: DataFrame, target: OwnFolder) -> list[str]:
+    def _write_rows(self, rows: DataFrame, target: OwnFolder, number: int) -> list[str]:
         if self.spec.schema:
-            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema))
+            fields = (*self.spec.schema, *self.spec.hidden)
+            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        if self.spec.key:
+            rows = rows.withColumn(VERSION, F.lit(number).cast("long"))
+        folder = Folder(self.spark, f"{target.path}/{ROWS}")
         if not self.spec.month:
-            rows.write.parquet(target.path)
-            return [target.name]
+            rows.write.parquet(folder.path)
+            return [f"{target.name}/{ROWS}"]
         # Rebalancing gathers a month into few files, yet splits a large month over many tasks.
         by_month = rows.withColumn(MONTH, self.spec.month()).hint("rebalance", MONTH)
-        by_month.write.partitionBy(MONTH).parquet(target.path)
-        return [f"{target.name}/{month}" for month in target.names()]
+        by_month.write.partitionBy(MONTH).parquet(folder.path)
+        months = [f"{target.name}/{ROWS}/{month}" for month in folder.names()]
+        return months or [f"{target.name}/{ROWS}"]
+
+    def _write_keys(self, keys: DataFrame, target: OwnFolder, number: int) -> list[str]:
+        dated = keys.withColumn(VERSION, F.lit(number)).to(self._dated(self.spec.key))
+        dated.write.parquet(f"{target.path}/{REPLACED}")
+        return [f"{target.name}/{REPLACED}"]
 
 
 def _list_name(number: int) -> str:
@@ -229,6 +307,14 @@ def _top(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def _of_keys(folders: list[str]) -> list[str]:
+    return [folder for folder in folders if folder.endswith(f"/{REPLACED}")]
+
+
+def _of_rows(folders: list[str]) -> list[str]:
+    return [folder for folder in folders if not folder.endswith(f"/{REPLACED}")]
+
+
 def _in_months(folders: list[str], months: Sequence[int]) -> list[str]:
     endings = tuple(f"/{MONTH}={month}" for month in months)
     return [folder for folder in folders if folder.endswith(endings)]

@@ -35,8 +35,8 @@ def stream_unit_conflicts(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with staged(batch, lake.spark) as changed:
-            counts.replace_keys(changed.select("alimento", "unidade"), changed)
-            foods = changed.select("alimento")
+            counts.replace_keys(changed, changed)
+            foods = changed.select("alimento").distinct()
             ranked = alternative_units(counts.read_keys(foods))
             conflicts.replace_keys(foods.toDF("nome_alimento"), ranked)
 
@@ -48,22 +48,28 @@ def stream_apply_estimates(
 ) -> StreamingQuery:
     """Fill the dimension from model replies, sparing reviewed foods and quarantining bad replies.
 
-    The estimate in force is remembered per food, so an older one that arrives later loses to it.
+    The estimate in force is remembered per food, by the batch job too, so an older one that arrives
+    later loses to it.
     """
     foods, in_force = lake.table(tables.FOODS), lake.table(tables.ESTIMATES_IN_FORCE)
     quarantine = lake.table(tables.REJECTED_ESTIMATES)
 
+    def apply(arrived: DataFrame) -> None:
+        rivals = arrived.unionByName(in_force.read_keys(arrived.select("id_alimento")))
+        with staged(estimates.latest_estimates(rivals)) as newest:
+            in_force.replace_keys(newest, newest)
+            named = foods.read_keys(newest.select("id_alimento"))
+            foods.replace_keys(newest, estimates.fill_from_estimates(named, newest))
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         with staged(estimates.load_estimates(batch), lake.spark) as loaded:
-            arrived, rejected = estimates.accepted(loaded), estimates.rejected(loaded)
-            writes = [lambda: quarantine.append_new(rejected, ["resposta_id", "posicao"])]
-            if not arrived.isEmpty():
-                ids = arrived.select("id_alimento")
-                rivals = arrived.unionByName(in_force.read_keys(ids))
-                writes += [
-                    lambda: foods.replace(estimates.fill_from_estimates(foods.read(), rivals)),
-                    lambda: in_force.replace_keys(ids, estimates.latest_estimates(rivals)),
-                ]
-            side_by_side(lake.spark, *writes)
+            rejected = estimates.rejected(loaded)
+            side_by_side(
+                lake.spark,
+                lambda: apply(estimates.accepted(loaded)),
+                lambda: quarantine.append_new(rejected, ["resposta_id", "posicao"]),
+            )
 
+    if not foods.exists():
+        raise FileNotFoundError(f"{tables.FOODS} has not been written to {foods.path}")
     return start_stream(lake, "apply_estimates", replies, apply_batch, interval)

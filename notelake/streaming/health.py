@@ -9,22 +9,21 @@ from notelake.concurrency import side_by_side
 from notelake.functions.dates import key_date
 from notelake.operators.health import derive_health
 from notelake.operators.labels import dated, pivot_fixed, undated
-from notelake.operators.merge import with_keys
-from notelake.schemas import DAY_KEY, NOTE_KEY
+from notelake.schemas import NOTE_KEY
 from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import start_stream
 
 
 def _revised_days(stored: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The health days that new labels add or change.
+    """The health days that new labels add or change, given the stored days of their owners.
 
     Stored days keep their weight as it was written, so the series of the batch's owners can be
     filled anew without the labels of earlier batches. Taking the greatest text of a day gives the
     same in any order and any number of times.
     """
     whole_row = F.struct(*stored.columns)
-    history = with_keys(stored, labels.select("owner_id")).select(
+    history = stored.select(
         "owner_id",
         key_date(F.col("data_referencia").cast("long")).alias("data"),
         F.col("peso_anotado").alias("peso"),
@@ -50,8 +49,9 @@ def stream_health_days(
     table, quarantine = lake.table(tables.LIVE_HEALTH_DAYS), lake.table(tables.UNDATED_LABELS)
 
     def revise(batch: DataFrame) -> None:
-        with staged(_revised_days(table.read_or_empty(), batch, profiles), lake.spark) as days:
-            table.replace_keys(days.select(*DAY_KEY), days)
+        stored = table.read_keys(batch.select("owner_id"))
+        with staged(_revised_days(stored, batch, profiles), lake.spark) as days:
+            table.replace_keys(days, days)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         side_by_side(

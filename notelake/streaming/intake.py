@@ -35,13 +35,14 @@ def daily_intake(items: DataFrame, foods: DataFrame) -> DataFrame:
 
 
 def _added_up(stored: DataFrame, additions: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of the days that a batch adds to, but for days that already include it."""
+    """The new totals of the days that a batch adds to. A repeated batch adds nothing."""
     measures = [name for name in additions.columns if name not in INTAKE_KEY]
     so_far = stored.select(*INTAKE_KEY, F.struct(*measures, "ultimo_lote").alias("so_far"))
+    is_repeated = F.col("so_far.ultimo_lote") == batch_id
+    added = {m: F.when(is_repeated, 0).otherwise(F.col(m)) for m in measures}
     return (
         additions.join(so_far, INTAKE_KEY, "left")
-        .filter(~F.col("so_far.ultimo_lote").eqNullSafe(batch_id))
-        .withColumns({m: F.col(m) + F.zeroifnull(F.col("so_far")[m]) for m in measures})
+        .withColumns({m: added[m] + F.zeroifnull(F.col("so_far")[m]) for m in measures})
         .withColumn("ultimo_lote", F.lit(batch_id))
     )
 
@@ -58,8 +59,8 @@ def stream_daily_intake(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, lake.spark) as items, staged(daily_intake(items, foods)) as additions:
-            totals = _added_up(table.read_months(table.months_of(additions)), additions, batch_id)
-            table.replace_keys(totals.select(*INTAKE_KEY), totals)
+            stored = table.read_keys(additions.select(*INTAKE_KEY))
+            table.replace_keys(additions, _added_up(stored, additions, batch_id))
 
     new_lines = dated(filter_done(meals)).dropDuplicates([*NOTE_KEY, "ordem"])
     return start_stream(lake, "daily_intake", enrich_meals(new_lines), apply_batch, interval)

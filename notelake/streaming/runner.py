@@ -39,11 +39,12 @@ def replay(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:
     """An input table as a stream of about `batches` batches, or more if it has very many files.
 
     This is how a stream's tables are filled from history. The table is read where it lies. But a
-    file is the least that a batch can hold, so one with too few files is copied into smaller ones.
+    file is the least that a batch can hold, so one with too few files is copied into smaller ones,
+    and so is one whose files still hold replaced rows.
     """
     rows, location = inputs.read(name), inputs.location(name)
-    files = len(rows.inputFiles())
-    if files < batches:
+    files = len(rows._jdf.inputFiles())
+    if files < batches or not location:
         location = f"{scratch_folder(inputs.spark).path}/landing"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(location)
         files = len(Folder(inputs.spark, location).names())

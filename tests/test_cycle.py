@@ -47,8 +47,8 @@ def test_one_person_s_folder_to_a_calorie_balance_on_the_command_line(spark, tmp
     rice = spark.table("cli_gold.d_alimento").filter("nome_alimento = 'arroz'").first()
     review = (1, rice.id_alimento, utc(2026, 7, 3), "cereal", "Baixo", 3, 0, 28, 130)
     inputs = write_inputs(tmp_path / "inputs", revisoes_alimento=[review])
-    commands = [["estimate"], ["fill"], ["fill", "--inputs", inputs], ["restate"], ["register"]]
-    for command in commands:
+    filling = [["estimate", "--offline"], ["fill"], ["fill", "--inputs", inputs]]
+    for command in [*filling, ["restate"], ["register"]]:
         assert cli.main([*command, *lake]) == 0
     assert rows_of(spark.table("cli_gold.f_saude"), *balance) == [(2178.0, 260.0, 1.5)]
 
@@ -65,6 +65,11 @@ def test_a_job_without_an_output_location_is_refused():
         cli.main(["ingest", "--inputs", "anywhere"])
 
 
+def test_estimates_are_never_made_up_unasked():
+    with pytest.raises(SystemExit):
+        cli.main(["estimate", "--lake", "anywhere"])
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
     lake = ["--lake", str(tmp_path / "lake"), "--catalog-prefix", "missing_"]
     assert cli.main(["ingest", *lake]) == 2
@@ -94,3 +99,6 @@ def test_a_stream_carries_on_from_batch_runs_and_takes_files_however_old(spark,
         assert cli.main(["stream", "ingest_notes", *options, "--landing", str(landing)]) == 0
     labels = spark.table("mixed_bronze.raw_notas_atributos").select("nome_arquivo", "valor")
     assert_rows(labels, [("a.md", "81"), ("b.md", "70"), ("c.md", "60")])
+    assert cli.main(["compact", *options]) == 0
+    assert lake.table(tables.LABELS).location()
+    assert_rows(lake.read(tables.LABELS).select("nome_arquivo", "valor"), labels)

@@ -11,11 +11,21 @@ from notelake.operators import estimates, model_calls, prompts
 from notelake.plans import nutrients
 from notelake.queries import nutrients as entry_points
 from notelake.sources.folders import Folder
+from notelake.streaming.foods import stream_apply_estimates
+from notelake.streaming.runner import read_landing
 from tests.odd_tables import estimate
 from tests.support import assert_rows, failing_write, frame, rows_of, utc, write_inputs
 
 GOOD = json.dumps(estimate(1))
+DEEP = "[" * 20_000 + "]" * 20_000
 VERDICTS = {
+    f'[{GOOD}, {GOOD[:-1]}, "nota": 1, "nota": "]"}}]': ["aceita", "aceita"],
+    f'[{GOOD}, {GOOD[:-1]}, "a": {"9" * 9000}, "b": {DEEP}}}]': ["aceita", "aceita"],
+    f"[{GOOD}, {GOOD.replace('140', '9' * 1200)}]": ["aceita", "elemento_invalido"],
+    f"[{GOOD}, {DEEP}, {GOOD.replace('140', '1.0')}]": ["aceita", *["elemento_invalido"] * 2],
+    f"[{GOOD}, {DEEP.replace('[]', '[,]')}]": ["resposta_invalida"],
+    f"[{GOOD}, {DEEP[:-1]}]": ["resposta_invalida"],
+    json.dumps([estimate(1), *range(300)]): ["aceita", *["elemento_invalido"] * 300],
     f" \n[{GOOD}]\n": ["aceita"],
     json.dumps([estimate(-(2**63), caloria=-400, nota={"a": None})]): ["aceita"],
     f"[null, {GOOD}, {json.dumps(GOOD)}]": ["elemento_invalido", "aceita", "elemento_invalido"],
@@ -43,10 +53,27 @@ def test_replies_are_judged_strictly_and_element_by_element(spark, lake):
     found = sorted(rows_of(estimates.load_estimates(replies), "resposta_id", "posicao", "situacao"))
     assert {t: [s for n, _, s in found if texts[n] == t] for t in texts} == VERDICTS
 
-    assert nutrients.store_estimates(lake, replies).count() == 3
+    accepted = sum(verdicts.count("aceita") for verdicts in VERDICTS.values())
+    assert nutrients.store_estimates(lake, replies).count() == accepted
     quarantined = rows_of(lake.read(tables.REJECTED_ESTIMATES), "resposta_id", "resposta")
-    assert len(quarantined) == len(found) - 3
-    assert all(texts[number] == text for number, text in quarantined)
+    assert len(quarantined) == len(found) - accepted
+    faulty = [(n, text) for n, text in enumerate(texts) if set(VERDICTS[text]) - {"aceita"}]
+    assert sorted(row for row in quarantined if row[1]) == faulty
+
+
+def test_neither_the_batch_job_nor_the_stream_undoes_a_newer_estimate(spark, lake, tmp_path):
+    def reply(number, month, food_id, calories):
+        row = (number, utc(2026, month, 1), None, json.dumps([estimate(food_id, caloria=calories)]))
+        return frame(spark, schemas.REPLIES, [row])
+
+    no_reviews, landing = schemas.empty(spark, schemas.REVIEWS), str(tmp_path / "landing")
+    lake.table(tables.FOODS).replace(pending(spark, 2))
+    nutrients.fill_foods(lake, reply(1, 6, 0, 200), no_reviews)
+    reply(2, 1, 0, 100).union(reply(3, 6, 1, 200)).write.parquet(landing)
+    stream_apply_estimates(lake, read_landing(spark, landing, schemas.REPLIES)).awaitTermination()
+    assert rows_of(lake.read(tables.FOODS), "caloria") == [(200,), (200,)]
+    nutrients.fill_foods(lake, reply(4, 1, 1, 100), no_reviews)
+    assert rows_of(lake.read(tables.FOODS), "caloria") == [(200,), (200,)]
 
 
 def pending(spark, count):
@@ -69,6 +96,7 @@ def test_batches_are_full_and_the_same_however_the_foods_are_partitioned(spark):
 def recording_model(log: Path, failures: dict[int, int]):
     """A model that notes each call in a file, and fails so often for the given food ids."""
     log.mkdir(exist_ok=True)
+    values = estimate(None)
 
     def model(prompt: str) -> str:
         (food,) = json.loads(prompt.splitlines()[-1])
@@ -76,7 +104,7 @@ def recording_model(log: Path, failures: dict[int, int]):
         (log / f"{food_id}-{uuid4()}").touch()
         calls = len(list(log.glob(f"{food_id}-*")))
         if calls > failures.get(food_id, 0):
-            return "[]"
+            return json.dumps([values | {"id_alimento": food_id}])
         if calls % 2:
             raise TimeoutError("planted")
         return "Desculpe."
@@ -98,12 +126,29 @@ def test_failures_are_retried_and_only_unanswered_foods_are_asked_again(lake, tm
     ask(lake, model)
     assert calls_by_food(tmp_path / "calls") == [1, 3, 3, 1]
     assert rows_of(lake.read(tables.FAILED_PROMPTS), "erro") == [("TimeoutError('planted')",)]
+    assert rows_of(lake.read(tables.UNESTIMATED_FOODS)) == [(2, "doce 002", "test", "sem_resposta")]
     ask(lake, model)
     assert calls_by_food(tmp_path / "calls") == [1, 3, 5, 1]
     assert lake.read(tables.FAILED_PROMPTS).isEmpty()
     assert lake.read(tables.REPLIES).count() == 4
 
 
+def test_foods_that_a_reply_leaves_out_are_asked_again_and_then_quarantined(spark, lake):
+    values = estimate(None)
+
+    def half_answering(prompt: str) -> str:
+        foods = json.loads(prompt.splitlines()[-1])
+        return json.dumps([values | {"id_alimento": food["id_alimento"]} for food in foods[::2]])
+
+    nutrients.request_estimates(lake, pending(spark, 16), half_answering, "test", batch_size=4)
+    replies = lake.read(tables.REPLIES)
+    answered = rows_of(estimates.accepted(estimates.load_estimates(replies)), "id_alimento")
+    assert sorted(answered) == [(n,) for n in range(16) if n % 8 < 7]
+    assert sum(len(asked) for (asked,) in rows_of(replies, "alimentos")) == 16 + 8 + 4
+    given_up = lake.read(tables.UNESTIMATED_FOODS).select("id_alimento", "motivo")
+    assert_rows(given_up, [(7, "omitido"), (15, "omitido")])
+
+
 def test_a_restart_recovers_the_replies_of_a_stopped_run(lake, tmp_path):
     model = recording_model(tmp_path / "calls", failures={})
     with failing_write(tables.REPLIES):
@@ -111,7 +156,8 @@ def test_a_restart_recovers_the_replies_of_a_stopped_run(lake, tmp_path):
     for _ in range(2):
         ask(lake, model)
     assert calls_by_food(tmp_path / "calls") == [1, 1, 1, 1]
-    assert rows_of(lake.read(tables.REPLIES), "fonte", "resposta") == [("test", "[]")] * 4
+    stored = lake.read(tables.REPLIES).select("fonte", "resposta")
+    assert_rows(stored, [("test", json.dumps([estimate(n)])) for n in range(4)])
 
 
 def test_another_model_is_asked_about_foods_that_are_still_pending(lake, tmp_path):
@@ -127,7 +173,8 @@ def test_tasks_that_run_again_do_not_call_again(spark, tmp_path):
     rows = [(n, "test", [], json.dumps([{"id_alimento": n}])) for n in range(4)]
     receipts = Folder(spark, str(tmp_path / "receipts"))
     calls = model_calls.ask(frame(spark, schemas.MODEL_CALLS, rows), model, receipts, 1, 0)
-    assert rows_of(calls, "resposta") == rows_of(calls, "resposta") == [("[]",)] * 4
+    replies = [(json.dumps([estimate(n)]),) for n in range(4)]
+    assert rows_of(calls, "resposta") == rows_of(calls, "resposta") == replies
     assert calls_by_food(tmp_path / "calls") == [1, 1, 1, 1]
 
 

@@ -43,6 +43,13 @@ def test_folders_give_whole_markdown_files_under_their_exact_names(lake, tmp_pat
     )
 
 
+def test_a_file_that_is_listed_but_gone_is_quarantined(lake, tmp_path):
+    root = write_files(tmp_path / "notes", {"7/a.md": b"x"})
+    (tmp_path / "notes/7/gone.md").symlink_to("nowhere")
+    assert rows_of(ingest.load_note_files(lake, root), "nome_arquivo") == [("a.md",)]
+    assert rows_of(lake.read(tables.UNREADABLE_FILES)) == [(f"{root}/7/gone.md", "desaparecido")]
+
+
 def test_one_flat_folder_can_be_read_for_one_owner(lake, tmp_path):
     root = write_files(tmp_path / "notes", {"a.md": b"x", "5/b.md": b"y"})
     assert rows_of(ingest.load_note_files(lake, root, owner_id=3), "owner_id", "text") == [(3, "x")]
@@ -64,6 +71,14 @@ def test_a_table_without_rows_keeps_its_snapshot_but_the_quarantine_empties(spar
     assert lake.read(tables.REJECTED_NOTES).isEmpty()
 
 
+def test_a_run_without_notes_does_not_let_an_old_version_back_in(spark, lake):
+    ingest.ingest_notes(lake, versions(spark, ("a.md", 2, "Peso: 80")))
+    ingest.ingest_notes(lake, versions(spark))
+    outcome = ingest.ingest_changed_notes(lake, versions(spark, ("a.md", 1, "Peso: 70")))
+    assert rows_of(outcome, "acao") == [("ignorada",)]
+    assert rows_of(lake.read(tables.LABELS), "valor") == [("80",)]
+
+
 FIRST = [
     ("2026-01-01.md", 2, TWO_TASKS),
     ("2026-02-01.md", 2, TWO_TASKS),

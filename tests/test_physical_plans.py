@@ -75,8 +75,21 @@ def test_the_health_fact_scans_each_table_once(inputs):
     assert "SinglePartition" not in plan and "nome_arquivo" not in plan
 
 
+def test_the_warehouse_scans_the_items_three_times_at_most_without_broadcasts(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, **odd_tables())
+    full_plans = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.ui.explainMode": "simple"}
+    with settings(spark, full_plans | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        models.build_warehouse(spark, data_dir)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (actions.apply(n).physicalPlanDescription() for n in range(actions.size()))
+    ran = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans if plan)
+    assert 0 < ran.count(f"{data_dir}/notas_nutricao_enriquecida.parquet") <= 3
+
+
 def test_filters_and_limits_reach_the_scan(spark, inputs, small_data):
     assert "PushedFilters: [In(quantidade" in plan_of(quality.odd_quantities(spark, small_data))
+    assert "[In(data_referencia, [2026-06-05" in plan_of(dashboards.diet_detail(spark, small_data))
     assert "TakeOrderedAndProject" in plan_of(dashboards.latest_meals(spark, small_data))
     top_foods = plan_of(dashboards.top_calorie_foods(spark, small_data))
     assert "Partial" in top_foods and top_foods.count("FileScan") == 2

@@ -16,7 +16,7 @@ from tests.support import assert_rows, frame, rows_of, write_inputs
 
 SCHEMA = StructType().add("k", "long").add("v", "string")
 PLAIN = TableSpec("gold", "plain", SCHEMA)
-MONTHLY = TableSpec("gold", "monthly", SCHEMA, month=lambda: F.floor(F.col("k") / 100))
+MONTHLY = TableSpec("gold", "monthly", SCHEMA, month=lambda: F.floor(F.col("k") / 100), key=("k",))
 ANY_SCHEMA = TableSpec("bronze", "any")
 
 
@@ -84,23 +84,39 @@ def test_many_appends_are_gathered_into_few_folders(lake, rows, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
-def test_replacing_keys_rewrites_only_their_months(lake, rows):
+def test_replacing_keys_rewrites_nothing_until_the_table_is_compacted(lake, rows):
     table = lake.table(MONTHLY)
     table.replace(rows((101, "a"), (201, "b"), (201, "c"), (202, "d"), (301, "e")))
     files = set(table.read().inputFiles())
-    table.replace_keys(rows((201,), (301,), (401,)).select("k"), rows((201, "x"), (401, "y")))
-    assert_rows(table.read(), [(101, "a"), (201, "x"), (202, "d"), (401, "y")])
-    untouched = files & set(table.read().inputFiles())
-    assert [Path(file).parent.name for file in untouched] == ["month=1"]
+    table.replace_keys(rows((201,), (301,), (401,)), rows((201, "x"), (401, "y")))
+    table.replace_keys(rows((401,)), rows())
+    table.append_new(rows((301, "back"), (202, "ignored")), ["k"])
+    expected = [(101, "a"), (201, "x"), (202, "d"), (301, "back")]
+    assert_rows(table.read(), expected)
+    assert_rows(table.read_keys(rows((201,), (401,)).select("k")), [(201, "x")])
+    assert files < set(table.read().inputFiles())
+
+    assert (table.compact(), table.compact()) == (True, False)
+    assert_rows(lake.spark.read.parquet(table.location()).select("k", "v"), expected)
+
+
+def test_gathering_many_merges_keeps_their_deletions(lake, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDED_FOLDERS", 2)
+    table = lake.table(MONTHLY)
+    table.replace(rows(*((key, "old") for key in range(8))))
+    for key in range(5):
+        table.replace_keys(rows((key,), (key + 1,)), rows((key + 1, "new")))
+    assert_rows(table.read(), [(5, "new"), (6, "old"), (7, "old")])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
 
 
 def test_merges_without_rows_leave_no_empty_folders_in_use(lake, rows):
     table = lake.table(MONTHLY)
     for values in ([], [(101, "a")], [], [], []):
         table.replace_keys(rows(*values).select("k"), rows(*values))
-    table.release_superseded()
+    _, with_rows = data_folders(table)
     assert rows_of(table.read()) == [(101, "a")]
-    assert len(data_folders(table)) == 1
+    assert all(with_rows in file for file in table.read().inputFiles())
 
 
 def test_only_own_superseded_folders_are_released(spark, lake, rows):
@@ -153,16 +169,29 @@ def test_catalog_names_follow_every_write_and_own_no_files(spark, tmp_path, rows
     table.replace_keys(rows((201,)).select("k"), rows((201, "c")))
     assert_rows(spark.table("follow_gold.monthly"), [(101, "a"), (201, "c")])
 
-    spark.sql("DROP TABLE follow_gold.monthly")
+    spark.sql("DROP VIEW follow_gold.monthly")
     table.register()
     table.register()
     assert_rows(spark.table("follow_gold.monthly"), [(101, "a"), (201, "c")])
 
+    table.compact()
+    spark.sql("DROP TABLE follow_gold.monthly")
+    table.register()
+    assert_rows(spark.table("follow_gold.monthly"), [(101, "a"), (201, "c")])
+
     lake.table(ANY_SCHEMA).replace(rows((1, "a")))
     lake.table(ANY_SCHEMA).replace(rows((1, "a")).withColumn("more", F.lit(True)))
     assert rows_of(spark.table("follow_bronze.raw_any")) == [(1, "a", True)]
 
 
+def test_a_scratch_lake_takes_its_names_with_it_but_not_its_rows(spark, rows):
+    with Lake.named_scratch(spark) as lake:
+        result = lake.materialize(PLAIN, rows((1, "a")))
+        assert spark.catalog.tableExists(f"{lake.catalog_prefix}gold.plain")
+    assert not spark.catalog.listDatabases(f"{lake.catalog_prefix}*")
+    assert rows_of(result) == [(1, "a")]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path, rows):
     spark.sql(f"CREATE DATABASE taken_gold LOCATION '{tmp_path}/theirs'")
     rows((1, "theirs")).write.saveAsTable("taken_gold.plain")

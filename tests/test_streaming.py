@@ -8,6 +8,8 @@ from notelake.cli import STREAMS
 from notelake.operators.foods import food_dimension, unit_counts
 from notelake.plans.ingest import note_accounts
 from notelake.queries.sql import statement
+from notelake.scratch import scratch_root
+from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.streaming.runner import read_landing, replay, start_stream
@@ -18,6 +20,7 @@ from tests.support import (
     assert_rows,
     failing_write,
     rows_of,
+    settings,
     write_inputs,
 )
 
@@ -120,3 +123,35 @@ def test_a_replay_gives_every_row_once_in_several_batches(spark, lake, tmp_path,
     query.awaitTermination()
     assert len(batches) >= 3
     assert_rows([row for batch in batches for row in batch], tasks)
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("ingest_notes", "notas"),
+        ("daily_intake", "notas_nutricao"),
+        ("health_days", "notas_atributos"),
+        ("unit_conflicts", "notas_nutricao_enriquecida"),
+        ("apply_estimates", "respostas_estimativa"),
+    ],
+)
+def test_a_small_batch_writes_few_rows_and_leaves_no_scratch_folder(
+    spark, lake, tmp_path, medium_data, name, source
+):
+    (job, schema, static), inputs = STREAMS[name], Inputs(spark, medium_data)
+    if name == "apply_estimates":
+        lake.table(tables.FOODS).replace(inputs.read("d_alimento"))
+    arrivals, landing = pq.read_table(f"{medium_data}/{source}.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    scratch, rows_written = Folder(spark, scratch_root(spark)), []
+    scratch_before = scratch.names()
+    for is_small in (False, True):
+        batch = arrivals.filter([(n % 100 == 0) == is_small for n in range(len(arrivals))])
+        pq.write_table(batch, landing / f"{is_small}.parquet")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            rows = read_landing(spark, str(landing), schema)
+            job(lake, rows, *map(inputs.read, static)).awaitTermination()
+        files = (tmp_path / "lake").rglob("*.parquet")
+        rows_written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert rows_written[0] < rows_written[1] < 1.1 * rows_written[0]
+    assert scratch.names() == scratch_before

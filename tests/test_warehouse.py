@@ -3,6 +3,7 @@ import pytest
 from notelake import schemas, tables
 from notelake.operators import quality
 from notelake.plans import warehouse
+from notelake.queries import dashboards
 from notelake.reports import audit
 from tests.support import assert_rows, failing_write, frame, rows_of
 
@@ -92,6 +93,17 @@ def test_restating_rebuilds_only_affected_months_and_survives_a_stop(built):
         assert_rows(built.read(spec), rows)
 
 
+def test_diet_reports_read_the_stored_fact_and_only_the_months_they_need(spark, built):
+    twin = frame(spark, schemas.FOODS, [(1, "aipim", "grama", 100, "REVISADO")])
+    built.table(tables.FOODS).replace(built.read(tables.FOODS).union(twin).fillna(70, ["caloria"]))
+    macros = dashboards.daily_macros(spark, built.root)
+    assert rows_of(macros, "caloria") == [(None,), (130.0,)]
+    assert all("f_dieta_diaria" in file for file in macros.inputFiles())
+    detail = dashboards.diet_detail(spark, built.root, days=[20260601])
+    assert rows_of(detail, "id_alimento", "nome_alimento") == [(1, "arroz")]
+    assert all("month=202606" in file for file in detail.inputFiles())
+
+
 def test_each_of_the_nine_checks_reports_its_outcome(spark, lake):
     foods = [(1, "a", "grama", 100, "PENDENTE"), (1, "b", "l", None, "PENDENTE")]
     outcome = warehouse.check_foods(lake, frame(spark, schemas.FOODS, foods))
@@ -117,6 +129,7 @@ def test_checks_work_on_any_table_and_column(spark):
 
 
 def test_a_portion_of_exactly_five_medians_is_no_outlier(spark):
-    quantities = ["0.09"] * 20 + ["0.45", "0.4500000001", "9" * 40]
+    quantities = ["0.09"] * 20 + ["0.45", "0.4500000001", "0.4500000000000001", "9" * 40]
     items = frame(spark, schemas.ITEMS, [(1, "", False, False, q, "hora", "x") for q in quantities])
-    assert_rows(audit.quantity_outliers(items).select("quantidade"), [(0.4500000001,), (1e40,)])
+    flagged = sorted(rows_of(audit.quantity_outliers(items), "quantidade"))
+    assert flagged == [(0.4500000000000001,), (0.4500000001,), (1e40,)]
