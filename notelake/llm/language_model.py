@@ -217,6 +217,7 @@ class _Sampler:
         uniform = np.full(len(codes), shared / (parent.words + 1))
         parent_tables = draw_tables(customers, uniform, prior.parent_discount, random)
         yield Parcel.of(home, "word tables", sweep, tables, customers, parent_tables)
+        yield from inbox["dish tables"]
         own_share = customers - prior.parent_discount * parent_tables
         popularity = random.gamma(own_share + prior.parent_share(parent))
         openness = draw_openness(tables, prior.discount, prior.strength, random)
