@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notelake import schemas, tables
 from notelake.operators.model_calls import context_model
-from notelake.plans import bronze, cycle, enrich, ingest, nutrients, warehouse
+from notelake.plans import bronze, cycle, dashboard, enrich, ingest, nutrients, refresh, warehouse
 from notelake.session import build_session
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
@@ -73,6 +73,13 @@ def run_cycle(spark: SparkSession, args: Arguments) -> None:
     cycle.run_cycle(_lake(spark, args), _inputs(spark, args), args.notes, args.owner)
 
 
+def run_refresh(spark: SparkSession, args: Arguments) -> None:
+    """Carry new, edited and late notes through all layers, without a rebuild."""
+    lake, inputs = _lake(spark, args), _inputs(spark, args)
+    versions = ingest.read_notes(lake, inputs, args.notes, args.owner)
+    refresh.refresh_changed_days(lake, versions, inputs)
+
+
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
     """Extract notes into the four bronze tables and the quarantine."""
     lake = _lake(spark, args)
@@ -136,6 +143,16 @@ def run_restate(spark: SparkSession, args: Arguments) -> None:
     warehouse.restate_facts(_lake(spark, args), _bronze(spark, args))
 
 
+def run_replay(spark: SparkSession, args: Arguments) -> None:
+    """Convert the items of reported unit conflicts to their food's unit, in both facts."""
+    warehouse.replay_dead_letters(_lake(spark, args), _bronze(spark, args))
+
+
+def run_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Publish the diet dashboard's tables from the gold layer."""
+    dashboard.publish_diet_dashboard(_lake(spark, args), args.days)
+
+
 def run_compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the tables that merges and streams have added to, without their replaced rows."""
     for spec in _lake(spark, args).compact(tables.MERGED):
@@ -182,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(run_cycle, lake, inputs, from_notes)
+    command(run_refresh, lake, inputs, from_notes)
 
     options = command(run_ingest, lake, inputs, from_notes)
     options.add_argument("--changed", action="store_true", help="merge into the stored tables")
@@ -205,8 +223,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(run_fill, lake, inputs)
     command(run_restate, lake, from_bronze)
+    command(run_replay, lake, from_bronze)
     command(run_compact, lake)
 
+    options = command(run_dashboard, lake)
+    options.add_argument("--days", nargs="*", type=int, default=[], help="yyyyMMdd days to itemise")
+
     options = command(run_stream, lake, inputs)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--landing", required=True, help="the folder in which files arrive")

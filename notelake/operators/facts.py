@@ -13,6 +13,7 @@ from notelake.functions.columns import with_required
 from notelake.functions.dates import text_date_key
 from notelake.functions.numbers import number, round_measure
 from notelake.operators.foods import UNIT, named_foods
+from notelake.operators.merge import differences
 from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NUTRIENTS
 
@@ -56,8 +57,7 @@ def summarized_unkeyed(summary: DataFrame) -> DataFrame:
 
 def _keyed(items: DataFrame) -> DataFrame:
     """The items that a fact can hold, with their date as a key and their quantity as a number."""
-    keyed = with_required(items, "data_referencia", text_date_key(F.col("data_referencia")))
-    return keyed.withColumn("quantidade", number(F.col("quantidade")))
+    return day_keys(items).withColumn("quantidade", number(F.col("quantidade")))
 
 
 def on_days(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -74,13 +74,20 @@ def on_days(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
     return rows.filter(F.col("data_referencia").isin([text for text, _ in found]))
 
 
+def _fact_inputs(foods: DataFrame) -> DataFrame:
+    """A dimension from `foods.with_converted_units` has a `fator`; others get a null one."""
+    if "fator" not in foods.columns:
+        foods = foods.withColumn("fator", F.lit(None).cast("double"))
+    return named_foods(foods, *FACT_INPUTS, "fator")
+
+
 def lookup_food(items: DataFrame, foods: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add the dimension row with the item's name and unit. Other items stay, with nulls.
 
     Food names are free text, so the dimension has no size bound, yet most items name one of a few
     everyday foods. The items' unit `counts`, if they are at hand, save finding out which.
     """
-    known = named_foods(foods, *FACT_INPUTS).withColumns(
+    known = _fact_inputs(foods).withColumns(
         {"alimento": F.col("nome_alimento"), "unidade": F.col(UNIT)}
     )
     uses = None if counts is None else counts.withColumnRenamed("quantidade", "count")
@@ -99,7 +106,9 @@ def diet_items(items: DataFrame, foods: DataFrame, counts: DataFrame | None = No
     Reports take these from here rather than through `id_alimento`, since hand edits can leave an
     id null or shared by two foods. The stored fact keeps them as hidden columns.
     """
-    scaled = scale_nutrients(_keyed(lookup_food(items, foods, counts)))
+    converted = F.col("quantidade") * F.coalesce("fator", F.lit(1.0))
+    matched = _keyed(lookup_food(items, foods, counts)).withColumn("quantidade", converted)
+    scaled = scale_nutrients(matched)
     return scaled.select(*schemas.DIET_FACT.names, "nome_alimento", "categoria_alimento")
 
 
@@ -108,14 +117,23 @@ def diet_fact(items: DataFrame, foods: DataFrame) -> DataFrame:
     return diet_items(items, foods).select(*schemas.DIET_FACT.names)
 
 
+def changed_foods(old_foods: DataFrame, new_foods: DataFrame) -> DataFrame:
+    """Each `alimento` whose items would get other fact rows from the new dimension."""
+    both = _fact_inputs(old_foods).unionByName(_fact_inputs(new_foods))
+    in_one_only = both.groupBy(*both.columns).count().filter(F.col("count") == 1)
+    return in_one_only.select(F.col("nome_alimento").alias("alimento"))
+
+
+def day_keys(rows: DataFrame) -> DataFrame:
+    """The rows that have a date key, with it in the place of their text `data_referencia`."""
+    return with_required(rows, "data_referencia", text_date_key(F.col("data_referencia")))
+
+
 def days_affected(items: DataFrame, old_foods: DataFrame, new_foods: DataFrame) -> DataFrame:
     """The date keys of the items whose food differs between two states of the dimension."""
-    both = named_foods(old_foods, *FACT_INPUTS).unionByName(named_foods(new_foods, *FACT_INPUTS))
-    in_one_only = both.groupBy(*both.columns).count().filter(F.col("count") == 1)
     mentions = items.select("alimento", "data_referencia").distinct()
-    affected = mentions.join(in_one_only, F.col("alimento") == F.col("nome_alimento"), "left_semi")
-    days = affected.select("data_referencia")
-    return with_required(days, "data_referencia", text_date_key(F.col("data_referencia")))
+    affected = mentions.join(changed_foods(old_foods, new_foods), "alimento", "left_semi")
+    return day_keys(affected.select("data_referencia"))
 
 
 def consumed(nutrient: str) -> Column:
@@ -176,6 +194,17 @@ def health_fact(
     )
 
 
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The health fact rows that came, changed or went, as `acao` says, in their last state."""
+    action = F.when(F.isnull("before"), "novo").when(F.isnull("after"), "removido")
+    last = F.coalesce("after", "before")
+    return differences(before, after, DAY_KEY).select(
+        *DAY_KEY,
+        action.otherwise("alterado").alias("acao"),
+        *(last[name].alias(name) for name in after.columns if name not in DAY_KEY),
+    )
+
+
 def moved_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days on which two states of the health fact differ in calories or protein."""
     measures = {

@@ -4,6 +4,7 @@ Mentions are counted before anything is ranked, so a food in a third of all item
 the time a window sees it.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,13 @@ PENDING, ESTIMATED, REVIEWED = "PENDENTE", "ENRIQUECIDO", "REVISADO"
 # The amount of each unit for which nutrients are stated.
 REFERENCE_QUANTITIES = {"unidade": 1, "hora": 1, "fatia": 1, "grama": 100, "mililitro": 100}
 CONFLICT_REASON = "Unidade Alternativa"
+# What a quantity in the first unit is multiplied by to give it in the second.
+METRIC_FACTORS = {
+    ("kgrama", "grama"): 1000.0,
+    ("grama", "kgrama"): 0.001,
+    ("l", "mililitro"): 1000.0,
+    ("mililitro", "l"): 0.001,
+}
 
 UNIT = "unidade_de_medida"
 FOOD_KEY = ["nome_alimento"]
@@ -96,3 +104,30 @@ def food_dlq(counts: DataFrame, now: datetime | None = None) -> DataFrame:
         F.lit(CONFLICT_REASON).alias("motivo"),
         (F.lit(now) if now else F.current_timestamp()).alias("created_at"),
     )
+
+
+def conflict_factors(
+    dlq: DataFrame,
+    foods: DataFrame,
+    suggested: DataFrame,
+    approved: Mapping[tuple[str, str], float] = METRIC_FACTORS,
+) -> DataFrame:
+    """Each reported conflict with its food's stored unit and the `fator` that converts to it.
+
+    A factor `approved` for the two units comes first, then the one `suggested` for the food.
+    """
+    observed, stored = F.col("unidade_observada"), F.col(UNIT)
+    by_units = (F.when((observed == a) & (stored == b), float(f)) for (a, b), f in approved.items())
+    return (
+        dlq.select(*CONFLICT_KEY)
+        .distinct()
+        .join(named_foods(foods, UNIT), FOOD_KEY, "left")
+        .join(suggested.select(*CONFLICT_KEY, "fator"), CONFLICT_KEY, "left")
+        .withColumn("fator", F.coalesce(*by_units, "fator"))
+    )
+
+
+def with_converted_units(foods: DataFrame, factors: DataFrame) -> DataFrame:
+    """The dimension with a further row, carrying its `fator`, for each convertible unit."""
+    units = factors.select(*FOOD_KEY, F.col("unidade_observada").alias(UNIT), "fator")
+    return foods.unionByName(foods.drop(UNIT).join(units, FOOD_KEY), allowMissingColumns=True)

@@ -15,7 +15,7 @@ from notelake.schemas import DAY_KEY
 
 WEIGHT, SATISFACTION, BODY_FAT = "peso", "satisfacao", "gordura corporal"
 
-# Any line with a colon is a label. Spark can't plan a table much wider than this, so more is an error.
+# Any line with a colon is a label. Spark can't plan a much wider table, so more are an error.
 MAX_TABLE_WIDTH = 50_000
 MAX_LABEL_AGGREGATES = 64
 ESCAPED = "rotulo_"

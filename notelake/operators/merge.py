@@ -39,6 +39,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose one row came, went or changed, with that row `before` and `after`, or null."""
+    row = F.struct(*before.columns)
+    old, new = before.select(*keys, row.alias("before")), after.select(*keys, row.alias("after"))
+    return old.join(new, list(keys), "full").filter(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
     """Raise `AmbiguousMerge` if an upsert would have to choose between source rows."""
     repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)

@@ -55,7 +55,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 
     Spark splits a scan by bytes, so a few megabytes of compressed text are one task however much
-    parsing they need. A scan that already has enough partitions is left alone.
+    parsing they need. A scan that already has enough partitions is left alone, and so is a plan
+    with a shuffle, whose partitions can't be counted without running it.
     """
+    if scan._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

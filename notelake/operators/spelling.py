@@ -26,7 +26,7 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     around, gap_after = [], []
     for half in ("low", "high"):
-        left, right = (F.xxhash64(F.lit(half), place, "character") for place in (at, at - length - 1))
+        left, right = (F.xxhash64(F.lit(half), far, "character") for far in (at, at - length - 1))
         passed = F.bit_xor(left.bitwiseXOR(right)).over(so_far)
         context = F.bit_xor(right).over(whole).bitwiseXOR(passed)
         gap_after.append(context.alias(half))

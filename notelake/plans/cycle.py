@@ -1,9 +1,11 @@
 """The whole cycle, from notes to each owner's daily energy balance."""
 
 import logging
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.concurrency import side_by_side
@@ -41,11 +43,17 @@ def _open_run(lake: Lake, last_stage: str) -> Folder:
 
 
 def run_cycle(
-    lake: Lake, inputs: Inputs, note_folders: str | None = None, owner_id: int | None = None
+    lake: Lake,
+    inputs: Inputs,
+    note_folders: str | None = None,
+    owner_id: int | None = None,
+    arrived_before: datetime | None = None,
 ) -> list[str]:
     """Run every job in turn, each on what the one before stored, and return the stages that ran.
 
-    The notes are the Markdown files in `note_folders`, or else the `notas` table of `inputs`.
+    The notes are the Markdown files in `note_folders`, or else the `notas` table of `inputs`,
+    as far as they had `arrived_before` a time if one is given.
+
     `inputs` may also deliver profiles, replies, reviews, and a dimension and DLQ to start from. A
     run that was cut short resumes at its unfinished stage. Failed checks are reported, not raised.
     """
@@ -53,7 +61,10 @@ def run_cycle(
     replies = nutrients.with_stored_replies(lake, inputs.read_optional("respostas_estimativa"))
 
     def extract() -> None:
-        ingest.ingest_notes(lake, ingest.read_notes(lake, inputs, note_folders, owner_id))
+        versions = ingest.read_notes(lake, inputs, note_folders, owner_id)
+        if arrived_before:
+            versions = versions.filter(F.col("recebido_em") < F.lit(arrived_before))
+        ingest.ingest_notes(lake, versions)
 
     @cache
     def summary() -> DataFrame:

@@ -11,7 +11,7 @@ from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.operators import notes
 from notelake.operators.merge import with_keys, without_keys
-from notelake.schemas import NOTE_KEY
+from notelake.schemas import DAY_KEY, NOTE_KEY
 from notelake.scratch import staged
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
@@ -114,12 +114,15 @@ def _arrivals(lake: Lake, versions: DataFrame) -> DataFrame:
     )
 
 
-def _merge_arrivals(lake: Lake, arrivals: DataFrame) -> None:
+def _merge_arrivals(lake: Lake, arrivals: DataFrame, mark_stale: bool = False) -> None:
     newer = arrivals.filter(F.col("acao") != "ignorada")
     with staged(notes.parse_notes(newer), lake.spark) as parsed:
         if parsed.isEmpty():
             return
         keys = parsed.select(*NOTE_KEY)
+        if mark_stale:
+            days = keys.select("owner_id", notes.note_date(F.col("nome_arquivo"))).toDF(*DAY_KEY)
+            lake.table(tables.STALE_DAYS).append_new(days.distinct(), DAY_KEY)
         merges = (
             partial(lake.table(spec).replace_keys, keys, extract(parsed))
             for spec, extract in EXTRACTIONS.items()
@@ -129,9 +132,12 @@ def _merge_arrivals(lake: Lake, arrivals: DataFrame) -> None:
         lake.table(tables.NOTE_VERSIONS).replace_keys(keys, parsed)
 
 
-def merge_notes(lake: Lake, versions: DataFrame) -> None:
-    """Extract only the given versions, each replacing all rows of an older stored version."""
-    _merge_arrivals(lake, _arrivals(lake, versions))
+def merge_notes(lake: Lake, versions: DataFrame, mark_stale: bool = False) -> None:
+    """Extract only the given versions, each replacing all rows of an older stored version.
+
+    With `mark_stale`, the days of these notes are first recorded as awaiting the later layers.
+    """
+    _merge_arrivals(lake, _arrivals(lake, versions), mark_stale)
 
 
 def _with_row_counts(ledger: DataFrame, counted: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse job: eight silver and gold models built from bronze."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
@@ -13,8 +13,18 @@ from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.operators import facts, quality
 from notelake.operators.calendar import calendar_dimension
-from notelake.operators.foods import CONFLICT_KEY, FOOD_KEY, food_dimension, food_dlq, unit_counts
+from notelake.operators.foods import (
+    CONFLICT_KEY,
+    FOOD_KEY,
+    METRIC_FACTORS,
+    conflict_factors,
+    food_dimension,
+    food_dlq,
+    unit_counts,
+    with_converted_units,
+)
 from notelake.operators.labels import pivot_fixed
+from notelake.reports.curation import suggest_unit_factors
 from notelake.scratch import staged
 from notelake.sources.lake import Lake
 from notelake.sources.stored import TableSpec
@@ -40,6 +50,12 @@ def extend_food_dlq(lake: Lake, items: DataFrame, summary: DataFrame | None = No
     lake.table(tables.FOOD_DLQ).append_new(food_dlq(counts), CONFLICT_KEY)
 
 
+def foods_for_facts(lake: Lake) -> DataFrame:
+    """The stored dimension, with the unit conversions of `replay_dead_letters` if there are any."""
+    factors = lake.table(tables.UNIT_FACTORS).read_or_empty()
+    return with_converted_units(lake.read(tables.FOODS), factors)
+
+
 def store_diet_fact(
     lake: Lake, items: DataFrame, foods: DataFrame, summary: DataFrame | None = None
 ) -> None:
@@ -78,7 +94,7 @@ class _Build(NamedTuple):
         self.lake.table(tables.GOLD_TASKS).replace(self.lake.read(tables.SILVER_TASKS))
 
     def diet_fact(self) -> None:
-        foods = self.lake.read(tables.FOODS)
+        foods = foods_for_facts(self.lake)
         store_diet_fact(self.lake, self.bronze(tables.ITEMS), foods, self.summary)
         self.lake.table(tables.FOODS_IN_FACTS).replace(foods)
 
@@ -152,7 +168,7 @@ def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:
     """
     bronze = bronze or lake.read
     diet_table, health_table = lake.table(tables.DIET_FACT), lake.table(tables.HEALTH_FACT)
-    foods, items = lake.read(tables.FOODS), bronze(tables.ITEMS)
+    foods, items = foods_for_facts(lake), bronze(tables.ITEMS)
     affected = facts.days_affected(items, lake.read(tables.FOODS_IN_FACTS), foods)
     months = diet_table.months_of(affected)
     if months:
@@ -166,6 +182,25 @@ def restate_facts(lake: Lake, bronze: Bronze | None = None) -> list[int]:
     return months
 
 
+def replay_dead_letters(
+    lake: Lake,
+    bronze: Bronze | None = None,
+    approved: Mapping[tuple[str, str], float] = METRIC_FACTORS,
+) -> DataFrame:
+    """Give the items of reported unit conflicts their nutrients, and return each conflict's factor.
+
+    The factors are stored and both facts restated; later builds apply them too. The items
+    themselves stay as they were written, so nothing can be converted twice.
+    """
+    bronze, foods = bronze or lake.read, lake.read(tables.FOODS)
+    suggested = suggest_unit_factors(bronze(tables.ITEMS), foods)
+    with staged(conflict_factors(lake.read(tables.FOOD_DLQ), foods, suggested, approved)) as found:
+        still_open = found.filter(F.isnull("fator"))
+        lake.replace_all({tables.UNIT_FACTORS: found.dropna(), tables.OPEN_CONFLICTS: still_open})
+    restate_facts(lake, bronze)
+    return lake.read(tables.UNIT_FACTORS).union(lake.read(tables.OPEN_CONFLICTS))
+
+
 def check_foods(lake: Lake, foods: DataFrame) -> dict[quality.Check, int]:
     """Run the dimension's checks, store what fails them, and return the offending rows of each."""
     checks = quality.FOOD_DIMENSION_CHECKS

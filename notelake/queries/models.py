@@ -1,16 +1,25 @@
 """The bronze catalog and the silver and gold models."""
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notelake import tables
 from notelake.concurrency import side_by_side
 from notelake.operators import facts
-from notelake.plans import bronze, cycle, enrich, nutrients, warehouse
+from notelake.operators.foods import METRIC_FACTORS
+from notelake.plans import bronze, cycle, dashboard, enrich, nutrients, refresh, warehouse
 from notelake.queries import derived
+from notelake.queries.dashboards import DETAIL_DAYS
+from notelake.reports import curation
 from notelake.sources.inputs import Inputs
 from notelake.sources.lake import Lake
 from notelake.sources.stored import TableSpec
 
+REFRESH_SINCE = datetime(2026, 9, 1, tzinfo=timezone.utc)
+
 
 def _delivered_bronze(lake: Lake, inputs: Inputs) -> warehouse.Bronze:
     """Bronze tables as delivered. Health days are not, and must have been stored in the lake."""
@@ -22,6 +31,20 @@ def _build(lake: Lake, data_dir: str, *models: TableSpec) -> DataFrame:
     return lake.read(models[-1])
 
 
+def _lake_with_facts(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the delivered dimension and both facts."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    lake.replace_all(
+        {tables.FOODS: inputs.read("d_alimento"), tables.HEALTH_DAYS: derived.health_days(inputs)}
+    )
+    _build(lake, data_dir, tables.DIET_FACT, tables.HEALTH_FACT)
+    return lake
+
+
+def _fill_foods(lake: Lake, inputs: Inputs) -> None:
+    nutrients.fill_foods(lake, *map(inputs.read, ("respostas_estimativa", "revisoes_alimento")))
+
+
 def _append_to_delivered(spark: SparkSession, data_dir: str, model: TableSpec) -> DataFrame:
     lake = Lake.scratch(spark)
     lake.table(model).replace(Inputs(spark, data_dir).read(model.name))
@@ -103,13 +126,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the facts, apply estimates and reviews, and show the days whose balance moved."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    lake.replace_all(
-        {tables.FOODS: inputs.read("d_alimento"), tables.HEALTH_DAYS: derived.health_days(inputs)}
-    )
-    before = _build(lake, data_dir, tables.DIET_FACT, tables.HEALTH_FACT)
-    replies, reviews = inputs.read("respostas_estimativa"), inputs.read("revisoes_alimento")
-    nutrients.fill_foods(lake, replies, reviews)
+    lake, inputs = _lake_with_facts(spark, data_dir), Inputs(spark, data_dir)
+    before = lake.read(tables.HEALTH_FACT)
+    _fill_foods(lake, inputs)
     warehouse.restate_facts(lake, _delivered_bronze(lake, inputs))
     return facts.moved_days(before, lake.read(tables.HEALTH_FACT))
 
@@ -119,3 +138,36 @@ def notes_to_health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     with Lake.named_scratch(spark) as lake:
         cycle.run_cycle(lake, Inputs(spark, data_dir))
         return lake.read(tables.HEALTH_FACT)
+
+
+def refresh_changed_days(
+    spark: SparkSession, data_dir: str, since: datetime = REFRESH_SINCE
+) -> DataFrame:
+    """Run the cycle on what arrived before `since`, refresh with the rest, and list the changes."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    cycle.run_cycle(lake, inputs, arrived_before=since)
+    before = lake.read(tables.HEALTH_FACT)
+    arrivals = inputs.read("notas").filter(F.col("recebido_em") >= F.lit(since))
+    refresh.refresh_changed_days(lake, arrivals, inputs)
+    return facts.changed_days(before, lake.read(tables.HEALTH_FACT))
+
+
+def publish_diet_dashboard(
+    spark: SparkSession, data_dir: str, days: Sequence[int] = DETAIL_DAYS
+) -> DataFrame:
+    """The dashboard's daily series from stored facts, after estimates and reviews have come in."""
+    lake = _lake_with_facts(spark, data_dir)
+    _build(lake, data_dir, tables.CALENDAR)
+    _fill_foods(lake, Inputs(spark, data_dir))
+    return dashboard.publish_diet_dashboard(lake, days)
+
+
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, approved: Mapping[tuple[str, str], float] = METRIC_FACTORS
+) -> DataFrame:
+    """Convert the items of reported unit conflicts in both facts, and show what each recovered."""
+    lake, inputs = _lake_with_facts(spark, data_dir), Inputs(spark, data_dir)
+    lake.table(tables.FOOD_DLQ).replace(inputs.read("dlq_alimento"))
+    factors = warehouse.replay_dead_letters(lake, _delivered_bronze(lake, inputs), approved)
+    items, foods = inputs.read(tables.ITEMS.name), lake.read(tables.FOODS)
+    return curation.recovered_calories(factors, items, foods)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notelake.functions.dates import month_key, real_date
+from notelake.functions.dates import month_key, real_date, text_date_key
+from notelake.functions.numbers import number
 from notelake.operators.estimates import latest_reviews
 from notelake.operators.foods import (
+    CONFLICT_KEY,
     ESTIMATED,
     PENDING,
     canonical_unit,
@@ -130,3 +132,26 @@ def suggest_unit_factors(items: DataFrame, foods: DataFrame, min_items: int = 5)
             (F.col("mediana_canonica") / F.col("mediana")).alias("fator"),
         )
     )
+
+
+def recovered_calories(factors: DataFrame, items: DataFrame, foods: DataFrame) -> DataFrame:
+    """Add to each unit conflict its items, and those to which its `fator` gives calories."""
+    is_in_fact = text_date_key(F.col("data_referencia")).isNotNull()
+    quantity = F.when(is_in_fact, number(F.col("quantidade")))
+    mentions = (
+        items.groupBy("alimento", "unidade")
+        .agg(F.count("*"), F.count(quantity), F.sum(quantity))
+        .toDF(*CONFLICT_KEY, "itens", "measured", "quantidade")
+    )
+    portions = F.try_divide(F.col("quantidade") * F.col("fator"), "quantidade_referencia")
+    calories = F.col("caloria") * portions
+    return (
+        join_hot_keys(factors, mentions, CONFLICT_KEY, "left")
+        .join(named_foods(foods, "caloria", "quantidade_referencia"), "nome_alimento", "left")
+        .select(
+            *factors.columns,
+            F.zeroifnull("itens").alias("itens"),
+            F.nvl2(calories, "measured", F.lit(0)).alias("itens_recuperados"),
+            F.zeroifnull(calories).alias("caloria_recuperada"),
+        )
+    )

@@ -10,8 +10,19 @@ from notelake.operators.facts import activity_hours, exercise_calories
 from notelake.operators.labels import dated
 from notelake.operators.meals import filter_done
 from notelake.operators.ranking import first_per_group, first_rows
+from notelake.operators.skew import join_hot_keys
 from notelake.schemas import DAY_KEY, NOTE_KEY, NUTRIENTS
 
+BALANCE = [
+    "peso",
+    "caloria_consumida",
+    "caloria_total",
+    "caloria_superavit",
+    "horas_academia",
+    "proteina_consumida",
+    "meta_proteina",
+]
+
 
 def _nutrient_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in NUTRIENTS]
@@ -42,6 +53,45 @@ def diet_detail(diet: DataFrame) -> DataFrame:
     return listed.orderBy(F.desc("data_referencia"), "owner_id", "id_alimento", "quantidade")
 
 
+def with_food_names(fact: DataFrame, foods: DataFrame) -> DataFrame:
+    """Add to rows of the diet fact the name that their id now has; the least, if it has several."""
+    by_id = foods.dropna(subset="id_alimento").groupBy("id_alimento")
+    names = by_id.agg(F.min("nome_alimento").alias("nome_alimento"))
+    return join_hot_keys(fact, names, ["id_alimento"], "left")
+
+
+def daily_series(
+    fact: DataFrame, health: DataFrame, foods: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Both stored facts side by side, for every owner's day that is in either.
+
+    `itens_defasados` counts the items without calories whose food has since got some, which marks
+    the days that await restating.
+    """
+    with_calories = foods.dropna(subset=["id_alimento", "caloria"]).select("id_alimento")
+    stale = fact.filter(F.isnull("caloria")).join(with_calories, "id_alimento", "left_semi")
+    marked = stale.select(*DAY_KEY, F.lit(True).alias("is_stale"))
+    totals = (
+        fact.unionByName(marked, allowMissingColumns=True)
+        .groupBy(*DAY_KEY)
+        .agg(F.count("*").alias("rows"), F.count("is_stale").alias("stale"), *_nutrient_sums())
+    )
+    # The calendar has one row for each day of half a century.
+    dates = F.broadcast(calendar.select(F.col("id_calendario").alias("data_referencia"), "data"))
+    return (
+        totals.join(health, DAY_KEY, "full")
+        .join(dates, "data_referencia", "left")
+        .select(
+            *DAY_KEY,
+            "data",
+            F.zeroifnull(F.col("rows") - F.col("stale")).alias("itens"),
+            F.zeroifnull("stale").alias("itens_defasados"),
+            *NUTRIENTS,
+            *BALANCE,
+        )
+    )
+
+
 def latest_meals(meals: DataFrame, count: int = 1000) -> DataFrame:
     """The newest done meal lines across all owners."""
     done = dated(filter_done(meals)).select(*NOTE_KEY, "ordem", "data_referencia", "descricao")

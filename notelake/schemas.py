@@ -86,6 +86,7 @@ HEALTH_DAYS = _schema(
     altura=LONG,
     caloria_basal=DOUBLE,
 )
+DAYS = _schema(owner_id=LONG, data_referencia=STRING)
 DAY_LABELS = _schema(owner_id=LONG, data_referencia=STRING, peso=STRING, satisfacao=STRING)
 
 # The star schema.
@@ -108,6 +109,10 @@ FOOD_DLQ = _schema(
     motivo=STRING,
     created_at=TIMESTAMP,
 )
+UNIT_FACTORS = _schema(
+    nome_alimento=STRING, unidade_observada=STRING, unidade_de_medida=STRING, fator=DOUBLE
+)
+FOODS_WITH_FACTORS = StructType([*FOODS, UNIT_FACTORS["fator"]])
 CALENDAR = _schema(
     id_calendario=LONG,
     data=DATE,

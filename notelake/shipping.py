@@ -1,4 +1,4 @@
-"""Making this package importable in Python tasks, whether or not the executors have it installed."""
+"""Making this package importable in Python tasks, also on executors that don't have it."""
 
 import io
 import zipfile

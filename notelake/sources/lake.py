@@ -46,7 +46,7 @@ class Lake:
     @classmethod
     @contextmanager
     def named_scratch(cls, spark: SparkSession) -> Iterator["Lake"]:
-        """Like `scratch`, with catalog names that clash with no other and go when the block ends."""
+        """Like `scratch`, with catalog names of its own that go when the block ends."""
         folder = scratch_folder(spark)
         prefix = folder.name.replace("-", "_") + "_"
         try:

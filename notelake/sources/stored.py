@@ -74,6 +74,12 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def schema(self) -> StructType:
+        """The declared columns, or else those that were written."""
+        if self.spec.schema:
+            return self.spec.schema
+        return self._scan(self._current().folders[:1], None).drop(VERSION).schema
+
     def read(self, *, hidden: bool = False) -> DataFrame:
         """The table as it is now. The result keeps showing this version after later writes."""
         current = self._current()
@@ -85,12 +91,12 @@ class StoredTable:
         """Like `read`, with no rows of the declared schema before the first write."""
         return self._rows(self._current().folders)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def read_keys(self, keys: DataFrame, *, hidden: bool = False) -> DataFrame:
         """The rows that match some row of `keys`. Whole keys open only their own months."""
         folders = self._current().folders
         if folders and self.spec.month and set(keys.columns) == set(self.spec.key):
             folders = _in_months(folders, self.months_of(keys)) + _of_keys(folders)
-        return self._rows(folders, keys)
+        return self._rows(folders, keys, hidden)
 
     def read_months(self, months: Sequence[int], *, hidden: bool = False) -> DataFrame:
         folders = self._current().folders
@@ -123,6 +129,11 @@ class StoredTable:
         current = self._current()
         self._append(rows, current, keys.select(*self.spec.key) if current.folders else None)
 
+    def write_differences(self, before: DataFrame, after: DataFrame) -> None:
+        """Turn the stored rows `before` into `after`, writing only the keys that differ."""
+        with staged(merge.differences(before, after, self.spec.key)) as changed:
+            self.replace_keys(changed, changed.dropna(subset="after").select("after.*"))
+
     def compact(self) -> bool:
         """Rewrite a table that merges have added to, and tell whether there was need."""
         return bool(_of_keys(self._current().folders)) and self.replace(self.read(hidden=True))
@@ -154,11 +165,10 @@ class StoredTable:
         """Point the catalog name at the current version: an external table, or a view of two."""
         name, folders = self.catalog_name, self._current().folders
         if location := self.location():
-            schema = self.spec.schema or self.read().schema
-            register_external(self.spark, name, location, schema)
+            register_external(self.spark, name, location, self.schema())
             return
         for suffix, part, columns in (
-            (ROWS, _of_rows(folders), self.spec.schema.names),
+            (ROWS, _of_rows(folders), self.schema().names),
             (REPLACED, _of_keys(folders), self.spec.key),
         ):
             location, schema = self._pattern(part), self._dated(columns)
@@ -204,7 +214,7 @@ class StoredTable:
 
     def _dated(self, columns: Sequence[str], *more: StructField) -> StructType:
         """These columns with the number of the version that wrote them."""
-        fields = [self.spec.schema[name] for name in columns]
+        fields = [field for field in self.schema() if field.name in columns] if columns else []
         return StructType([*fields, *more, StructField(VERSION, LongType())])
 
     def _is_replaced(self) -> str:
@@ -220,7 +230,7 @@ class StoredTable:
     def _rows(
         self, folders: list[str], keys: DataFrame | None = None, hidden: bool = False
     ) -> DataFrame:
-        schema, more = self.spec.schema, self.spec.hidden if hidden else ()
+        schema, more = self.schema(), self.spec.hidden if hidden else ()
         if replaced := _of_keys(folders):
             schema = self._dated(schema.names, *more)
         elif more:

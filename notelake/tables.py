@@ -1,5 +1,7 @@
 """Every table that the jobs store, by layer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,41 +39,48 @@ def _by_note(layer: str, name: str, schema: StructType) -> TableSpec:
     return TableSpec(layer, name, schema, _note_month, key=tuple(schemas.NOTE_KEY))
 
 
+def _by_day(
+    layer: str, name: str, schema: StructType | None = None, **layout: Callable | tuple
+) -> TableSpec:
+    return TableSpec(layer, name, schema, key=tuple(schemas.DAY_KEY), **layout)
+
+
 # Bronze: what the notes say.
 NOTES = TableSpec("bronze", "notas", schemas.NOTES)
 TASKS = _by_note("bronze", "notas_tarefas", schemas.TASKS)
 MEALS = _by_note("bronze", "notas_nutricao", schemas.MEALS)
 LABELS = _by_note("bronze", "notas_atributos", schemas.LABELS)
 REFLECTIONS = _by_note("bronze", "notas_introspeccao", schemas.REFLECTIONS)
-ITEMS = TableSpec("bronze", "notas_nutricao_enriquecida", schemas.ITEMS)
-HEALTH_DAYS = TableSpec("bronze", "notas_atributos_enriquecido")
+ITEMS = _by_day("bronze", "notas_nutricao_enriquecida", schemas.ITEMS)
+HEALTH_DAYS = _by_day("bronze", "notas_atributos_enriquecido")
 BRONZE = (TASKS, MEALS, LABELS, REFLECTIONS, ITEMS, HEALTH_DAYS)
 
 # Silver: cleaned and intermediate tables.
-DAY_LABELS = TableSpec("silver", "notas_atributos", schemas.DAY_LABELS)
+DAY_LABELS = _by_day("silver", "notas_atributos", schemas.DAY_LABELS)
 WIDE_LABELS = TableSpec("silver", "notas_atributos_largos")
-SILVER_TASKS = TableSpec("silver", "silver_notas_tarefas", schemas.TASKS)
+SILVER_TASKS = _by_day("silver", "silver_notas_tarefas", schemas.TASKS)
 FOOD_DLQ = TableSpec("silver", "dlq_alimento", schemas.FOOD_DLQ)
 FOOD_CHECK_FAILURES = TableSpec("silver", "falhas_d_alimento", schemas.CHECK_FAILURES)
 PROMPTS = TableSpec("silver", "pedidos_estimativa", schemas.PROMPTS)
 REPLIES = TableSpec("silver", "respostas_estimativa", schemas.TRACED_REPLIES)
 ESTIMATES = TableSpec("silver", "estimativas", schemas.ESTIMATES)
-LIVE_HEALTH_DAYS = TableSpec(
-    "silver", "dias_de_saude", schemas.LIVE_HEALTH_DAYS, _key_month, key=tuple(schemas.DAY_KEY)
-)
+LIVE_HEALTH_DAYS = _by_day("silver", "dias_de_saude", schemas.LIVE_HEALTH_DAYS, month=_key_month)
+UNIT_FACTORS = TableSpec("silver", "fatores_de_unidade", schemas.UNIT_FACTORS)
 UNIT_CONFLICTS = TableSpec(
     "silver", "conflitos_de_unidade", schemas.UNIT_CONFLICTS, key=("nome_alimento",)
 )
 LATE_ARRIVALS = TableSpec("silver", "atrasos_diarios", schemas.LATE_ARRIVALS)
 
 # Gold: what reports read.
-GOLD_TASKS = TableSpec("gold", "notas_tarefas", schemas.TASKS)
+GOLD_TASKS = _by_day("gold", "notas_tarefas", schemas.TASKS)
 CALENDAR = TableSpec("gold", "d_calendario", schemas.CALENDAR)
 FOODS = TableSpec("gold", "d_alimento", schemas.FOODS, key=("id_alimento",))
-DIET_FACT = TableSpec(
-    "gold", "f_dieta_diaria", schemas.DIET_FACT, _key_month, hidden=tuple(schemas.MATCHED_FOOD)
+DIET_FACT = _by_day(
+    "gold", "f_dieta_diaria", schemas.DIET_FACT, month=_key_month, hidden=(*schemas.MATCHED_FOOD,)
 )
-HEALTH_FACT = TableSpec("gold", "f_saude", schemas.HEALTH_FACT, _key_month)
+HEALTH_FACT = _by_day("gold", "f_saude", schemas.HEALTH_FACT, month=_key_month)
+DASHBOARD_DAYS = TableSpec("gold", "painel_dias")
+DASHBOARD_ITEMS = TableSpec("gold", "painel_itens")
 DAILY_INTAKE = TableSpec(
     "gold", "consumo_diario", schemas.DAILY_INTAKE, _day_month, key=("owner_id", "data")
 )
@@ -79,17 +88,19 @@ DAILY_INTAKE = TableSpec(
 # Quarantine: rows that a job set aside in order to carry on.
 UNREADABLE_FILES = TableSpec("quarantine", "arquivos", schemas.UNREADABLE_FILES)
 REJECTED_NOTES = _by_note("quarantine", "notas", schemas.REJECTED_NOTES)
-UNDATED_LABELS = TableSpec("quarantine", "atributos_sem_data", schemas.LABELS)
-UNDATED_ITEMS = TableSpec("quarantine", "itens_sem_data", schemas.ITEMS)
+UNDATED_LABELS = _by_day("quarantine", "atributos_sem_data", schemas.LABELS)
+UNDATED_ITEMS = _by_day("quarantine", "itens_sem_data", schemas.ITEMS)
 REJECTED_ESTIMATES = TableSpec("quarantine", "estimativas_invalidas", schemas.REJECTED_ESTIMATES)
 UNMATCHED_ESTIMATES = TableSpec("quarantine", "estimativas_sem_alimento", schemas.ESTIMATES)
 UNMATCHED_REVIEWS = TableSpec("quarantine", "revisoes_sem_alimento", schemas.REVIEWS)
+OPEN_CONFLICTS = TableSpec("quarantine", "conflitos_sem_fator", schemas.UNIT_FACTORS)
 FAILED_PROMPTS = TableSpec("quarantine", "pedidos_sem_resposta", schemas.MODEL_CALLS)
 UNESTIMATED_FOODS = TableSpec("quarantine", "alimentos_sem_estimativa", schemas.UNESTIMATED_FOODS)
 
 # State: what incremental jobs remember between runs.
 NOTE_VERSIONS = _by_note("state", "versoes_de_notas", schemas.NOTE_VERSIONS)
-FOODS_IN_FACTS = TableSpec("state", "alimentos_nos_fatos", schemas.FOODS)
+FOODS_IN_FACTS = TableSpec("state", "alimentos_nos_fatos", schemas.FOODS_WITH_FACTORS)
+STALE_DAYS = TableSpec("state", "dias_por_atualizar", schemas.DAYS)
 ESTIMATES_IN_FORCE = TableSpec(
     "state", "estimativas_vigentes", schemas.ESTIMATES, key=("id_alimento",)
 )
@@ -98,17 +109,4 @@ UNIT_COUNTS = TableSpec(
 )
 
 # The tables that merges add to, and that want compacting from time to time.
-MERGED = (
-    TASKS,
-    MEALS,
-    LABELS,
-    REFLECTIONS,
-    REJECTED_NOTES,
-    NOTE_VERSIONS,
-    LIVE_HEALTH_DAYS,
-    DAILY_INTAKE,
-    UNIT_COUNTS,
-    UNIT_CONFLICTS,
-    FOODS,
-    ESTIMATES_IN_FORCE,
-)
+MERGED = tuple(spec for spec in [*globals().values()] if isinstance(spec, TableSpec) and spec.key)

@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from notelake import cli, schemas, tables
-from notelake.plans import cycle, warehouse
+from notelake.plans import cycle, refresh, warehouse
 from notelake.queries.sql import statement
 from notelake.sources.inputs import Inputs
+from notelake.sources.lake import Lake
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
     failing_write,
+    frame,
     rows_of,
     utc,
     write_inputs,
@@ -34,6 +36,44 @@ def test_a_stopped_cycle_resumes_and_a_second_one_changes_nothing(spark, lake, s
         assert_rows(lake.read(spec), rows)
 
 
+def test_a_refresh_that_was_stopped_ends_with_the_tables_of_a_full_cycle(spark, lake, tmp_path):
+    def note(owner, name, saved, text):
+        return (owner, f"{name}.md", utc(2026, 7, saved), utc(2026, 7, saved), text)
+
+    earlier = [
+        note(1, "2026-07-01", 1, "Peso: 80\nSono: 7"),
+        note(1, "2026-07-02", 2, NOTE),
+        note(1, "20260702", 2, "## Nutrição\n- [x] 50g de arroz"),
+        note(1, "2026-07-03", 3, "Satisfação: 3"),
+        note(1, "ontem", 3, NOTE),
+        note(2, "2026-07-02", 2, NOTE),
+    ]
+    # The first of these is broken on purpose: prose inside a checklist.
+    later = [
+        note(1, "2026-07-01", 9, "## Tarefas\nprosa"),
+        note(1, "2026-07-02", 9, "Peso: 82\n## Nutrição\n- [x] 2 arroz + 1 jaca"),
+        note(1, "2026-07-04", 9, "Peso: 84\nHumor: bom\n## Tarefas\n- [ ] a: b"),
+        note(1, "ontem", 9, "Peso: 1\n## Nutrição\n- [x] ovo"),
+        note(2, "2026-07-02", 1, "Peso: 1"),
+    ]
+    foods = [(1, "arroz", "grama", 100, "REVISADO", None, None, None, 3, 0, 28, 130)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "earlier", notas=earlier, d_alimento=foods))
+    cycle.run_cycle(lake, inputs)
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"), catalog_prefix=None)
+    rebuilt.replace_all({spec: lake.read(spec) for spec in cycle.INCREMENTAL})
+    cycle.run_cycle(rebuilt, Inputs(spark, write_inputs(tmp_path / "all", notas=earlier + later)))
+
+    with failing_write(tables.ITEMS, once_published=True):
+        refresh.refresh_changed_days(lake, frame(spark, schemas.NOTES, later), inputs)
+    options = ["--lake", lake.root, "--catalog-prefix", "fresh_", "--inputs"]
+    assert cli.main(["refresh", *options, write_inputs(tmp_path / "later", notas=later)]) == 0
+    for spec in filter(lambda spec: rebuilt.table(spec).exists(), tables.MERGED):
+        assert_rows(lake.read(spec), rebuilt.read(spec))
+    assert_rows(*(side.read(tables.FOOD_DLQ).drop("created_at") for side in (lake, rebuilt)))
+    assert_rows(spark.table("fresh_gold.f_saude"), rebuilt.read(tables.HEALTH_FACT))
+    assert lake.read(tables.STALE_DAYS).isEmpty()
+
+
 def test_one_person_s_folder_to_a_calorie_balance_on_the_command_line(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "2026-07-02.md").write_text(NOTE, encoding="utf-8")
@@ -48,7 +88,7 @@ def test_one_person_s_folder_to_a_calorie_balance_on_the_command_line(spark, tmp
     review = (1, rice.id_alimento, utc(2026, 7, 3), "cereal", "Baixo", 3, 0, 28, 130)
     inputs = write_inputs(tmp_path / "inputs", revisoes_alimento=[review])
     filling = [["estimate", "--offline"], ["fill"], ["fill", "--inputs", inputs]]
-    for command in [*filling, ["restate"], ["register"]]:
+    for command in [*filling, ["restate"], ["replay"], ["dashboard"], ["register"]]:
         assert cli.main([*command, *lake]) == 0
     assert rows_of(spark.table("cli_gold.f_saude"), *balance) == [(2178.0, 260.0, 1.5)]
 

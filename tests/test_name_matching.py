@@ -65,9 +65,12 @@ def test_long_names_of_common_words_give_few_candidates(spark, monkeypatch):
         for name, status in zip(names, cycle(["PENDENTE", "REVISADO"]))
     ]
     candidates, find = [], similar_foods.long_name_candidates
-    monkeypatch.setattr(
-        similar_foods, "long_name_candidates", lambda *a: candidates.append(find(*a)) or candidates[0]
-    )
+
+    def remembering(*arguments):
+        candidates.append(find(*arguments))
+        return candidates[0]
+
+    monkeypatch.setattr(similar_foods, "long_name_candidates", remembering)
     found = retrieve_similar_foods(frame(spark, schemas.FOODS, foods))
     assert_rows(found, most_similar(foods, 3, 0.5))
     assert candidates[0].count() < 0.02 * (len(foods) / 2) ** 2

@@ -1,4 +1,4 @@
-"""Reports on small tables, with results worked out by hand at ties, window ends, nulls and repeats."""
+"""Reports on small tables, worked out by hand at ties, window ends, nulls and repeats."""
 
 import json
 from datetime import date, timedelta
@@ -73,14 +73,15 @@ def test_protein_adherence(spark):
 
 def test_protein_goal_streaks(spark):
     met = [(1, offset, 100, 100) for offset in (-2, -1, 0, 2, 4, 6)] + [(2, 7, 101, 100)]
-    days = health(spark, "proteina_consumida meta_proteina", *met, (1, 1, 99.99, 100), (1, 3, 9, None))
+    missed = [(1, 1, 99.99, 100), (1, 3, 9, None)]
+    days = health(spark, "proteina_consumida meta_proteina", *met, *missed)
     single = [(1, day(n), day(n), 1) for n in (2, 4, 6)] + [(2, day(7), day(7), 1)]
     assert_rows(goals.protein_goal_streaks(days), [(1, day(-2), day(0), 3), *single])
 
 
 def test_calorie_goal_adherence(spark):
     surpluses = [-300.01, -300, 0, 0.01, 300, 300.01, None]
-    logged = [(owner, n, 1, surplus) for owner in range(1, 5) for n, surplus in enumerate(surpluses)]
+    logged = [(owner, n, 1, value) for owner in range(1, 5) for n, value in enumerate(surpluses)]
     days = health(spark, "caloria_consumida caloria_superavit", *logged, (1, 9, 0, -2000))
     aims = [(1, None, None, "Cutting"), (2, None, None, "bulking"), (3, None, None, "manter")]
     assert_rows(
@@ -92,8 +93,9 @@ def test_calorie_goal_adherence(spark):
 def test_rolling_energy_balance(spark):
     rows = [(1, 0, 1000, 80, -100), (1, 6, 2000, None, None), (1, 7, 0, 70, -999)]
     rows += [(1, 27, 3000, 60, 50), (1, 28, 4000, 62, 5), (2, 28, 0, None, None)]
+    days = health(spark, "caloria_consumida peso caloria_superavit", *rows)
     assert_rows(
-        goals.rolling_energy_balance(health(spark, "caloria_consumida peso caloria_superavit", *rows)),
+        goals.rolling_energy_balance(days),
         [
             (1, key(0), 1, 1000.0, 1000.0, 80.0, -100.0),
             (1, key(6), 2, 1500.0, 1500.0, 80.0, -100.0),
@@ -121,7 +123,7 @@ def test_weight_response(spark):
 
 def test_lean_mass_trend(report):
     fat = [label(0, "gordura corporal", "10%"), label(4, "gordura corporal", "30,0")]
-    others = [label(-1, "peso", "100"), label(1, "sono", "7"), label(70, "gordura corporal", "alta")]
+    others = [label(-1, "peso", "100"), label(1, "sono", "7"), label(70, "gordura corporal", "?")]
     assert_rows(
         report("lean_mass_trend", labels=fat * 2 + others),
         [(1, 202606, 3, 100.0, 55 / 3, 245 / 3, None), (1, 202608, 1, 100.0, 30.0, 70.0, 245 / 3)],
@@ -129,7 +131,7 @@ def test_lean_mass_trend(report):
 
 
 def test_daily_weight_series(report):
-    readings = [label(-1, "peso", "80"), label(2, "peso", "83,0"), label(2, "peso", "100", file="b")]
+    readings = [label(-1, "peso", "80"), label(2, "peso", "83,0"), label(2, "peso", "100", 1, "b")]
     unusable = [label(0, "peso", "90kg"), label("1999-12-31", "peso", "7"), label(5, "sono", "8")]
     assert_rows(
         report("daily_weight_series", labels=readings * 2 + unusable),
@@ -145,14 +147,12 @@ def test_weekly_exercise(report):
 
 
 def test_top_calorie_foods(report):
-    snacks = [(n, name, "grama", 100, "REVISADO", *[None] * 6, 100) for n, name in enumerate("bcdef")]
+    snacks = [(9, name, "grama", 100, "REVISADO", *[None] * 6, 100) for name in "bcdef"]
     items = [item(0, "arroz")] * 2 + [item(29, name) for name in "bcde"] + [item(1, "f", "100.004")]
     items += [item(1, "academia", "1", "hora"), item(30, "ovo", "1", "unidade")]
-    tied = [(1, 202606, place, name, 1, 100.0, 100 / 700.004) for place, name in enumerate("bcde", 2)]
-    assert_rows(
-        report("top_calorie_foods", items, foods=FOODS + snacks),
-        [(1, 202606, 1, "arroz", 2, 200.0, 200 / 700.004), *tied, (1, 202607, 1, "ovo", 1, 50.0, 1.0)],
-    )
+    tied = [(1, 202606, n, name, 1, 100.0, 100 / 700.004) for n, name in enumerate("bcde", 2)]
+    best = [(1, 202606, 1, "arroz", 2, 200.0, 200 / 700.004), (1, 202607, 1, "ovo", 1, 50.0, 1.0)]
+    assert_rows(report("top_calorie_foods", items, foods=FOODS + snacks), best + tied)
 
 
 def test_category_macro_rollup(report):
@@ -199,11 +199,12 @@ def test_task_carry_over(report):
     tasks += [task(400, "ler", False, position=1), task(401, "ler", False)]
     tasks += [task(2, "ler", True, category="estudo")]
     spans = [(day(0), day(400), 400), (day(1), day(400), 399), (day(401), None, None)]
-    assert_rows(report("task_carry_over", tasks=tasks), [(1, "casa", "ler", *span) for span in spans])
+    expected = [(1, "casa", "ler", *span) for span in spans]
+    assert_rows(report("task_carry_over", tasks=tasks), expected)
 
 
 def test_satisfaction_drivers(report):
-    labels = [label(n, "satisfacao", "15"[n % 2], owner) for owner in (1, 2) for n in range(11 - owner)]
+    labels = [label(n, "satisfacao", "15"[n % 2], who) for who in (1, 2) for n in range(11 - who)]
     labels += [label(10, "satisfacao", "4.0", owner) for owner in (1, 2)]
     tasks = [task(n, "ler", n % 2 == 1) for n in range(11)] + [task(1, "ler", True)]
     items = [item(n, "arroz") for n in range(0, 10, 2)]
@@ -226,8 +227,8 @@ def test_estimate_accuracy(report):
     guesses = [estimate(1, caloria=c) for c in (-120, -121, -100)] + [estimate(2), estimate(3)]
     replies = [(1, utc(2026, 6, 1), None, json.dumps(guesses))] * 2
     calories = [(1, 1, 5), (2, 1, -100), (3, 2, 140), (4, 2, None)]
-    reviews = [(number, food, utc(2026, 1, 1), *[None] * 5, value) for number, food, value in calories]
-    result = report("estimate_accuracy", respostas_estimativa=replies, revisoes_alimento=reviews * 2)
+    reviews = [(n, food, utc(2026, 1, 1), *[None] * 5, value) for n, food, value in calories] * 2
+    result = report("estimate_accuracy", respostas_estimativa=replies, revisoes_alimento=reviews)
     assert_rows(result, [(None, "Medio", 3, 41 / 3, 21, 2)])
 
 
@@ -278,13 +279,11 @@ def test_orphan_meal_days(report):
 
 
 def test_bronze_audit(report):
-    labels = [label(0, "peso", "80")] * 3 + [label(0, "peso", "80", file="b.md"), label(1, "sono", "")]
+    labels = [label(0, "peso", "80")] * 3 + [label(0, "peso", "80", 1, "b"), label(1, "sono", "")]
     labels += [label("2026-13-01", "sono", "", file=file) for file in ("a.md", "b.md")]
     result = report("bronze_audit", labels=labels, notas_introspeccao=[(2, "x.md", "x", None)] * 2)
-    assert_rows(
-        result,
-        [("notas_atributos", 1, 7, 2, 5, 2, 1, day(1)), ("notas_introspeccao", 2, 2, 1, 1, 2, 0, None)],
-    )
+    of_labels = ("notas_atributos", 1, 7, 2, 5, 2, 1, day(1))
+    assert_rows(result, [of_labels, ("notas_introspeccao", 2, 2, 1, 1, 2, 0, None)])
 
 
 def test_calendar_coverage(report):
@@ -300,8 +299,9 @@ def test_calendar_coverage(report):
 def test_meal_pattern_usage(report):
     lines = ["50g de mel + 100g de arroz + 50g de mel", "2 ovos + 1 uva + corrida - 5 + cha"]
     meals = [(1, "a.md", n, "a", True, False, line) for n, line in enumerate(lines)]
+    meals.append((1, "a.md", 2, "a", False, False, "bolo"))
     assert_rows(
-        report("meal_pattern_usage", notas_nutricao=[*meals, (1, "a.md", 2, "a", False, False, "x")]),
+        report("meal_pattern_usage", notas_nutricao=meals),
         [
             ("quantidade_unidade_alimento", "g", 3, 2, "50g de mel"),
             ("quantidade_alimento", "un", 2, 2, "1 uva"),

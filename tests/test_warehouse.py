@@ -1,8 +1,10 @@
+from datetime import date
+
 import pytest
 
 from notelake import schemas, tables
 from notelake.operators import quality
-from notelake.plans import warehouse
+from notelake.plans import dashboard, warehouse
 from notelake.queries import dashboards
 from notelake.reports import audit
 from tests.support import assert_rows, failing_write, frame, rows_of
@@ -104,6 +106,42 @@ def test_diet_reports_read_the_stored_fact_and_only_the_months_they_need(spark,
     assert all("month=202606" in file for file in detail.inputFiles())
 
 
+def test_the_dashboard_marks_the_days_that_await_restating(spark, built):
+    twin = frame(spark, schemas.FOODS, [(2, "clara", "grama", 100, "REVISADO")])
+    built.table(tables.FOODS).replace(built.read(tables.FOODS).union(twin).fillna(70, ["caloria"]))
+    warehouse.build_warehouse(built, [tables.CALENDAR])
+    series = dashboard.publish_diet_dashboard(built, [20260701])
+    assert_rows(
+        series.select("data", "itens", "itens_defasados", "caloria", "caloria_consumida"),
+        [
+            (date(2026, 6, 1), 1, 0, 130.0, 130.0),
+            (date(2026, 7, 1), 1, 1, None, 0.0),
+            (date(2026, 7, 2), 0, 0, None, 0.0),
+        ],
+    )
+    assert rows_of(built.read(tables.DASHBOARD_ITEMS), "nome_alimento") == [("clara",)]
+
+
+def test_dead_letters_are_converted_once_and_stay_so_in_later_builds(spark, built):
+    others = mentions(spark, ("arroz", "kgrama", 1), ("arroz", "fatia", 1))
+    built.table(tables.ITEMS).replace(built.read(tables.ITEMS).union(others))
+    conflicts = [(None, "arroz", unit) for unit in ("kgrama", "kgrama", "fatia")]
+    built.table(tables.FOOD_DLQ).replace(frame(spark, schemas.FOOD_DLQ, conflicts))
+    warehouse.build_warehouse(built, FACTS)
+    with failing_write(tables.HEALTH_FACT):
+        warehouse.replay_dead_letters(built)
+    for _ in range(2):
+        factors = warehouse.replay_dead_letters(built)
+    assert_rows(factors, [("arroz", "kgrama", "grama", 1000.0), ("arroz", "fatia", "grama", None)])
+
+    replayed = [rows_of(built.read(spec)) for spec in FACTS]
+    eaten = built.read(tables.HEALTH_FACT).select("data_referencia", "caloria_consumida")
+    assert_rows(eaten, [(20260601, 130.0), (20260701, 0.0), (20260702, 1300.0)])
+    warehouse.build_warehouse(built, FACTS)
+    for spec, rows in zip(FACTS, replayed):
+        assert_rows(built.read(spec), rows)
+
+
 def test_each_of_the_nine_checks_reports_its_outcome(spark, lake):
     foods = [(1, "a", "grama", 100, "PENDENTE"), (1, "b", "l", None, "PENDENTE")]
     outcome = warehouse.check_foods(lake, frame(spark, schemas.FOODS, foods))
