@@ -46,6 +46,8 @@ BOUNDARY = 0
 # Words get 62-bit hashes as codes, but for up to this many from a sample of about this many texts,
 # which get small numbers. That makes parcels small and has no bearing on what is counted.
 SHORT_CODES, SHORT_CODE_TEXTS = 1 << 20, 20_000
+# A block sends each of its distinct dishes once, so larger blocks send less.
+BLOCK_BYTES = 4 << 20
 MIN_SHARDS, SHARD_TOKENS = 12, 2_000_000
 # What the unigram baseline adds to every count.
 BASELINE_PSEUDOCOUNT = 0.1
@@ -118,7 +120,7 @@ def _from_blocks(
     """The parcels that each block of documents sends. Sorting gives a retry the same blocks."""
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[block] for batch in batches for block in block_slices(batch["text"]))
+        blocks = (rows[at] for rows in batches for at in block_slices(rows["text"], BLOCK_BYTES))
         for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 24):
             block = _Block.of(rows["text"], common.value)
             yield from as_table(send(number, block, rows["doc_id"])).to_batches()

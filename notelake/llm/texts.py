@@ -16,8 +16,8 @@ from xxhash import xxh3_64_intdigest
 from notelake.shipping import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Working arrays take some twenty times the bytes of the text they describe.
-BLOCK_BYTES = 4 << 20
+# Working arrays take some thirty times the bytes of the text they describe.
+BLOCK_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -50,10 +50,15 @@ def run_positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut a batch into blocks of about `block_bytes`. No text is ever cut."""
+    """Cut a batch into blocks of about `block_bytes`. No text is ever cut.
+
+    Workers outlive their tasks, so what Arrow has freed meanwhile is given back to the system.
+    """
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // block_bytes, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
+        yield slice(first, end)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

@@ -17,8 +17,8 @@ from notelake.operators.skew import spread
 from notelake.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 10_000
+REMEMBERED_BYTES = 24 << 20
+TEXTS_PER_CALL = 2000
 # A tokenizer with just these steps ignores case and white space, and parts letters from signs.
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -62,36 +62,45 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = _works_word_by_word(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._word_by_word:
-            return pa.array(self._ask(texts.to_pylist()), pa.binary())
+            return self._ask(texts)
         words = Words.of(texts)
         spelt = words.distinct.cast(pa.string())
         is_plain = pc.match_substring_regex(spelt, PLAIN_WORD)
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spelt, CLOSING_SIGNS)), spelt)
         has_sign = pc.less(pc.binary_length(stems), pc.binary_length(spelt))
         signs = pc.if_else(has_sign, pc.utf8_slice_codeunits(spelt, -1), "")
-        ids = pc.binary_join_element_wise(self._recall(stems), self._recall(signs), b"")
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids.take(words.tokens)), b"")
+        signs = signs.dictionary_encode()
+        sign_ids = self._ask(signs.dictionary).take(signs.indices)
+        ids = pc.binary_join_element_wise(self._recall(stems), sign_ids, b"").take(words.tokens)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), b"")
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
+        """When memory is full the later half goes, as the words met first are the common ones."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            asked = unknown[start : start + WORDS_PER_CALL]
-            ids[asked] = np.array(self._ask(distinct[asked].tolist()), object)
-            self._remembered.update(zip(distinct[asked], ids[asked]))
-        return pa.array(ids, pa.binary()).take(encoded.indices)
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        found = pc.index_in(self._words, value_set=encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._ask(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places[encoded.indices])
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
+        encodings = (
+            encoding
+            for call in calls
+            for encoding in self._tokenizer.encode_batch_fast(call.tolist(), add_special_tokens=False)
+        )
+        return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encodings], pa.binary())
 
 
 @lru_cache(maxsize=1)
