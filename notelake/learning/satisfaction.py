@@ -1,9 +1,13 @@
-"""A day's satisfaction, learnt from the words of its reflection and from its tasks."""
+"""A day's satisfaction, learnt from the words of its reflection and from its tasks.
+
+Every word gets an effect in a joined table, so the vocabulary has no limit. A ridge regression then
+weighs what a note's words say against its tasks.
+"""
 
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +19,10 @@ from notelake.scratch import stage
 
 # A word, or a single symbol such as an emoji.
 TOKEN = r"\p{L}+|\p{So}"
-# A word must occur in this many training notes to get a weight.
-MIN_NOTES_PER_WORD = 5
-# Words are hashed to this many weights, so a larger vocabulary shares weights and loses no word.
-WORD_WEIGHTS = 1 << 18
-RIDGE_PENALTY = 0.05
-MAX_ITERATIONS = 25
+# A word's effect counts half when it is this many squared standard errors from none.
+DOUBT = 16.0
+RIDGE_PENALTY = 0.01
+WORD_FEATURES = ["effect_sum", "effect_mean", "best_effect", "worst_effect"]
 TASK_FEATURES = ["share_done", "share_open", "log_done", "log_open"]
 
 
@@ -54,30 +56,45 @@ def _examples(reflections: DataFrame, tasks: DataFrame, labels: DataFrame) -> Da
     )
 
 
-def _without_rare_words(training: DataFrame) -> DataFrame:
-    """A weight fitted to a handful of notes would only learn those by heart."""
-    words = training.select(*NOTE_KEY, F.explode(F.array_distinct("tokens")).alias("word"))
-    usual = words.groupBy("word").count().filter(F.col("count") >= MIN_NOTES_PER_WORD)
-    kept = join_hot_keys(words, usual, ["word"], "left_semi")
-    by_note = kept.groupBy(*NOTE_KEY).agg(F.collect_list("word").alias("tokens"))
-    joined = training.drop("tokens").join(by_note, NOTE_KEY, "left")
-    return joined.withColumn("tokens", F.coalesce("tokens", F.array()))
+def _with_word_features(examples: DataFrame, mean: float, variance: float) -> DataFrame:
+    """A word's effect is how far the other notes that have it lie from the mean score."""
+    own, effect = F.col("own"), F.col("effect")
+    word = F.explode(F.array_distinct("tokens")).alias("word")
+    words = examples.select(*NOTE_KEY, (F.col("known") - mean).alias("own"), word)
+    terms = words.groupBy("word").agg(F.count(own).alias("notes"), F.sum(own).alias("total"))
+    others, total = F.col("notes") - own.isNotNull().cast("int"), F.col("total") - F.zeroifnull(own)
+    trust = F.try_divide(total**2, total**2 + DOUBT * variance * others)
+    features = (
+        join_hot_keys(words, terms, ["word"])
+        .withColumn("effect", trust * F.try_divide(total, others))
+        .groupBy(*NOTE_KEY)
+        .agg(
+            F.sum(effect),
+            F.try_divide(F.sum(effect**3), F.sum(effect**2)),
+            F.max(effect),
+            F.min(effect),
+        )
+        .toDF(*NOTE_KEY, *WORD_FEATURES)
+    )
+    return examples.drop("tokens").join(features, NOTE_KEY, "left").fillna(0.0, WORD_FEATURES)
 
 
 def predict_satisfaction(
     reflections: DataFrame, tasks: DataFrame, labels: DataFrame, since: date
 ) -> DataFrame:
-    """Predict the score of every note from `since` on, by a ridge regression on earlier ones."""
-    examples = stage(_examples(reflections, tasks, labels))
+    """Predict the score of every note from `since` on, learning from earlier ones only."""
     is_wanted = F.col("data") >= since.isoformat()
-    training = examples.filter(~is_wanted & F.col("satisfacao").isNotNull())
-    wanted, prediction = examples.filter(is_wanted), F.lit(None).cast("double")
-    if not training.isEmpty():
+    known = F.when(~is_wanted, F.col("satisfacao"))
+    examples = stage(_examples(reflections, tasks, labels).withColumn("known", known))
+    mean, variance = examples.agg(F.avg("known"), F.var_pop("known")).first()
+    prediction = F.lit(None).cast("double")
+    if mean is not None:
+        examples = stage(_with_word_features(examples, mean, variance))
         stages = [
-            HashingTF(inputCol="tokens", outputCol="bag", numFeatures=WORD_WEIGHTS, binary=True),
-            VectorAssembler(inputCols=["bag", *TASK_FEATURES], outputCol="features"),
-            LinearRegression(labelCol="satisfacao", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS),
+            VectorAssembler(inputCols=[*WORD_FEATURES, *TASK_FEATURES], outputCol="features"),
+            LinearRegression(labelCol="known", regParam=RIDGE_PENALTY),
         ]
-        wanted = Pipeline(stages=stages).fit(stage(_without_rare_words(training))).transform(wanted)
+        examples = Pipeline(stages=stages).fit(examples.dropna(subset="known")).transform(examples)
         prediction = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
+    wanted = examples.filter(is_wanted)
     return wanted.select(*NOTE_KEY, "satisfacao", prediction.alias("satisfacao_prevista"))

@@ -298,6 +298,28 @@ def test_a_telling_word_counts_however_many_commoner_words_there_are(spark):
     assert result.first().satisfacao_prevista > 4.5
 
 
+def test_free_meal_text_is_read_as_people_read_it(spark, medium_data):
+    """The model sees the annotated texts, but never what people took them to mean."""
+    annotated = spark.read.parquet(f"{medium_data}/itens_anotados.parquet").dropna().distinct()
+    meant = {row[0]: row[1:] for row in rows_of(annotated.drop("anotado_em"))}
+    lines = [(number, "a.md", 0, "a", True, False, text) for number, (text, *_) in meant.items()]
+    meals = frame(spark, schemas.MEALS, lines)
+    known = Inputs(spark, medium_data).read("d_alimento")
+
+    def agreement(readings) -> float:
+        found = rows_of(readings, "owner_id", "quantidade", "unidade", "alimento")
+        right = {
+            number
+            for number, quantity, unit, food in found
+            if meant[number][1:] == (pytest.approx(float(quantity), rel=0.1), unit, food)
+        }
+        return len(right) / len(meant)
+
+    learnt = agreement(meal_text.interpret_free_meal_text(meals, known))
+    fixed = agreement(enrich_meals(meals))
+    assert learnt > max(0.75, fixed + 0.05)
+
+
 def test_intake_percentiles_of_a_group_larger_than_the_sketch(spark):
     days = spark.range(-10, 100_001).select(
         F.lit(20260702).alias("data_referencia"),
