@@ -153,5 +153,7 @@ def test_a_small_batch_writes_few_rows_and_leaves_no_scratch_folder(
             job(lake, rows, *map(inputs.read, static)).awaitTermination()
         files = (tmp_path / "lake").rglob("*.parquet")
         rows_written.append(sum(pq.read_metadata(file).num_rows for file in files))
-    assert rows_written[0] < rows_written[1] < 1.1 * rows_written[0]
+    # Counts per food are so few that even a hundredth of the items touches many of them.
+    bound = 2 * len(batch) if name == "unit_conflicts" else 0.1 * rows_written[0]
+    assert 0 < rows_written[1] - rows_written[0] < bound
     assert scratch.names() == scratch_before
