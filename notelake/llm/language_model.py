@@ -25,6 +25,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notelake.functions.columns import computed_once
 from notelake.llm.parcels import (
     PARCELS,
     Inbox,
@@ -258,9 +259,8 @@ class _Scorer:
             yield Parcel.of(shard, "dish query", number, steps(contexts[at]), words[at])
         for home, at in Routing(block.words, self.shards):
             yield Parcel.of(home, "word query", number, steps(block.words[at]))
-        ((relay, _),) = Routing(np.array([number]), self.shards)
         names = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
-        yield Parcel.of(relay, "block", number, steps(block.words), block.tokens, *names)
+        yield Parcel.of(number, "block", number, steps(block.words), block.tokens, *names)
 
     def answer(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
         """Anything that training never saw is answered with zeros."""
@@ -279,8 +279,6 @@ class _Scorer:
         for query in inbox["word query"]:
             at = known.get_indexer(query.arrays()[0].cumsum())
             yield Parcel.of(query.sender, "word facts", shard, *facts.take(at, axis=1))
-        for block in inbox["block"]:
-            yield block._replace(to=block.sender)
 
     def add_up(self, inbox: Inbox) -> pa.Table:
         prior, corpus = self.prior, self.parents[0]
@@ -333,12 +331,15 @@ class PitmanYorModel:
         """
         scorer = self.scorer
 
-        def add_up(rows: pa.Table) -> pa.Table:
-            return scorer.add_up(inbox_of(rows))
+        def add_up(block: pa.Table, facts: pa.Table) -> pa.Table:
+            return scorer.add_up(inbox_of(block) | inbox_of(facts))
 
-        asked = _from_blocks(docs, self.common, scorer.ask)
-        answers = by_shard(asked.union(self.seating), scorer.answer)
-        scores = answers.groupBy("to").applyInArrow(add_up, SCORES)
+        sent = _from_blocks(docs, self.common, scorer.ask).union(self.seating).repartition("to")
+        # Both branches read this one shuffle, as their filters can't move below a generator.
+        sent = sent.withColumn("kind", computed_once(F.col("kind")))
+        answers = by_shard(sent.filter(F.col("kind") != "block"), scorer.answer)
+        blocks = _of_kind(sent, "block").groupBy("to")
+        scores = blocks.cogroup(answers.groupBy("to")).applyInArrow(add_up, SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
