@@ -29,6 +29,8 @@ from notelake.shipping import ship_package
 
 SAMPLE_ROWS_PER_PIVOT = 16
 PIVOT_STEPS = 5
+# No distance is above 2, so a cell has at most a thousand rings.
+RING_WIDTH = 0.002
 # Far more than the rounding error of a few distances on the unit sphere.
 TOLERANCE = 1e-5
 LONG = np.iinfo(np.int64)
@@ -103,20 +105,25 @@ def _located(rows: DataFrame, measure: Callable[[pa.Array], list[np.ndarray]]) -
 
 
 def _summarize(data: DataFrame, cells: _Cells, k: int) -> np.ndarray:
-    """By cell: its rows, its radius, and the radius within which k ids differ from any given id."""
+    """By cell: its rows, its radius, and a radius that holds k ids besides any given one.
+
+    These come from a histogram of rings around each pivot, so a crowded cell is no hot key.
+    """
 
     def measure(vectors: pa.Array) -> list[np.ndarray]:
         distances = cells.distances(vectors)
         return [distances.argmin(axis=1), distances.min(axis=1)]
 
-    located = stage(_located(data, measure).drop("vector"))
-    by_id = located.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance"))
-    cores = first_per_group(by_id, ["cell"], k + 1, "distance").filter(F.col("posicao") == k + 1)
-    extents = located.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    by_id = _located(data, measure).groupBy("cell", "vec_id")
+    rings = (
+        by_id.agg(F.count("*").alias("n"), F.max("distance").alias("distance"))
+        .groupBy("cell", F.floor(F.col("distance") / RING_WIDTH))
+        .agg(F.count("*").alias("ids"), F.sum("n").alias("n"), F.max("distance").alias("distance"))
+    )
     summary = np.tile([0, -np.inf, np.inf], (len(cells.pivots), 1))
-    joined = extents.join(cores.select("cell", "distance"), "cell", "left")
-    for cell, rows, radius, core in joined.collect():
-        summary[cell] = rows, radius, np.inf if core is None else core
+    for cell, own in rings.toArrow().sort_by("distance").to_pandas().groupby("cell"):
+        core = own.distance.where(own.ids.cumsum() > k, np.inf).min()
+        summary[cell] = own.n.sum(), own.distance.max(), core
     return summary.T
 
 
