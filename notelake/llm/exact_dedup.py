@@ -100,4 +100,4 @@ def drop_exact_duplicates(docs: DataFrame, content_hash: ContentHash = md5_bytes
         .agg(F.min_by("row", _seniority("doc_id", F.xxhash64("row.text"))).alias("row"))
     )
     unique = _having_id(rows, suspect_ids, "left_anti")
-    return unique.select("row").union(firsts.select("row")).select(F.inline(F.array("row")))
+    return unique.select("row").union(firsts.select("row")).select("row.*")

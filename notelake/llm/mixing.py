@@ -32,7 +32,7 @@ class Mix:
     schedule: DataFrame  # one row per use of a document
 
     def report(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken`, `uses` and `source`."""
+        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken`, `uses`, `source`."""
         counts = self.schedule.groupBy("serial").count()
         uses = F.coalesce("count", F.lit(0))
         rows = join_hot_keys(self.sized.join(counts, "serial", "left"), self.targets, ["source"])
@@ -62,8 +62,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = docs.select("source").distinct()
     sources = sources.select("source", F.isnull("source").alias("unnamed"), F.lit(1).alias("one"))
     numbered = with_running_total(sources, "number", "one", ["unnamed", "source"])
-    weight = F.get(F.lit([float(w) for w in cycle]), ((F.col("number") - 1) % len(cycle)).cast("int"))
-    return numbered.select("source", weight.alias("weight"))
+    turn = ((F.col("number") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit([*map(float, cycle)]), turn).alias("weight"))
 
 
 def _fill_targets(sources: DataFrame, budget: float, max_uses: int) -> DataFrame:
@@ -98,6 +98,7 @@ def _schedule(
         .withColumn("lot", F.xxhash64("identity", "pass", F.lit(seed)))
     )
     sent = with_running_total(queued, "sent", "size", ["pass", "lot", "serial"], ["source"])
+    # A source that has met its target sends no more, so none fills the room that others leave.
     timed = sent.filter(F.col("sent") - size < target).select(
         "serial", "identity", "source", "size", (F.col("sent") / target).alias("finish_time")
     )

@@ -15,7 +15,7 @@ LOCKSTEP_SYMBOLS = 512
 
 @dataclass(frozen=True)
 class MergeTable:
-    """For each pair of symbols that can merge: its rank, lowest first, and the symbol it becomes."""
+    """For each pair of symbols that can merge: its rank, lowest first, and what it becomes."""
 
     pairs: pd.Index
     ranks: np.ndarray

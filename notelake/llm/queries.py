@@ -56,7 +56,7 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 
 def production_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighted 5, 2, 1 in turn and two uses at most."""
+    """One and a half times the corpus, sources weighted 5, 2, 1 in turn, two uses at most."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_USES)
 
 
@@ -84,7 +84,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     vector = quantize("embedding", VECTOR_SCALE).alias("vector")
     vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
-    return top_inner_products(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asked = vectors.filter(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(asked, vectors, NEIGHBOURS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def with_running_total(
         .agg(F.sum(value).alias("_sum"))
         .select("_stretch", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried"))
     )
-    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_stretch").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranged.withColumn("_within", F.sum(value).over(so_far))
         .join(carried, "_stretch")

@@ -56,8 +56,9 @@ def draw_tables(
 ) -> np.ndarray:
     """For each dish, from 1 to `customers` tables."""
     weights, tables = np.maximum(weights, 1e-100), np.ones_like(customers)
-    order = np.argsort(np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint16), kind="stable")
-    starts = np.searchsorted(customers[order], np.arange(2, TABULATED_CUSTOMERS + 2))
+    classes = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint16)
+    order = np.argsort(classes, kind="stable")
+    starts = np.searchsorted(classes[order], np.arange(2, TABULATED_CUSTOMERS + 2))
     _, *tabulated, full = np.split(order, starts)
     for count, dishes in enumerate(tabulated, 2):
         if len(dishes):
@@ -69,5 +70,5 @@ def draw_tables(
 def draw_openness(
     tables: np.ndarray | int, discount: float, strength: float, random: np.random.Generator
 ) -> np.ndarray:
-    """A restaurant's factor in the weight of a new table: the variable that uncouples its dishes."""
+    """A restaurant's factor in the weight of a new table. Drawing it uncouples its dishes."""
     return discount * random.gamma(strength / discount + tables)

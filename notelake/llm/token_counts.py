@@ -35,8 +35,8 @@ def _pre_tokens(texts: list[bytes]) -> Words:
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    flat = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    encoded = flat.dictionary_encode()
+    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
+    encoded = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 

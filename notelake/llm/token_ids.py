@@ -94,13 +94,12 @@ class Encoder:
         return self._ids.take(places[encoded.indices])
 
     def _ask(self, texts: pa.Array) -> pa.Array:
-        calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
-        encodings = (
-            encoding
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call.tolist(), add_special_tokens=False)
-        )
-        return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encodings], pa.binary())
+        ids = []
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            asked = texts[start : start + TEXTS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            ids += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return pa.array(ids, pa.binary())
 
 
 @lru_cache(maxsize=1)

@@ -52,9 +52,10 @@ def _windows(texts: pa.Array) -> Words:
 
 
 def _originals(windows: Words, labels: np.ndarray) -> np.ndarray:
-    """Marks the first of each label's near copies, whose rare words would otherwise look telling."""
+    """Marks the first of each label's near copies, whose rare words would else look telling."""
     hashes, has_words = hash_words(windows.distinct)[windows.tokens], windows.sizes > 0
-    lots, is_first = hashes + 3 * np.roll(hashes, 1) + 9 * np.roll(hashes, 2), np.ones_like(has_words)
+    lots = hashes + 3 * np.roll(hashes, 1) + 9 * np.roll(hashes, 2)
+    is_first = np.ones_like(has_words)
     for _ in range(3):
         lots = scramble(lots)
         least = np.minimum.reduceat(lots, windows.bounds[:-1][has_words])
@@ -63,7 +64,7 @@ def _originals(windows: Words, labels: np.ndarray) -> np.ndarray:
 
 
 def _train_dictionary(windows: list[str]) -> bytes:
-    """zstandard's trainer needs several samples and some length; below that the text itself serves."""
+    """The trainer needs several samples and some length; below that the text itself serves."""
     text = FENCE.join([b"", *map(str.encode, windows), bytes(8)])
     if len(text) < 64:
         return text
@@ -74,7 +75,12 @@ def _train_dictionary(windows: list[str]) -> bytes:
 def _length_under(dictionary: bytes) -> Callable[[str], int]:
     """The bytes that a window adds to an empty frame."""
     settings = zstandard.ZstdCompressionParameters(
-        window_log=18, hash_log=14, chain_log=14, search_log=6, min_match=4, strategy=zstandard.STRATEGY_LAZY
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=len(FENCE),
+        window_log=18,
+        hash_log=14,
+        chain_log=14,
+        search_log=6,
     )
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=settings)
@@ -97,7 +103,7 @@ def _train_dictionaries(
     is_toxic = (evidence >= min_evidence) & (lifts[0] >= MIN_LIFT * lifts[1])
     dictionaries = []
     for weight in (evidence * is_toxic, counts[1] * ~is_toxic):
-        best = np.argsort(-weight, kind="stable")[: min(np.count_nonzero(weight), DICTIONARY_WINDOWS)]
+        best = np.argsort(-weight, kind="stable")[: np.count_nonzero(weight)][:DICTIONARY_WINDOWS]
         dictionaries.append(_train_dictionary(windows.distinct.take(best[::-1]).to_pylist()))
     return dictionaries
 

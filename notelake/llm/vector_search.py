@@ -235,7 +235,7 @@ def top_inner_products(
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Short vectors
     are padded with zeros. Repeated data rows are separate candidates; of queries that share an id,
-    the least vector is asked. With fewer than k candidates all are returned, and with none, no rows.
+    the least vector is asked. Fewer than k candidates are all returned, and none give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -24,7 +24,10 @@ from notelake.shipping import ship_package
 from notelake.sources.folders import Folder
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+STATED_LENGTH = r"(?im)^content-length: *(\d+)"
 GZIP_LEVEL = 3
 BATCH_BYTES = 8 << 20
 FOUND = pa.schema(
@@ -131,9 +134,9 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     """Every sound record and every quarantined gap of the `.warc` and `.warc.gz` files of a folder.
 
     Each row has its `path`, `offset` and `length` in bytes of the file. A gap has a `fault`, and
-    is also logged. A record has none, but `record_type`, `url`, `payload`, the bare `payload_digest`
-    and all header `fields` by lower-case name; `page_id` and `refers_to` where `write_archives`
-    made it. For a revisit, digest and `payload_bytes` describe the payload that it stands for.
+    is also logged. A record has none, but `record_type`, `url`, `payload`, the bare
+    `payload_digest` and all header `fields` by lower-case name; also `page_id` and `refers_to` if
+    `write_archives` made it. For a revisit, digest and `payload_bytes` are those of the original.
 
     A record is sound if its gzip checksum, header, length and digests all hold. One that inflates
     beyond `max_record_bytes` is a gap too. Empty files and folders give no rows.
@@ -149,7 +152,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
                 if isinstance(found, Gap):
                     log.warning("%s: set aside at byte %d, %d bytes: %s", path, *found)
                 rows.append({"path": path, **found._asdict()})
-                size += found.length if isinstance(found, Gap) else found.length + len(found.payload)
+                size += found.length + len(rows[-1].get("payload", b""))
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, FOUND)
                     rows, size = [], 0
@@ -163,7 +166,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     files = spark.read.format("binaryFile").load(source.path, pathGlobFilter="*.{warc,warc.gz}")
     names = files.select(F.substring_index("path", "/", -1).alias("name"))
     field = F.col("fields").getItem
-    stated_bytes = F.regexp_extract(F.col("http_head").cast("string"), r"(?im)^content-length: *(\d+)", 1)
+    stated_bytes = F.regexp_extract(F.col("http_head").cast("string"), STATED_LENGTH, 1)
     is_revisit = field("warc-type") == "revisit"
     return names.mapInArrow(read, from_arrow_schema(FOUND)).withColumns(
         {

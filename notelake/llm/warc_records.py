@@ -83,7 +83,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _read_record(source: BinaryIO, max_bytes: int) -> Record:
+def _read_plain(source: BinaryIO, max_bytes: int) -> list[Record]:
     start, fields = source.tell(), _read_fields(source)
     size = int(fields["content-length"])
     if size > max_bytes:
@@ -98,7 +98,7 @@ def _read_record(source: BinaryIO, max_bytes: int) -> Record:
     is_whole = fields["warc-type"] != "revisit" and "warc-truncated" not in fields
     if is_whole and b"transfer-encoding" not in http_head.lower():
         _check_digest(fields.get("warc-payload-digest", ""), payload, "wrong payload digest")
-    return Record(start, source.tell() - start, fields, http_head, payload)
+    return [Record(start, source.tell() - start, fields, http_head, payload)]
 
 
 def _read_member(source: BinaryIO, max_bytes: int) -> list[Record | Gap]:
@@ -138,7 +138,7 @@ def salvage(source: BinaryIO, max_bytes: int, inflate: bool = True) -> Iterator[
         is_member = inflate and source.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         source.seek(position)
         try:
-            found = _read_member(source, max_bytes) if is_member else [_read_record(source, max_bytes)]
+            found = (_read_member if is_member else _read_plain)(source, max_bytes)
         except _Damaged as damage:
             gap = gap or Gap(position, 0, str(damage))
             found, position = [], _next_possible_start(source, position + 1, end)

@@ -56,7 +56,8 @@ def test_held_out_labels_are_never_offered_for_training(spark, medium_data):
 def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
     model = train_toxicity_classifier(*labelled(spark, lambda n: prose(n, 60), insulting))
     long = prose(1, 50_000)
-    docs = documents(spark, [(1, long), (2, f"{long} You DULLARD,snarf."), (3, None)], clashing=True)
+    rows = [(1, long), (2, f"{long} You DULLARD,snarf."), (3, None)]
+    docs = documents(spark, rows, clashing=True)
     assert_rows(classify(docs, model, 0.7).drop("score"), [(1, 0), (2, 1), (3, 0)])
     clean = keep_predicted(docs, model, 0.7, label=0)
     assert clean.dtypes == docs.dtypes
@@ -65,7 +66,7 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
 
 def test_stuttering_is_recognised_in_words_that_training_never_saw(spark):
     model = train_quality_classifier(*labelled(spark, stuttering, lambda n: prose(n, 60)))
-    docs = documents(spark, [(1, prose(1, 200)), (2, "zyx zyx zyx zyx qq qq qq qq"), (3, stuttering(3))])
+    docs = documents(spark, [(1, prose(1, 200)), (2, "zyx " * 4 + "qq " * 4), (3, stuttering(3))])
     assert_rows(classify(docs, model, 0.5).drop("score"), [(1, 1), (2, 0), (3, 0)])
 
 
@@ -94,6 +95,6 @@ def test_the_training_sample_is_bounded_and_leaves_out_contradictions(spark):
     stated = [(n, int(n < 5)) for n in range(201)] + [(0, 0), (2, 7), (999, 1), (None, 1)]
     labels = frame(spark, LABELS, stated)
     texts, known = training_sample(docs, labels, max_docs=500, max_bytes=105)
-    assert sorted(texts.filter(known == 1).to_pylist()) == ["text 00002", "text 00003", "text 00004"]
+    assert sorted(texts.filter(known == 1).to_pylist()) == [f"text {n:05}" for n in (2, 3, 4)]
     assert (known == 0).sum() == 10
     assert (training_sample(docs, labels, max_docs=20, max_bytes=10**6)[1] == 0).sum() in (19, 20)

@@ -25,7 +25,7 @@ def baseline(training, rows):
 
 
 def seating_weights(customers, discount):
-    """By number of tables, the weight of all seatings, found by seating one customer after another."""
+    """By number of tables, the weight of all seatings, found by seating customers in turn."""
     seatings = [([], 1.0)]
     for _ in range(customers):
         seatings = [([*tables, 1], weight) for tables, weight in seatings] + [
@@ -54,11 +54,12 @@ def test_odd_rows_score_alike_on_any_partitioning(spark):
     scores = rows_of(train_language_model(docs, burn_in=1, samples=1).score(scored))
     assert_rows([row[:4] for row in scores], list(baseline(ODD_ROWS, ODD_ROWS + unseen)))
     assert all(-math.inf < score < 0 and perplexity > 1 for *_, score, perplexity in scores)
-    assert_rows(train_language_model(docs.repartition(7), burn_in=1, samples=1).score(scored), scores)
+    again = train_language_model(docs.repartition(7), burn_in=1, samples=1)
+    assert_rows(again.score(scored), scores)
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    """Texts of up to two words fix the whole chain, so the sum over all texts is a geometric one."""
+    """Texts of up to two words fix the whole chain, so the sum over all texts is geometric."""
     training = documents(spark, [(n, "a b " * (n % 5) + "a a c" * (n % 2)) for n in range(400)])
     model = train_language_model(training, Prior(0.5, 1.0, 0.5, 1.0), burn_in=1, samples=2)
     symbols = ["a", "b", "c", "unknown"]
@@ -84,12 +85,14 @@ def test_table_counts_follow_the_law_of_all_seatings(discount, weight):
         np.full(draws, 6), np.full(draws, weight), discount, np.random.default_rng(0)
     )
     expected = seating_weights(6, discount) * weight ** np.arange(7)
-    assert np.bincount(tables, minlength=7) / draws == pytest.approx(expected / expected.sum(), abs=0.01)
+    shares = np.bincount(tables, minlength=7) / draws
+    assert shares == pytest.approx(expected / expected.sum(), abs=0.01)
 
 
 @pytest.mark.parametrize("weight", [0.01, 3.0, 60.0, 2000.0])
 def test_very_full_dishes_continue_that_law(weight):
-    customers = np.tile([1, seating.TABULATED_CUSTOMERS, seating.TABULATED_CUSTOMERS + 1, 10**10], 4000)
+    last = seating.TABULATED_CUSTOMERS
+    customers = np.tile([1, last, last + 1, 10**10], 4000)
     weights = np.full(len(customers), weight)
     tables = seating.draw_tables(customers, weights, 0.8, np.random.default_rng(0))
     alone, tabulated, beyond, huge = tables.reshape(-1, 4).mean(axis=0)

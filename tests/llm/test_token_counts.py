@@ -12,7 +12,7 @@ from notelake.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, sql_rows, tokenizer_file
 from tests.support import assert_rows
 
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "\n", "a", "aa", "in", "the", "=", "--", "<s>", "é", "1"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", *"▁ a aa in the = -- <s> é 1".split()])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=40).map("".join), max_size=8)
 
 
@@ -27,11 +27,12 @@ def library(model_path):
 
 
 def expected(library, rows):
-    return [(row[0], len((row[1] or "").encode()), len(library.encode(row[1] or ""))) for row in rows]
+    texts = ((doc_id, text or "") for doc_id, text, *_ in rows)
+    return [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts]
 
 
 def test_the_sample_corpus_matches_the_library(spark, medium_data, library):
-    counts = expected(library, sql_rows(medium_data, "documents", "SELECT doc_id, text FROM documents"))
+    counts = expected(library, sql_rows(medium_data, "documents", "FROM documents"))
     assert_rows(queries.token_counts(spark, medium_data), [(*c, c[2] > 4096) for c in counts])
 
 

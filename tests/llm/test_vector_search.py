@@ -75,5 +75,6 @@ def test_fewer_candidates_than_asked_for(spark, kind, data):
 
 
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    rows = frame(spark, "x array<float>", [([0.5, -0.001, None, np.nan, np.inf, -np.inf],), (None,)])
+    components = [0.5, -0.001, None, np.nan, np.inf, -np.inf]
+    rows = frame(spark, "x array<float>", [(components,), (None,)])
     assert rows_of(rows.select(quantize("x", 64))) == [([32, -1, None, None, None, None],), (None,)]

@@ -20,7 +20,7 @@ REPORT = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_t
 
 
 def record(payload: bytes) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2026-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2026-01-01"}
     return record_bytes(fields, payload)
 
 
