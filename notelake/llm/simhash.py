@@ -61,8 +61,12 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     bits, flip, hub = F.col("bits"), F.col("flip"), F.col("hub")
     ball = F.lit(_flips((max_distance + 1) // 2)).cast("array<long>")
-    variants = fingerprints.select(bits, F.explode(ball).alias("flip")).select(
-        bits.bitwiseXOR(flip).alias("variant"), "flip"
+    # Fingerprints are few bytes for many variants, so a scan alone would give too few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (
+        fingerprints.repartition(tasks, bits)
+        .select(bits, F.explode(ball).alias("flip"))
+        .select(bits.bitwiseXOR(flip).alias("variant"), "flip")
     )
     nearest_first = (
         Window.partitionBy("variant")
@@ -87,14 +91,13 @@ def _identity() -> Column:
 
 
 def _memberships(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row its `identity` and `bits`, and unless it is alone its group's `root` and `first_id`."""
+    """Per row its `identity` and `bits`, and its group's `root` and `first_id` if it has one."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     bits = per_text(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "long")
     printed = stage(spread(docs.select("doc_id", "text")).select(_identity(), bits.alias("bits")))
-    distinct = stage(
-        printed.groupBy("bits").agg(F.min("identity.doc_id").alias("id"), F.count("*").alias("rows"))
-    )
+    tally = F.min("identity.doc_id").alias("id"), F.count("*").alias("rows")
+    distinct = stage(printed.groupBy("bits").agg(*tally))
     roots = connected_components(close_links(distinct.select("bits"), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "root", F.coalesce("root", "bits")
@@ -144,4 +147,4 @@ def drop_near_duplicates(
         .agg(F.min_by("row", "identity.text_hash").alias("row"))
     )
     alone = rows.join(members, "identity", "left_anti")
-    return alone.select("row").union(firsts.select("row")).select(F.inline(F.array("row")))
+    return alone.select("row").union(firsts.select("row")).select("row.*")
