@@ -49,7 +49,7 @@ BOUNDARY = 0
 SHORT_CODES, SHORT_CODE_TEXTS = 1 << 20, 20_000
 # A block sends each of its distinct dishes once, so larger blocks send less.
 BLOCK_BYTES = 4 << 20
-MIN_SHARDS, SHARD_TOKENS = 12, 2_000_000
+MIN_SHARDS = 12
 # What the unigram baseline adds to every count.
 BASELINE_PSEUDOCOUNT = 0.1
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -57,7 +57,7 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 
 @dataclass(frozen=True)
 class Prior:
-    """Discount, between 0 and 1, and positive strength of the words' restaurants and of the parent."""
+    """Discount, between 0 and 1, and positive strength of the words' restaurants and the parent."""
 
     discount: float = 0.8
     strength: float = 10.0
@@ -130,7 +130,7 @@ def _from_blocks(
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(send_all, PARCELS)
 
 
-def _size_up(docs: DataFrame) -> tuple[pd.Index, int]:
+def _size_up(docs: DataFrame, shard_tokens: int) -> tuple[pd.Index, int]:
     """From a sample: the hashes of the words with short codes, and a fitting number of shards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def _size_up(docs: DataFrame) -> tuple[pd.Index, int]:
     with staged(counts.groupBy("hash").agg(F.sum("n").alias("n"))) as counts:
         tokens = one_in * (counts.agg(F.sum("n")).first()[0] or 0)
         common = counts.orderBy(F.desc("n"), "hash").limit(SHORT_CODES).toArrow()["hash"]
-    return pd.Index(common.to_numpy()), max(MIN_SHARDS, tokens // SHARD_TOKENS)
+    return pd.Index(common.to_numpy()), max(MIN_SHARDS, tokens // shard_tokens)
 
 
 @dataclass(frozen=True)
@@ -274,7 +274,7 @@ class _Scorer:
             yield Parcel.of(query.sender, "dish facts", shard, *facts[:-1].take(at, axis=1))
         codes, counts, _, _ = _joined(inbox["words"], 4)
         facts = np.zeros((1 + 3 * len(self.parents), len(codes) + 1), np.int64)
-        facts[:, :-1] = [counts, *(row for sample in inbox["word tables"] for row in sample.arrays())]
+        facts[:, :-1] = [counts, *(row for sweep in inbox["word tables"] for row in sweep.arrays())]
         known = pd.Index(codes)
         for query in inbox["word query"]:
             at = known.get_indexer(query.arrays()[0].cumsum())
@@ -284,14 +284,16 @@ class _Scorer:
         prior, corpus = self.prior, self.parents[0]
         words, tokens, ids, is_null = inbox["block"][0].arrays()
         block = _Block(words.cumsum(), tokens)
-        customers, further = Routing(_dish_keys(*block.dishes), self.shards).gather(inbox["dish facts"])
+        dish_routing = Routing(_dish_keys(*block.dishes), self.shards)
+        customers, further = dish_routing.gather(inbox["dish facts"])
         facts = Routing(block.words, self.shards).gather(inbox["word facts"])
         counts, samples = facts[0], facts[1:].reshape(len(self.parents), 3, -1)
         mean_tables = (customers > 0) + further / len(samples)
         mass = (customers - prior.discount * mean_tables)[block.dish_of]
         for parent, (tables, parent_customers, parent_tables) in zip(self.parents, samples):
-            share = parent_customers - prior.parent_discount * parent_tables + prior.parent_share(parent)
-            in_parent = share / (prior.parent_strength + parent.customers)
+            own_share = parent_customers - prior.parent_discount * parent_tables
+            all_shares = prior.parent_strength + parent.customers
+            in_parent = (own_share + prior.parent_share(parent)) / all_shares
             passed_up = (prior.strength + prior.discount * tables) / len(samples)
             mass += passed_up[block.contexts] * in_parent[tokens]
         probability = mass / (prior.strength + counts)[block.contexts]
@@ -344,10 +346,18 @@ class PitmanYorModel:
 
 
 def train_language_model(
-    docs: DataFrame, prior: Prior = Prior(), burn_in: int = 4, samples: int = 3, seed: int = 0
+    docs: DataFrame,
+    prior: Prior = Prior(),
+    burn_in: int = 4,
+    samples: int = 3,
+    shard_tokens: int = 2_000_000,
+    seed: int = 0,
 ) -> PitmanYorModel:
     """Learn from every token of the documents, keeping `samples` seatings after `burn_in` sweeps.
 
+    A task needs about 150 bytes for each of the `shard_tokens`. Raise them as far as memory allows
+    on a large corpus, since fewer shards make for fewer and fuller parcels.
+
     Repeated texts count each time. A model of no documents knows only the unknown word, and gives
     every text the probability 1. The same seed gives the same model on any partitioning.
     """
@@ -356,13 +366,14 @@ def train_language_model(
     spark = docs.sparkSession
     ship_package(spark)
     with shuffles_released(spark), ExitStack() as scratch:
-        common, shards = _size_up(docs)
+        common, shards = _size_up(docs, shard_tokens)
         common, sampler = spark.sparkContext.broadcast(common), _Sampler(shards, prior, seed)
         counted = _from_blocks(docs, common, sampler.count)
         dishes = scratch.enter_context(staged(by_shard(counted, sampler.open_shard)))
         tallies = _of_kind(dishes, "tallies", "shared dishes")
         fixed = latest = scratch.enter_context(staged(by_shard(tallies, sampler.open_home)))
-        kept, parents = [_of_kind(dishes, "dishes"), _of_kind(fixed, "words")], [_total_parent(fixed)]
+        kept = [_of_kind(dishes, "dishes"), _of_kind(fixed, "words")]
+        parents = [_total_parent(fixed)]
         for sweep in range(burn_in + samples):
             weighed = _of_kind(fixed, "shared dishes").union(_of_kind(latest, "weights"))
             seated = by_shard(weighed, partial(sampler.reseat, sweep, parents[-1]))

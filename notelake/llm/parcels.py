@@ -6,6 +6,7 @@ all that one task has for one shard in a single row, at two or three bytes a num
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from notelake.llm.texts import scramble
 
-_COLUMNS = pa.schema({"to": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "body": pa.binary()})
+_COLUMNS = pa.schema(
+    {"to": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "body": pa.binary()}
+)
 PARCELS = from_arrow_schema(_COLUMNS)
+# From this many numbers on, it pays to give the bytes of each significance their own code.
+LONG_PLANE = 1000
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 class Parcel(NamedTuple):
@@ -33,7 +39,9 @@ class Parcel(NamedTuple):
         """Bytes of equal significance are stored together, so small numbers take little room."""
         sizes = [len(arrays), *map(len, arrays)]
         planes = np.concatenate((sizes, *arrays), dtype="<i8").view(np.uint8).reshape(-1, 8).T
-        packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+        if planes.shape[1] < LONG_PLANE:
+            return cls(to, kind, sender, _COMPRESSOR.compress(planes.copy()))
+        packer = _COMPRESSOR.compressobj(planes.size)
         blocks = [
             packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
             for plane in np.ascontiguousarray(planes)
@@ -41,10 +49,11 @@ class Parcel(NamedTuple):
         return cls(to, kind, sender, b"".join(blocks) + packer.flush())
 
     def arrays(self) -> list[np.ndarray]:
-        planes = np.frombuffer(zstandard.decompress(self.body), np.uint8).reshape(8, -1)
-        numbers = np.column_stack(planes).view("<i8").ravel()
-        sizes = numbers[1 : 1 + numbers[0]]
-        return np.split(numbers[1 + len(sizes) :], np.cumsum(sizes)[:-1])
+        planes = np.frombuffer(_DECOMPRESSOR.decompress(self.body), np.uint8).reshape(8, -1)
+        numbers = planes.T.copy().view("<i8").ravel()
+        count = numbers.item(0)
+        bounds = accumulate(numbers[1 : 1 + count].tolist(), initial=1 + count)
+        return [numbers[start:end] for start, end in pairwise(bounds)]
 
 
 Inbox = dict[str, list[Parcel]]
