@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from notelake.llm import packing_plan, queries
+from notelake.llm import packing_plan, queries, token_ids
 from notelake.llm.packing import assemble_sequences, pack_pieces
 from notelake.llm.token_ids import Encoder, token_pieces
 from tests.llm.corpus import ODD_ROWS, documents, prose, sql_rows, tokenizer_file
@@ -128,3 +128,9 @@ def test_a_plan_uses_every_piece_once(counts):
 def test_encoding_word_by_word_matches_the_library(encoder, library, texts):
     expected = [ids_of(library, text)[:-1].tobytes() for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_forgetting_words_changes_no_ids(encoder, library, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 500)
+    for text in (prose(seed, 200) for seed in range(6)):
+        assert encoder.encode(pa.array([text]))[0].as_py() == ids_of(library, text)[:-1].tobytes()

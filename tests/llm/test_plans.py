@@ -36,6 +36,15 @@ def test_a_large_group_of_copies_is_split_over_tasks_without_python(spark, hot_c
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_the_queue_of_a_single_source_is_spread_over_tasks(spark, hot_corpus):
+    docs = hot_corpus.withColumn("source", F.lit("only"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        schedule = queries.production_mix(docs).schedule
+        sizes = [size for _, size in schedule.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 45_000
+    assert len(sizes) > 2
+
+
 def test_scoring_tokenises_and_shuffles_each_block_once(hot_corpus):
     plan = executed_plan(train_language_model(hot_corpus, burn_in=1, samples=1).score(hot_corpus))
     assert plan.count("MapInArrow") == plan.count("ReusedExchange") == 1
