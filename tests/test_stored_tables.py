@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notelake.operators.merge import AmbiguousMerge
-from notelake.scratch import scratch_root, stage, staged
+from notelake.scratch import SHUFFLE_CLEANUP, scratch_root, shuffles_released, stage, staged
+from notelake.shipping import ship_package
 from notelake.sources import stored
 from notelake.sources.folders import Folder
 from notelake.sources.inputs import Inputs
@@ -223,6 +224,20 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark, rows
     assert not folder.exists()
 
 
+def test_staged_rows_outlive_their_released_shuffles(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with shuffles_released(spark):
+        counts = stage(spark.range(10).groupBy((F.col("id") % 2).alias("k")).count())
+    assert_rows(counts, [(0, 5), (1, 5)])
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_the_package_is_shipped_once(spark):
+    for _ in range(2):
+        ship_package(spark)
+    assert len([path for path in spark.sparkContext.listFiles if path.endswith(".zip")]) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
