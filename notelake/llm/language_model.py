@@ -11,9 +11,10 @@ Each word has a home shard for its totals. In a sweep, shards reseat their dishe
 counts home, and homes answer with newly drawn weights. Given those, the shards are independent.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 from notelake.functions.columns import computed_once
 from notelake.llm.parcels import (
     PARCELS,
+    Exchange,
     Inbox,
+    Mail,
     Parcel,
-    Routing,
     as_table,
     by_shard,
     inbox_of,
@@ -105,10 +107,10 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
-def _joined(parcels: list[Parcel], arrays: int) -> np.ndarray:
-    """The parcels' arrays end to end. The first array of each holds steps."""
-    parts = [(first.cumsum(), *others) for first, *others in map(Parcel.arrays, parcels)]
-    return np.hstack([np.empty((arrays, 0), np.int64), *parts])
+def _stored(parcels: list[Parcel], arrays: int) -> list[np.ndarray]:
+    """The arrays that a shard has kept, if any. The first was kept as steps."""
+    first, *others = parcels[0].arrays() if parcels else np.empty((arrays, 0), np.int64)
+    return [first.cumsum(), *others]
 
 
 def _of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
@@ -153,18 +155,17 @@ def _size_up(docs: DataFrame, shard_tokens: int) -> tuple[pd.Index, int]:
 class _Sampler:
     """What shards and homes do during training."""
 
-    shards: int
+    exchange: Exchange
     prior: Prior
     seed: int
 
     def count(self, number: int, block: _Block, _: pa.Array) -> Iterator[Parcel]:
-        (contexts, words), customers = block.dishes, np.bincount(block.dish_of)
-        for shard, at in Routing(_dish_keys(contexts, words), self.shards):
-            yield Parcel.of(shard, "dishes", number, steps(contexts[at]), words[at], customers[at])
+        keys, customers = _dish_keys(*block.dishes), np.bincount(block.dish_of)
+        return self.exchange.send("dishes", number, keys, *block.dishes, customers)
 
     def open_shard(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
         """Add up the blocks' dishes, and report the first table of each, which is always there."""
-        contexts, words, customers = _joined(inbox["dishes"], 3)
+        contexts, words, customers = Mail.of(inbox["dishes"], 3).as_sent()
         codes, places = np.unique((contexts, words), return_inverse=True)
         places = places.reshape(2, -1)
         pairs, dish_of = np.unique(places[0] << 32 | places[1], return_inverse=True)
@@ -181,7 +182,7 @@ class _Sampler:
 
     def open_home(self, home: int, inbox: Inbox) -> Iterator[Parcel]:
         """Per word: its count, the dishes in its restaurant, and the restaurants that serve it."""
-        codes, *tallies = _joined(inbox["tallies"], 4)
+        codes, *tallies = Mail.of(inbox["tallies"], 4).as_sent()
         codes, places = np.unique(codes, return_inverse=True)
         totals = [_sums(places, tally, len(codes)) for tally in tallies]
         yield Parcel.of(home, "words", home, steps(codes), *totals)
@@ -194,7 +195,7 @@ class _Sampler:
             codes, contexts, words, customers = dishes.arrays()
             codes, contexts = codes.cumsum(), contexts.cumsum()
             if inbox["weights"]:
-                drawn = Routing(codes, self.shards).gather(inbox["weights"])
+                drawn = self.exchange.gather(codes, inbox["weights"])
                 openness, popularity = drawn.astype(np.int32).view(np.float32).astype(np.float64)
                 weights = openness[contexts] * popularity[words] / parent.popularity
                 random = np.random.default_rng((self.seed, sweep, shard, 0))
@@ -208,13 +209,12 @@ class _Sampler:
     def reweigh(self, sweep: int, parent: Parent, home: int, inbox: Inbox) -> Iterator[Parcel]:
         """Total each word's tables, reseat it in the parent, and draw its two weights."""
         prior, random = self.prior, np.random.default_rng((self.seed, sweep, home, 1))
-        codes, counts, tables, customers = _joined(inbox["words"], 4)
-        asked = {}
-        for parcel in inbox["tallies"]:
-            sent, as_context, as_word = parcel.arrays()
-            at = asked[parcel.sender] = np.searchsorted(codes, sent.cumsum())
-            tables[at] += as_context
-            customers[at] += as_word
+        codes, counts, tables, customers = _stored(inbox["words"], 4)
+        tallies = Mail.of(inbox["tallies"], 3)
+        sent, as_context, as_word = tallies.as_sent()
+        at = pd.Index(codes).get_indexer(sent)
+        tables += _sums(at, as_context, len(codes))
+        customers += _sums(at, as_word, len(codes))
         in_step = np.random.default_rng((self.seed, sweep))
         shared = draw_openness(parent.tables, prior.parent_discount, prior.parent_strength, in_step)
         uniform = np.full(len(codes), shared / (parent.words + 1))
@@ -225,68 +225,68 @@ class _Sampler:
         popularity = random.gamma(own_share + prior.parent_share(parent))
         openness = draw_openness(tables, prior.discount, prior.strength, random)
         drawn = np.array((openness, popularity), np.float32).view(np.int32)
-        for shard, at in asked.items():
-            yield Parcel.of(shard, "weights", home, *drawn[:, at])
+        yield from self.exchange.reply("weights", tallies, *drawn.take(at, axis=1))
         totals = counts.sum(), len(codes), customers.sum(), parent_tables.sum(), popularity.sum()
         yield self._share_of(Parent(*totals), home)
 
     def _send_home(self, shard: int, codes: np.ndarray, *tallies: np.ndarray) -> Iterator[Parcel]:
-        for home, at in Routing(codes, self.shards):
-            yield Parcel.of(home, "tallies", shard, steps(codes[at]), *(t[at] for t in tallies))
+        return self.exchange.send("tallies", shard, codes, codes, *tallies)
 
     @staticmethod
     def _share_of(parent: Parent, home: int) -> Parcel:
-        return Parcel.of(home, "parent", home, np.array(parent, np.float64).view(np.int64))
+        return Parcel(home, "parent", home, json.dumps([*map(float, parent)]).encode())
 
 
 def _total_parent(parcels: DataFrame) -> Parent:
-    """Adds up five numbers from each home."""
-    shares = inbox_of(_of_kind(parcels, "parent").toArrow())["parent"]
-    return Parent(*sum((share.arrays()[0].view(np.float64) for share in shares), np.zeros(5)))
+    """Adds up the homes' shares, as decimals so that their order doesn't matter."""
+    share = F.from_json(F.col("body").cast("string"), "array<decimal(28,9)>")
+    sums = (F.sum(share[field]).cast("double") for field in range(len(Parent._fields)))
+    return Parent(*_of_kind(parcels, "parent").agg(*map(F.zeroifnull, sums)).first())
 
 
 @dataclass(frozen=True)
 class _Scorer:
     """Blocks ask the shards once for each distinct dish and word, and then add up their texts."""
 
-    shards: int
+    exchange: Exchange
     prior: Prior
     parents: list[Parent]
 
     def ask(self, number: int, block: _Block, ids: pa.Array) -> Iterator[Parcel]:
-        contexts, words = block.dishes
-        for shard, at in Routing(_dish_keys(contexts, words), self.shards):
-            yield Parcel.of(shard, "dish query", number, steps(contexts[at]), words[at])
-        for home, at in Routing(block.words, self.shards):
-            yield Parcel.of(home, "word query", number, steps(block.words[at]))
+        send = self.exchange.send
+        yield from send("dish query", number, _dish_keys(*block.dishes), *block.dishes)
+        yield from send("word query", number, block.words, block.words)
         names = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
         yield Parcel.of(number, "block", number, steps(block.words), block.tokens, *names)
 
-    def answer(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    def answer(self, _: int, inbox: Inbox) -> Iterator[Parcel]:
         """Anything that training never saw is answered with zeros."""
-        contexts, words, customers = _joined(inbox["dishes"], 3)
+        yield from self._dish_facts(inbox)
+        yield from self._word_facts(inbox)
+
+    def _dish_facts(self, inbox: Inbox) -> Iterator[Parcel]:
+        contexts, words, customers = _stored(inbox["dishes"], 3)
         further = np.zeros_like(customers)
         further[customers > 1] = sum(parcel.arrays()[0] for parcel in inbox["dish tables"])
-        known, facts = pd.Index(_dish_keys(contexts, words)), np.pad((customers, further), (0, 1))
-        for query in inbox["dish query"]:
-            contexts, words = query.arrays()
-            at = known.get_indexer(_dish_keys(contexts.cumsum(), words))
-            yield Parcel.of(query.sender, "dish facts", shard, *facts[:-1].take(at, axis=1))
-        codes, counts, _, _ = _joined(inbox["words"], 4)
+        asked = Mail.of(inbox["dish query"], 2)
+        at = pd.Index(_dish_keys(contexts, words)).get_indexer(_dish_keys(*asked.as_sent()))
+        facts = (np.append(fact, 0)[at] for fact in (customers, further))
+        return self.exchange.reply("dish facts", asked, *facts)
+
+    def _word_facts(self, inbox: Inbox) -> Iterator[Parcel]:
+        codes, counts, _, _ = _stored(inbox["words"], 4)
         facts = np.zeros((1 + 3 * len(self.parents), len(codes) + 1), np.int64)
         facts[:, :-1] = [counts, *(row for sweep in inbox["word tables"] for row in sweep.arrays())]
-        known = pd.Index(codes)
-        for query in inbox["word query"]:
-            at = known.get_indexer(query.arrays()[0].cumsum())
-            yield Parcel.of(query.sender, "word facts", shard, *facts.take(at, axis=1))
+        asked = Mail.of(inbox["word query"], 1)
+        at = pd.Index(codes).get_indexer(*asked.as_sent())
+        return self.exchange.reply("word facts", asked, *facts.take(at, axis=1))
 
     def add_up(self, inbox: Inbox) -> pa.Table:
         prior, corpus = self.prior, self.parents[0]
         words, tokens, ids, is_null = inbox["block"][0].arrays()
         block = _Block(words.cumsum(), tokens)
-        dish_routing = Routing(_dish_keys(*block.dishes), self.shards)
-        customers, further = dish_routing.gather(inbox["dish facts"])
-        facts = Routing(block.words, self.shards).gather(inbox["word facts"])
+        customers, further = self.exchange.gather(_dish_keys(*block.dishes), inbox["dish facts"])
+        facts = self.exchange.gather(block.words, inbox["word facts"])
         counts, samples = facts[0], facts[1:].reshape(len(self.parents), 3, -1)
         mean_tables = (customers > 0) + further / len(samples)
         mass = (customers - prior.discount * mean_tables)[block.dish_of]
@@ -323,23 +323,32 @@ class PitmanYorModel:
     def train_tokens(self) -> int:
         return int(self.scorer.parents[0].tokens)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, bytes_per_shard: int = 32 << 20) -> DataFrame:
         """One row per document with `score`, its log10 probability, and `perplexity`.
 
         Also `doc_id`, `n_tokens`, `n_known` (seen in training) and `base_score`, the same
         probability under an additively smoothed unigram model. Tokens are the words, with A to Z
         in lower case, and then one end, which is all that a null or empty text has. Rows with a
         null or repeated id each get their row. No rows in, no rows out.
+
+        A shard answers for about `bytes_per_shard` of text. Where a small model scores a large
+        corpus, its shards are copied as often as that takes, which changes no score.
         """
-        scorer = self.scorer
+        (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        copies = size // (self.scorer.exchange.shards * bytes_per_shard) + 1
+        exchange = replace(self.scorer.exchange, copies=copies)
+        scorer = replace(self.scorer, exchange=exchange)
 
         def add_up(block: pa.Table, facts: pa.Table) -> pa.Table:
             return scorer.add_up(inbox_of(block) | inbox_of(facts))
 
-        sent = _from_blocks(docs, self.common, scorer.ask).union(self.seating).repartition("to")
+        places = F.sequence("to", F.lit(copies * exchange.shards - 1), F.lit(exchange.shards))
+        seating = self.seating.withColumn("to", F.explode(places))
+        sent = _from_blocks(docs, self.common, scorer.ask).union(seating).repartition("to")
         # Both branches read this one shuffle, as their filters can't move below a generator.
         sent = sent.withColumn("kind", computed_once(F.col("kind")))
-        answers = by_shard(sent.filter(F.col("kind") != "block"), scorer.answer)
+        asked = exchange.relayed(sent.filter(F.col("kind") != "block"), "dish query", "word query")
+        answers = exchange.relayed(by_shard(asked, scorer.answer), "dish facts", "word facts")
         blocks = _of_kind(sent, "block").groupBy("to")
         scores = blocks.cogroup(answers.groupBy("to")).applyInArrow(add_up, SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -352,36 +361,41 @@ def train_language_model(
     samples: int = 3,
     shard_tokens: int = 2_000_000,
     seed: int = 0,
+    fan_out: int = 1024,
 ) -> PitmanYorModel:
     """Learn from every token of the documents, keeping `samples` seatings after `burn_in` sweeps.
 
-    A task needs about 150 bytes for each of the `shard_tokens`. Raise them as far as memory allows
-    on a large corpus, since fewer shards make for fewer and fuller parcels.
+    A task needs about 150 bytes for each of the `shard_tokens`. Each step takes one shuffle for up
+    to `fan_out` shards, two for up to its square, and so on; the model is the same either way.
 
     Repeated texts count each time. A model of no documents knows only the unknown word, and gives
     every text the probability 1. The same seed gives the same model on any partitioning.
     """
     if burn_in < 1 or samples < 1:
         raise ValueError("at least one sweep of burn-in and one sample are needed")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     spark = docs.sparkSession
     ship_package(spark)
     with shuffles_released(spark), ExitStack() as scratch:
         common, shards = _size_up(docs, shard_tokens)
-        common, sampler = spark.sparkContext.broadcast(common), _Sampler(shards, prior, seed)
-        counted = _from_blocks(docs, common, sampler.count)
+        common, exchange = spark.sparkContext.broadcast(common), Exchange(shards, fan_out)
+        sampler = _Sampler(exchange, prior, seed)
+        counted = exchange.relayed(_from_blocks(docs, common, sampler.count), "dishes")
         dishes = scratch.enter_context(staged(by_shard(counted, sampler.open_shard)))
-        tallies = _of_kind(dishes, "tallies", "shared dishes")
+        tallies = exchange.relayed(_of_kind(dishes, "tallies", "shared dishes"), "tallies")
         fixed = latest = scratch.enter_context(staged(by_shard(tallies, sampler.open_home)))
         kept = [_of_kind(dishes, "dishes"), _of_kind(fixed, "words")]
         parents = [_total_parent(fixed)]
         for sweep in range(burn_in + samples):
-            weighed = _of_kind(fixed, "shared dishes").union(_of_kind(latest, "weights"))
+            weights = exchange.relayed(_of_kind(latest, "weights"), "weights")
+            weighed = _of_kind(fixed, "shared dishes").union(weights)
             seated = by_shard(weighed, partial(sampler.reseat, sweep, parents[-1]))
-            at_home = seated.union(_of_kind(fixed, "words"))
+            at_home = exchange.relayed(seated, "tallies").union(_of_kind(fixed, "words"))
             reweighed = by_shard(at_home, partial(sampler.reweigh, sweep, parents[-1]))
             latest = scratch.enter_context(staged(reweighed))
             parents.append(_total_parent(latest))
             if sweep >= burn_in:
                 kept.append(_of_kind(latest, "dish tables", "word tables"))
         seating = stage(reduce(DataFrame.union, kept))
-    return PitmanYorModel(seating, common, _Scorer(shards, prior, parents[-samples:]))
+    return PitmanYorModel(seating, common, _Scorer(exchange, prior, parents[-samples:]))

@@ -1,12 +1,15 @@
 """Shuffling long integer arrays as compressed blocks.
 
 A row per token costs Spark about a microsecond and twenty bytes in every shuffle. A parcel carries
-all that one task has for one shard in a single row, at two or three bytes a number.
+all that one task has for another in a single row, at two or three bytes a number.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
+from math import ceil, log2
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from notelake.llm.texts import scramble
+from notelake.llm.texts import bounds_of, run_positions, scramble
 
 _COLUMNS = pa.schema(
     {"to": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "body": pa.binary()}
@@ -86,23 +89,103 @@ def steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=0)
 
 
-class Routing:
-    """Which shard each key goes to, and how to put the replies back in the order of the keys."""
+class Mail(NamedTuple):
+    """Rows of integers, in runs that each go from one sender to one recipient."""
 
-    def __init__(self, keys: np.ndarray, shards: int):
-        shard_of = (scramble(keys) % shards).astype(np.min_scalar_type(shards))
-        self._order = np.argsort(shard_of, kind="stable")
-        ordered = shard_of[self._order].astype(np.int64)
-        self._starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        self._shards = ordered[self._starts].tolist()
+    recipients: np.ndarray
+    senders: np.ndarray
+    sizes: np.ndarray
+    columns: Sequence[np.ndarray]
 
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that gets any keys, with their places in ascending order."""
-        return zip(self._shards, np.split(self._order, self._starts[1:]))
-
-    def gather(self, replies: list[Parcel]) -> np.ndarray:
-        """A row for each array of the replies, with a column for each key."""
-        joined = np.hstack([reply.arrays() for reply in replies])
-        gathered = np.empty_like(joined)
-        gathered[:, self._order] = joined
-        return gathered
+    @classmethod
+    def of(cls, parcels: list[Parcel], width: int = 0) -> "Mail":
+        """All runs of the parcels; without any, `width` empty columns."""
+        parts = [parcel.arrays() for parcel in parcels] or [np.empty((3 + width, 0), np.int64)]
+        recipients, senders, sizes, *columns = map(np.concatenate, zip(*parts, strict=True))
+        return cls(recipients, senders, sizes, columns)
+
+    def as_sent(self) -> list[np.ndarray]:
+        """The columns that `Exchange.send` was given. The first travels as steps within a run."""
+        totals = bounds_of(self.columns[0])
+        before_run = totals[bounds_of(self.sizes)[:-1]]
+        return [totals[1:] - np.repeat(before_run, self.sizes), *self.columns[1:]]
+
+    def rows_of(self, runs: np.ndarray) -> np.ndarray:
+        """The places in `columns` of these runs, one after the other."""
+        return run_positions(bounds_of(self.sizes)[runs], self.sizes[runs])
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Sends rows to the shards of their keys, and the shards' replies back.
+
+    Shards grow in number with the corpus, so a parcel for each would in the end hold one row.
+    Beyond `fan_out` of them, rows are therefore regrouped in several shuffles, as in a tree
+    aggregation, and parcels stay full. Where each shard has `copies`, a sender keeps to one.
+    """
+
+    shards: int
+    fan_out: int
+    copies: int = 1
+
+    def send(
+        self, kind: str, sender: int, keys: np.ndarray, ascending: np.ndarray, *others: np.ndarray
+    ) -> Iterator[Parcel]:
+        """One row per key, made of the column `ascending` and any others."""
+        order, shards = self._by_shard(keys)
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        first = steps(ascending[order])
+        first[starts] = ascending[order[starts]]
+        senders, sizes = np.full(len(starts), sender), np.diff(starts, append=len(keys))
+        recipients = shards[starts] + scramble(senders) % self.copies * self.shards
+        columns = [first, *(column[order] for column in others)]
+        return self._pack(kind, Mail(recipients, senders, sizes, columns), self._spans[0])
+
+    def reply(self, kind: str, asked: Mail, *columns: np.ndarray) -> Iterator[Parcel]:
+        """One row for each row of `asked`, back to where that came from."""
+        replies = Mail(asked.senders, asked.recipients, asked.sizes, columns)
+        return self._pack(kind, replies, self._spans[0])
+
+    def gather(self, keys: np.ndarray, replies: list[Parcel]) -> np.ndarray:
+        """The columns of the replies, in the order of the keys that were sent."""
+        mail, at = Mail.of(replies), np.empty(len(keys), np.int64)
+        at[self._by_shard(keys)[0]] = mail.rows_of(np.argsort(mail.senders))
+        return np.array([column[at] for column in mail.columns])
+
+    def relayed(self, parcels: DataFrame, *kinds: str) -> DataFrame:
+        """Bring the mail of these kinds to within one shuffle of its recipients."""
+        for span in self._spans[1:]:
+            parcels = by_shard(parcels, partial(self._relay, kinds, span))
+        return parcels
+
+    @property
+    def _spans(self) -> list[int]:
+        """For each shuffle, the number of shards whose rows still share a parcel."""
+        places = self.shards * self.copies
+        shuffles = max(ceil(log2(places) / log2(self.fan_out)), 1)
+        return [ceil(places ** (1 / shuffles)) ** left for left in reversed(range(shuffles))]
+
+    def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shards = (scramble(keys) % self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shards, kind="stable")
+        return order, shards[order].astype(np.int64)
+
+    def _relay(self, kinds: Sequence[str], span: int, _: int, inbox: Inbox) -> Iterator[Parcel]:
+        for kind, parcels in inbox.items():
+            yield from self._pack(kind, Mail.of(parcels), span) if kind in kinds else parcels
+
+    def _pack(self, kind: str, mail: Mail, span: int) -> Iterator[Parcel]:
+        """The rows for `span` recipients are salted by sender into as many groups."""
+        stops = mail.recipients
+        if span > 1:
+            # Shards keep their own place; the sparse numbers of blocks are scattered over these.
+            count = self.shards * self.copies
+            places = (stops + scramble(stops // count)) % count
+            stops = places - places % span + scramble(mail.senders) % span
+        order = np.argsort(stops, kind="stable")
+        distinct, firsts = np.unique(stops[order], return_index=True)
+        all_rows = np.split(mail.rows_of(order), bounds_of(mail.sizes[order])[firsts[1:]])
+        for stop, runs, rows in zip(distinct.tolist(), np.split(order, firsts[1:]), all_rows):
+            heads = mail.recipients[runs], mail.senders[runs], mail.sizes[runs]
+            columns = (column[rows] for column in mail.columns)
+            yield Parcel.of(stop, kind, heads[1].item(0), *heads, *columns)

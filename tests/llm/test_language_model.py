@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 
 from notelake.llm import queries, seating
 from notelake.llm.language_model import Prior, train_language_model
-from notelake.llm.parcels import Parcel
+from notelake.llm.parcels import Exchange, Mail, Parcel
 from tests.llm.corpus import ODD_ROWS, documents, sql_rows, words_of
 from tests.support import assert_rows, rows_of
 
@@ -58,6 +58,13 @@ def test_odd_rows_score_alike_on_any_partitioning(spark):
     assert_rows(again.score(scored), scores)
 
 
+def test_relays_and_copies_of_the_shards_change_no_score(spark):
+    docs = documents(spark, ODD_ROWS)
+    direct = train_language_model(docs, burn_in=1, samples=1).score(docs)
+    relayed = train_language_model(docs, burn_in=1, samples=1, fan_out=4)
+    assert_rows(relayed.score(docs, bytes_per_shard=10_000), direct)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     """Texts of up to two words fix the whole chain, so the sum over all texts is geometric."""
     training = documents(spark, [(n, "a b " * (n % 5) + "a a c" * (n % 2)) for n in range(400)])
@@ -105,3 +112,37 @@ def test_parcels_give_back_their_arrays():
     arrays = [np.array([0, -1, 2**63 - 1, -(2**63)]), np.array([], np.int64), np.arange(1000)]
     unpacked = Parcel.of(1, "kind", 2, *arrays).arrays()
     assert [array.tolist() for array in unpacked] == [array.tolist() for array in arrays]
+
+
+def deliver(exchange, parcels):
+    """Each recipient's parcels, and the most that any relay wrote."""
+    most = 0
+    for span in [*exchange._spans[1:], None]:
+        inboxes = defaultdict(list)
+        for parcel in parcels:
+            inboxes[parcel.to].append(parcel)
+        if span is None:
+            return inboxes, most
+        relayed = [[*exchange._relay(["x"], span, to, {"x": own})] for to, own in inboxes.items()]
+        parcels, most = sum(relayed, []), max(most, *map(len, relayed))
+
+
+@pytest.mark.parametrize(("shards", "copies"), [(5, 1), (64, 1), (100, 3)])
+def test_rows_reach_their_shard_and_replies_come_back_in_few_parcels(shards, copies):
+    exchange, random = Exchange(shards, 8, copies), np.random.default_rng(0)
+    words = random.integers(-(2**63), 2**63, 3000)
+    keys = {block << 24: np.sort(random.choice(words, 2000)) for block in range(20)}
+    sent = [list(exchange.send("x", block, own, own)) for block, own in keys.items()]
+    inboxes, most = deliver(exchange, sum(sent, []))
+    assert max(most, *map(len, sent)) <= exchange.fan_out
+
+    replies, shard_of = [], {}
+    for place, parcels in inboxes.items():
+        asked = Mail.of(parcels)
+        (received,) = asked.as_sent()
+        assert {shard_of.setdefault(key, place % shards) for key in received} == {place % shards}
+        replies += exchange.reply("x", asked, ~received)
+    assert {place // shards for place in inboxes} == set(range(copies))
+    answered, _ = deliver(exchange, replies)
+    for block, own in keys.items():
+        assert exchange.gather(own, answered[block]).tolist() == [(~own).tolist()]
