@@ -39,18 +39,26 @@ from notelake.llm.parcels import (
     steps,
 )
 from notelake.llm.seating import draw_openness, draw_tables
-from notelake.llm.texts import Words, block_slices, hash_words, run_sums, scramble, whole_text
+from notelake.llm.texts import (
+    BATCH_BYTES,
+    Words,
+    block_slices,
+    hash_words,
+    prepare_workers,
+    run_sums,
+    scramble,
+    whole_text,
+)
 from notelake.operators.skew import spread
 from notelake.scratch import shuffles_released, stage, staged
-from notelake.shipping import ship_package
 
 # The code of the token that ends a text. It is also the context of a text's first word.
 BOUNDARY = 0
 # Words get 62-bit hashes as codes, but for up to this many from a sample of about this many texts,
 # which get small numbers. That makes parcels small and has no bearing on what is counted.
 SHORT_CODES, SHORT_CODE_TEXTS = 1 << 20, 20_000
-# A block sends each of its distinct dishes once, so larger blocks send less.
-BLOCK_BYTES = 4 << 20
+# A block sends each of its distinct dishes once, so it is as large as a batch can be.
+BLOCK_BYTES = BATCH_BYTES
 MIN_SHARDS = 12
 # What the unigram baseline adds to every count.
 BASELINE_PSEUDOCOUNT = 0.1
@@ -113,6 +121,19 @@ def _stored(parcels: list[Parcel], arrays: int) -> list[np.ndarray]:
     return [first.cumsum(), *others]
 
 
+def _total_dishes(parcels: list[Parcel]) -> tuple[np.ndarray, ...]:
+    """The ascending codes, and for each distinct dish its two places in them and its customers."""
+    contexts, words, customers = Mail.of(parcels, 3).as_sent()
+    codes = pd.Index(np.union1d(pd.unique(contexts), pd.unique(words)))
+    pairs = codes.get_indexer(contexts) << 32 | codes.get_indexer(words)
+    del contexts, words
+    customers = customers[np.argsort(pairs)]
+    pairs.sort()
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, customers = pairs[firsts], np.add.reduceat(customers, firsts)
+    return codes.to_numpy(), pairs >> 32, pairs & 0xFFFFFFFF, customers
+
+
 def _of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.filter(F.col("kind").isin(*kinds))
 
@@ -165,12 +186,7 @@ class _Sampler:
 
     def open_shard(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
         """Add up the blocks' dishes, and report the first table of each, which is always there."""
-        contexts, words, customers = Mail.of(inbox["dishes"], 3).as_sent()
-        codes, places = np.unique((contexts, words), return_inverse=True)
-        places = places.reshape(2, -1)
-        pairs, dish_of = np.unique(places[0] << 32 | places[1], return_inverse=True)
-        contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
-        customers = _sums(dish_of, customers, len(pairs))
+        codes, contexts, words, customers = _total_dishes(inbox["dishes"])
         yield Parcel.of(shard, "dishes", shard, steps(codes[contexts]), codes[words], customers)
         first_tables = [np.bincount(side, minlength=len(codes)) for side in (contexts, words)]
         yield from self._send_home(shard, codes, _sums(words, customers, len(codes)), *first_tables)
@@ -265,11 +281,13 @@ class _Scorer:
         yield from self._word_facts(inbox)
 
     def _dish_facts(self, inbox: Inbox) -> Iterator[Parcel]:
+        asked = Mail.of(inbox["dish query"], 2)
+        wanted, asked = _dish_keys(*asked.as_sent()), asked._replace(columns=())
         contexts, words, customers = _stored(inbox["dishes"], 3)
-        further = np.zeros_like(customers)
+        known, customers = _dish_keys(contexts, words), customers.copy()
+        del contexts, words
+        at, further = pd.Index(known).get_indexer(wanted), np.zeros_like(customers)
         further[customers > 1] = sum(parcel.arrays()[0] for parcel in inbox["dish tables"])
-        asked = Mail.of(inbox["dish query"], 2)
-        at = pd.Index(_dish_keys(contexts, words)).get_indexer(_dish_keys(*asked.as_sent()))
         facts = (np.append(fact, 0)[at] for fact in (customers, further))
         return self.exchange.reply("dish facts", asked, *facts)
 
@@ -365,7 +383,7 @@ def train_language_model(
 ) -> PitmanYorModel:
     """Learn from every token of the documents, keeping `samples` seatings after `burn_in` sweeps.
 
-    A task needs about 150 bytes for each of the `shard_tokens`. Each step takes one shuffle for up
+    A task needs about 60 bytes for each of the `shard_tokens`. Each step takes one shuffle for up
     to `fan_out` shards, two for up to its square, and so on; the model is the same either way.
 
     Repeated texts count each time. A model of no documents knows only the unknown word, and gives
@@ -376,7 +394,7 @@ def train_language_model(
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with shuffles_released(spark), ExitStack() as scratch:
         common, shards = _size_up(docs, shard_tokens)
         common, exchange = spark.sparkContext.broadcast(common), Exchange(shards, fan_out)

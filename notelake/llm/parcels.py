@@ -46,8 +46,8 @@ class Parcel(NamedTuple):
             return cls(to, kind, sender, _COMPRESSOR.compress(planes.copy()))
         packer = _COMPRESSOR.compressobj(planes.size)
         blocks = [
-            packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in np.ascontiguousarray(planes)
+            packer.compress(plane.copy()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for plane in planes
         ]
         return cls(to, kind, sender, b"".join(blocks) + packer.flush())
 
@@ -79,6 +79,7 @@ def by_shard(parcels: DataFrame, handle: Callable[[int, Inbox], Iterable[Parcel]
     """Group the parcels by where they go, and gather what `handle` sends on from each shard."""
 
     def handle_group(rows: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return as_table(handle(rows["to"][0].as_py(), inbox_of(rows)))
 
     return parcels.groupBy("to").applyInArrow(handle_group, PARCELS)

@@ -18,6 +18,18 @@ from notelake.shipping import ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 # Working arrays take some thirty times the bytes of the text they describe.
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES, BATCH_BYTES_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session sets their size.
+
+    On its way to Python a batch is held several times outside the heap, which at Spark's default
+    size comes to hundreds of megabytes a task. A longer text makes a longer batch and is not cut.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -65,7 +77,7 @@ def per_text(
     spark: SparkSession, measure: Callable[[pa.Array], np.ndarray], result_type: str
 ) -> Column:
     """A column with one number per `text`, which `measure` works out block by block."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def measured(texts: pa.Array) -> pa.Array:

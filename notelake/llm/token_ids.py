@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from notelake.llm.texts import Words, block_slices, bounds_of, run_positions, whole_text
+from notelake.llm.texts import (
+    Words,
+    block_slices,
+    bounds_of,
+    prepare_workers,
+    run_positions,
+    whole_text,
+)
 from notelake.operators.skew import spread
-from notelake.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 24 << 20
@@ -137,7 +143,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_length: int, end_id
     """
     if piece_length < 1:
         raise ValueError("a piece needs room for at least one token")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end = np.array(end_id, ID_TYPE).tobytes()
 
