@@ -17,6 +17,10 @@ from notelake.llm.texts import word_count
 from notelake.operators.skew import join_hot_keys, spread
 from notelake.scratch import stage
 
+# The uses of equal rows are bundled by stretches of 2**16 input rows. Bundles of more than a few
+# uses are dealt over all tasks, which has no bearing on the result.
+BUNDLE_BITS, FEW_USES = 16, 16
+
 
 def _identity() -> Column:
     """Tells documents apart even where ids are missing or repeated."""
@@ -49,11 +53,18 @@ class Mix:
     def documents(self, docs: DataFrame, in_order: bool = False) -> DataFrame:
         """The rows of the mixed `docs`, each as often as it is used, with unchanged columns.
 
-        Of rows that agree in id, source and text, one stands for all. Putting the rows in the
-        order of the mix costs a second shuffle of the texts.
+        Of rows that agree in id, source and text, one stands for all, and many tasks share in
+        copying it. Putting the rows in the order of the mix costs a second shuffle of the texts.
         """
         rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-        used = rows.join(self.schedule.select("identity", "mixed"), "identity")
+        uses = self.schedule.withColumn("bundle", F.shiftright("serial", BUNDLE_BITS))
+        bundles = stage(uses.groupBy("identity", "bundle").agg(F.array_agg("mixed").alias("ends")))
+        is_large = F.size("ends") > FEW_USES
+        few, many = (rows.join(bundles.filter(part), "identity") for part in (~is_large, is_large))
+        # Adaptive execution goes by bytes, and would put the bundles back into one task.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = few.unionByName(many.repartition(tasks, "identity", "bundle"))
+        used = dealt.select("row", F.explode("ends").alias("mixed"))
         return (used.orderBy("mixed") if in_order else used).select("row.*")
 
 

@@ -1,16 +1,22 @@
 """Properties of the physical plans that decide whether the operators work on a large corpus."""
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from notelake.llm import queries
 from notelake.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from notelake.llm.language_model import train_language_model
-from notelake.llm.simhash import drop_near_duplicates
+from notelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from notelake.llm.texts import BATCH_BYTES, BATCH_BYTES_SETTING, prepare_workers
 from notelake.scratch import stage
-from tests.support import settings
+from tests.support import rows_of, settings
 from tests.test_physical_plans import AS_IF_LARGE, executed_plan
 
+FINELY_SPLIT = AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+
 
 @pytest.fixture(scope="module")
 def hot_corpus(spark):
@@ -30,12 +36,29 @@ def test_dropping_copies_shuffles_the_documents_once(spark, hot_corpus, drop):
 
 
 def test_a_large_group_of_copies_is_split_over_tasks_without_python(spark, hot_corpus):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+    with settings(spark, FINELY_SPLIT):
         plan = executed_plan(duplicate_groups(hot_corpus))
     assert "skew=true" in plan
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_common_fingerprint_is_split_over_tasks(spark, hot_corpus):
+    with settings(spark, FINELY_SPLIT):
+        plan = executed_plan(near_duplicate_groups(hot_corpus))
+    assert "skew=true" in plan
+
+
+def test_the_uses_of_one_much_repeated_row_are_split_over_tasks(spark, hot_corpus):
+    docs = hot_corpus.withColumn("source", F.lit("only"))
+    docs = docs.withColumn("doc_id", F.when(F.col("text") != "copy", F.col("doc_id")))
+    mixed = queries.production_mix(docs).documents(docs)
+    assert executed_plan(mixed).count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+    rows = rows_of(mixed.select("text", F.spark_partition_id()))
+    copies = Counter(task for text, task in rows if text == "copy")
+    assert len(rows) == 45_000
+    assert max(copies.values()) < 0.6 * copies.total()
+
+
 def test_the_queue_of_a_single_source_is_spread_over_tasks(spark, hot_corpus):
     docs = hot_corpus.withColumn("source", F.lit("only"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -48,3 +71,16 @@ def test_the_queue_of_a_single_source_is_spread_over_tasks(spark, hot_corpus):
 def test_scoring_tokenises_and_shuffles_each_block_once(hot_corpus):
     plan = executed_plan(train_language_model(hot_corpus, burn_in=1, samples=1).score(hot_corpus))
     assert plan.count("MapInArrow") == plan.count("ReusedExchange") == 1
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    prepare_workers(spark)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+    largest = texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    assert largest < 1.1 * BATCH_BYTES
+    with settings(spark, {BATCH_BYTES_SETTING: "1000"}):
+        prepare_workers(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "1000"
