@@ -42,7 +42,8 @@ class TableSpec:
 
     Without a `schema`, the columns are whatever was written. With `month`, an expression for a
     row's yyyyMM, each month has a folder that can be read or replaced alone. Merges go by `key`.
-    `hidden` columns are stored beside the declared ones, and are read only on request.
+    `hidden` columns are stored beside the declared ones, and are read only on request. Without
+    months, files may be `sorted_by` columns, which takes no shuffle and lets filters skip pages.
     """
 
     layer: str
@@ -51,6 +52,7 @@ class TableSpec:
     month: Callable[[], Column] | None = None
     key: tuple[str, ...] = ()
     hidden: tuple[StructField, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -295,6 +297,7 @@ class StoredTable:
             rows = rows.withColumn(VERSION, F.lit(number).cast("long"))
         folder = Folder(self.spark, f"{target.path}/{ROWS}")
         if not self.spec.month:
+            rows = rows.sortWithinPartitions(*self.spec.sorted_by) if self.spec.sorted_by else rows
             rows.write.parquet(folder.path)
             return [f"{target.name}/{ROWS}"]
         # Rebalancing gathers a month into few files, yet splits a large month over many tasks.

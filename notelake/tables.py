@@ -10,6 +10,8 @@ from notelake import schemas
 from notelake.functions.dates import key_month, month_key
 from notelake.sources.stored import TableSpec
 
+_DATE = ("data_referencia",)
+
 
 def _storage_month(month: Column) -> Column:
     """All but this century's months share month 0, so odd file names can't multiply the folders."""
@@ -51,8 +53,8 @@ TASKS = _by_note("bronze", "notas_tarefas", schemas.TASKS)
 MEALS = _by_note("bronze", "notas_nutricao", schemas.MEALS)
 LABELS = _by_note("bronze", "notas_atributos", schemas.LABELS)
 REFLECTIONS = _by_note("bronze", "notas_introspeccao", schemas.REFLECTIONS)
-ITEMS = _by_day("bronze", "notas_nutricao_enriquecida", schemas.ITEMS)
-HEALTH_DAYS = _by_day("bronze", "notas_atributos_enriquecido")
+ITEMS = _by_day("bronze", "notas_nutricao_enriquecida", schemas.ITEMS, sorted_by=_DATE)
+HEALTH_DAYS = _by_day("bronze", "notas_atributos_enriquecido", sorted_by=_DATE)
 BRONZE = (TASKS, MEALS, LABELS, REFLECTIONS, ITEMS, HEALTH_DAYS)
 
 # Silver: cleaned and intermediate tables.

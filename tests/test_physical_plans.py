@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from notelake import schemas, tables
 from notelake.operators import facts, meals, notes, skew
 from notelake.operators.ranking import with_position
 from notelake.queries import dashboards, derived, models, quality
@@ -134,3 +135,15 @@ def test_reports_come_newest_first(spark, small_data):
     assert days == real + [None] * (len(days) - len(real))
     keys = rows_of(dashboards.diet_detail(spark, small_data), "data_referencia")
     assert keys == sorted(keys, reverse=True)
+
+
+@pytest.mark.parametrize("spec", [tables.ITEMS, tables.HEALTH_DAYS], ids=str)
+def test_one_month_of_a_snapshot_is_read_without_most_of_the_others(spark, lake, spec):
+    day = F.format_string("2026-%02d-%02d", F.col("id") % 12 + 1, F.col("id") % 25 + 1)
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in schemas.ITEMS}
+    rows = spark.range(240_000, numPartitions=1).withColumns(columns | {"data_referencia": day})
+    stored = lake.materialize(spec, rows)
+    july = facts.on_days(stored, lambda key: tables.month_of_key(key) == 202607)
+    assert len(july.toArrow()) == 20_000
+    scan = july._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 20_000 <= scan.metrics().apply("numOutputRows").value() <= 60_000
