@@ -1,9 +1,10 @@
 """Suspicious, repeated and lost rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.dates import date_key, real_date
@@ -17,14 +18,20 @@ from notelake.operators.skew import look_up_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY
 from notelake.scratch import stage
 
+# About this many rows of an audit are grouped by one task. It doesn't affect the result.
+ROWS_PER_TASK = 250_000
+
 
 def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per extracted table and owner: repeated rows, unusable dates and days in several files.
 
-    Rows are compared by a digest within their file, so no text is shuffled.
+    Rows are compared by a digest within their file, so no text is shuffled. Nearly every row is a
+    group of its own, and takes many times its shuffled bytes in memory. So the number of tasks
+    follows the number of rows, where Spark would go by those bytes.
     """
     owner = ["tabela", "owner_id"]
-    digests = (
+    file, day = [*owner, "nome_arquivo"], [*owner, "data_referencia"]
+    per_table = (
         rows.select(
             F.lit(name).alias("tabela"),
             *NOTE_KEY,
@@ -33,30 +40,39 @@ def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     )
+    digests = reduce(DataFrame.unionByName, per_table)
+    cores = digests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(digests.count() / ROWS_PER_TASK))
+    # Copies are first counted per input split, so that a much repeated row doesn't fill one task.
+    copies = (
+        digests.withColumn("split", F.spark_partition_id())
+        .repartition(tasks, *NOTE_KEY, "split")
+        .groupBy(*digests.columns, "split")
+        .count()
+    )
     files = (
-        reduce(DataFrame.unionByName, digests)
-        .groupBy(*owner, "nome_arquivo", "data_referencia")
-        .agg(F.count("*").alias("rows"), F.count_distinct("digest").alias("distinct"))
-        .withColumn("data", real_date(F.col("data_referencia")))
+        copies.repartition(tasks, *NOTE_KEY)
+        .groupBy(*file, "data_referencia")
+        .agg(F.sum("count").alias("rows"), F.count_distinct("digest").alias("distinct"))
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*file).orderBy(*day)))
     )
-    files_and_days = files.groupingSets(
-        [[*owner, "nome_arquivo"], [*owner, "data"]], *owner, "nome_arquivo", "data"
-    ).agg(
-        (F.grouping("data") == 1).alias("is_file"),
-        F.sum("rows").alias("rows"),
-        F.sum(F.col("rows") - F.col("distinct")).alias("repeats"),
-        F.count("*").alias("files"),
+    days = (
+        files.repartition(tasks, *DAY_KEY)
+        .groupBy(*day)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.col("rows") - F.col("distinct")).alias("repeats"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("nth") == 1).alias("new_files"),
+        )
+        .withColumn("data", real_date(F.col("data_referencia")))
     )
-    is_file, is_real_day = F.col("is_file"), F.col("data").isNotNull()
-
-    def total(column: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(column)).otherwise(0))
-
-    return files_and_days.groupBy(*owner).agg(
-        total("rows", is_file).alias("linhas"),
-        total("repeats", is_file).alias("repetidas"),
-        F.count_if(is_file).alias("arquivos"),
-        total("rows", ~is_file & ~is_real_day).alias("datas_invalidas"),
+    is_real_day = F.col("data").isNotNull()
+    return days.groupBy(*owner).agg(
+        F.sum("rows").alias("linhas"),
+        F.sum("repeats").alias("repetidas"),
+        F.sum("new_files").alias("arquivos"),
+        F.sum(F.when(is_real_day, 0).otherwise(F.col("rows"))).alias("datas_invalidas"),
         F.count_if(is_real_day & (F.col("files") > 1)).alias("dias_em_conflito"),
         F.max("data").alias("ultimo_dia"),
     )

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -110,6 +111,24 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_tasks(spark):
+    """A list that, once the block has ended, holds the metrics of every task that it ran."""
+    context, tag, metrics = spark.sparkContext._jsc.sc(), uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield metrics
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds()}:
+        tasks = context.statusStore().taskList(stage, 0, 100_000)
+        measured = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
+        metrics.extend(task.get() for task in measured if task.isDefined())
+
+
 @contextmanager
 def failing_write(spec: TableSpec, after: int = 0, once_published: bool = False):
     """Stop the job in the block at a write to `spec`, once `after` such writes have gone through.
