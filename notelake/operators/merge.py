@@ -24,19 +24,23 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.distinct().toDF(*(f"_key_{name}" for name in keys.columns))
+    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
     same = (F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
     return rows.join(wanted, all_of(*same), how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in its columns, where null equals null."""
-    return _match_keys(rows, keys, "left_semi")
+    return _match_keys(rows, keys.distinct(), "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of `keys` in its columns, where null equals null."""
-    return _match_keys(rows, keys, "left_anti")
+def without_keys(rows: DataFrame, keys: DataFrame, *, few: bool = False) -> DataFrame:
+    """The rows that equal no row of `keys` in its columns, where null equals null.
+
+    The keys are mostly those of a whole table. Spark takes one column of a wide, compressed table
+    for a fraction of its true size, so it may broadcast them only if they are said to be `few`.
+    """
+    return _match_keys(rows, keys.distinct() if few else keys.hint("merge"), "left_anti")
 
 
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def _refresh_health_days(lake: Lake, owners: DataFrame, profiles: DataFrame) ->
     if days.columns == table.schema().names:
         table.write_differences(table.read_keys(owners), days)
     else:
-        others = without_keys(table.read(), owners)
+        others = without_keys(table.read(), owners, few=True)
         table.replace(days.unionByName(others, allowMissingColumns=True).select(*days.columns))
 
 
