@@ -93,10 +93,17 @@ def _weighted_sum(terms: Sequence[Term]) -> tuple[Column, Column]:
     return _carrying(F.reverse(sums), carry_over), decimals
 
 
+def _is_one_group(quantity: Column) -> Column:
+    """Whether the quantity is a whole number so short that plain arithmetic on a long is exact."""
+    return (F.octet_length(quantity) <= GROUP_DIGITS) & ~quantity.contains(".")
+
+
 def exact_product(quantity: Column, factor: Column) -> Column:
     """A written quantity times a whole number, written without needless zeros or dot."""
     product, decimals = _weighted_sum([(quantity, factor)])
-    return F.rtrim(F.rtrim(_dotted(product["digits"], decimals), F.lit("0")), F.lit("."))
+    by_groups = F.rtrim(F.rtrim(_dotted(product["digits"], decimals), F.lit("0")), F.lit("."))
+    at_once = (quantity.try_cast("long") * factor).cast("string")
+    return F.when(_is_one_group(quantity), at_once).otherwise(by_groups)
 
 
 def exact_quotient(quantity: Column, divisor: int) -> Column:
@@ -108,7 +115,11 @@ def exact_quotient(quantity: Column, divisor: int) -> Column:
 
     raised, decimals = _weighted_sum([(quantity, 1), (F.lit("0.005"), divisor)])
     quotient = _carrying(_groups(raised["digits"]), divide)["digits"]
-    return F.regexp_extract(_dotted(quotient, decimals), r"\A[0-9]+\...", 0)
+    by_groups = F.regexp_extract(_dotted(quotient, decimals), r"\A[0-9]+\...", 0)
+    hundredths, _ = _divmod(quantity.try_cast("long") * 200 + divisor, 2 * divisor)
+    whole, fraction = (part.cast("string") for part in _divmod(hundredths, 100))
+    at_once = F.concat(whole, F.lit("."), F.lpad(fraction, 2, "0"))
+    return F.when(_is_one_group(quantity), at_once).otherwise(by_groups)
 
 
 def exceeds(left: Sequence[Term], right: Sequence[Term]) -> Column:

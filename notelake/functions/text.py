@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 # Every character that counts as white space. Spark's own trim knows only U+0020.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# The same characters spelt out, by which trimming needs no search through the whole text.
+SPACES = " \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+SPACES += "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    # The look-behind tries each run of white space once, rather than from each of its characters.
-    return F.regexp_replace(text, rf"\A{SPACE}+|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z", "")
+    return F.trim(text, F.lit(SPACES))
 
 
 def has_content(text: Column) -> Column:
     """Whether the text holds anything but white space."""
-    return ~text.rlike(rf"\A{SPACE}*\z")
+    starts_visibly = text.between("!", "~")
+    return starts_visibly | (F.ltrim(text, F.lit(SPACES)) != "")
 
 
 def before(text: Column, separator: str) -> Column:
@@ -50,17 +53,35 @@ def _combining_marks() -> str:
     return f"[{''.join(marks)}]"
 
 
+def _ascii_folds() -> bytes:
+    """For each Latin-1 character, the one ASCII character that it folds to, or else itself."""
+
+    def folded(code: int) -> int:
+        decomposed = unicodedata.normalize("NFKD", chr(code).lower())
+        bare = "".join(c for c in decomposed if not unicodedata.combining(c))
+        return ord(bare) if len(bare) == 1 and bare.isascii() else code
+
+    return bytes(map(folded, range(256)))
+
+
 def fold(text: Column) -> Column:
     """Lower the case, decompose (NFKD) and drop combining marks: 'Nutrição' is 'nutricao'.
 
     Spark has no Unicode normalisation, so this runs in Python on Arrow batches. The function is
     a closure so that it travels by value and executors need not have the package installed.
     """
-    marks = _combining_marks()
+    marks, ascii_folds = _combining_marks(), _ascii_folds()
+
+    def decompose(whole: str) -> str:
+        """Text within Latin-1 is folded by a table, which is many times faster."""
+        plain = whole.encode("latin-1", "ignore").translate(ascii_folds)
+        if len(plain) == len(whole) and plain.isascii():
+            return plain.decode()
+        return unicodedata.normalize("NFKD", whole.lower())
 
     @F.arrow_udf("string")
     def fold_text(texts: pa.Array) -> pa.Array:
-        decomposed = [t and unicodedata.normalize("NFKD", t.lower()) for t in texts.to_pylist()]
+        decomposed = [t and decompose(t) for t in texts.to_pylist()]
         return pc.replace_substring_regex(pa.array(decomposed, texts.type), marks, "")
 
     return fold_text(text)

@@ -74,11 +74,15 @@ def on_days(rows: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
     return rows.filter(F.col("data_referencia").isin([text for text, _ in found]))
 
 
-def _fact_inputs(foods: DataFrame) -> DataFrame:
+def _with_factor(foods: DataFrame) -> DataFrame:
     """A dimension from `foods.with_converted_units` has a `fator`; others get a null one."""
-    if "fator" not in foods.columns:
-        foods = foods.withColumn("fator", F.lit(None).cast("double"))
-    return named_foods(foods, *FACT_INPUTS, "fator")
+    if "fator" in foods.columns:
+        return foods
+    return foods.withColumn("fator", F.lit(None).cast("double"))
+
+
+def _fact_inputs(foods: DataFrame) -> DataFrame:
+    return named_foods(_with_factor(foods), *FACT_INPUTS, "fator")
 
 
 def lookup_food(items: DataFrame, foods: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -119,8 +123,18 @@ def diet_fact(items: DataFrame, foods: DataFrame) -> DataFrame:
 
 def changed_foods(old_foods: DataFrame, new_foods: DataFrame) -> DataFrame:
     """Each `alimento` whose items would get other fact rows from the new dimension."""
-    both = _fact_inputs(old_foods).unionByName(_fact_inputs(new_foods))
-    in_one_only = both.groupBy(*both.columns).count().filter(F.col("count") == 1)
+    columns = ["nome_alimento", *FACT_INPUTS, "fator"]
+    old, new = (
+        _with_factor(foods).select(*columns, F.lit(is_new).alias("is_new"))
+        for foods, is_new in ((old_foods, False), (new_foods, True))
+    )
+    in_one_only = (
+        old.unionByName(new)
+        .filter(F.col("nome_alimento").isNotNull())
+        .groupBy(*columns)
+        .agg((F.min("is_new") == F.max("is_new")).alias("in_one_only"))
+        .filter("in_one_only")
+    )
     return in_one_only.select(F.col("nome_alimento").alias("alimento"))
 
 

@@ -8,6 +8,7 @@ stopped is completed by the next.
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from notelake import schemas, tables
 from notelake.concurrency import side_by_side
@@ -43,7 +44,8 @@ def _refresh_enriched(lake: Lake, days: DataFrame, profiles: DataFrame) -> None:
         lake.table(spec).read_keys(days) for spec in (tables.TASKS, tables.MEALS, tables.LABELS)
     )
     contents = {
-        tables.ITEMS: enrich_meals(meals),
+        # New lines share the latest month's file, so a single task would read them all.
+        tables.ITEMS: enrich_meals(meals.hint("rebalance")),
         tables.DAY_LABELS: pivot_fixed(labels),
         tables.UNDATED_LABELS: undated(labels),
         tables.SILVER_TASKS: tasks,
@@ -66,7 +68,9 @@ def _refresh_facts(lake: Lake, days: DataFrame) -> None:
         owners = keys.select("owner_id")
         # Several spellings of a date share a key, so the items are matched by that.
         keyed = with_keys(facts.day_keys(items.read_keys(owners)), keys)
-        diet.replace_keys(keys, facts.diet_items(keyed.to(schemas.ITEMS), foods))
+        with staged(keyed.to(schemas.ITEMS).hint("rebalance")) as eaten:
+            named = with_keys(foods, eaten.select(F.col("alimento").alias("nome_alimento")))
+            diet.replace_keys(keys, facts.diet_items(eaten, named))
         health_days = lake.table(tables.HEALTH_DAYS).read_keys(owners)
         balances = facts.health_fact(health_days, diet.read_keys(owners, hidden=True))
         health.write_differences(health.read_keys(owners), balances)

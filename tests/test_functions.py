@@ -91,3 +91,27 @@ def test_quantities_of_any_length_are_multiplied_and_divided_exactly(spark):
         exact.prec, exact.rounding = 200, ROUND_HALF_UP
         assert products == {value: f"{(Decimal(value) * 250).normalize():f}" for value in values}
         assert quotients == {value: f"{Decimal(value) / 60:.2f}" for value in values}
+
+
+def test_short_whole_quantities_give_what_they_give_with_a_fraction(spark):
+    values = [*map(str, range(130)), "007", "9" * 11, "9" * 12, "9" * 13]
+    for function in (
+        lambda value: numbers.exact_product(value, F.lit(1_000_000)),
+        lambda value: numbers.exact_quotient(value, 8),
+    ):
+        dotted = applied(spark, function, [f"{value}.0" for value in values])
+        assert applied(spark, function, values) == {v: dotted[f"{v}.0"] for v in values}
+
+
+def test_every_latin_character_folds_as_unicode_says(spark):
+    def folded(value: str) -> str:
+        decomposed = unicodedata.normalize("NFKD", value.lower())
+        return "".join(c for c in decomposed if not unicodedata.combining(c))
+
+    values = [f"É{chr(code)}a" for code in range(0x400)]
+    assert applied(spark, text.fold, values) == {value: folded(value) for value in values}
+
+
+def test_only_white_space_is_no_content(spark):
+    values = ["", " \ta", "~a", *map(chr, range(0x3100))]
+    assert applied(spark, text.has_content, values) == {v: bool(v.strip()) for v in values}

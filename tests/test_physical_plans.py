@@ -13,7 +13,7 @@ from notelake.queries import dashboards, derived, models, quality
 from notelake.queries.sql import statement
 from notelake.sources.inputs import Inputs
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, rows_of, settings, write_inputs
+from tests.support import assert_matches_sql, frame, rows_of, settings, write_inputs
 
 # No side is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_LARGE = {
@@ -70,6 +70,19 @@ def test_extraction_shuffles_folds_and_splits_a_note_once(inputs, extract):
     assert [plan.count(step) for step in ("Exchange", "ArrowEvalPython", ", ## ,")] == [1, 1, 1]
 
 
+def test_lines_are_trimmed_without_a_search_through_them(inputs):
+    plan = plan_of(notes.extract_tasks(notes.parse_notes(inputs.read("notas"))))
+    assert "regexp_replace" not in plan and "RLIKE" not in plan
+
+
+def test_two_states_of_the_dimension_are_compared_in_one_shuffle(spark):
+    old = [(1, "arroz"), (1, "arroz"), (2, "ovo"), (3, "pao"), (3, "pao"), (4, None)]
+    new = [(1, "arroz"), (2, "ovo", "unidade"), (5, "jaca"), (5, "jaca")]
+    changed = facts.changed_foods(*(frame(spark, schemas.FOODS, rows) for rows in (old, new)))
+    assert plan_of(changed).count("Exchange") == 1
+    assert sorted(rows_of(changed)) == [("jaca",), ("ovo",), ("ovo",), ("pao",)]
+
+
 def test_the_health_fact_scans_each_table_once(inputs):
     plan = plan_of(derived.health_fact(inputs))
     assert plan.count("FileScan") == 4
