List most word subsets of retrieve_similar_foods after the shuffle

Symptom: retrieve_similar_foods shuffled 80 MB for a food table of 4 MB.
Evidence: Every subset of a name's words travelled with the whole name, twice for known foods: 65 of the 80 MB.
Fix: Send a name once per uncommon word and match its subsets where it arrives, in as many tasks as the subsets call for. Only subsets of the at most 5,000 commonest words still take the join that splits hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 317 s, shuffle 0.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 231 -> 77 MB; at 6 GB of input CPU 930 -> 855 s, shuffle 4.91 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.91 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 755 -> 319 MB; with hot keys, at 1 GB of input CPU 335 -> 356 s, shuffle 0.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 231 -> 77 MB.

@@ -6,7 +6,8 @@ light Y', ...) are all similar to each other, so listing the similar pairs is qu
 * Known foods are filed under every large enough subset of their words, and each subset keeps only
   its k best holders: shortest name first, then by the tie-breakers. A pending food looks up its own
   subsets. Nothing is lost, because a food that is cut from the subset it shares with the pending
-  food is outranked by the k that were kept.
+  food is outranked by the k that were kept. Only subsets made of the commonest words are shuffled.
+  For the others, a name is sent once per uncommon word and they are listed where it arrives.
 * A name with too many words to list their subsets, such as a pasted recipe, is filed under small
   sets of its rarest words (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006, for several
   words at once). Pairs that also pass by length and position are compared in full, once each.
@@ -15,13 +16,13 @@ light Y', ...) are all similar to each other, so listing the similar pairs is qu
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notelake.functions.text import words
 from notelake.operators.foods import ESTIMATED, PENDING, REVIEWED, UNIT, named_foods
 from notelake.operators.ranking import first_per_group
-from notelake.operators.skew import join_hot_keys
+from notelake.operators.skew import COMMON_KEYS, join_hot_keys
 from notelake.schemas import NUTRIENTS
 from notelake.scratch import stage
 
@@ -29,6 +30,8 @@ from notelake.scratch import stage
 MAX_SUBSET_WORDS = 8
 # A word is rare if at most this many names have it. No limit here affects the result.
 MAX_RARE_NAMES = 32
+# A task lists about this many subsets at most. Spark would size it by the names' far fewer bytes.
+SUBSETS_PER_TASK = 500_000
 # By the most words that the longer name has, how many words a pair is blocked on. More words give
 # fewer candidates, but only fairly short names can afford to list all such sets.
 BLOCKING_WORDS = {14: 4, 24: 3, 96: 2, math.inf: 1}
@@ -44,14 +47,17 @@ def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("known_size") - shared)
 
 
-def _word_sets(foods: DataFrame) -> DataFrame:
-    """The pending and the known foods, with the sorted distinct words of their names."""
+def _comparable(foods: DataFrame) -> DataFrame:
+    """The pending and the known foods that have a unit."""
     status = F.col("status")
     has_values = status.isin(ESTIMATED, REVIEWED) & F.col("caloria").isNotNull()
-    comparable = foods.filter(F.col(UNIT).isNotNull() & ((status == PENDING) | has_values))
+    return foods.filter(F.col(UNIT).isNotNull() & ((status == PENDING) | has_values))
+
+
+def _word_sets(foods: DataFrame) -> DataFrame:
+    """The foods with the sorted distinct words of their names."""
     return (
-        named_foods(comparable, UNIT, "status", "caloria")
-        .withColumn("words", F.sort_array(F.array_distinct(words(F.col("nome_alimento")))))
+        foods.withColumn("words", F.sort_array(F.array_distinct(words(F.col("nome_alimento")))))
         .withColumn("size", F.size("words"))
         .filter(F.col("size") > 0)
     )
@@ -72,19 +78,43 @@ def _known(names: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _matches_by_subset(names: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Candidates among short names. A score may be too low, but never for one of the best."""
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))
+def _subsets(names: DataFrame, threshold: float, given: int = 0) -> DataFrame:
+    """Each `subset` of `words` that, with `given` further words, is large enough for its name."""
+    masks = F.sequence(F.lit(0), F.expr("shiftleft(1, size(words)) - 1"))
     chosen = (
         F.when(F.getbit("mask", F.lit(i)) == 1, F.get("words", i)) for i in range(MAX_SUBSET_WORDS)
     )
-    subsets = (
-        names.filter(F.col("size") <= MAX_SUBSET_WORDS)
-        .withColumn("mask", F.explode(masks))
-        .withColumn("shared", F.bit_count("mask"))
-        .filter(F.col("shared") / F.col("size") >= threshold)
+    return (
+        names.withColumn("mask", F.explode(masks))
+        .withColumn("shared", F.bit_count("mask") + given)
+        .filter((F.col("shared") > 0) & (F.col("shared") / F.col("size") >= threshold))
         .withColumn("subset", F.concat_ws(" ", *chosen))
     )
+
+
+def _uncommon_words(foods: DataFrame) -> Column:
+    """A name's `words` without the `COMMON_KEYS` commonest, so that none of them is a hot key.
+
+    Copies are counted, which makes the words of a much repeated row common too.
+    """
+    commonest = (
+        foods.select(UNIT, F.explode(words(F.col("nome_alimento"))).alias("word"))
+        .groupBy(F.xxhash64(UNIT, "word"))
+        .count()
+        .filter(F.col("count") > MAX_RARE_NAMES)
+        .orderBy(F.desc("count"))
+        .limit(COMMON_KEYS)
+    )
+    # As one SQL text, since each literal column is a call of its own into the JVM.
+    hashes = ", ".join(f"{value}L" for value, _ in commonest.collect()) or "0L"
+    return F.expr(f"filter(words, w -> xxhash64({UNIT}, w) NOT IN ({hashes}))")
+
+
+def _matches_by_common_subset(
+    names: DataFrame, uncommon: Column, count: int, threshold: float
+) -> DataFrame:
+    """Candidates through common words alone. Any share of the names may have one such subset."""
+    subsets = _subsets(names.withColumn("words", F.array_except("words", uncommon)), threshold)
     key = [UNIT, "subset"]
     holders = first_per_group(_known(subsets, "subset"), key, count, "known_size", *_tie_breakers())
     return join_hot_keys(_pending(subsets, "subset", "shared"), holders, key).select(
@@ -92,6 +122,42 @@ def _matches_by_subset(names: DataFrame, count: int, threshold: float) -> DataFr
     )
 
 
+def _matches_by_uncommon_word(
+    names: DataFrame, uncommon: Column, count: int, threshold: float, tasks: int
+) -> DataFrame:
+    """Candidates through all other subsets, each in the task of its first uncommon `word`.
+
+    Pending and known foods meet in a window, as a join would shuffle their subsets. Copies of a
+    row take one place in it.
+    """
+    leaves_enough = (F.col("size") - F.col("at")) / F.col("size") >= threshold
+    filed = (
+        names.select("*", F.posexplode(uncommon).alias("at", "word"))
+        .filter(leaves_enough)
+        .select(UNIT, "status", "caloria", "nome_alimento", "word")
+        .repartition(tasks, UNIT, "word")
+    )
+    up_to_word = F.filter(uncommon, lambda other: other <= F.col("word"))
+    subsets = (
+        _word_sets(filed)
+        .withColumn("words", F.array_except("words", up_to_word))
+        .transform(_subsets, threshold, given=1)
+        .withColumn("is_pending", F.col("status") == PENDING)
+        .withColumn("revisado", F.col("status") == REVIEWED)
+    )
+    same_subset = Window.partitionBy("word", UNIT, "subset")
+    order = "is_pending", "size", F.desc("revisado"), "nome_alimento", "caloria"
+    is_holder = ~F.col("is_pending") & (F.col("place") <= count)
+    holder = F.when(is_holder, F.struct("nome_alimento", "revisado", "caloria", "size"))
+    return (
+        subsets.withColumn("place", F.dense_rank().over(same_subset.orderBy(*order)))
+        .withColumn("holders", F.collect_set(holder).over(same_subset))
+        .filter("is_pending")
+        .select("nome_alimento", "size", "shared", F.inline("holders").alias(*KNOWN, "known_size"))
+        .select("nome_alimento", *KNOWN, _jaccard(F.col("shared")).alias("similaridade"))
+    )
+
+
 def _by_rarity(names: DataFrame, count: int) -> DataFrame:
     """Each name's words from the rarest on, and whether to `offer` it through common words alone.
 
@@ -178,9 +244,20 @@ def _matches_by_rare_words(names: DataFrame, count: int, threshold: float) -> Da
 
 def retrieve_similar_foods(foods: DataFrame, count: int = 3, threshold: float = 0.5) -> DataFrame:
     """The `count` most similar known foods in the same unit, reviewed ones first among equals."""
-    names = _word_sets(foods)
-    matches = _matches_by_subset(names, count, threshold)
-    if not names.filter(F.col("size") > MAX_SUBSET_WORDS).isEmpty():
+    comparable, is_short = _comparable(foods), F.col("size") <= MAX_SUBSET_WORDS
+    names = _word_sets(named_foods(comparable, UNIT, "status", "caloria"))
+    with_copies, uncommon = _word_sets(comparable), _uncommon_words(comparable)
+    subsets, long_names = with_copies.agg(
+        F.zeroifnull(F.sum(F.when(is_short, F.pow(2, "size")))), F.count_if(~is_short)
+    ).first()
+    cores = foods.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(subsets / SUBSETS_PER_TASK))
+    # A score from a subset may be too low, but never for one of the best.
+    matches = _matches_by_common_subset(names.filter(is_short), uncommon, count, threshold)
+    matches = matches.unionByName(
+        _matches_by_uncommon_word(with_copies.filter(is_short), uncommon, count, threshold, tasks)
+    )
+    if long_names:
         matches = matches.unionByName(_matches_by_rare_words(names, count, threshold))
     order = [F.desc("similaridade"), *_tie_breakers()]
     return (

@@ -11,7 +11,7 @@ from notelake.operators import similar_foods
 from notelake.operators.components import connected_components
 from notelake.operators.similar_foods import retrieve_similar_foods
 from notelake.operators.spelling import food_name_clusters
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, recorded_tasks
 
 
 def random_foods() -> list[dict]:
@@ -55,6 +55,49 @@ def test_similar_foods_are_exact_for_short_and_long_names(spark, count, threshol
     assert_rows(found, most_similar(foods, count, threshold))
 
 
+def short_names(words: int, count: int) -> list[dict]:
+    """Pending and known foods with six-word names, in families of six that share four words."""
+    chance, vocabulary = random.Random(11), [f"w{n}" for n in range(words)]
+    stems = [chance.sample(vocabulary, 4) for _ in range(count // 6)]
+    names = {" ".join(stem + chance.sample(vocabulary, 2)) for stem in stems * 6}
+    return [
+        {"nome_alimento": name, "unidade_de_medida": "g", "status": status, "caloria": 1}
+        for name, status in zip(sorted(names), cycle(["PENDENTE", "REVISADO", "ENRIQUECIDO"]))
+    ]
+
+
+@pytest.mark.parametrize("common", [0, 15])
+def test_similar_foods_are_exact_whichever_words_are_common(spark, monkeypatch, common):
+    monkeypatch.setattr(similar_foods, "COMMON_KEYS", common)
+    foods = short_names(words=30, count=300)
+    found = retrieve_similar_foods(frame(spark, schemas.FOODS, foods + foods[::2]))
+    assert_rows(found, most_similar(foods, 3, 0.5))
+
+
+def test_neither_uncommon_subsets_nor_a_flood_of_copies_are_shuffled(spark):
+    foods = short_names(words=2000, count=600)
+    with_copies = frame(spark, schemas.FOODS, foods + foods[:2] * 5000)
+    with recorded_tasks(spark) as tasks:
+        assert_rows(retrieve_similar_foods(with_copies), most_similar(foods, 3, 0.5))
+    # A name of six words has 42 subsets that are large enough.
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 15 * len(foods)
+
+
+def test_similar_foods_among_blank_and_repeated_names(spark):
+    pending = [("suco uva", "ml"), ("suco uva", "ml"), ("suco uva", "g"), ("suco uva", None)]
+    pending += [(None, "ml"), ("", "ml"), (" ", "ml")]
+    known = [("uva  suco uva", "ml", "ENRIQUECIDO", 1)] * 4 + [("uva", "ml", "ENRIQUECIDO", 2)]
+    known += [("suco uva", unit, "REVISADO", 3) for unit in ("ml", "g", None)]
+    known += [("suco", "g", "REVISADO", 4), ("uva suco", "ml", "REVISADO", None)]
+    known += [("uva suco", "g", None, 5), (None, "ml", "REVISADO", 6), ("", "ml", "REVISADO", 7)]
+    columns = ["nome_alimento", "unidade_de_medida", "status", "caloria"]
+    foods = [dict(zip(columns, row)) for row in [*known, *((*p, "PENDENTE") for p in pending)]]
+    best = [(1, "suco uva", 1.0, 3), (2, "uva  suco uva", 1.0, 1), (3, "suco", 0.5, 4)]
+    found = retrieve_similar_foods(frame(spark, schemas.FOODS, foods))
+    assert_rows(found, [("suco uva", *match) for match in best])
+    assert_rows(retrieve_similar_foods(frame(spark, schemas.FOODS, [])), [])
+
+
 def test_long_names_of_common_words_give_few_candidates(spark, monkeypatch):
     chance, vocabulary = random.Random(7), [f"w{n}" for n in range(60)]
     names = [chance.sample(vocabulary, 10) for _ in range(600)]
