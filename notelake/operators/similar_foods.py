Merge and rank the matches of retrieve_similar_foods in one shuffle

Symptom: retrieve_similar_foods shuffled its matches twice, by pair of names and then by pending name.
Evidence: The first of the two wrote 5 MB for 139,947 matches and merged few of them, as 109,040 end up in the result.
Fix: Partition the matches by pending name once, and keep each pair's best score and the ranking there. Matches of long names are cut to each food's best beforehand, so no name becomes a hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 317 s, shuffle 0.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 231 -> 77 MB; at 6 GB of input CPU 930 -> 855 s, shuffle 4.91 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.91 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 755 -> 319 MB; with hot keys, at 1 GB of input CPU 335 -> 356 s, shuffle 0.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 231 -> 77 MB.

@@ -229,7 +229,7 @@ def long_name_candidates(names: DataFrame, count: int, threshold: float) -> Data
 
 
 def _matches_by_rare_words(names: DataFrame, count: int, threshold: float) -> DataFrame:
-    """The candidates in which either name is long, with their exact scores."""
+    """Each pending food's best candidates in which either name is long, with exact scores."""
     can_match_long = F.col("size") / (MAX_SUBSET_WORDS + 1) >= threshold
     names = stage(names.filter(can_match_long).withColumn("id", F.monotonically_increasing_id()))
     known = _known(names, F.col("id").alias("known_id"), F.col("words").alias("known_words"))
@@ -238,7 +238,10 @@ def _matches_by_rare_words(names: DataFrame, count: int, threshold: float) -> Da
         long_name_candidates(names, count, threshold)
         .join(_pending(names, "id", "words"), "id")
         .join(known, ["known_id", UNIT])
-        .select("nome_alimento", *KNOWN, _jaccard(shared).alias("similaridade"))
+        .select("id", "nome_alimento", *KNOWN, _jaccard(shared).alias("similaridade"))
+        .filter(F.col("similaridade") >= threshold)
+        .transform(first_per_group, ["id"], count, F.desc("similaridade"), *_tie_breakers())
+        .drop("id", "posicao")
     )
 
 
@@ -260,10 +263,11 @@ def retrieve_similar_foods(foods: DataFrame, count: int = 3, threshold: float =
     if long_names:
         matches = matches.unionByName(_matches_by_rare_words(names, count, threshold))
     order = [F.desc("similaridade"), *_tie_breakers()]
+    # A name has at most `count` matches per subset, so none is a hot key.
     return (
         matches.filter(F.col("similaridade") >= threshold)
-        .groupBy("nome_alimento", *KNOWN)
-        .agg(F.max("similaridade").alias("similaridade"))
+        .repartition("nome_alimento")
+        .transform(first_per_group, ["nome_alimento", *KNOWN], 1, F.desc("similaridade"))
         .transform(first_per_group, ["nome_alimento"], count, *order)
         .select("nome_alimento", "posicao", "nome_similar", "similaridade", "caloria")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from notelake import schemas, tables
 from notelake.operators import facts, meals, notes, skew
 from notelake.operators.ranking import with_position
-from notelake.queries import dashboards, derived, models, quality
+from notelake.queries import dashboards, derived, models, nutrients, quality
 from notelake.queries.sql import statement
 from notelake.sources.inputs import Inputs
 from tests.odd_tables import odd_tables
@@ -83,6 +83,11 @@ def test_two_states_of_the_dimension_are_compared_in_one_shuffle(spark):
     assert sorted(rows_of(changed)) == [("jaca",), ("ovo",), ("ovo",), ("pao",)]
 
 
+def test_a_food_s_matches_are_merged_and_ranked_in_one_shuffle(spark, small_data):
+    plan = plan_of(nutrients.retrieve_similar_foods(spark, small_data))
+    assert plan.partition("Union")[0].count("Exchange") == 1
+
+
 def test_the_health_fact_scans_each_table_once(inputs):
     plan = plan_of(derived.health_fact(inputs))
     assert plan.count("FileScan") == 4
