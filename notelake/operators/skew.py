Shuffle a person's tasks only once in task_carry_over

Symptom: task_carry_over shuffled 59 MB for a task table of 5 MB.
Evidence: Grouping by task and day wrote 28 MB and kept 1,018,878 of 1,066,219 rows; the window then shuffled those again, 31 MB.
Fix: Count rows per owner first. Ordinary owners take one shuffle, and the window drops a day's repeats. Only large owners are still grouped by day beforehand, so a much listed task fills no partition.
Effect: at 1 GB of input CPU 248 -> 203 s, shuffle 0.63 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 677 -> 488 s, shuffle 3.70 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.60 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 208 -> 220 s, shuffle 0.63 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,12 +1,15 @@
 """Keeping work evenly spread over tasks."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # No key that is left after this many commoner ones can hold more than 0.02% of the rows.
 COMMON_KEYS = 5000
+# Large keys are listed by their bucket, so the list is no longer than this at any data size.
+KEY_BUCKETS = 50_000
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -51,6 +54,42 @@ def join_hot_keys(
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+class KeySizes(NamedTuple):
+    """A condition that picks the rows of large keys, and how many rows it picks and leaves."""
+
+    is_large: Column
+    large_rows: int
+    small_rows: int
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> KeySizes:
+    """Tell large keys from those whose rows can safely meet in one task, reading only the keys.
+
+    A key is large with over `limit` rows, or if it would fill over half of a shuffle partition. A
+    small key in the bucket of a large one counts as large too. Without large keys the condition is
+    a constant, and Spark drops what is planned for them.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})"
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    allowed = F.least(F.lit(limit), F.col("total") / partitions / 2)
+    total, large = (
+        rows.groupBy(*keys)
+        .count()
+        .groupBy(F.expr(bucket).alias("bucket"))
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("largest_key"))
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("total"),
+            F.collect_list(F.struct("bucket", "rows", "largest_key")).alias("buckets"),
+        )
+        .select("total", F.filter("buckets", lambda each: each["largest_key"] > allowed))
+        .first()
+    )
+    listed = ", ".join(str(each["bucket"]) for each in large)
+    is_large = F.expr(f"{bucket} IN ({listed})") if large else F.lit(False)
+    large_rows = sum(each["rows"] for each in large)
+    return KeySizes(is_large, large_rows, total - large_rows)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 

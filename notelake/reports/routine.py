@@ -8,10 +8,14 @@ from notelake.functions.numbers import round_measure
 from notelake.operators.facts import daily_totals, join_daily_totals
 from notelake.operators.labels import dated, satisfaction_score
 from notelake.operators.meals import filter_done
+from notelake.operators.skew import key_sizes
 from notelake.operators.tasks import task_effort
 from notelake.schemas import DAY_KEY, NOTE_KEY
 
 TASK_KEY = [*NOTE_KEY, "ordem"]
+SAME_TASK = ["owner_id", "categoria", "descricao"]
+# An owner with more rows than this is spread over the cluster. It doesn't affect the result.
+LARGE_OWNER_ROWS = 25_000
 
 
 def preview_done_tasks(tasks: DataFrame, count: int = 1000) -> DataFrame:
@@ -38,20 +42,33 @@ def task_completion(tasks: DataFrame) -> DataFrame:
     )
 
 
-def task_carry_over(tasks: DataFrame) -> DataFrame:
-    """For every day on which a task stayed open, the first later day on which it was done."""
-    task = ["owner_id", "categoria", "descricao"]
-    from_then_on = Window.partitionBy(*task).orderBy(F.desc("aberta_em"))
-    next_done = F.min(F.when(F.col("done"), F.col("aberta_em"))).over(from_then_on)
+def _open_days(mentions: DataFrame) -> DataFrame:
+    """A row per task and day without a `done` mention, with the next day that has one."""
+    day = F.col("aberta_em")
+    from_then_on = Window.partitionBy(*SAME_TASK).orderBy(F.desc(day), F.desc("done"))
+    next_done = F.min(F.when(F.col("done"), day)).over(from_then_on)
+    leads_day = ~F.lag(day).over(from_then_on).eqNullSafe(day)
     return (
-        task_effort(dated(tasks))
-        .groupBy(*task, F.col("data").alias("aberta_em"))
-        .agg(F.bool_or("foi_feito").alias("done"))
-        .withColumn("concluida_em", next_done)
-        .filter(~F.col("done"))
-        .drop("done")
-        .withColumn("dias", F.datediff("concluida_em", "aberta_em").cast("long"))
+        mentions.withColumns({"concluida_em": next_done, "leads_day": leads_day})
+        .filter(F.col("leads_day") & ~F.col("done"))
+        .drop("done", "leads_day")
+        .withColumn("dias", F.datediff("concluida_em", day).cast("long"))
+    )
+
+
+def task_carry_over(tasks: DataFrame) -> DataFrame:
+    """For every day on which a task stayed open, the first later day on which it was done.
+
+    A person seldom lists a task twice a day, so their rows are shuffled once, as they are. A shared
+    folder may list one any number of times, and is first reduced to a row per task and day.
+    """
+    is_large = key_sizes(tasks, ["owner_id"], LARGE_OWNER_ROWS).is_large
+    mentions = task_effort(dated(tasks)).select(
+        *SAME_TASK, F.col("data").alias("aberta_em"), F.col("foi_feito").alias("done")
     )
+    small = mentions.filter(~is_large).repartition("owner_id")
+    large = mentions.filter(is_large).groupBy(*SAME_TASK, "aberta_em")
+    return _open_days(small).unionByName(_open_days(large.agg(F.bool_or("done").alias("done"))))
 
 
 def satisfaction_drivers(
