Audit an ordinary owner's rows in one shuffle in bronze_audit

Symptom: bronze_audit shuffled 142 MB for four tables of 31 MB.
Evidence: Every owner's rows took the four shuffles that only a very large owner needs: 58 MB by file and split, 63 by file, 16 by day and 5 by owner.
Fix: Count rows per table and owner instead of in total. Ordinary owners take one shuffle, after which files, days and totals are counted in place. Large owners keep the old steps, and task counts still follow the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 422 s, shuffle 1.74 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 192 -> 191 MB; at 6 GB of input CPU 1725 -> 1230 s, shuffle 11.48 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 3.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 439 -> 406 s, shuffle 1.74 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 192 -> 191 MB.

@@ -14,35 +14,39 @@ from notelake.operators.foods import portion_counts
 from notelake.operators.labels import dated
 from notelake.operators.meals import READERS, read_items, split_meal_items
 from notelake.operators.ranking import with_middle_values
-from notelake.operators.skew import look_up_rows
+from notelake.operators.skew import key_sizes, look_up_rows
 from notelake.schemas import DAY_KEY, NOTE_KEY
 from notelake.scratch import stage
 
 # About this many rows of an audit are grouped by one task. It doesn't affect the result.
 ROWS_PER_TASK = 250_000
 
+OWNER = ["owner_id", "tabela"]
+FILE, DAY = [*OWNER, "nome_arquivo"], [*OWNER, "data_referencia"]
 
-def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per extracted table and owner: repeated rows, unusable dates and days in several files.
 
-    Rows are compared by a digest within their file, so no text is shuffled. Nearly every row is a
-    group of its own, and takes many times its shuffled bytes in memory. So the number of tasks
-    follows the number of rows, where Spark would go by those bytes.
-    """
-    owner = ["tabela", "owner_id"]
-    file, day = [*owner, "nome_arquivo"], [*owner, "data_referencia"]
-    per_table = (
-        rows.select(
-            F.lit(name).alias("tabela"),
-            *NOTE_KEY,
-            "data_referencia",
-            F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("digest"),
+def _days_of_small_owners(by_owner: DataFrame) -> DataFrame:
+    """Each day's counts without a further shuffle, by comparing neighbours in a sorted file."""
+    in_file = Window.partitionBy(*FILE).orderBy("data_referencia", "digest")
+    new_file = F.row_number().over(in_file) == 1
+    same_date, same_digest = (
+        F.lag(name).over(in_file).eqNullSafe(F.col(name)) for name in ("data_referencia", "digest")
+    )
+    marks = {"new_file": new_file, "same_date": same_date, "same_digest": same_digest}
+    return (
+        by_owner.withColumns(marks)
+        .groupBy(*DAY)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("same_date") & F.col("same_digest")).alias("repeats"),
+            F.count_if(F.col("new_file") | ~F.col("same_date")).alias("files"),
+            F.count_if("new_file").alias("new_files"),
         )
-        for name, rows in tables.items()
     )
-    digests = reduce(DataFrame.unionByName, per_table)
-    cores = digests.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(digests.count() / ROWS_PER_TASK))
+
+
+def _days_of_large_owners(digests: DataFrame, tasks: int) -> DataFrame:
+    """Each day's counts, with an owner's rows spread over all tasks at every step."""
     # Copies are first counted per input split, so that a much repeated row doesn't fill one task.
     copies = (
         digests.withColumn("split", F.spark_partition_id())
@@ -52,30 +56,68 @@ def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     files = (
         copies.repartition(tasks, *NOTE_KEY)
-        .groupBy(*file, "data_referencia")
+        .groupBy(*FILE, "data_referencia")
         .agg(F.sum("count").alias("rows"), F.count_distinct("digest").alias("distinct"))
-        .withColumn("nth", F.row_number().over(Window.partitionBy(*file).orderBy(*day)))
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*FILE).orderBy(*DAY)))
     )
-    days = (
+    return (
         files.repartition(tasks, *DAY_KEY)
-        .groupBy(*day)
+        .groupBy(*DAY)
         .agg(
             F.sum("rows").alias("rows"),
             F.sum(F.col("rows") - F.col("distinct")).alias("repeats"),
             F.count("*").alias("files"),
             F.count_if(F.col("nth") == 1).alias("new_files"),
         )
-        .withColumn("data", real_date(F.col("data_referencia")))
     )
+
+
+def _owner_totals(days: DataFrame) -> DataFrame:
     is_real_day = F.col("data").isNotNull()
-    return days.groupBy(*owner).agg(
-        F.sum("rows").alias("linhas"),
-        F.sum("repeats").alias("repetidas"),
-        F.sum("new_files").alias("arquivos"),
-        F.sum(F.when(is_real_day, 0).otherwise(F.col("rows"))).alias("datas_invalidas"),
-        F.count_if(is_real_day & (F.col("files") > 1)).alias("dias_em_conflito"),
-        F.max("data").alias("ultimo_dia"),
+    return (
+        days.withColumn("data", real_date(F.col("data_referencia")))
+        .groupBy("tabela", "owner_id")
+        .agg(
+            F.sum("rows").alias("linhas"),
+            F.sum("repeats").alias("repetidas"),
+            F.sum("new_files").alias("arquivos"),
+            F.sum(F.when(is_real_day, 0).otherwise(F.col("rows"))).alias("datas_invalidas"),
+            F.count_if(is_real_day & (F.col("files") > 1)).alias("dias_em_conflito"),
+            F.max("data").alias("ultimo_dia"),
+        )
+    )
+
+
+def bronze_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per extracted table and owner: repeated rows, unusable dates and days in several files.
+
+    Rows are compared by a digest within their file, so no text is shuffled. A row takes many times
+    its shuffled bytes in memory. So the number of tasks follows the number of rows, where Spark
+    would go by those bytes.
+    """
+    per_table = (
+        rows.select(
+            F.lit(name).alias("tabela"),
+            *NOTE_KEY,
+            "data_referencia",
+            F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("digest"),
+        )
+        for name, rows in tables.items()
     )
+    digests = reduce(DataFrame.unionByName, per_table)
+    cores = digests.sparkSession.sparkContext.defaultParallelism
+
+    def tasks_for(rows: int) -> int:
+        return max(cores, math.ceil(rows / ROWS_PER_TASK))
+
+    # A lone table's name is a constant, and with that among the keys Spark shuffles again.
+    keys = OWNER if len(tables) > 1 else ["owner_id"]
+    # Tasks come out even only if each holds many keys.
+    sizes = key_sizes(digests, keys, ROWS_PER_TASK // 20)
+    by_owner = digests.filter(~sizes.is_large).repartition(tasks_for(sizes.small_rows), *keys)
+    small = _days_of_small_owners(by_owner)
+    large = _days_of_large_owners(digests.filter(sizes.is_large), tasks_for(sizes.large_rows))
+    return _owner_totals(small).unionByName(_owner_totals(large))
 
 
 def calendar_coverage(calendar: DataFrame, labels: DataFrame, items: DataFrame) -> DataFrame:

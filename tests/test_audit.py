@@ -1,5 +1,6 @@
 """The audit of the extracted tables, spread over many tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from notelake import schemas
@@ -31,3 +32,41 @@ def test_a_file_with_several_dates_is_one_file(spark):
     labels += [(1, "b.md", date, "peso", "80") for date in dates[1:] * 2]
     result = audit.bronze_audit({"rotulos": frame(spark, schemas.LABELS, labels)})
     assert_rows(result, [("rotulos", 1, 10, 3, 2, 6, 1, JULY_2)])
+
+
+def test_the_rows_of_ordinary_owners_are_shuffled_once(spark):
+    rows = spark.range(30_000, numPartitions=4).select(
+        F.floor(F.col("id") / 300).alias("owner_id"),
+        F.format_string("%d.md", F.col("id") % 100).alias("nome_arquivo"),
+        F.date_sub(F.lit(JULY_2), (F.col("id") % 50).cast("int")).cast("string"),
+        "id",
+    )
+    rows = rows.toDF(*schemas.NOTE_KEY, "data_referencia", "ordem")
+    with recorded_tasks(spark) as tasks:
+        result = rows_of(audit.bronze_audit({"a": rows, "b": rows}))
+    totals = (300, 0, 100, 0, 50, JULY_2)
+    assert_rows(result, [(table, owner, *totals) for table in "ab" for owner in range(100)])
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 61_000
+
+
+@pytest.mark.parametrize("size", [10, 160, 1000], ids=["all large", "one large", "none large"])
+def test_nulls_and_repeats_count_alike_for_owners_of_any_size(spark, monkeypatch, size):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", size)
+    dates = ["2026-07-01", "2026-07-02", "ontem", None]
+    labels = [(1, "a.md", date, "peso", "80") for date in dates]
+    labels += [(1, "b.md", date, "peso", "80") for date in dates[1:] * 2]
+    labels += [(None, None, "2026-07-02", "peso", value) for value in ("80", "81", None, None)]
+    labels += [(None, "", "2026-07-02", None, "peso")] + [(None,) * 5] * 2
+    others = [(owner, "a.md", "2026-07-02", None) for owner in range(1, 201)]
+    tables = {
+        "rotulos": frame(spark, schemas.LABELS, labels),
+        "reflexoes": frame(spark, schemas.REFLECTIONS, others),
+        "tarefas": frame(spark, schemas.TASKS, []),
+    }
+    expected = [("rotulos", 1, 10, 3, 2, 6, 1, JULY_2), ("rotulos", None, 7, 2, 2, 2, 1, JULY_2)]
+    expected += [("reflexoes", owner, 1, 0, 1, 0, 0, JULY_2) for owner, *_ in others]
+    assert_rows(audit.bronze_audit(tables), expected)
+
+
+def test_empty_tables_give_no_rows(spark):
+    assert_rows(audit.bronze_audit({"rotulos": frame(spark, schemas.LABELS, [])}), [])
